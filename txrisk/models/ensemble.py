@@ -1,0 +1,46 @@
+"""The final model: several seeds of both learners, fitted on all history and blended."""
+
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from txrisk.evaluation.blending import as_probability, blend
+from txrisk.features.table import training_and_scoring_features
+from txrisk.models.boosting import depth_limited, leaf_limited
+from txrisk.models.matrix import ModelMatrix
+from txrisk.operators.segments import SCORE
+from txrisk.parallel import side_by_side
+from txrisk.settings import Settings
+from txrisk.sources.scratch import materialize
+
+
+def ensemble_scores(
+    history: DataFrame, scoring: DataFrame, settings: Settings, trees_a: int, trees_b: int, weight: float
+) -> DataFrame:
+    """For every row of `scoring`, the `members`' fraud probabilities and their blend, `target`.
+
+    Each learner's seeds are averaged, and learner A gets `weight` of the blend. Clean rows are not modelled: they
+    have no members and a target of 0.
+    """
+    boosting = settings.boosting
+    members = [(leaf_limited(boosting), boosting, trees_a, seed) for seed in boosting.seeds_a]
+    members += [(depth_limited(boosting), boosting, trees_b, seed) for seed in boosting.seeds_b]
+    matrix = ModelMatrix(training_and_scoring_features(history, scoring, settings))
+    with matrix.training_set("the risk segment of history") as training:
+        models = side_by_side(history.sparkSession, lambda member: training.fit(*member), members)
+
+    scored, scores = matrix.rows(SCORE), []
+    for number, model in enumerate(models):
+        scored = model.score(scored, f"member_{number}")
+        scores.append(F.col(f"member_{number}"))
+    split = len(boosting.seeds_a)
+    target = as_probability(blend(_mean(scores[:split]), _mean(scores[split:]), weight))
+    modelled = scored.select("id", F.array(*scores).alias("members"), target.alias("target"))
+    clean = scoring.where("NOT is_risk").select("id", F.lit(0.0).alias("target"))
+    return materialize(modelled.unionByName(clean, allowMissingColumns=True), "scores")
+
+
+def _mean(scores: list[Column]) -> Column:
+    return reduce(add, scores) / len(scores)
