@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txrisk.evaluation.precision import accumulate_counts, area_of_steps, threshold_counts
 from txrisk.functions.draws import poisson
+from txrisk.session import shuffle_partitions
 
 
 def average_precision_interval(
@@ -24,7 +25,7 @@ def average_precision_interval(
         .groupBy(*by, (-frauds_above).alias("score"))
         .agg(F.sum("frauds").alias("frauds"), F.sum(F.col("n") - F.col("frauds")).alias("honest"))
         # Spread out before the rows are multiplied; by their present size they would be put in too few tasks.
-        .repartition(int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by, "score")
+        .repartition(shuffle_partitions(scored.sparkSession), *by, "score")
     )
     resample = F.col("resample")
 

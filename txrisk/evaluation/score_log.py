@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.evaluation.precision import average_precision
-from txrisk.operators.joins import lookup
+from txrisk.operators.joins import find_hot_keys, lookup
 from txrisk.operators.segments import VALIDATION, assign_folds
 from txrisk.settings import Settings
 from txrisk.sources.schemas import DESTINATION, LABEL, ORIGIN
@@ -55,9 +55,11 @@ def mark_cold_starts(rows: DataFrame, history: DataFrame, settings: Settings) ->
     """
     ever_fitted = history.where(F.col("period") < max(settings.cuts) - settings.stop_periods)
     is_known = F.col("first_period") < F.col("cut") - settings.stop_periods
+    hot = find_hot_keys(history.where(f"is_risk AND period >= {min(settings.cuts)}"), [[ORIGIN], [DESTINATION]])
     for account, name in ((ORIGIN, "orig_is_new"), (DESTINATION, "dest_is_new")):
         debuts = ever_fitted.groupBy(account).agg(F.min("period").alias("first_period"))
-        rows = lookup(rows, debuts, [account]).withColumn(name, F.when(is_known, 0).otherwise(1)).drop("first_period")
+        dated = lookup(rows, debuts, [account], hot=hot)
+        rows = dated.withColumn(name, F.when(is_known, 0).otherwise(1)).drop("first_period")
     return rows
 
 

@@ -71,7 +71,7 @@ ORIGIN_PRESENCE = {"orig_has_clean": Statistic("any", ALL, CLEAN)}
 DESTINATION_PRESENCE = {"dest_has_clean": Statistic("any", ALL, CLEAN)}
 
 # Without history these take the median amount of all history; every other profile value takes 0.
-MEDIAN_DEFAULTS = (
+_MEDIAN_DEFAULTS = (
     "orig_clean_mean",
     "orig_clean_max",
     "orig_clean_q75",
@@ -97,3 +97,8 @@ PROFILE_GROUPS = {
     for entry in _LAYOUT
 }
 PROFILE_VALUES = tuple(name for group in PROFILE_GROUPS.values() for name in group)
+
+
+def default_of(name: str) -> str:
+    """The formula for a profile value of an account that has no history."""
+    return "median_amount" if name in _MEDIAN_DEFAULTS else "0"

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.features.layout import as_doubles
 from txrisk.operators.segments import FIT
 from txrisk.sources.tables import small_table
 
@@ -14,8 +15,7 @@ def drift_report(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
 
     The rows are read once, and each task shuffles one summary row per input.
     """
-    values = ", ".join(f"nanvl(CAST({name} AS DOUBLE), NULL)" for name in inputs)
-    long = features.selectExpr(f"role = '{FIT}' AS trains", f"posexplode(array({values})) AS (position, value)")
+    long = features.selectExpr(f"role = '{FIT}' AS trains", f"posexplode({as_doubles(inputs)}) AS (position, value)")
     measures = {"missing": "count_if(value IS NULL)", "min": "min(value)", "mean": "avg(value)", "max": "max(value)"}
     summary = long.groupBy("position").agg(
         *[

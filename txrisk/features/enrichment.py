@@ -1,4 +1,4 @@
-"""Attaching profile values to transactions."""
+"""Joining transactions to the profiles of their accounts."""
 
 from collections.abc import Collection
 
@@ -6,26 +6,27 @@ from pyspark.sql import DataFrame
 
 from txrisk.features import catalog
 from txrisk.features.profiles import DESTINATIONS, ORIGINS, PAIRS, Profiles, ProfileTable
-from txrisk.functions.formulas import double
-from txrisk.operators.joins import lookup
+from txrisk.operators.joins import find_hot_keys, lookup
 from txrisk.sources.schemas import DESTINATION
 
 
-def enrich(rows: DataFrame, profiles: Profiles, names: Collection[str] = catalog.PROFILE_VALUES) -> DataFrame:
-    """Add the named profile values to each row, with cold-start defaults where history has none.
+def join_profiles(rows: DataFrame, profiles: Profiles, names: Collection[str]) -> DataFrame:
+    """Add the profile columns among `names` to each row, as null where history has none. No row is lost or repeated.
 
-    No row is lost or repeated. The rows are joined once per key, narrowest profile first, so that the fewest columns
-    ride through later shuffles.
+    The rows are joined once per key, narrowest profile first, so that the fewest columns ride through later shuffles.
     """
-    joined = rows
-    for profile, table in (
-        (PAIRS, _own_values(profiles, PAIRS, names)),
-        (ORIGINS, _own_values(profiles, ORIGINS, names)),
-        (DESTINATIONS, _receiver_values(profiles, names)),
-    ):
-        if table is not None:
-            joined = lookup(joined, table, profile.keys)
-    return joined.selectExpr(*rows.columns, *[_with_default(name, profiles) for name in names])
+    tables = {
+        PAIRS.keys: _own_values(profiles, PAIRS, names),
+        ORIGINS.keys: _own_values(profiles, ORIGINS, names),
+        DESTINATIONS.keys: _receiver_values(profiles, names),
+    }
+    needed = {keys: table for keys, table in tables.items() if table is not None}
+    if not needed:
+        return rows
+    hot = find_hot_keys(rows, needed)
+    for keys, table in needed.items():
+        rows = lookup(rows, table, keys, hot=hot)
+    return rows
 
 
 def _own_values(profiles: Profiles, profile: ProfileTable, names: Collection[str]) -> DataFrame | None:
@@ -41,10 +42,3 @@ def _receiver_values(profiles: Profiles, names: Collection[str]) -> DataFrame |
         return received
     sent = profiles.table(ORIGINS, swapped.values()).toDF(DESTINATION, *swapped)
     return sent if received is None else received.join(sent, DESTINATION, "full")
-
-
-def _with_default(name: str, profiles: Profiles) -> str:
-    if name not in catalog.PROFILE_VALUES:
-        return name
-    default = double(profiles.median_amount) if name in catalog.MEDIAN_DEFAULTS else "0"
-    return f"coalesce({name}, {default}) AS {name}"

@@ -44,15 +44,17 @@ _NEVER_INPUTS = {"id", "delivery_id", LABEL, "operation", "period", ORIGIN, DEST
 
 def packed(features: DataFrame, keep: Sequence[str]) -> DataFrame:
     """A compact view of a feature table, with the profile values and the signals as two arrays."""
-    return features.selectExpr(
-        *keep, *TRANSACTION_INPUTS, _array(catalog.PROFILE_VALUES, "profiles"), _array(SIGNALS, "signals")
-    )
+    arrays = [f"{as_doubles(catalog.PROFILE_VALUES)} AS profiles", f"{as_doubles(SIGNALS)} AS signals"]
+    return features.selectExpr(*keep, *TRANSACTION_INPUTS, *arrays)
 
 
 def grouped_profiles(enriched: DataFrame, keep: Sequence[str]) -> DataFrame:
     """A compact view of enriched rows, with each group of related profile values as one array."""
-    groups = catalog.PROFILE_GROUPS.items()
-    return enriched.selectExpr(*keep, *[group if names == [group] else _array(names, group) for group, names in groups])
+    columns = [
+        group if names == [group] else f"array({', '.join(names)}) AS {group}"
+        for group, names in catalog.PROFILE_GROUPS.items()
+    ]
+    return enriched.selectExpr(*keep, *columns)
 
 
 def shared_inputs(training_columns: Sequence[str], other_columns: Sequence[str]) -> list[str]:
@@ -66,14 +68,17 @@ def to_matrix(features: DataFrame, inputs: Sequence[str], keep: Sequence[str]) -
     Null, NaN and a column that the table lacks all become `MISSING`.
     """
     present = set(features.columns)
-    values = ", ".join(f"nanvl(CAST({name if name in present else 'NULL'} AS FLOAT), NULL)" for name in inputs)
-    return features.selectExpr(*keep, f"array({values}) AS features").selectExpr(
-        *keep,
-        f"transform(features, value -> coalesce(value, {MISSING}F)) AS features",
-        "size(filter(features, value -> value IS NULL)) AS missing",
-    )
+    columns = [f"CAST({name if name in present else 'NULL'} AS FLOAT)" for name in inputs]
+    values = ", ".join(f"IF({_is_missing(column)}, {MISSING}F, {column})" for column in columns)
+    gaps = ", ".join(map(_is_missing, columns))
+    return features.selectExpr(*keep, f"array({values}) AS features", f"size(array_remove(array({gaps}), false)) AS missing")
 
 
-def _array(names: Sequence[str], alias: str) -> str:
-    values = ", ".join(f"CAST({name} AS DOUBLE)" for name in names)
-    return f"array({values}) AS {alias}"
+def as_doubles(names: Sequence[str]) -> str:
+    """The formula for an array of the named columns as doubles, with null for a missing value."""
+    values = ", ".join(f"IF(isnan({name}), NULL, CAST({name} AS DOUBLE))" for name in names)
+    return f"array({values})"
+
+
+def _is_missing(value: str) -> str:
+    return f"{value} IS NULL OR isnan({value})"

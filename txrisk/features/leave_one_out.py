@@ -5,17 +5,15 @@ it cannot meet in production. Each correction subtracts the row from totals that
 none needs a self-join or a window over an account.
 """
 
-from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.features.catalog import MEDIAN_DEFAULTS
-from txrisk.features.enrichment import enrich
-from txrisk.features.profiles import HistoryProfiles, Profiles
-from txrisk.functions.formulas import double
-from txrisk.operators.joins import lookup
+from txrisk.features.catalog import default_of
+from txrisk.features.enrichment import join_profiles
+from txrisk.features.profiles import HistoryProfiles
+from txrisk.operators.joins import find_hot_keys, lookup
 from txrisk.operators.segments import in_last_periods
 from txrisk.sources.schemas import LABEL, PAIR
 
@@ -60,21 +58,30 @@ class SelfExclusion(NamedTuple):
     values: tuple[str, ...] = MOMENTS + LABEL_COUNTS
 
 
-def corrections(names: Collection[str], profiles: Profiles) -> dict[str, str]:
-    """Formulas for the named moments and label counts without the row, in terms of the values that include it."""
+def corrections() -> dict[str, str]:
+    """Formulas for the moments and label counts without the row, in terms of the values that include it."""
     formulas = {
         "dest_fraud_count_op03": f"greatest(dest_fraud_count_op03 - {LABEL}, 0)",
         "dest_fraud_n_op03": "greatest(dest_fraud_n_op03 - 1, 0)",
     }
-    for prefix, size, own in _MOMENTS:
-        needs_median = f"{prefix}_mean" in names and f"{prefix}_mean" in MEDIAN_DEFAULTS
-        mean = f"(({prefix}_sum - {own}) / ({size} - 1))"
-        # Rounding can push a true zero below zero, hence the floor under the root.
-        variance = f"({prefix}_sumsq - {own} * {own} - ({size} - 1) * ({mean} * {mean})) / ({size} - 2)"
-        formulas[size] = f"greatest({size} - 1, 0)"
-        formulas[f"{prefix}_mean"] = f"IF({size} > 1, {mean}, {double(profiles.median_amount if needs_median else 0)})"
-        formulas[f"{prefix}_std"] = f"IF({size} > 2, nvl2({own}, sqrt(greatest({variance}, 0)), NULL), 0)"
-    return {name: formulas[name] for name in names}
+    for moments in _MOMENTS:
+        formulas |= _without_own_value(moments)
+    return formulas
+
+
+def _without_own_value(moments: _Moments) -> dict[str, str]:
+    prefix, size, own = moments
+    mean = f"(({prefix}_sum - {own}) / ({size} - 1))"
+    variance = f"({prefix}_sumsq - {own} * {own} - ({size} - 1) * ({mean} * {mean})) / ({size} - 2)"
+    if own == "amount":
+        # Equal amounts stay equal without the row. Subtracting from their sums would only add rounding residue.
+        all_equal = f"{prefix}_std = 0 AND {prefix}_mean = amount"
+        mean, variance = f"IF({all_equal}, amount, {mean})", f"IF({all_equal}, 0, {variance})"
+    return {
+        size: f"greatest({size} - 1, 0)",
+        f"{prefix}_mean": f"IF({size} > 1, {mean}, {default_of(f'{prefix}_mean')})",
+        f"{prefix}_std": f"IF({size} > 2, nvl2({own}, sqrt(greatest({variance}, 0)), NULL), 0)",
+    }
 
 
 def velocity_and_network(profiles: HistoryProfiles) -> DataFrame:
@@ -89,7 +96,8 @@ def velocity_and_network(profiles: HistoryProfiles) -> DataFrame:
         .agg(F.count("*").alias("links"), F.count_if("is_risk").alias("risk_links"))
         .where("risk_links = 1")
     )
-    rows = enrich(lookup(history.where("is_risk"), links, PAIR), profiles, VELOCITY_AND_NETWORK)
+    risk = history.where("is_risk")
+    rows = lookup(join_profiles(risk, profiles, VELOCITY_AND_NETWORK), links, PAIR, hot=find_hot_keys(risk, [PAIR]))
 
     def counted_in(width: int) -> Column:
         return F.col("amount").isNotNull() & in_last_periods(width, profiles.last_period)
@@ -104,5 +112,6 @@ def velocity_and_network(profiles: HistoryProfiles) -> DataFrame:
         "dest_vel_op03_n": counted_in(settings.long_window),
         "dest_vel5_op03_n": counted_in(settings.short_window),
     }
+    # `greatest` skips null, so an account without a profile ends up at 0 too.
     corrected = {name: F.greatest(F.col(name) - own.cast("long"), F.lit(0)) for name, own in contributes.items()}
     return rows.withColumns(corrected).drop("links", "risk_links")

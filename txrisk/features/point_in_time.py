@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.formulas import smoothed_rate
-from txrisk.operators.joins import lookup
+from txrisk.operators.joins import find_hot_keys, lookup
 from txrisk.operators.periods import activity_by_period, period_window
 from txrisk.settings import Settings
 from txrisk.sources.schemas import DESTINATION, LABEL, ORIGIN
+from txrisk.sources.scratch import materialize
 
 
 def past_velocity(history: DataFrame, settings: Settings) -> DataFrame:
@@ -33,10 +34,11 @@ def past_velocity(history: DataFrame, settings: Settings) -> DataFrame:
         },
     }
     rows = history.where("is_risk")
+    hot = find_hot_keys(rows, [[account, "period"] for account in measures])
     for account, wanted in measures.items():
         totals = [F.sum(of).over(period_window(account, -width, -1)).alias(name) for name, (of, width) in wanted.items()]
         windows = activity_by_period(history, account).select("*", *totals).where("has_risk")
-        rows = lookup(rows, windows.select(account, "period", *wanted), [account, "period"])
+        rows = lookup(rows, windows.select(account, "period", *wanted), [account, "period"], hot=hot)
     names = [name for wanted in measures.values() for name in wanted]
     return rows.select("id", *names).fillna(0, names)
 
@@ -59,7 +61,8 @@ def past_fraud_rate(history: DataFrame, settings: Settings) -> DataFrame:
     prior = F.sum("frauds").over(whole_past) / F.sum("n").over(whole_past)
     priors = risk.groupBy("period").agg(*counts).select("period", prior.alias("past_prior"))
 
-    rows = lookup(lookup(risk, receivers, [DESTINATION, "period"]), priors, ["period"])
+    rows = lookup(risk, receivers, [DESTINATION, "period"], hot=find_hot_keys(risk, [[DESTINATION, "period"]]))
+    rows = lookup(rows, materialize(priors, "priors"), ["period"])
     rate = smoothed_rate("past_frauds", "past_n", "past_prior", settings.smoothing)
     return rows.fillna(0, ["past_n", "past_frauds"]).selectExpr(
         "id", "past_n", "past_frauds", "past_prior", f"{rate} AS past_fraud_rate"

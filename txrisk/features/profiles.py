@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Row
@@ -16,7 +17,7 @@ from txrisk.operators.segments import in_last_periods
 from txrisk.parallel import side_by_side
 from txrisk.settings import Settings
 from txrisk.sources.schemas import DESTINATION, LABEL, ORIGIN, PAIR
-from txrisk.sources.store import Commit, Snapshot
+from txrisk.sources.store import Commit, Snapshot, Store
 from txrisk.sources.tables import small_table
 
 
@@ -31,18 +32,6 @@ DESTINATIONS = ProfileTable("dest_profile", (DESTINATION,), catalog.DESTINATION_
 PAIRS = ProfileTable("pair_profile", PAIR, catalog.PAIR_PROFILE)
 GLOBALS = "history_globals"
 
-_AGGREGATES = {
-    "n": "count({column}) FILTER (WHERE {scope})",
-    "mean": "avg({column}) FILTER (WHERE {scope})",
-    "std": "coalesce(stddev_samp({column}) FILTER (WHERE {scope}), 0)",
-    "sum": "coalesce(sum({column}) FILTER (WHERE {scope}), 0)",
-    "sumsq": "coalesce(sum({column} * {column}) FILTER (WHERE {scope}), 0)",
-    "max": "max({column}) FILTER (WHERE {scope})",
-    "span": "max({column}) FILTER (WHERE {scope}) - min({column}) FILTER (WHERE {scope})",
-    "any": "bool_or({column}) FILTER (WHERE {scope})",
-    "distinct": "count(DISTINCT IF({scope}, {column}, NULL))",
-}
-
 
 class Profiles(Protocol):
     """What features need to know about a history, whether computed on demand or stored."""
@@ -97,16 +86,21 @@ class HistoryProfiles:
         return summarise(self.history.withColumns(windows), profile.keys, statistics)
 
     def save(self, commit: Commit) -> StoredProfiles:
-        """Write all profiles and the history-wide values into one commit."""
+        """Write all profiles and the history-wide values into a commit."""
+        # Asked for first, so that the concurrent writes find the history-wide summary cached.
+        prior = self.prior
+
+        def write(profile: ProfileTable) -> None:
+            commit.replace(profile.name, self.table(profile, profile.statistics))
 
-        def write(profile: ProfileTable | None) -> None:
-            if profile is None:
-                commit.replace(GLOBALS, self.globals())
-            else:
-                commit.replace(profile.name, self.table(profile, profile.statistics))
+        writes = [partial(write, profile) for profile in (ORIGINS, DESTINATIONS, PAIRS)]
+        side_by_side(commit.spark, operator.call, [*writes, lambda: commit.replace(GLOBALS, self.globals())])
+        return StoredProfiles(commit, self.median_amount, prior)
 
-        side_by_side(self.history.sparkSession, write, [None, ORIGINS, DESTINATIONS, PAIRS])
-        return StoredProfiles(commit)
+    def materialize(self) -> StoredProfiles:
+        """All profiles, computed once into the shared folder. This pays when most of their values are needed."""
+        with Store(self.history.sparkSession).commit() as commit:
+            return self.save(commit)
 
     @cached_property
     def _summary(self) -> Row:
@@ -114,12 +108,16 @@ class HistoryProfiles:
         return self.history.agg(F.max("period").alias("last_period"), prior.alias("prior")).first()
 
 
-class StoredProfiles:
+class StoredProfiles(NamedTuple):
     """Profiles as `HistoryProfiles.save` wrote them. Using them needs no access to history."""
 
-    def __init__(self, snapshot: Snapshot) -> None:
-        self.snapshot = snapshot
-        self.median_amount, self.last_period, self.prior = snapshot.read(GLOBALS).first()
+    snapshot: Snapshot
+    median_amount: float | None
+    prior: float | None
+
+    @classmethod
+    def load(cls, snapshot: Snapshot) -> StoredProfiles:
+        return cls(snapshot, *snapshot.read(GLOBALS).select("median_amount", "prior").first())
 
     def table(self, profile: ProfileTable, names: Collection[str]) -> DataFrame:
         return self.snapshot.read(profile.name).select(*profile.keys, *names)
@@ -169,11 +167,29 @@ def _any_scope(statistics: Mapping[str, Statistic]) -> str:
 
 
 def _aggregate(rows: DataFrame, keys: Sequence[str], statistics: Mapping[str, Statistic]) -> DataFrame:
-    aggregates = [
-        F.expr(f"{_AGGREGATES[kind].format(scope=scope, column=column)} AS {name}")
-        for name, (kind, scope, column) in statistics.items()
-    ]
-    return rows.groupBy(*keys).agg(*aggregates)
+    return rows.groupBy(*keys).agg(*[F.expr(f"{_formula(of)} AS {name}") for name, of in statistics.items()])
+
+
+def _formula(statistic: Statistic) -> str:
+    kind, scope, column = statistic
+
+    def scoped(function: str, value: str = column) -> str:
+        return f"{function}({value}) FILTER (WHERE {scope})"
+
+    # A standing order repeats one amount. Its mean and deviation are made exact, because a z-score would divide any
+    # rounding residue by next to nothing.
+    is_constant = f"{scoped('min')} = {scoped('max')}"
+    return {
+        "n": scoped("count"),
+        "mean": f"IF({is_constant}, {scoped('max')}, {scoped('avg')})",
+        "std": f"IF(NOT {is_constant}, {scoped('stddev_samp')}, 0)",
+        "sum": f"coalesce({scoped('sum')}, 0)",
+        "sumsq": f"coalesce({scoped('sum', f'{column} * {column}')}, 0)",
+        "max": scoped("max"),
+        "span": f"{scoped('max')} - {scoped('min')}",
+        "any": scoped("bool_or"),
+        "distinct": f"count(DISTINCT IF({scope}, {column}, NULL))",
+    }[kind]
 
 
 def _upper_quartiles(rows: DataFrame, keys: Sequence[str], statistics: Mapping[str, Statistic]) -> DataFrame:

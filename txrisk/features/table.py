@@ -1,13 +1,13 @@
 """From transactions and profiles to model inputs."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.features import catalog
-from txrisk.features.enrichment import enrich
+from txrisk.features.enrichment import join_profiles
 from txrisk.features.layout import MODEL_INPUTS
 from txrisk.features.leave_one_out import SelfExclusion, corrections
 from txrisk.features.profiles import HistoryProfiles, Profiles
@@ -18,7 +18,7 @@ from txrisk.settings import Settings
 
 FIT_ROWS = SelfExclusion(f"role = '{FIT}'")
 
-_PROFILE_COLUMNS = (*catalog.PROFILE_VALUES, *catalog.ORIGIN_PRESENCE, *catalog.DESTINATION_PRESENCE)
+_NAME = re.compile(r"\w+")
 
 
 def add_features(
@@ -33,24 +33,12 @@ def add_features(
     Only the profile values that those inputs rest on are computed and joined. A row's inputs depend on no other row
     of `rows`. Pass an `exclusion` if some of the rows are part of the history behind the profiles.
     """
-    names = list(names)
-    needed, formulas = set(names), {}
-    for name, formula in reversed(all_formulas(settings).items()):
-        if name in needed:
-            formulas = {name: formula, **formulas}
-            needed |= _words(formula)
-    if "prior" in needed:
-        formulas = {"prior": double(profiles.prior), **formulas}
-    corrected = corrections([name for name in exclusion.values if name in needed], profiles) if exclusion else {}
-    needed = needed.union(*map(_words, corrected.values()))
-
-    enriched = enrich(rows, profiles, [name for name in _PROFILE_COLUMNS if name in needed])
-    if corrected:
-        enriched = enriched.withColumns(
-            {name: F.expr(f"IF({exclusion.rows}, {formula}, {name})") for name, formula in corrected.items()}
-        )
-    derived = enriched.selectExpr("*", *[f"{formula} AS {name}" for name, formula in formulas.items()])
-    return derived.selectExpr(*dict.fromkeys([*rows.columns, *names]))
+    definitions, present = _definitions(settings, exclusion), rows.columns
+    formulas = {name: definitions[name] for name in names if name not in present}
+    used = set(_NAME.findall(" ".join(formulas.values())))
+    constants = {name: double(getattr(profiles, name)) for name in ("median_amount", "prior") if name in used}
+    columns = [f"{_expand(formula, constants)} AS {name}" for name, formula in formulas.items()]
+    return join_profiles(rows, profiles, used).selectExpr(*present, *columns)
 
 
 def fold_features(
@@ -60,19 +48,25 @@ def fold_features(
 
     The profiles come from the fit slice alone, so nothing about a later row reaches any other row's inputs.
     """
-    profiles = HistoryProfiles(history.where(in_slices([FIT], cut, settings)), settings)
-    return add_features(fold_rows(history, cut, settings, roles), profiles, settings, exclusion=FIT_ROWS)
+    rows = fold_rows(history, cut, settings, roles)
+    return add_features(rows, fold_profiles(history, cut, settings), settings, exclusion=FIT_ROWS)
 
 
 def training_and_scoring_features(history: DataFrame, scoring: DataFrame, settings: Settings) -> DataFrame:
     """All model inputs for the risk rows of history (role 'fit') and of `scoring` (role 'score'), against all history.
 
-    Both go through the same joins, so the profiles are computed and shuffled once.
+    Both go through the same joins, so the profiles are shuffled once.
     """
     rows = history.withColumn("role", F.lit(FIT)).unionByName(
         scoring.withColumn("role", F.lit(SCORE)), allowMissingColumns=True
     )
-    return add_features(rows.where("is_risk"), HistoryProfiles(history, settings), settings, exclusion=FIT_ROWS)
+    profiles = HistoryProfiles(history, settings).materialize()
+    return add_features(rows.where("is_risk"), profiles, settings, exclusion=FIT_ROWS)
+
+
+def fold_profiles(history: DataFrame, cut: int, settings: Settings) -> Profiles:
+    """The profiles of the fit slice of the fold at `cut`, all operations included."""
+    return HistoryProfiles(history.where(in_slices([FIT], cut, settings)), settings).materialize()
 
 
 def fold_rows(history: DataFrame, cut: int, settings: Settings, roles: Sequence[str]) -> DataFrame:
@@ -81,5 +75,20 @@ def fold_rows(history: DataFrame, cut: int, settings: Settings, roles: Sequence[
     return rows.withColumns({"cut": F.lit(cut), "role": fold_role(cut, settings)})
 
 
-def _words(formula: str) -> set[str]:
-    return set(re.findall(r"\w+", formula))
+def _definitions(settings: Settings, exclusion: SelfExclusion | None) -> dict[str, str]:
+    """Every input in terms of the joined columns: defaults first, then self-exclusion, then the derived signals.
+
+    Spelled out like this they form a single wide projection, which Spark compiles into many small methods. As
+    separate layers they would be fused into one method too long for the JVM to optimise.
+    """
+    known = {name: f"coalesce({name}, {catalog.default_of(name)})" for name in catalog.PROFILE_VALUES}
+    if exclusion:
+        without_row = corrections()
+        known |= {name: _expand(f"IF({exclusion.rows}, {without_row[name]}, {name})", known) for name in exclusion.values}
+    for name, formula in all_formulas(settings).items():
+        known[name] = _expand(formula, known)
+    return known
+
+
+def _expand(formula: str, known: Mapping[str, str]) -> str:
+    return _NAME.sub(lambda name: f"({known[name[0]]})" if name[0] in known else name[0], formula)

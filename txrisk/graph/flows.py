@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.operators.joins import lookup
+from txrisk.operators.joins import find_hot_keys, lookup
 from txrisk.sources.schemas import DESTINATION, LABEL, ORIGIN
 from txrisk.sources.scratch import materialize
 
@@ -41,8 +41,9 @@ def pass_through(history: DataFrame) -> DataFrame:
         .groupBy(F.col(ORIGIN).alias(DESTINATION), (F.col("period") - F.col("delay")).alias("period"))
         .agg(F.sum("n").alias("onward_n"), F.sum("amount").alias("onward_amount"), F.min("delay").alias("first_delay"))
     )
+    incoming, keys = transfers.where("is_risk"), [DESTINATION, "period"]
     return (
-        lookup(transfers.where("is_risk"), onward, [DESTINATION, "period"])
+        lookup(incoming, onward, keys, hot=find_hot_keys(incoming, [keys]))
         .fillna(0, ["onward_n", "onward_amount"])
         .selectExpr("id", "onward_n", "onward_amount", "first_delay", "least(onward_amount / amount, 1D) AS pass_ratio")
     )

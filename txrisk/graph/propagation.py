@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.formulas import double
-from txrisk.operators.joins import lookup
+from txrisk.operators.joins import find_hot_keys, lookup
 from txrisk.sources.schemas import DESTINATION, LABEL, ORIGIN
 from txrisk.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def propagate_risk(
     )
     shards = f"ceil(payees / {edges_per_shard})"
     edges = (
-        lookup(links, accounts, ["account"])
+        lookup(links, accounts, ["account"], hot=find_hot_keys(links, [["account"]], spread_by="payee"))
         .selectExpr("account", f"pmod(xxhash64(payee), {shards}) AS shard", "payee")
         .repartition("account", "shard")
         .sortWithinPartitions("account", "shard")

@@ -1,21 +1,67 @@
 """Joining many rows to a keyed table when one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txrisk.session import shuffle_partitions
+
+# A key with fewer rows than this is no burden to any task.
+MIN_HOT_ROWS = 20_000
+
+# At most this many keys are salted, over at most this many tasks each. Adaptive execution splits what remains.
+MAX_HOT_KEYS = 100
+MAX_SALTS = 4_096
+
 _DIGEST = "_key_digest"
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a table with one row per key, in a shape whose hot keys adaptive execution can split.
+class HotKeys(NamedTuple):
+    """The digests of the keys to salt, and a column whose values differ among the rows of one key."""
+
+    digests: tuple[int, ...] = ()
+    spread_by: str = "id"
+
+
+NO_HOT_KEYS = HotKeys()
+
 
-    Adaptive execution splits a skewed partition only if both sides come straight out of a shuffle, which a table
-    just aggregated by the join key does not. Joining on a digest of the key as well gives that table a shuffle of
-    its own, and gives the sort an integer to compare instead of long text. The table is broadcast only when Spark
-    has measured it to be small.
+def find_hot_keys(rows: DataFrame, key_sets: Iterable[Sequence[str]], spread_by: str = "id") -> HotKeys:
+    """The keys, of any of the key sets, that would fill half a shuffle partition on their own.
+
+    This takes one scan with a fixed-size sketch, and no shuffle of the rows. A stream cannot be looked at in advance,
+    so it is left to adaptive execution.
     """
-    digest = F.xxhash64(*keys)
-    joined = rows.withColumn(_DIGEST, digest).join(table.withColumn(_DIGEST, digest), [_DIGEST, *keys], how)
-    return joined.drop(_DIGEST)
+    if rows.isStreaming:
+        return NO_HOT_KEYS
+    sketches = ", ".join(f"approx_top_k({_digest(keys)}, {MAX_HOT_KEYS})" for keys in key_sets)
+    size, frequent = rows.selectExpr("count(*)", f"concat({sketches})").first()
+    fair_share = max(MIN_HOT_ROWS, size / shuffle_partitions(rows.sparkSession) / 2)
+    return HotKeys(tuple(sorted({digest for digest, count in frequent if count > fair_share})), spread_by)
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """Join `rows` to a table with one row per key, without sending all rows of a busy key to one task.
+
+    The rows of each `hot` key are salted, and its table row is repeated once per salt. Any other skew is split by
+    adaptive execution. That works only if both sides come straight out of a shuffle, which a table just aggregated
+    by the join key does not; joining on a digest of the key as well gives it a shuffle of its own. The table is
+    broadcast only when Spark has measured it to be small.
+    """
+    row_digest = table_digest = digest = _digest(keys)
+    if hot.digests:
+        salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
+        key_salts = f"IF({digest} IN ({', '.join(map(str, hot.digests))}), {salts}, 1)"
+        row_digest = f"{digest} ^ pmod(xxhash64({hot.spread_by}), {key_salts})"
+        table = table.withColumn(_DIGEST, F.expr(f"explode(sequence(0, {key_salts} - 1))"))
+        table_digest = f"{digest} ^ {_DIGEST}"
+    left, right = rows.withColumn(_DIGEST, F.expr(row_digest)), table.withColumn(_DIGEST, F.expr(table_digest))
+    return left.join(right, [_DIGEST, *keys], how).drop(_DIGEST)
+
+
+def _digest(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"

@@ -6,6 +6,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txrisk.session import shuffle_partitions
 from txrisk.sources.scratch import materialize
 
 RANGES_PER_PARTITION = 4
@@ -23,7 +24,7 @@ def running_totals(
     the only window that spans a group sees one row per range.
     """
     histogram = materialize(histogram, "histogram")
-    ranges = RANGES_PER_PARTITION * int(histogram.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = RANGES_PER_PARTITION * shuffle_partitions(histogram.sparkSession)
     edges = histogram.approxQuantile(value, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
     ranged = assign_ranges(histogram, value, edges, _RANGE)
     direction = F.desc if descending else F.asc

@@ -4,13 +4,13 @@ Stored tables have one named column per input. The returned views pack the profi
 the order of `txrisk.features.layout`.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.features import layout
+from txrisk.features import catalog, layout
 from txrisk.features.drift import drift_report
-from txrisk.features.enrichment import enrich
 from txrisk.features.leave_one_out import SelfExclusion
 from txrisk.features.profiles import HistoryProfiles
 from txrisk.features.table import add_features, fold_features, training_and_scoring_features
@@ -25,8 +25,7 @@ _TRAINING_COLUMNS = ("id", LABEL, *layout.MODEL_INPUTS)
 
 def enrich_with_profiles(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Attach sender, receiver and pair profiles to each new risk transaction, with defaults for unknown accounts."""
-    profiles = HistoryProfiles(read_history(spark, data_dir, settings), settings)
-    return layout.grouped_profiles(enrich(read_scoring(spark, data_dir, settings).where("is_risk"), profiles), ["id"])
+    return layout.grouped_profiles(_scoring_features(spark, data_dir, settings, catalog.PROFILE_VALUES), ["id"])
 
 
 def scoring_feature_table(
@@ -42,7 +41,7 @@ def training_feature_table(
 ) -> DataFrame:
     """Store the labelled training set: all model inputs of history's risk rows, each out of its own statistics."""
     history = read_history(spark, data_dir, settings)
-    profiles = HistoryProfiles(history, settings)
+    profiles = HistoryProfiles(history, settings).materialize()
     features = add_features(history.where("is_risk"), profiles, settings, exclusion=SelfExclusion())
     stored = Store(spark, out_dir).replace("training_features", features.selectExpr(*_TRAINING_COLUMNS))
     return layout.packed(stored, ["id", LABEL])
@@ -70,6 +69,8 @@ def feature_drift_report(spark: SparkSession, data_dir: str, *, settings: Settin
     return drift_report(training_and_scoring_features(history, scoring, settings), layout.MODEL_INPUTS)
 
 
-def _scoring_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    profiles = HistoryProfiles(read_history(spark, data_dir, settings), settings)
-    return add_features(read_scoring(spark, data_dir, settings).where("is_risk"), profiles, settings)
+def _scoring_features(
+    spark: SparkSession, data_dir: str, settings: Settings, names: Sequence[str] = layout.MODEL_INPUTS
+) -> DataFrame:
+    profiles = HistoryProfiles(read_history(spark, data_dir, settings), settings).materialize()
+    return add_features(read_scoring(spark, data_dir, settings).where("is_risk"), profiles, settings, names)

@@ -1,9 +1,11 @@
-"""The transaction tables of an input folder, prepared for the operators."""
+"""What the jobs take from an input folder, prepared for the operators."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txrisk.models.scorer import MODEL, Scorer, train_and_store
 from txrisk.operators.segments import prepare
 from txrisk.settings import Settings
+from txrisk.sources.store import Store
 from txrisk.sources.tables import read_table
 
 
@@ -15,3 +17,10 @@ def read_history(spark: SparkSession, data_dir: str, settings: Settings) -> Data
 def read_scoring(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The later transactions that are to be scored."""
     return prepare(read_table(spark, data_dir, "tx_scoring"), settings)
+
+
+def stored_scorer(spark: SparkSession, data_dir: str, store: Store, settings: Settings) -> Scorer:
+    """The store's model and profiles, fitted on the input folder's history first if there are none."""
+    if MODEL not in store:
+        train_and_store(read_history(spark, data_dir, settings), store, settings)
+    return Scorer(store.snapshot(), settings)

@@ -43,12 +43,12 @@ class Snapshot:
 
     def location(self, name: str) -> str:
         """The current folder of an entry that is always written whole, such as a model or a CSV export."""
-        (path,) = self._paths(name)
+        (path,) = self.paths(name)
         return path
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Upserts are laid over its first part as it is read."""
-        paths = self._paths(name)
+        paths = self.paths(name)
         schema, keys = StructType.fromJson(self.entries[name]["schema"]), self.entries[name].get("keys")
         if not paths:
             return small_table(self.spark, [], schema)
@@ -58,7 +58,8 @@ class Snapshot:
         untouched = self.spark.read.schema(schema).parquet(paths[0]).join(changes, keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED)).select(schema.names)
 
-    def _paths(self, name: str) -> list[str]:
+    def paths(self, name: str) -> list[str]:
+        """The folders that make up an entry, oldest first."""
         if name not in self:
             raise FileNotFoundError(f"{self.folder} holds no committed '{name}'")
         return [f"{self.folder}/{part}" for part in self.entries[name]["parts"]]
@@ -101,7 +102,7 @@ class Commit(Snapshot):
 
         Keys must be non-null, and unique across `rows` and `removed`.
         """
-        if not self._paths(name):
+        if not self.paths(name):
             self._add_part(name, rows, keys=[])
             return
         changes = rows.withColumn(_REMOVED, F.lit(False))
