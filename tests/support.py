@@ -1,6 +1,7 @@
 """Building small input tables, and comparing results."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -75,16 +76,25 @@ def keyed(rows: DataFrame | pa.Table, *key: str) -> dict[Any, Record]:
     return by_key
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
-    """Same columns, types and rows, in any row order. Floats may differ by `tolerance`, relative or absolute."""
+def assert_same_rows(
+    actual: DataFrame,
+    expected: DataFrame | pa.Table,
+    tolerance: float = 1e-9,
+    column_tolerances: Mapping[str, float] | None = None,
+) -> None:
+    """Same columns, types and rows, in any row order. Floats may differ by their tolerance, relative or absolute.
+
+    The elements of an array count as columns named like `profiles[3]`.
+    """
     found = actual.toArrow()
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _column_types(found) == _column_types(wanted)
     assert found.num_rows == wanted.num_rows
+    allowed = defaultdict(lambda: tolerance, column_tolerances or {})
     for row, other in zip(_in_order(found), _in_order(wanted), strict=True):
         assert row.keys() == other.keys()
-        differing = {name: (row[name], other[name]) for name in row if not _close(row[name], other[name], tolerance)}
-        assert not differing, f"the row starting with {list(row.values())[:2]} differs: {differing}"
+        wrong = {name: (row[name], other[name]) for name in row if not _close(row[name], other[name], allowed[name])}
+        assert not wrong, f"the row starting with {list(row.values())[:2]} differs: {wrong}"
 
 
 def average_precision(labels: Iterable[int], scores: Iterable[float]) -> float:

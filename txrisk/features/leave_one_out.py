@@ -2,7 +2,8 @@
 
 A row to be scored is never part of its own history. If training rows were, the model would learn from values that
 it cannot meet in production. Each correction subtracts the row from totals that are already attached to it, so
-none needs a self-join or a window over an account.
+none needs a self-join or a window over an account. The price is some cancellation: a corrected deviation is right to
+about a ten-millionth of the largest value in its group.
 """
 
 from typing import NamedTuple

@@ -17,7 +17,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.models.trees import BoostedTrees, add_step
+from txrisk.models.trees import LEAVES, BoostedTrees, add_step
 from txrisk.settings import Boosting
 from txrisk.sources.schemas import LABEL
 from txrisk.sources.scratch import materialize
@@ -87,7 +87,7 @@ class TrainingSet:
 
         Every task ships its histograms for every tree level, so small inputs are kept in few tasks.
         """
-        tasks = max(2, math.isqrt(self.size // 400), math.ceil(self.size / MAX_ROWS_PER_TASK))
+        tasks = max(2, math.isqrt(self.size // 1_500), math.ceil(self.size / MAX_ROWS_PER_TASK))
         cached = rows.repartition(tasks, "id").sortWithinPartitions("id").persist()
         cached.count()
         return cached
@@ -143,6 +143,7 @@ class Booster:
         return RandomForestRegressor(
             labelCol="response",
             weightCol="response_weight",
+            leafCol=LEAVES,
             numTrees=self._boosting.trees_per_step,
             maxDepth=self._learner.max_depth,
             minInstancesPerNode=self._learner.min_leaf_rows,

@@ -8,15 +8,20 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.functions.formulas import double
 from txrisk.parallel import side_by_side
 from txrisk.sources import files
 
+# The column in which a step reports the leaf that a row reaches in each of its trees.
+LEAVES = "leaves"
+
 # Python sees the nodes of an MLlib tree only in its printed form, which lists the leaves in the order of their index.
 _TREE_HEADING = re.compile(r"^  Tree \d+ .*$", re.MULTILINE)
 _LEAF_VALUE = re.compile(r"Predict: (\S+)")
@@ -32,8 +37,8 @@ def with_vectors(matrix: DataFrame, size: int) -> DataFrame:
 
 def add_step(rows: DataFrame, step: RandomForestRegressionModel, learning_rate: float) -> DataFrame:
     """Move each row's `margin`, its log-odds of fraud, by all trees of one boosting step."""
-    moved = F.expr(f"margin + {double(learning_rate * step.getNumTrees)} * prediction")
-    return step.transform(rows).withColumn("margin", moved).drop("prediction")
+    moved = f"margin + {double(learning_rate * step.getNumTrees)} * prediction AS margin"
+    return step.transform(rows).selectExpr(*[moved if name == "margin" else name for name in rows.columns])
 
 
 @dataclass(frozen=True)
@@ -52,21 +57,26 @@ class BoostedTrees:
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the fraud probability of rows that have a `features` vector, in a batch or a stream."""
-        rows = rows.withColumn("margin", F.lit(0.0))
+        rows, done = rows.withColumn("margin", F.lit(0.0)), 0
         for step, positions in self._spans(0):
             if len(positions) == step.getNumTrees:
-                rows = add_step(rows, step, self.learning_rate)
-            else:
-                rows = self._add_trees(rows, step, positions, "margins").drop("margins")
+                rows, done = add_step(rows, step, self.learning_rate), done + len(positions)
+        if done < self.trees:
+            rows = self.stage(rows, done).drop("margins")
         return rows.withColumn(output, F.expr("1 / (1 + exp(-margin))")).drop("margin")
 
     def stage(self, rows: DataFrame, done: int) -> DataFrame:
         """Bring the rows' `margin` from `done` trees up to date, and list its value after each tree as `margins`."""
-        parts = []
+        others = [name for name in rows.columns if name not in ("margin", "margins")]
+        reached, leaf_values = [], []
         for step, positions in self._spans(done):
-            parts.append(f"margins_{len(parts)}")
-            rows = self._add_trees(rows, step, positions, parts[-1])
-        return rows.withColumn("margins", F.concat(*parts)).drop(*parts)
+            leaves = f"{LEAVES}_{len(reached)}"
+            rows = step.transform(rows).drop("prediction").withColumnRenamed(LEAVES, leaves)
+            reached.append(F.slice(vector_to_array(leaves, "float32"), positions.start + 1, len(positions)))
+            for tree in _printed_trees(step)[positions.start : positions.stop]:
+                leaf_values.append(self.learning_rate * np.array(_LEAF_VALUE.findall(tree), dtype=float))
+        margins = _running_margins(leaf_values, F.col("margin"), F.concat(*reached))
+        return rows.select(*others, margins.alias("margins")).withColumn("margin", F.element_at("margins", -1))
 
     def split_counts(self) -> dict[str, int]:
         """How many times the trees split on each input."""
@@ -98,21 +108,18 @@ class BoostedTrees:
                 yield step, positions
             start += size
 
-    def _add_trees(self, rows: DataFrame, step: RandomForestRegressionModel, positions: range, trail: str) -> DataFrame:
-        """Move `margin` by some trees of a step, one at a time, and keep the values on the way in the array `trail`."""
-        printed = _printed_trees(step)
-        sums, previous = {}, "margin"
-        for position in positions:
-            leaves = ", ".join(double(self.learning_rate * float(leaf)) for leaf in _LEAF_VALUE.findall(printed[position]))
-            sums[f"after_{position}"] = f"{previous} + array({leaves})[CAST(leaves[{position}] AS INT)]"
-            previous = f"after_{position}"
-        others = [name for name in rows.columns if name != "margin"]
-        return (
-            step.transform(rows, {step.leafCol: "leaves"})
-            .withColumn("leaves", vector_to_array("leaves"))
-            .selectExpr("*", *[f"{formula} AS {name}" for name, formula in sums.items()])
-            .selectExpr(*others, f"{previous} AS margin", f"array({', '.join(sums)}) AS {trail}")
-        )
+
+def _running_margins(leaf_values: list[np.ndarray], start: Column, reached: Column) -> Column:
+    """Add up the values of the leaves that a row reaches, tree by tree. Spark has no running sum over an array."""
+    values = np.concatenate(leaf_values)
+    first_leaves = np.cumsum([0, *map(len, leaf_values[:-1])])
+
+    @F.pandas_udf("array<double>")
+    def running_margins(margins: pd.Series, leaves: pd.Series) -> pd.Series:
+        moves = values[first_leaves + np.stack(leaves).astype(int)]
+        return pd.Series(list(margins.to_numpy()[:, None] + moves.cumsum(axis=1)))
+
+    return running_margins(start, reached)
 
 
 def _printed_trees(step: RandomForestRegressionModel) -> list[str]:
