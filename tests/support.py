@@ -1,8 +1,7 @@
 """Building small input tables, and comparing results."""
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -80,20 +79,24 @@ def assert_same_rows(
     actual: DataFrame,
     expected: DataFrame | pa.Table,
     tolerance: float = 1e-9,
-    column_tolerances: Mapping[str, float] | None = None,
+    slack: Callable[[Record, str], float] = lambda row, column: 0.0,
 ) -> None:
-    """Same columns, types and rows, in any row order. Floats may differ by their tolerance, relative or absolute.
+    """Same columns, types and rows, in any row order. Floats may differ by `tolerance`, relative or absolute.
 
-    The elements of an array count as columns named like `profiles[3]`.
+    `slack` gives a further absolute allowance for one column of an expected row. The elements of an array count as
+    columns named like `profiles[3]`.
     """
     found = actual.toArrow()
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
     assert _column_types(found) == _column_types(wanted)
     assert found.num_rows == wanted.num_rows
-    allowed = defaultdict(lambda: tolerance, column_tolerances or {})
     for row, other in zip(_in_order(found), _in_order(wanted), strict=True):
         assert row.keys() == other.keys()
-        wrong = {name: (row[name], other[name]) for name in row if not _close(row[name], other[name], allowed[name])}
+        wrong = {
+            name: (value, other[name])
+            for name, value in row.items()
+            if value != other[name] and not _close(value, other[name], tolerance, slack(other, name))
+        }
         assert not wrong, f"the row starting with {list(row.values())[:2]} differs: {wrong}"
 
 
@@ -147,7 +150,8 @@ def _flattened(row: Record) -> Record:
     return flat
 
 
-def _close(one: Any, other: Any, tolerance: float) -> bool:
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance) or math.isnan(one) and math.isnan(other)
-    return one == other
+def _close(one: Any, other: Any, tolerance: float, slack: float) -> bool:
+    if not (isinstance(one, float) and isinstance(other, float)):
+        return False
+    both_nan = math.isnan(one) and math.isnan(other)
+    return both_nan or math.isclose(one, other, rel_tol=tolerance, abs_tol=tolerance + slack)

@@ -1,6 +1,5 @@
 import math
 import random
-from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -9,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, average_precision, configured, keyed, records, run_sql
 from txrisk.evaluation import blending, precision, stopping
+from txrisk.evaluation.bootstrap import average_precision_interval
 from txrisk.evaluation.calibration import calibrate
-from txrisk.functions.draws import poisson
+from txrisk.functions.draws import poisson_draws
 from txrisk.plans import evaluation, evaluation_sql
 from txrisk.settings import DEFAULTS
 from txrisk.sources.store import Store
@@ -91,15 +91,24 @@ def test_approximate_precision_is_close_with_many_frauds(spark):
     assert_same_rows(precision.approximate_average_precision(scored, ["shape"]), exact, tolerance=0.001)
 
 
-@pytest.mark.parametrize("mean", [0, 1, 7, 32, 33, 5_000])
-def test_poisson_draws_follow_the_distribution(spark, mean):
-    size = 40_000
-    draws = Counter(dict(spark.range(size).groupBy(poisson(F.lit(mean), F.col("id"))).count().collect()))
-    seen = expected = 0.0
-    for outcome in range(max(draws) + 1):
-        seen += draws[outcome] / size
-        expected += math.exp(outcome * math.log(mean) - mean - math.lgamma(outcome + 1)) if mean else 1
-        assert seen == pytest.approx(expected, abs=0.01)
+def test_poisson_draws_depend_on_the_key_alone(spark):
+    def drawn(tasks):
+        rows = spark.range(-100, 100, numPartitions=tasks)
+        return dict(rows.select("id", poisson_draws(F.lit(7), 100, F.col("id"))).collect())
+
+    draws = drawn(1)
+    assert draws == drawn(3)
+    assert len(set(map(tuple, draws.values()))) == 200
+    assert (np.mean([*draws.values()]), np.var([*draws.values()])) == pytest.approx((7, 7), rel=0.05)
+
+
+def test_pooling_ranks_hardly_moves_the_noise_interval(spark):
+    scored = spark.range(10_000, numPartitions=2).selectExpr(
+        "1 AS cut", "CAST(id % 10 = 0 AS INT) AS fraud_flag", "randn(1) + 1.5 * fraud_flag AS score"
+    )
+    plain, pooled = (average_precision_interval(scored, ["cut"], 1_000, steps=steps).first() for steps in (1_000, 50))
+    assert pooled.ap == plain.ap
+    assert pooled == pytest.approx(plain, abs=(plain.ap_high - plain.ap_low) / 10)
 
 
 def test_noise_interval_matches_a_plain_bootstrap(spark, sample_dir):

@@ -5,49 +5,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.evaluation.precision import accumulate_counts, area_of_steps, threshold_counts
-from txrisk.functions.draws import poisson
+from txrisk.evaluation.precision import APPROXIMATION_STEPS, area_of_few_steps, area_of_steps, threshold_counts
+from txrisk.functions.draws import poisson_draws
 from txrisk.session import shuffle_partitions
 
 
 def average_precision_interval(
-    scored: DataFrame, by: Sequence[str], resamples: int = 200, coverage: float = 0.9, seed: int = 42
+    scored: DataFrame,
+    by: Sequence[str],
+    resamples: int = 200,
+    coverage: float = 0.9,
+    seed: int = 42,
+    steps: int = APPROXIMATION_STEPS,
 ) -> DataFrame:
     """Each group's exact `ap`, and the bounds `ap_low` and `ap_high` of its bootstrap percentile interval.
 
-    This is the Poisson bootstrap: a resample takes each row a Poisson(1) number of times, so k rows that rank alike
-    need one Poisson(k) draw. Honest rows between two frauds all rank alike, which makes the cost of a resample
-    depend on the number of distinct fraud scores rather than on the number of rows.
+    This is the Poisson bootstrap: a resample takes each row a Poisson(1) number of times, so k rows that rank alike,
+    such as the honest rows between two frauds, need one Poisson(k) draw. With more frauds than `steps`, neighbouring
+    ranks are pooled into that many steps of equal recall, and the spread of their resamples is laid around the exact
+    value. Every row still takes part, but the cost of resampling does not grow with the data.
     """
-    frauds_above = F.col("frauds_running") - F.col("frauds")
-    steps = (
-        threshold_counts(scored, by)
-        .groupBy(*by, (-frauds_above).alias("score"))
-        .agg(F.sum("frauds").alias("frauds"), F.sum(F.col("n") - F.col("frauds")).alias("honest"))
-        # Spread out before the rows are multiplied; by their present size they would be put in too few tasks.
-        .repartition(shuffle_partitions(scored.sparkSession), *by, "score")
+    thresholds = threshold_counts(scored, by)
+    step = F.expr(f"(frauds_running - frauds) * {steps} DIV greatest(frauds_total, 1)")
+    pooled = thresholds.groupBy(*by, (-step).alias("score")).agg(
+        F.sum("frauds").alias("frauds"), F.sum(F.col("n") - F.col("frauds")).alias("honest")
     )
-    resample = F.col("resample")
 
-    def drawn(count: str) -> Column:
-        """Resample 0 is the data as it is."""
-        key = [F.lit(seed), F.lit(count), *map(F.col, by), F.col("score"), resample]
-        return F.when(resample == 0, F.col(count)).otherwise(poisson(F.col(count), *key))
+    def resampled(count: str) -> Column:
+        """The count as it is, which serves as resample 0, and then its draws."""
+        draws = poisson_draws(F.col(count), resamples, F.lit(seed), F.lit(count), *map(F.col, [*by, "score"]))
+        return F.concat(F.array(count), draws)
 
-    groups = [*by, "resample"]
+    # The steps are spread out before they are multiplied; by their present size they would all go to one task.
     counts = (
-        steps.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumns({"frauds": drawn("frauds"), "honest": drawn("honest")})
-        .selectExpr(*groups, "score", "frauds + honest AS n", "frauds")
+        pooled.repartition(shuffle_partitions(scored.sparkSession), *by, "score")
+        .withColumns({"frauds": resampled("frauds"), "honest": resampled("honest")})
+        .selectExpr(*by, "score", "posexplode(arrays_zip(frauds, honest)) AS (resample, drawn)")
+        .selectExpr(*by, "resample", "score", "drawn.frauds", "drawn.frauds + drawn.honest AS n")
     )
     tail = (1 - coverage) / 2
-    resampled_ap = F.when(resample > 0, F.col("ap"))
-    return (
-        area_of_steps(accumulate_counts(counts, groups), groups)
+    original, redrawn = F.max(F.expr("IF(resample = 0, ap, NULL)")), F.expr("IF(resample > 0, ap, NULL)")
+    spread = (
+        area_of_few_steps(counts, [*by, "resample"])
         .groupBy(*by)
         .agg(
-            F.max(F.when(resample == 0, F.col("ap"))).alias("ap"),
-            F.percentile(resampled_ap, tail).alias("ap_low"),
-            F.percentile(resampled_ap, 1 - tail).alias("ap_high"),
+            (F.percentile(redrawn, tail) - original).alias("down"),
+            (F.percentile(redrawn, 1 - tail) - original).alias("up"),
         )
     )
+    return (
+        area_of_steps(thresholds, by)
+        .join(spread, list(by))
+        .selectExpr(*by, "ap", "greatest(ap + down, 0) AS ap_low", "least(ap + up, 1) AS ap_high")
+    )

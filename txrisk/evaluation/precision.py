@@ -20,12 +20,7 @@ APPROXIMATION_STEPS = 2_500
 
 def threshold_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and distinct score: its rows `n` and `frauds`, their `_running` sums from the top, and `_total`s."""
-    return accumulate_counts(_count_by_score(scored, by), by)
-
-
-def accumulate_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`threshold_counts` for rows that are already counted per group and score."""
-    return running_totals(counts, by, "score", ["n", "frauds"], descending=True)
+    return running_totals(_count_by_score(scored, by), by, "score", ["n", "frauds"], descending=True)
 
 
 def precision_recall_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -57,9 +52,14 @@ def approximate_average_precision(scored: DataFrame, by: Sequence[str], steps: i
     edges = [edge for group in per_group.select("edges").collect() for edge in group.edges]
 
     coarse = assign_ranges(scored, "score", edges, "step").withColumn("score", F.col("step"))
+    return area_of_few_steps(_count_by_score(coarse, by), by)
+
+
+def area_of_few_steps(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`area_of_steps` from the `n` and `frauds` per score, where a group has a bounded number of scores."""
     from_the_top = Window.partitionBy(*by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"{name}_running": F.sum(name).over(from_the_top) for name in ("n", "frauds")}
-    return area_of_steps(_count_by_score(coarse, by).withColumns(running), by)
+    return area_of_steps(counts.withColumns(running), by)
 
 
 def area_of_steps(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:

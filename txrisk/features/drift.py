@@ -6,23 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.features.layout import as_doubles
-from txrisk.operators.segments import FIT
+from txrisk.operators.segments import FIT, SCORE
 from txrisk.sources.tables import small_table
 
+_MEASURES = {"missing": "count(*) - count(value)", "min": "min(value)", "mean": "avg(value)", "max": "max(value)"}
+
 
 def drift_report(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Per input, its missing count, minimum, mean and maximum among fit rows (`train_`) and all others (`score_`).
+    """Per input, its missing count, minimum, mean and maximum in the roles 'fit' (`train_`) and 'score' (`score_`).
 
-    The rows are read once, and each task shuffles one summary row per input.
+    The rows are read once, and each task shuffles one summary row per input and role.
     """
-    long = features.selectExpr(f"role = '{FIT}' AS trains", f"posexplode({as_doubles(inputs)}) AS (position, value)")
-    measures = {"missing": "count_if(value IS NULL)", "min": "min(value)", "mean": "avg(value)", "max": "max(value)"}
-    summary = long.groupBy("position").agg(
-        *[
-            F.expr(f"{measure} FILTER (WHERE {rows}) AS {side}_{name}")
-            for side, rows in (("train", "trains"), ("score", "NOT trains"))
-            for name, measure in measures.items()
-        ]
+    summary = (
+        features.selectExpr("role", f"{as_doubles(inputs)} AS inputs")
+        .selectExpr("role", "posexplode_outer(inputs) AS (position, value)")
+        .groupBy("position", "role")
+        .agg(*[F.expr(f"{measure} AS {name}") for name, measure in _MEASURES.items()])
+        .groupBy("position")
+        .agg(
+            *[
+                F.expr(f"max({name}) FILTER (WHERE role = '{role}') AS {side}_{name}")
+                for side, role in (("train", FIT), ("score", SCORE))
+                for name in _MEASURES
+            ]
+        )
     )
     names = small_table(features.sparkSession, enumerate(inputs), "position int, feature string")
     return names.join(summary, "position", "left").drop("position").fillna(0, ["train_missing", "score_missing"])

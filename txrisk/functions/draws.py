@@ -1,36 +1,17 @@
 """Random draws that are functions of a row's key, so that a retried task draws the same values again."""
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Above this mean a skew-corrected normal draw stands in for a Poisson one; their distributions differ by under 0.1%.
-_EXACT_MEAN_LIMIT = 32
-
-
-def uniform(*key: Column) -> Column:
-    """A draw from the open interval (0, 1)."""
-    return (F.shiftrightunsigned(F.xxhash64(*key), 12) + 0.5) / 2.0**52
-
-
-def poisson(mean: Column, *key: Column) -> Column:
-    """A draw from the Poisson distribution with the given mean."""
-    first, second = uniform(F.lit(1), *key), uniform(F.lit(2), *key)
-    normal = F.sqrt(-2 * F.log(first)) * F.cos(2 * math.pi * second)
-    approximate = F.greatest(F.floor(mean + F.sqrt(mean) * normal + (normal * normal - 1) / 6 + 0.5), F.lit(0))
-    return F.when(mean > _EXACT_MEAN_LIMIT, approximate).when(mean > 0, _invert_poisson(mean, first)).otherwise(0)
-
-
-def _invert_poisson(mean: Column, probability: Column) -> Column:
-    """Use up the probability on the outcomes 0, 1, 2 and so on, and stop at the one that exhausts it."""
 
-    def state(outcome: Column, mass: Column, left: Column) -> Column:
-        return F.struct(outcome.alias("outcome"), mass.alias("mass"), left.alias("left"))
+def poisson_draws(mean: Column, draws: int, *key: Column) -> Column:
+    """An array of independent draws from the Poisson distribution with the row's mean."""
 
-    def step(at: Column, outcome: Column) -> Column:
-        onward = state(outcome, at["mass"] * mean / outcome, at["left"] - at["mass"])
-        return F.when(at["left"] <= at["mass"], at).otherwise(onward)
+    @F.pandas_udf("array<long>")
+    def poisson(means: pd.Series, seeds: pd.Series) -> pd.Series:
+        generators = map(np.random.default_rng, seeds.to_numpy().astype(np.uint64))
+        return pd.Series([generator.poisson(mean, draws) for generator, mean in zip(generators, means, strict=True)])
 
-    outcomes = F.sequence(F.lit(1), (3 * mean + 10).cast("int"))
-    return F.aggregate(outcomes, state(F.lit(0), F.exp(-mean), probability), step)["outcome"]
+    return poisson(mean, F.xxhash64(*key))
