@@ -25,7 +25,7 @@ def line(id: str, **fields: str) -> str:
 
 
 VERDICTS = [
-    ("﻿" + HEADER, "skipped"),
+    ("\ufeff" + HEADER, "skipped"),
     (line("plain"), "kept"),
     (line("return") + "\r", "kept"),
     ("", "skipped"),
@@ -137,7 +137,7 @@ def test_raw_files_are_numbered_right_when_read_in_blocks(spark, sample_dir, tmp
 
 
 def test_a_trusted_csv_is_read_by_column_name(spark, tmp_path):
-    (tmp_path / "score_template.csv").write_text('﻿target,extra,id\r\n0.5,x," a,""b"" "\r\nNA,y,007\r\n', "utf-8")
+    (tmp_path / "score_template.csv").write_text('\ufefftarget,extra,id\r\n0.5,x," a,""b"" "\r\nNA,y,007\r\n', "utf-8")
     found = records(read_table(spark, str(tmp_path), "score_template"))
     assert found == [{"id": ' a,"b" ', "target": 0.5}, {"id": "007", "target": None}]
 

@@ -70,15 +70,16 @@ def test_patience(spark):
 
 def test_tree_budget(spark):
     bests = {"a": (9, 45, 200), "b": (9, 20, 30), "even": (100, 101)}
-    stops = small_table(spark, [(name, best) for name in bests for best in bests[name]], "learner string, best_round int")
-    budget = stopping.tree_budget(stops, DEFAULTS.boosting)
+    stops = [(learner, best) for learner in bests for best in bests[learner]]
+    budget = stopping.tree_budget(small_table(spark, stops, "learner string, best_round int"), DEFAULTS.boosting)
     assert dict(budget.select("learner", "trees").collect()) == {"a": 58, "b": 50, "even": 130}
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
 def test_approximate_precision_is_exact_with_few_frauds(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    assert_same_rows(evaluation.approx_average_precision(spark, folder), run_sql(evaluation_sql.AVERAGE_PRECISION, folder))
+    exact = run_sql(evaluation_sql.AVERAGE_PRECISION, folder)
+    assert_same_rows(evaluation.approx_average_precision(spark, folder), exact)
 
 
 def test_approximate_precision_is_close_with_many_frauds(spark):

@@ -17,7 +17,8 @@ def test_a_long_chain_a_hub_and_a_pair_are_three_rings(spark, tmp_path):
     history = [transaction(f"t{number}", 1, *link, fraud_flag=1) for number, link in enumerate(links)]
     folder = write_tables(tmp_path, tx_history=[*history, transaction("honest", 1, "hub", chain[0])])
     rings = investigations.fraud_rings(spark, folder).groupBy("ring", "ring_accounts", "ring_frauds").count()
-    assert sorted(map(tuple, rings.collect())) == [("c0000", 2_000, 1_999, 2_000), ("hub", 501, 500, 501), ("～", 2, 2, 2)]
+    expected = [("c0000", 2_000, 1_999, 2_000), ("hub", 501, 500, 501), ("～", 2, 2, 2)]
+    assert sorted(map(tuple, rings.collect())) == expected
 
 
 def test_a_trail_is_followed_to_its_end_and_within_its_bounds(spark, tmp_path):

@@ -24,7 +24,8 @@ def plan_of(spark, tiny_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["feature_matrix", "mule_pass_through", "point_in_time_velocity", "id_set_difference", "blend_weight_search"]
+    "name",
+    ["feature_matrix", "mule_pass_through", "point_in_time_velocity", "id_set_difference", "blend_weight_search"],
 )
 def test_no_forced_broadcast_cross_join_or_python(plan_of, name):
     assert not re.search("Broadcast|Cartesian|NestedLoop|Python|Pandas", plan_of(name))

@@ -35,6 +35,21 @@ def precision_recall_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def operating_points(scored: DataFrame, by: Sequence[str], targets: Sequence[int]) -> DataFrame:
+    """Per group and `target_pct` of precision, the point of the curve that meets it and catches the most frauds.
+
+    Of points that catch equally many, the one with the fewest alerts wins. A target that no threshold meets has no row.
+    """
+    curve = precision_recall_curve(scored, by).withColumn("target_pct", F.explode(F.lit(list(targets))))
+    point = F.struct("threshold", "flagged", "caught", "precision", "recall")
+    return (
+        curve.where("100 * caught >= target_pct * flagged")
+        .groupBy(*by, "target_pct")
+        .agg(F.max_by(point, F.struct("caught", "threshold")).alias("point"))
+        .select(*by, "target_pct", "point.*")
+    )
+
+
 def average_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's rows `n`, `frauds` and exact average precision `ap`."""
     return area_of_steps(threshold_counts(scored, by), by)

@@ -35,7 +35,8 @@ def with_clean_rows(
 ) -> DataFrame:
     """Complete scored risk rows with each fold's clean rows at 0. Those are most rows, and they need no join."""
     clean = assign_folds(history.where("NOT is_risk"), settings, roles)
-    return scored_risk.unionByName(clean.withColumns({"p_a": F.lit(0.0), "p_b": F.lit(0.0)}).select(scored_risk.columns))
+    unscored = clean.withColumns({"p_a": F.lit(0.0), "p_b": F.lit(0.0)})
+    return scored_risk.unionByName(unscored.select(scored_risk.columns))
 
 
 def by_learner(scored: DataFrame) -> DataFrame:
@@ -67,4 +68,5 @@ def staged_precision(history: DataFrame, staged_log: DataFrame) -> DataFrame:
     """The `ap` of each fold and learner at each logged count of `trees`, over the rows that have a score there."""
     labelled = staged_log.distinct().join(history.select("id", LABEL), "id")
     stages = labelled.selectExpr("cut", "learner", LABEL, "posexplode(scores) AS (stage, score)").dropna()
-    return average_precision(stages.withColumn("trees", (F.col("stage") + 1) * STAGE_TREES), ["cut", "learner", "trees"])
+    scored = stages.withColumn("trees", (F.col("stage") + 1) * STAGE_TREES)
+    return average_precision(scored, ["cut", "learner", "trees"])

@@ -70,8 +70,8 @@ def to_matrix(features: DataFrame, inputs: Sequence[str], keep: Sequence[str]) -
     present = set(features.columns)
     columns = [f"CAST({name if name in present else 'NULL'} AS FLOAT)" for name in inputs]
     values = ", ".join(f"IF({_is_missing(column)}, {MISSING}F, {column})" for column in columns)
-    gaps = ", ".join(map(_is_missing, columns))
-    return features.selectExpr(*keep, f"array({values}) AS features", f"size(array_remove(array({gaps}), false)) AS missing")
+    gaps = f"array_remove(array({', '.join(map(_is_missing, columns))}), false)"
+    return features.selectExpr(*keep, f"array({values}) AS features", f"size({gaps}) AS missing")
 
 
 def as_doubles(names: Sequence[str]) -> str:

@@ -36,8 +36,8 @@ def past_velocity(history: DataFrame, settings: Settings) -> DataFrame:
     rows = history.where("is_risk")
     hot = find_hot_keys(rows, [[account, "period"] for account in measures])
     for account, wanted in measures.items():
-        totals = [F.sum(of).over(period_window(account, -width, -1)).alias(name) for name, (of, width) in wanted.items()]
-        windows = activity_by_period(history, account).select("*", *totals).where("has_risk")
+        totals = {name: F.sum(of).over(period_window(account, -width, -1)) for name, (of, width) in wanted.items()}
+        windows = activity_by_period(history, account).withColumns(totals).where("has_risk")
         rows = lookup(rows, windows.select(account, "period", *wanted), [account, "period"], hot=hot)
     names = [name for wanted in measures.values() for name in wanted]
     return rows.select("id", *names).fillna(0, names)

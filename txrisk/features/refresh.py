@@ -17,8 +17,9 @@ def refresh_pairs(store: Store, history: DataFrame, feed: DataFrame) -> DataFram
     transactions, because a maximum cannot be taken back, and a sum not without rounding residue.
     """
     if PAIRS.name not in store:
+        risk = history.where("is_risk").select("id", "is_risk", "amount", *PAIR)
         with store.commit() as commit:
-            commit.replace(TRANSACTIONS, as_first_versions(history.where("is_risk").select("id", "is_risk", "amount", *PAIR)))
+            commit.replace(TRANSACTIONS, as_first_versions(risk))
             commit.replace(PAIRS.name, summarise(commit.read(TRANSACTIONS), PAIR, PAIRS.statistics))
 
     with staging(store.spark) as stage, store.commit() as commit:

@@ -136,10 +136,8 @@ INTERACTIONS = {
 
 def receiver_fraud_rate(settings: Settings) -> dict[str, str]:
     """How much fraud has the receiver taken in? Smoothing keeps one unlucky transfer from meaning 100%."""
-    return {
-        "dest_fraud_rate_op03": smoothed_rate("dest_fraud_count_op03", "dest_fraud_n_op03", "prior", settings.smoothing),
-        "dest_fraud_count_log": "log1p(dest_fraud_count_op03)",
-    }
+    rate = smoothed_rate("dest_fraud_count_op03", "dest_fraud_n_op03", "prior", settings.smoothing)
+    return {"dest_fraud_rate_op03": rate, "dest_fraud_count_log": "log1p(dest_fraud_count_op03)"}
 
 
 def acceleration(settings: Settings) -> dict[str, str]:

@@ -83,8 +83,11 @@ def _definitions(settings: Settings, exclusion: SelfExclusion | None) -> dict[st
     """
     known = {name: f"coalesce({name}, {catalog.default_of(name)})" for name in catalog.PROFILE_VALUES}
     if exclusion:
-        without_row = corrections()
-        known |= {name: _expand(f"IF({exclusion.rows}, {without_row[name]}, {name})", known) for name in exclusion.values}
+        known |= {
+            name: _expand(f"IF({exclusion.rows}, {without_row}, {name})", known)
+            for name, without_row in corrections().items()
+            if name in exclusion.values
+        }
     for name, formula in all_formulas(settings).items():
         known[name] = _expand(formula, known)
     return known

@@ -1,6 +1,6 @@
 """Rings of accounts that confirmed fraud links together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.operators.joins import lookup
@@ -39,9 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not contractions or not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(contractions)), "leaders")
         contractions.append(leaders)
-        for _ in ("one end", "the other end"):
-            edges = lookup(edges, leaders, ["node"]).selectExpr("neighbour AS node", "leader AS neighbour")
-        edges = materialize(edges.where("node <> neighbour").distinct(), "contracted-edges")
+        edges = materialize(_merge_into_leaders(edges, leaders), "merged-edges")
 
     labels = contractions.pop()
     for leaders in reversed(contractions):
@@ -50,10 +48,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("leader", "component")
 
 
+def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Put each end's leader in its place, and drop the loops and repeats that this makes."""
+    one_end = lookup(edges, leaders, ["node"]).selectExpr("neighbour AS node", "leader AS neighbour")
+    both_ends = lookup(one_end, leaders, ["node"]).selectExpr("leader AS node", "neighbour")
+    return both_ends.where("node <> neighbour").distinct()
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the node within two steps that comes first in the order that `seed` picks."""
-    node, neighbour = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("leader")) for end in ("node", "neighbour")
-    )
-    within_one = edges.groupBy("neighbour").agg(F.min(F.least(node, neighbour)).alias("first"))
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("leader"))
+
+    within_one = edges.groupBy("neighbour").agg(F.min(F.least(ranked("node"), ranked("neighbour"))).alias("first"))
     return lookup(edges, within_one, ["neighbour"]).groupBy("node").agg(F.min("first")["leader"].alias("leader"))

@@ -31,7 +31,8 @@ SMALL_INPUT_LEAF_SHARE = 0.1
 # Margins are recomputed from the steps so far; after this many steps they are written down instead.
 STEPS_PER_SAVE = 10
 
-MAX_ROWS_PER_TASK = 250_000
+# About 600 MB of cached vectors.
+MAX_ROWS_PER_TASK = 500_000
 
 
 class Learner(NamedTuple):
@@ -62,6 +63,13 @@ class ClassBalance(NamedTuple):
     def of(cls, labelled: DataFrame) -> ClassBalance:
         return cls(*labelled.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first())
 
+    def require_both_classes(self, description: str) -> None:
+        if self.frauds in (0, self.rows):
+            raise ValueError(
+                f"cannot train on {description}: it needs both frauds and honest rows, "
+                f"but has {self.frauds} frauds among {self.rows} rows"
+            )
+
     def weight(self) -> Column:
         """1 for an honest row; for a fraud, as much as makes both classes weigh the same in total."""
         return F.when(F.col(LABEL) == 1, (self.rows - self.frauds) / max(self.frauds, 1)).otherwise(1.0)
@@ -72,11 +80,7 @@ class TrainingSet:
 
     def __init__(self, matrix: DataFrame, inputs: Sequence[str], description: str) -> None:
         balance = ClassBalance.of(matrix)
-        if balance.frauds in (0, balance.rows):
-            raise ValueError(
-                f"cannot train on {description}: it needs both frauds and honest rows, "
-                f"but has {balance.frauds} frauds among {balance.rows} rows"
-            )
+        balance.require_both_classes(description)
         self.inputs = tuple(inputs)
         self.size = balance.rows
         weighted = matrix.select("id", LABEL, "features", balance.weight().alias("weight"))
@@ -85,7 +89,8 @@ class TrainingSet:
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache rows in an order that depends on their ids alone, so that a seed always draws the same samples.
 
-        Every task ships its histograms for every tree level, so small inputs are kept in few tasks.
+        Every task ships its histograms for every tree level. That cost is weighed against the rows per task by
+        letting the number of tasks grow with the square root of the input, until tasks are full.
         """
         tasks = max(2, math.isqrt(self.size // 1_500), math.ceil(self.size / MAX_ROWS_PER_TASK))
         cached = rows.repartition(tasks, "id").sortWithinPartitions("id").persist()

@@ -4,6 +4,7 @@
 slice as trees were added. Labels come from history.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,21 @@ def precision_recall_curve(spark: SparkSession, data_dir: str, *, settings: Sett
     return precision.precision_recall_curve(score_log.by_learner(_validation(spark, data_dir, settings)), _PER_LEARNER)
 
 
+def alert_thresholds(
+    spark: SparkSession, data_dir: str, *, targets: Sequence[int] = (25, 50, 75, 90), settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the threshold that catches the most fraud while a given percentage of the alerts is still right."""
+    scored = score_log.by_learner(_validation(spark, data_dir, settings))
+    return precision.operating_points(scored, _PER_LEARNER, targets)
+
+
+def precision_decay(spark: SparkSession, data_dir: str, *, width: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure average precision in successive stretches after each cut, to tell how often to train again."""
+    age = F.col("period") - F.col("cut")
+    scored = score_log.by_learner(_validation(spark, data_dir, settings)).withColumn("periods_after", age - age % width)
+    return precision.average_precision(scored, [*_PER_LEARNER, "periods_after"])
+
+
 def blend_scores(
     spark: SparkSession, data_dir: str, *, weight: float = 0.3, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -37,6 +37,15 @@ SELECT DISTINCT cut, learner, score AS threshold,
 FROM by_learner WHERE period >= cut
 WINDOW at_least AS (PARTITION BY cut, learner ORDER BY score DESC)"""
 
+ALERT_THRESHOLDS = f"""
+SELECT cut, learner, target_pct, threshold, flagged, caught, precision, recall
+FROM ({PRECISION_RECALL_CURVE}), (VALUES (25), (50), (75), (90)) AS targets(target_pct)
+WHERE precision >= target_pct / 100
+QUALIFY row_number() OVER (PARTITION BY cut, learner, target_pct ORDER BY caught DESC, flagged) = 1"""
+
+_AGED = "(SELECT *, (period - cut) // 5 * 5 AS periods_after FROM by_learner WHERE period >= cut)"
+PRECISION_DECAY = f"{_WITH_SCORES} FROM {_precision(_AGED, 'cut, learner, periods_after')}"
+
 BLEND_SCORES = f"""{_WITH_SCORES}
 SELECT cut, id, least(3e-1 * p_a + (1 - 3e-1) * p_b, 1) AS target FROM scored WHERE period >= cut"""
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txrisk.features.profiles import HistoryProfiles
 from txrisk.models.boosting import ClassBalance
+from txrisk.operators.quality import count_defects
 from txrisk.operators.segments import assign_folds, recent_window
 from txrisk.plans.inputs import read_history, read_scoring
 from txrisk.settings import DEFAULTS, Settings
@@ -41,6 +42,12 @@ def label_rate_by_operation(spark: SparkSession, data_dir: str, *, settings: Set
     )
 
 
+def input_quality_report(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count the defects of both inputs that weaken features or hide fraud from the model."""
+    history = count_defects(read_history(spark, data_dir, settings), "tx_history", settings)
+    return history.unionByName(count_defects(read_scoring(spark, data_dir, settings), "tx_scoring", settings))
+
+
 def segment_split(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Mark each history row as 'risk' or 'clean', and give it the narrowest velocity window that holds it."""
     history = read_history(spark, data_dir, settings)

@@ -1,6 +1,6 @@
 """The results of the overview jobs, stated in DuckDB SQL."""
 
-from txrisk.plans.inputs_sql import CUTS, HISTORY
+from txrisk.plans.inputs_sql import CUTS, HISTORY, prepared
 
 DATASET_SUMMARY = """
 SELECT (SELECT count(*) FROM tx_history WHERE operation = 'op_03') AS history_risk_rows,
@@ -20,6 +20,27 @@ SELECT operation, count(*) AS n, sum(fraud_flag)::BIGINT AS positives, avg(fraud
        sum(fraud_flag) / nullif((SELECT sum(fraud_flag) FROM tx_history), 0) AS share
 FROM tx_history GROUP BY operation"""
 
+_DEFECTS = {
+    "missing_operation": "coalesce(operation, '') = ''",
+    "misspelt_risk_operation": "operation <> 'op_03' AND regexp_full_match(operation, '(?i) *op_03 *')",
+    "missing_account": "concat_ws('', origin_account) = '' OR concat_ws('', destination_account) = ''",
+    "padded_account": "regexp_matches(origin_account, '^ | $') OR regexp_matches(destination_account, '^ | $')",
+    "self_transfer": "origin_account = destination_account",
+    "missing_amount": "amount IS NULL",
+    "amount_not_positive": "NOT amount > 0",
+    "missing_balance": """
+        (origin_balance_before + origin_balance_after + destination_balance_before + destination_balance_after)
+        IS NULL""",
+}
+INPUT_QUALITY_REPORT = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS input, '{defect}' AS defect, count(*) AS n,
+           count(*) / nullif((SELECT count(*) FROM {table}), 0) AS share, {frauds}::BIGINT AS frauds
+    FROM {prepared(table)} WHERE {condition}"""
+    for table, frauds in (("tx_history", "coalesce(sum(fraud_flag), 0)"), ("tx_scoring", "NULL"))
+    for defect, condition in _DEFECTS.items()
+)
+
 SEGMENT_SPLIT = """
 SELECT id, period, CASE WHEN operation = 'op_03' THEN 'risk' ELSE 'clean' END AS segment,
        CASE WHEN age < 5 THEN 5 WHEN age < 10 THEN 10 WHEN age < 20 THEN 20 END AS recent_window

@@ -16,8 +16,8 @@ from txrisk.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_lock = threading.RLock()
-_run_folders: dict[str, str] = {}
+_lock = threading.Lock()
+_run_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,15 +57,16 @@ def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 def _run_folder(spark: SparkSession) -> str:
     """This application's own folder: made here under a random name, and removed when the application exits."""
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark).rstrip("/")
+    key = (spark.sparkContext.applicationId, shared)
     with _lock:
-        if application not in _run_folders:
-            folder = f"{shared_folder(spark).rstrip('/')}/txrisk-{uuid.uuid4().hex}"
+        if key not in _run_folders:
+            folder = f"{shared}/txrisk-{uuid.uuid4().hex}"
             file_system, own_folder = files.resolve(spark, folder)
             file_system.mkdirs(own_folder)
             file_system.deleteOnExit(own_folder)
-            _run_folders[application] = folder
-        return _run_folders[application]
+            _run_folders[key] = folder
+        return _run_folders[key]
 
 
 def _write_and_scan(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
