@@ -111,3 +111,8 @@ def test_a_stream_leaves_the_session_as_it_was(spark, tiny_dir):
     live.stream_ingest_feed(spark, tiny_dir)
     assert spark.conf.getAll == before
     assert not spark.streams.active
+
+
+def test_jobs_can_share_an_output_folder(spark, tiny_dir, tmp_path):
+    for name, sql in (MERGES | UPDATING_STREAMS).items():
+        assert_same_rows(JOBS[name](spark, tiny_dir, out_dir=str(tmp_path)), run_sql(sql, tiny_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import operator
+import json
 from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property, partial, reduce
 from typing import NamedTuple, Protocol
@@ -30,6 +30,7 @@ class ProfileTable(NamedTuple):
 ORIGINS = ProfileTable("origin_profile", (ORIGIN,), catalog.ORIGIN_PROFILE | catalog.ORIGIN_PRESENCE)
 DESTINATIONS = ProfileTable("dest_profile", (DESTINATION,), catalog.DESTINATION_PROFILE | catalog.DESTINATION_PRESENCE)
 PAIRS = ProfileTable("pair_profile", PAIR, catalog.PAIR_PROFILE)
+PROFILES = (ORIGINS, DESTINATIONS, PAIRS)
 GLOBALS = "history_globals"
 
 
@@ -89,12 +90,10 @@ class HistoryProfiles:
         """Write all profiles and the history-wide values into a commit."""
         # Asked for first, so that the concurrent writes find the history-wide summary cached.
         prior = self.prior
-
-        def write(profile: ProfileTable) -> None:
-            commit.replace(profile.name, self.table(profile, profile.statistics))
-
-        writes = [partial(write, profile) for profile in (ORIGINS, DESTINATIONS, PAIRS)]
-        side_by_side(commit.spark, operator.call, [*writes, lambda: commit.replace(GLOBALS, self.globals())])
+        definition = F.lit(json.dumps(self.settings.feature_definition()))
+        tables = {profile.name: partial(self.table, profile, profile.statistics) for profile in PROFILES}
+        tables[GLOBALS] = lambda: self.globals().withColumn("settings", definition)
+        side_by_side(commit.spark, lambda name: commit.replace(name, tables[name]()), tables)
         return StoredProfiles(commit, self.median_amount, prior)
 
     def materialize(self) -> StoredProfiles:
@@ -116,8 +115,12 @@ class StoredProfiles(NamedTuple):
     prior: float | None
 
     @classmethod
-    def load(cls, snapshot: Snapshot) -> StoredProfiles:
-        return cls(snapshot, *snapshot.read(GLOBALS).select("median_amount", "prior").first())
+    def load(cls, snapshot: Snapshot, settings: Settings) -> StoredProfiles:
+        """The profiles of a commit. Under other settings their values would silently mean something else."""
+        stored = snapshot.read(GLOBALS).first()
+        if json.loads(stored.settings) != settings.feature_definition():
+            raise ValueError(f"the profiles in {snapshot.folder} were built with other settings: {stored.settings}")
+        return cls(snapshot, stored.median_amount, stored.prior)
 
     def table(self, profile: ProfileTable, names: Collection[str]) -> DataFrame:
         return self.snapshot.read(profile.name).select(*profile.keys, *names)

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 
 from txrisk.features.profiles import PAIRS, summarise
 from txrisk.operators.joins import lookup
-from txrisk.operators.versions import TRANSACTIONS, apply_deliveries, as_first_versions
+from txrisk.operators.versions import apply_deliveries, as_first_versions
 from txrisk.sources.schemas import PAIR
 from txrisk.sources.scratch import staging
 from txrisk.sources.store import Store
 
+# The current version of every transaction that the pair profiles rest on, or once did.
+VERSIONS = "pair_profile_versions"
+
 
 def refresh_pairs(store: Store, history: DataFrame, feed: DataFrame) -> DataFrame:
     """Apply a prepared feed to the stored pair profiles, and return them. Prepared `history` seeds an empty store.
@@ -16,16 +19,16 @@ def refresh_pairs(store: Store, history: DataFrame, feed: DataFrame) -> DataFram
     Only the pairs that gain or lose a transaction are rewritten. They are summarised afresh from their current
     transactions, because a maximum cannot be taken back, and a sum not without rounding residue.
     """
-    if PAIRS.name not in store:
+    if VERSIONS not in store:
         risk = history.where("is_risk").select("id", "is_risk", "amount", *PAIR)
         with store.commit() as commit:
-            commit.replace(TRANSACTIONS, as_first_versions(risk))
-            commit.replace(PAIRS.name, summarise(commit.read(TRANSACTIONS), PAIR, PAIRS.statistics))
+            commit.replace(VERSIONS, as_first_versions(risk))
+            commit.replace(PAIRS.name, summarise(commit.read(VERSIONS), PAIR, PAIRS.statistics))
 
     with staging(store.spark) as stage, store.commit() as commit:
-        changes = apply_deliveries(commit, feed, stage)
+        changes = apply_deliveries(commit, VERSIONS, feed, stage)
         touched = stage(changes.where("is_risk").select(*PAIR).dropna().distinct())
-        affected = lookup(commit.read(TRANSACTIONS), touched, PAIR, "left_semi")
+        affected = lookup(commit.read(VERSIONS), touched, PAIR, "left_semi")
         fresh = stage(summarise(affected, PAIR, PAIRS.statistics))
         commit.upsert(PAIRS.name, fresh, PAIR, removed=touched.join(fresh, list(PAIR), "left_anti"))
     return store.read(PAIRS.name)

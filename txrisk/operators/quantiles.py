@@ -21,26 +21,28 @@ SORT_LIMIT = 50_000
 # A sketch of this accuracy misplaces a rank by at most 1 / accuracy of the rows.
 _SKETCH_ACCURACY = 10_000
 
+# How far a bracket may reach to either side of a quantile, as a share of the rows. The narrowest one is used that
+# covers the sketch's error and two rows more.
+_REACHES = (0.0002, 0.002, 0.02, 0.2, 1.0)
+
 
 def exact_quantile(rows: DataFrame, value: str, share: float, sort_limit: int = SORT_LIMIT) -> float | None:
     """A quantile of a whole column's non-null values, or None without any, in two scans.
 
     The first scan sketches a narrow bracket that is sure to hold the quantile. Moving the values outside it onto its
-    ends does not change the answer, so the second scan shuffles under a thousandth of the values.
+    ends does not change the answer, so the second scan shuffles only the few distinct values that are left.
     """
     values = rows.select(F.col(value).alias("value")).dropna()
-    error = 1 / _SKETCH_ACCURACY
-    shares = [max(share - 3 * error, 0.0), min(share + 3 * error, 1.0)]
-    size, bracket = values.agg(F.count("*"), F.percentile_approx("value", shares, _SKETCH_ACCURACY)).first()
+    shares = [min(max(share + side * reach, 0.0), 1.0) for reach in _REACHES for side in (-1, 1)]
+    size, ends = values.agg(F.count("*"), F.percentile_approx("value", shares, _SKETCH_ACCURACY)).first()
     if size == 0:
         return None
-    distinct_bound = size
-    if size >= _SKETCH_ACCURACY:
-        values = values.select(F.least(F.greatest("value", F.lit(bracket[0])), F.lit(bracket[1])).alias("value"))
-        distinct_bound = 8 * error * size + 4
-    if distinct_bound <= sort_limit:
-        return _interpolate_counts(sorted(values.groupBy("value").count().collect()), share)
-    return _interpolate(_rank_by_ranges(values, []), [], share, "quantile").first()[0]
+    brackets = zip(_REACHES, ends[0::2], ends[1::2], strict=True)
+    reach, low, high = next(bracket for bracket in brackets if bracket[0] >= min(1 / _SKETCH_ACCURACY + 2 / size, 1))
+    clamped = values.select(F.least(F.greatest("value", F.lit(low)), F.lit(high)).alias("value"))
+    if 2 * (reach + 1 / _SKETCH_ACCURACY) * size <= sort_limit:
+        return _interpolate_counts(sorted(clamped.groupBy("value").count().collect()), share)
+    return _interpolate(_rank_by_ranges(clamped, []), [], share, "quantile").first()[0]
 
 
 def exact_quantile_by(

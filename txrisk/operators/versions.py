@@ -1,17 +1,13 @@
 """Keeping a table at the current version of each transaction as deliveries come in."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.sources.schemas import LABELLED_TRANSACTION
-from txrisk.sources.scratch import staging
+from txrisk.sources.scratch import Stage, staging
 from txrisk.sources.store import Commit, Store
 
-TRANSACTIONS = "transactions"
-
-Stage = Callable[[DataFrame], DataFrame]
+MERGED_HISTORY = "merged_history"
 
 
 def as_first_versions(history: DataFrame) -> DataFrame:
@@ -31,14 +27,14 @@ def revisions(stored: DataFrame, deliveries: DataFrame, stage: Stage) -> DataFra
     return latest.join(previous, "id", "left").where("(previous.delivery_id >= delivery_id) IS NOT TRUE")
 
 
-def apply_deliveries(commit: Commit, deliveries: DataFrame, stage: Stage) -> DataFrame:
-    """Bring the commit's transactions up to date, and return what changed.
+def apply_deliveries(commit: Commit, table: str, deliveries: DataFrame, stage: Stage) -> DataFrame:
+    """Bring a table of current versions up to date, and return what changed.
 
     A version that came in has `sign` 1, and one that it replaced has `sign` -1.
     """
-    stored = commit.read(TRANSACTIONS)
+    stored = commit.read(table)
     revised = stage(revisions(stored, deliveries.select(stored.columns), stage))
-    commit.upsert(TRANSACTIONS, revised.drop("previous"), ["id"])
+    commit.upsert(table, revised.drop("previous"), ["id"])
     replaced = revised.where("previous IS NOT NULL").selectExpr("previous.*", "-1 AS sign")
     return revised.drop("previous").withColumn("sign", F.lit(1)).unionByName(replaced)
 
@@ -48,10 +44,11 @@ def merge_feed(store: Store, history: DataFrame, feed: DataFrame) -> DataFrame:
 
     `action` tells how a row relates to the seed: 'kept', 'updated' or 'inserted'. Only changed rows are written.
     """
-    if TRANSACTIONS not in store:
-        store.replace(TRANSACTIONS, as_first_versions(history).withColumn("action", F.lit("kept")))
+    if MERGED_HISTORY not in store:
+        store.replace(MERGED_HISTORY, as_first_versions(history).withColumn("action", F.lit("kept")))
+    deliveries = feed.select(*LABELLED_TRANSACTION.names, "delivery_id")
     with staging(store.spark) as stage, store.commit() as commit:
-        revised = revisions(commit.read(TRANSACTIONS), feed.select(*LABELLED_TRANSACTION.names, "delivery_id"), stage)
+        revised = revisions(commit.read(MERGED_HISTORY), deliveries, stage)
         action = F.when(F.col("previous.action").isin("kept", "updated"), "updated").otherwise("inserted")
-        commit.upsert(TRANSACTIONS, revised.withColumn("action", action).drop("previous"), ["id"])
-    return store.read(TRANSACTIONS)
+        commit.upsert(MERGED_HISTORY, revised.withColumn("action", action).drop("previous"), ["id"])
+    return store.read(MERGED_HISTORY)

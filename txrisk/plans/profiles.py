@@ -75,4 +75,5 @@ def _store_profile(
     names: Collection[str],
 ) -> DataFrame:
     profiles = HistoryProfiles(read_history(spark, data_dir, settings), settings)
-    return Store(spark, out_dir).replace(profile.name, profiles.table(profile, names))
+    stored = Store(spark, out_dir).replace(profile.name, profiles.table(profile, profile.statistics))
+    return stored.selectExpr(*profile.keys, *names)

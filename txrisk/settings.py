@@ -85,6 +85,11 @@ class Settings:
         if self.smoothing <= 0:
             raise ValueError("smoothing must be positive")
 
+    def feature_definition(self) -> dict[str, Any]:
+        """The settings that decide what the model inputs mean."""
+        names = ("risk_operation", "long_window", "mid_window", "short_window", "smoothing")
+        return {name: getattr(self, name) for name in names}
+
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
         """Settings from parsed JSON. Omitted names keep their defaults; unknown names are an error."""

@@ -16,6 +16,9 @@ from txrisk.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once, and returns them as a scan of the written table.
+Stage = Callable[[DataFrame], DataFrame]
+
 _lock = threading.Lock()
 _run_folders: dict[tuple[str, str], str] = {}
 
@@ -44,7 +47,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def staging(spark: SparkSession) -> Iterator[Stage]:
     """A `materialize` whose tables are removed when the block ends, for work that repeats without end."""
     folder = new_folder(spark, "staging")
     file_system, own_folder = files.resolve(spark, folder)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk.operators.joins import lookup
-from txrisk.operators.versions import Stage
 from txrisk.sources.schemas import ORIGIN
+from txrisk.sources.scratch import Stage
 from txrisk.sources.store import Commit, Store
 from txrisk.streaming.feed import into_store
 
@@ -28,7 +28,7 @@ def track_bursts(feed: DataFrame, store: Store) -> DataStreamWriter:
     with store.commit() as commit:
         commit.declare(TRANSFERS, transfers.schema)
         commit.declare(BURSTS, find_bursts(commit.read(TRANSFERS)).schema)
-    return into_store(transfers, store, _update)
+    return into_store(transfers, store, BURSTS, _update)
 
 
 def find_bursts(transfers: DataFrame) -> DataFrame:

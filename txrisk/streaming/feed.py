@@ -4,16 +4,16 @@ Verdicts and corrections can come at any delay, so no query has a watermark and
 therefore grows with the feed, and is kept in RocksDB rather than on the executors' heaps.
 """
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from txrisk.operators.versions import Stage
 from txrisk.settings import Settings
 from txrisk.sources import files
 from txrisk.sources.schemas import DELIVERY
-from txrisk.sources.scratch import staging
+from txrisk.sources.scratch import Stage, staging
 from txrisk.sources.store import Commit, Store
 
 _STATE_DEFAULTS = {
@@ -22,6 +22,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def read_feed(spark: SparkSession, path: str, settings: Settings) -> DataFrame:
@@ -37,8 +38,10 @@ def read_feed(spark: SparkSession, path: str, settings: Settings) -> DataFrame:
     return spark.readStream.schema(DELIVERY).options(**options).parquet(path)
 
 
-def into_store(rows: DataFrame, store: Store, update: Callable[[Commit, DataFrame, Stage], None]) -> DataStreamWriter:
-    """A query that hands each micro-batch to `update`, and commits whatever that writes as a whole.
+def into_store(
+    rows: DataFrame, store: Store, name: str, update: Callable[[Commit, DataFrame, Stage], None]
+) -> DataStreamWriter:
+    """A query that keeps the table `name`: it hands each micro-batch to `update`, and commits what that writes.
 
     A batch is handed over again after a stop, so `update` must be idempotent. The batch is written down first: it is
     then computed once however often it is used, and joins to it are planned adaptively, which a stateful query's own
@@ -50,7 +53,7 @@ def into_store(rows: DataFrame, store: Store, update: Callable[[Commit, DataFram
             update(commit, stage(batch), stage)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
-    return writer.option("checkpointLocation", f"{store.folder}/checkpoints/updates")
+    return writer.option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
 
 
 def into_files(rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
@@ -62,14 +65,15 @@ def into_files(rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a query, with its state in RocksDB unless the session says otherwise. The session is left as it was."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        return writer.start()
-    finally:
+    with _starting:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            return writer.start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:

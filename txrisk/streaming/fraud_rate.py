@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk.functions.formulas import smoothed_rate
-from txrisk.operators.versions import TRANSACTIONS, Stage, apply_deliveries, as_first_versions
+from txrisk.operators.versions import apply_deliveries, as_first_versions
 from txrisk.settings import Settings
 from txrisk.sources.schemas import DESTINATION, LABEL
+from txrisk.sources.scratch import Stage
 from txrisk.sources.store import Commit, Store
 from txrisk.streaming.feed import into_store
 
 COUNTS = "dest_fraud_counts"
 TOTALS = "fraud_totals"
+VERSIONS = "dest_fraud_versions"
 
 _JUDGED, _FRAUDS = "dest_fraud_n_op03", "dest_fraud_count_op03"
 _TRACKED = ["id", "is_risk", DESTINATION, LABEL]
@@ -25,11 +27,11 @@ def track_fraud_counts(feed: DataFrame, history: DataFrame, store: Store) -> Dat
     """
     if COUNTS not in store:
         with store.commit() as commit:
-            commit.replace(TRANSACTIONS, as_first_versions(history.where("is_risk").select(_TRACKED)))
-            verdicts = _verdicts(commit.read(TRANSACTIONS).withColumn("sign", F.lit(1)))
+            commit.replace(VERSIONS, as_first_versions(history.where("is_risk").select(_TRACKED)))
+            verdicts = _verdicts(commit.read(VERSIONS).withColumn("sign", F.lit(1)))
             commit.replace(COUNTS, _add_up(verdicts.dropna(), [DESTINATION]))
             commit.replace(TOTALS, _add_up(verdicts, []))
-    return into_store(feed.select(*_TRACKED, "delivery_id"), store, _update)
+    return into_store(feed.select(*_TRACKED, "delivery_id"), store, COUNTS, _update)
 
 
 def read_fraud_rates(store: Store, settings: Settings) -> DataFrame:
@@ -41,7 +43,7 @@ def read_fraud_rates(store: Store, settings: Settings) -> DataFrame:
 
 
 def _update(commit: Commit, batch: DataFrame, stage: Stage) -> None:
-    changes = stage(_add_up(_verdicts(apply_deliveries(commit, batch, stage)), [DESTINATION]))
+    changes = stage(_add_up(_verdicts(apply_deliveries(commit, VERSIONS, batch, stage)), [DESTINATION]))
     commit.replace(TOTALS, _add_up(commit.read(TOTALS).unionByName(changes.drop(DESTINATION)), []))
     before = commit.read(COUNTS).join(changes, DESTINATION, "left_semi")
     after = stage(_add_up(before.unionByName(changes.dropna()), [DESTINATION]))

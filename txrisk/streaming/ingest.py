@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from txrisk.operators.versions import TRANSACTIONS
 from txrisk.sources.schemas import LABELLED_TRANSACTION
 from txrisk.sources.store import Store
 from txrisk.streaming.feed import into_store
 
+CURRENT = "current_versions"
+
 
 def track_versions(feed: DataFrame, store: Store) -> DataStreamWriter:
     """Upsert each id's highest delivery, with its number of `versions` and when the first one was received.
@@ -27,5 +28,5 @@ def track_versions(feed: DataFrame, store: Store) -> DataStreamWriter:
         .select("id", "latest.*", "versions", "first_received_at")
     )
     with store.commit() as commit:
-        commit.declare(TRANSACTIONS, current.schema)
-    return into_store(current, store, lambda commit, batch, _: commit.upsert(TRANSACTIONS, batch, ["id"]))
+        commit.declare(CURRENT, current.schema)
+    return into_store(current, store, CURRENT, lambda commit, batch, _: commit.upsert(CURRENT, batch, ["id"]))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk.operators.joins import lookup
-from txrisk.operators.versions import Stage
 from txrisk.sources.schemas import DESTINATION, PAIR
+from txrisk.sources.scratch import Stage
 from txrisk.sources.store import Commit, Store
 from txrisk.streaming.feed import into_store
 
@@ -30,7 +30,7 @@ def track_new_pairs(feed: DataFrame, history: DataFrame, store: Store) -> DataSt
             commit.replace(KNOWN_PAIRS, _risk_pairs(history).select(*PAIR).distinct())
             commit.replace(KNOWN_RECEIVERS, history.select(DESTINATION).distinct())
             commit.declare(NEW_PAIRS, sightings.withColumn("dest_is_new", F.lit(0)).schema)
-    return into_store(sightings, store, _update)
+    return into_store(sightings, store, NEW_PAIRS, _update)
 
 
 def _risk_pairs(transactions: DataFrame) -> DataFrame:

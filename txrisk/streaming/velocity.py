@@ -6,13 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk.operators.joins import lookup
 from txrisk.operators.periods import activity_by_period, period_window
-from txrisk.operators.versions import TRANSACTIONS, Stage, apply_deliveries
+from txrisk.operators.versions import apply_deliveries
 from txrisk.settings import Settings
 from txrisk.sources.schemas import DESTINATION
+from txrisk.sources.scratch import Stage
 from txrisk.sources.store import Commit, Store
 from txrisk.streaming.feed import into_store
 
 VELOCITY = "dest_velocity"
+VERSIONS = "dest_velocity_versions"
 
 _CELL = [DESTINATION, "period"]
 _OWN_TOTALS = ["amt_sum", "op03_n"]
@@ -26,12 +28,12 @@ def track_velocity(feed: DataFrame, store: Store, settings: Settings) -> DataStr
     """
     deliveries = feed.select("id", "delivery_id", *_CELL, "is_risk", "amount")
     with store.commit() as commit:
-        commit.declare(TRANSACTIONS, deliveries.schema)
-        commit.declare(VELOCITY, _with_windows(_own_totals(commit.read(TRANSACTIONS)), settings).schema)
+        commit.declare(VERSIONS, deliveries.schema)
+        commit.declare(VELOCITY, _with_windows(_own_totals(commit.read(VERSIONS)), settings).schema)
 
     def update(commit: Commit, batch: DataFrame, stage: Stage) -> None:
-        touched = stage(apply_deliveries(commit, batch, stage).select(_CELL).dropna().distinct())
-        recounted = stage(_own_totals(lookup(commit.read(TRANSACTIONS), touched, _CELL, "left_semi")))
+        touched = stage(apply_deliveries(commit, VERSIONS, batch, stage).select(_CELL).dropna().distinct())
+        recounted = stage(_own_totals(lookup(commit.read(VERSIONS), touched, _CELL, "left_semi")))
         earliest = touched.groupBy(DESTINATION).agg(F.min("period").cast("long").alias("earliest"))
         stored = commit.read(VELOCITY).select(recounted.columns).join(earliest, DESTINATION, "left_semi")
         in_reach = (
@@ -43,7 +45,7 @@ def track_velocity(feed: DataFrame, store: Store, settings: Settings) -> DataStr
         changed = _with_windows(in_reach, settings).where("period >= earliest").drop("earliest")
         commit.upsert(VELOCITY, changed, _CELL, removed=touched.join(recounted, _CELL, "left_anti"))
 
-    return into_store(deliveries, store, update)
+    return into_store(deliveries, store, VELOCITY, update)
 
 
 def read_velocity(store: Store) -> DataFrame:
