@@ -76,20 +76,27 @@ def test_tree_budget(spark):
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
-def test_approximate_precision_is_exact_with_few_frauds(spark, request, tables):
+def test_approximate_precision_is_within_its_tolerance(spark, request, tables):
     folder = request.getfixturevalue(tables)
     exact = run_sql(evaluation_sql.AVERAGE_PRECISION, folder)
-    assert_same_rows(evaluation.approx_average_precision(spark, folder), exact)
-
-
-def test_approximate_precision_is_close_with_many_frauds(spark):
-    rows = spark.range(200_000).selectExpr("CAST(id % 5 = 0 AS INT) AS fraud_flag", "rand(1) + 0.3 * fraud_flag AS raw")
-    scored = rows.selectExpr(
-        "fraud_flag",
-        "stack(3, 'spread', raw, 'narrow', 0.5 + raw * 1e-7, 'half tied', IF(raw > 0.7, 2, raw)) AS (shape, score)",
+    assert_same_rows(evaluation.approx_average_precision(spark, folder), exact, tolerance=0.005)
+
+
+@pytest.mark.parametrize(
+    ("score", "is_exact"),
+    [("raw", False), ("pow(raw, 8)", False), ("IF(raw > 0.5, 1, raw)", False), ("0.5 + raw * 1e-7", True)],
+)
+def test_approximate_precision_falls_back_only_for_crowded_scores(spark, score, is_exact):
+    scored = spark.range(200_000).selectExpr(
+        "1 AS cut",
+        "CAST(id % 5 = 0 AS INT) AS fraud_flag",
+        "0.8 * rand(1) + fraud_flag / 5 AS raw",
+        f"{score} AS score",
     )
-    exact = precision.average_precision(scored, ["shape"])
-    assert_same_rows(precision.approximate_average_precision(scored, ["shape"]), exact, tolerance=0.001)
+    exact = precision.average_precision(scored, ["cut"]).first()
+    estimate = precision.approximate_average_precision(scored, ["cut"]).first()
+    assert estimate == pytest.approx(exact, abs=0.001)
+    assert (estimate == exact) is is_exact
 
 
 def test_poisson_draws_depend_on_the_key_alone(spark):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.evaluation.precision import APPROXIMATION_STEPS, area_of_few_steps, area_of_steps, threshold_counts
+from txrisk.evaluation.precision import area_of_few_steps, area_of_steps, threshold_counts
 from txrisk.functions.draws import poisson_draws
 from txrisk.session import shuffle_partitions
 
@@ -16,7 +16,7 @@ def average_precision_interval(
     resamples: int = 200,
     coverage: float = 0.9,
     seed: int = 42,
-    steps: int = APPROXIMATION_STEPS,
+    steps: int = 2_000,
 ) -> DataFrame:
     """Each group's exact `ap`, and the bounds `ap_low` and `ap_high` of its bootstrap percentile interval.
 

@@ -8,14 +8,15 @@ Scored rows carry a `score`, the label and the grouping columns `by`, none of th
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.operators.ordered import assign_ranges, running_totals
+from txrisk.operators.ordered import running_totals
 from txrisk.sources.schemas import LABEL
+from txrisk.sources.tables import small_table
 
-# The approximation is off by no more than about (2 + ln steps) / steps.
-APPROXIMATION_STEPS = 2_500
+# The grid of the approximation: 256 bins per unit of log-odds, between two scores close to 0 and 1.
+_BIN = "floor(256 * (ln(greatest(score, 1e-12)) - ln(greatest(1 - score, 1e-12))))"
 
 
 def threshold_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -55,30 +56,33 @@ def average_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return area_of_steps(threshold_counts(scored, by), by)
 
 
-def approximate_average_precision(scored: DataFrame, by: Sequence[str], steps: int = APPROXIMATION_STEPS) -> DataFrame:
-    """`average_precision` for a handful of groups, without shuffling the scores themselves.
+def approximate_average_precision(scored: DataFrame, by: Sequence[str], tolerance: float = 0.005) -> DataFrame:
+    """`average_precision` of probabilities to within `tolerance`, for a handful of groups, in one pass without a sort.
 
-    Scores are rounded down to quantiles of the frauds' scores, so every step holds about the same gain in recall
-    however the scores are distributed. With fewer frauds than `steps` the result is exact.
+    Scores are counted on a fixed grid, and each bin is treated as a tie. The best and the worst order inside the bins
+    bound the error. Should the scores be so crowded that the bound exceeds the tolerance, they are measured exactly.
     """
-    share_list = ", ".join(f"{step / steps!r}D" for step in range(steps + 1))
-    quantiles = F.expr(f"percentile_approx(score, array({share_list}), {4 * steps})")
-    per_group = scored.where(F.col(LABEL) == 1).groupBy(*by).agg(F.array_distinct(quantiles).alias("edges"))
-    edges = [edge for group in per_group.select("edges").collect() for edge in group.edges]
-
-    coarse = assign_ranges(scored, "score", edges, "step").withColumn("score", F.col("step"))
-    return area_of_few_steps(_count_by_score(coarse, by), by)
+    bins = scored.groupBy(*by, F.expr(_BIN).alias("bin")).agg(
+        F.count("*").alias("n"), F.sum(LABEL).alias("frauds"), (F.min("score") < F.max("score")).alias("is_mixed")
+    )
+    best = "frauds_running / (n_running - n + frauds)"
+    worst = "(frauds_running - frauds + 1) / (n_running - frauds + 1)"
+    error = F.expr(f"try_divide(sum(IF(is_mixed AND frauds > 0, frauds * ({best} - {worst}), 0)), sum(frauds))")
+    steps = _running_from_the_top(bins.withColumnRenamed("bin", "score"), by)
+    estimates = area_of_steps(steps, by, (error > tolerance).alias("too_coarse"))
+    rows = estimates.collect()
+    if any(row.too_coarse for row in rows):
+        return average_precision(scored, by)
+    return small_table(scored.sparkSession, rows, estimates.schema).drop("too_coarse")
 
 
 def area_of_few_steps(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """`area_of_steps` from the `n` and `frauds` per score, where a group has a bounded number of scores."""
-    from_the_top = Window.partitionBy(*by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    running = {f"{name}_running": F.sum(name).over(from_the_top) for name in ("n", "frauds")}
-    return area_of_steps(counts.withColumns(running), by)
+    return area_of_steps(_running_from_the_top(counts, by), by)
 
 
-def area_of_steps(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Reduce `threshold_counts` to each group's `n`, `frauds` and `ap`.
+def area_of_steps(thresholds: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
+    """Reduce `threshold_counts` to each group's `n`, `frauds` and `ap`, and any `more` aggregates.
 
     The steps are added as decimals, whose sum does not depend on the order in which tasks finish. Equal rankings
     therefore get exactly equal results, which the rules for choosing a tree count or a weight rely on.
@@ -88,8 +92,14 @@ def area_of_steps(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
         F.sum("n").alias("n"),
         F.sum("frauds").alias("frauds"),
         F.expr(f"coalesce(try_divide(CAST({area} AS DOUBLE), sum(frauds)), 0) AS ap"),
+        *more,
     )
 
 
+def _running_from_the_top(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy(*by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumns({f"{name}_running": F.sum(name).over(so_far) for name in ("n", "frauds")})
+
+
 def _count_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return scored.groupBy(*by, "score").agg(F.count("*").alias("n"), F.sum(LABEL).alias("frauds"))

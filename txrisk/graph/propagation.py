@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txrisk.functions.formulas import double
 from txrisk.operators.joins import find_hot_keys, lookup
+from txrisk.session import shuffle_partitions
 from txrisk.sources.schemas import DESTINATION, LABEL, ORIGIN
 from txrisk.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ def propagate_risk(
     edges = (
         lookup(links, accounts, ["account"], hot=find_hot_keys(links, [["account"]], spread_by="payee"))
         .selectExpr("account", f"pmod(xxhash64(payee), {shards}) AS shard", "payee")
-        .repartition("account", "shard")
+        .repartition(shuffle_partitions(history.sparkSession), "account", "shard")
         .sortWithinPartitions("account", "shard")
         .persist()
     )

@@ -1,6 +1,6 @@
 """Running totals in value order, without sorting a whole group in one task."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -24,9 +24,7 @@ def running_totals(
     the only window that spans a group sees one row per range.
     """
     histogram = materialize(histogram, "histogram")
-    ranges = RANGES_PER_PARTITION * shuffle_partitions(histogram.sparkSession)
-    edges = histogram.approxQuantile(value, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
-    ranged = assign_ranges(histogram, value, edges, _RANGE)
+    ranged = _assign_ranges(histogram, value)
     direction = F.desc if descending else F.asc
 
     group = Window.partitionBy(*by)
@@ -46,8 +44,9 @@ def running_totals(
     return ranged.join(offsets, [*by, _RANGE]).withColumns(shifted).drop(_RANGE)
 
 
-def assign_ranges(rows: DataFrame, value: str, edges: Iterable[float], output: str) -> DataFrame:
-    """Number the range that each value falls in, from the lowest up. An edge belongs to the range that it opens."""
-    infinity = float("inf")
-    inner = sorted({edge for edge in edges if -infinity < edge < infinity}) or [0.0]
-    return Bucketizer(splits=[-infinity, *inner, infinity], inputCol=value, outputCol=output).transform(rows)
+def _assign_ranges(histogram: DataFrame, value: str) -> DataFrame:
+    """Number the range that each value falls in. The edges are estimates, which affects balance but no result."""
+    ranges, infinity = RANGES_PER_PARTITION * shuffle_partitions(histogram.sparkSession), float("inf")
+    quantiles = histogram.approxQuantile(value, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
+    edges = sorted({edge for edge in quantiles if -infinity < edge < infinity}) or [0.0]
+    return Bucketizer(splits=[-infinity, *edges, infinity], inputCol=value, outputCol=_RANGE).transform(histogram)

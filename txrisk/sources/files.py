@@ -31,6 +31,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, hadoop_path = resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, hadoop_path = resolve(spark, path)
     with closing(file_system.open(hadoop_path)) as stream:

@@ -16,14 +16,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from txrisk.sources import files, scratch
 from txrisk.sources.tables import small_table
 
-# An append or upsert writes only its own rows, as one more part. A table with more parts than this is rewritten as
-# one, so that reading it stays cheap.
-MAX_PARTS = 32
+# An append or upsert writes only its own rows, as one more part of the table. Beyond this many parts, the later ones
+# are merged so that reading stays cheap. The first part is rewritten too only once they reach this share of its size.
+MAX_PARTS = 16
+REWRITE_SHARE = 0.25
 
 _MANIFESTS = "manifests"
 _REMOVED = "_removed"
@@ -41,6 +42,12 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.entries
 
+    def paths(self, name: str) -> list[str]:
+        """The folders that make up an entry, oldest first."""
+        if name not in self:
+            raise FileNotFoundError(f"{self.folder} holds no committed '{name}'")
+        return [f"{self.folder}/{part}" for part in self.entries[name]["parts"]]
+
     def location(self, name: str) -> str:
         """The current folder of an entry that is always written whole, such as a model or a CSV export."""
         (path,) = self.paths(name)
@@ -48,24 +55,25 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Upserts are laid over its first part as it is read."""
-        paths = self.paths(name)
-        schema, keys = StructType.fromJson(self.entries[name]["schema"]), self.entries[name].get("keys")
+        paths, schema = self.paths(name), self._schema(name)
         if not paths:
             return small_table(self.spark, [], schema)
+        keys = self.entries[name].get("keys")
         if not keys:
             return self.spark.read.schema(schema).parquet(*paths)
-        changes = self._latest_changes(paths[1:], schema, keys)
+        changes = self._later_parts(name)
         untouched = self.spark.read.schema(schema).parquet(paths[0]).join(changes, keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED)).select(schema.names)
 
-    def paths(self, name: str) -> list[str]:
-        """The folders that make up an entry, oldest first."""
-        if name not in self:
-            raise FileNotFoundError(f"{self.folder} holds no committed '{name}'")
-        return [f"{self.folder}/{part}" for part in self.entries[name]["parts"]]
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.entries[name]["schema"])
 
-    def _latest_changes(self, paths: list[str], schema: StructType, keys: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*schema, StructField(_REMOVED, BooleanType())]))
+    def _later_parts(self, name: str) -> DataFrame:
+        """What came after a table's first part: all appended rows, or each key's latest upsert or removal."""
+        paths, keys = self.paths(name)[1:], self.entries[name]["keys"]
+        if not keys:
+            return self.spark.read.schema(self._schema(name)).parquet(*paths)
+        reader = self.spark.read.schema(self._schema(name).add(_REMOVED, BooleanType()))
         if len(paths) == 1:
             return reader.parquet(*paths)
         numbered = [reader.parquet(path).withColumn("_order", F.lit(order)) for order, path in enumerate(paths)]
@@ -87,10 +95,8 @@ class Commit(Snapshot):
         part = self._write(name, rows)
         self.entries[name] = {"parts": [part], "schema": rows.schema.jsonValue()}
 
-    def declare(self, name: str, schema: StructType | str) -> None:
+    def declare(self, name: str, schema: StructType) -> None:
         """Start a table as empty, unless it exists."""
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
         self.entries.setdefault(name, {"parts": [], "schema": schema.jsonValue()})
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -114,7 +120,15 @@ class Commit(Snapshot):
         parts = [*self.entries[name]["parts"], self._write(name, rows)]
         self.entries[name] = {**self.entries[name], "parts": parts, "keys": keys}
         if len(parts) > MAX_PARTS:
+            self._compact(name)
+
+    def _compact(self, name: str) -> None:
+        first, *later = (files.total_bytes(self.spark, path) for path in self.paths(name))
+        if sum(later) >= REWRITE_SHARE * first:
             self.replace(name, self.read(name))
+        else:
+            entry = self.entries[name]
+            self.entries[name] = {**entry, "parts": [entry["parts"][0], self._write(name, self._later_parts(name))]}
 
     def _write(self, name: str, rows: DataFrame) -> str:
         part = self._new_part(name)
@@ -131,14 +145,18 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch.new_folder(spark, "output")
+        names = files.list_names(spark, f"{self.folder}/{_MANIFESTS}")
+        self._version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
     def __contains__(self, name: str) -> bool:
         return name in self.snapshot()
 
     def snapshot(self) -> Snapshot:
         """The latest commit. Tables read from one snapshot belong together, whatever is committed meanwhile."""
-        names = files.list_names(self.spark, f"{self.folder}/{_MANIFESTS}")
-        version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        version = self._version
+        while files.exists(self.spark, self._manifest(version + 1)):
+            version += 1
+        self._version = version
         entries = json.loads(files.read_text(self.spark, self._manifest(version))) if version else {}
         return Snapshot(self.spark, self.folder, version, entries)
 
