@@ -39,6 +39,12 @@ def test_quantile_of_a_small_column_interpolates(spark, values, share):
     assert exact_quantile(_column(spark, values), "amount", share) == np.quantile(values, share)
 
 
+def test_a_wrong_sketch_cannot_change_the_quantile(spark, monkeypatch):
+    column = _column(spark, map(float, range(101)))
+    monkeypatch.setattr(type(column), "approxQuantile", lambda *_: [70.0, 80.0])
+    assert exact_quantile(column, "amount", 0.5) == 50
+
+
 def test_quantile_of_no_values_is_none(spark):
     assert exact_quantile(_column(spark, [None]), "amount", 0.5) is None
 

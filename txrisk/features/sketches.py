@@ -21,15 +21,16 @@ LOG_REGISTERS = 14
 def amount_quantiles(history: DataFrame) -> DataFrame:
     """Each sender's upper quartile of clean and of risk amounts, beside the median of all amounts."""
 
-    def quantile(scope: Column, share: float) -> Column:
-        return F.percentile_approx(F.when(scope, F.col("amount")), share, QUANTILE_ACCURACY)
+    def upper_quartile(scope: Column) -> Column:
+        return F.percentile_approx(F.when(scope, F.col("amount")), 0.75, QUANTILE_ACCURACY)
 
     is_risk = F.col("is_risk")
+    (median,) = history.approxQuantile("amount", [0.5], 1 / QUANTILE_ACCURACY) or [None]
     return (
         history.where(F.col(ORIGIN).isNotNull())
         .groupBy(ORIGIN)
-        .agg(quantile(~is_risk, 0.75).alias("orig_clean_q75"), quantile(is_risk, 0.75).alias("orig_op03_q75"))
-        .withColumn("median_amount", history.agg(quantile(F.lit(True), 0.5)).scalar())
+        .agg(upper_quartile(~is_risk).alias("orig_clean_q75"), upper_quartile(is_risk).alias("orig_op03_q75"))
+        .withColumn("median_amount", F.lit(median).cast("double"))
     )
 
 

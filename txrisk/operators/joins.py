@@ -1,5 +1,6 @@
 """Joining many rows to a keyed table when one key may hold a large share of the rows."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,10 @@ MIN_HOT_ROWS = 20_000
 MAX_HOT_KEYS = 100
 MAX_SALTS = 4_096
 
+# Every input task sketches this many keys. The sketches are merged in several lanes, not all by one task.
+_SKETCH_SIZE = 1_000
+_SKETCH_LANES = 128
+
 _DIGEST = "_key_digest"
 
 
@@ -36,10 +41,16 @@ def find_hot_keys(rows: DataFrame, key_sets: Iterable[Sequence[str]], spread_by:
     """
     if rows.isStreaming:
         return NO_HOT_KEYS
-    sketches = ", ".join(f"approx_top_k({_digest(keys)}, {MAX_HOT_KEYS})" for keys in key_sets)
-    size, frequent = rows.selectExpr("count(*)", f"concat({sketches})").first()
-    fair_share = max(MIN_HOT_ROWS, size / shuffle_partitions(rows.sparkSession) / 2)
-    return HotKeys(tuple(sorted({digest for digest, count in frequent if count > fair_share})), spread_by)
+    sketches = ", ".join(f"approx_top_k({_digest(keys)}, {MAX_HOT_KEYS}, {_SKETCH_SIZE})" for keys in key_sets)
+    lanes = rows.groupBy((F.spark_partition_id() % _SKETCH_LANES).alias("lane"))
+    summaries = lanes.agg(F.count("*").alias("size"), F.expr(f"concat({sketches}) AS frequent")).collect()
+    counts: Counter[int] = Counter()
+    for summary in summaries:
+        for digest, count in summary.frequent:
+            counts[digest] += count
+    half_a_partition = sum(summary.size for summary in summaries) / shuffle_partitions(rows.sparkSession) / 2
+    hot = [digest for digest, count in counts.most_common(MAX_HOT_KEYS) if count > max(MIN_HOT_ROWS, half_a_partition)]
+    return HotKeys(tuple(sorted(hot)), spread_by)
 
 
 def lookup(

@@ -18,31 +18,30 @@ from txrisk.sources.scratch import materialize
 # The most values that are ever sorted together.
 SORT_LIMIT = 50_000
 
-# A sketch of this accuracy misplaces a rank by at most 1 / accuracy of the rows.
-_SKETCH_ACCURACY = 10_000
-
-# How far a bracket may reach to either side of a quantile, as a share of the rows. The narrowest one is used that
-# covers the sketch's error and two rows more.
-_REACHES = (0.0002, 0.002, 0.02, 0.2, 1.0)
+# The sketch misplaces a rank by at most this share of the rows.
+_SKETCH_ERROR = 0.0001
 
 
 def exact_quantile(rows: DataFrame, value: str, share: float, sort_limit: int = SORT_LIMIT) -> float | None:
-    """A quantile of a whole column's non-null values, or None without any, in two scans.
+    """A quantile of a whole column's non-null values, or None without any.
 
-    The first scan sketches a narrow bracket that is sure to hold the quantile. Moving the values outside it onto its
-    ends does not change the answer, so the second scan shuffles only the few distinct values that are left.
+    A sketch gives a narrow bracket around the quantile. The values outside it are lumped together at the infinities,
+    which keeps every rank and leaves under a thousandth of a large column to be shuffled. A finite answer proves that
+    the bracket was right.
     """
     values = rows.select(F.col(value).alias("value")).dropna()
-    shares = [min(max(share + side * reach, 0.0), 1.0) for reach in _REACHES for side in (-1, 1)]
-    size, ends = values.agg(F.count("*"), F.percentile_approx("value", shares, _SKETCH_ACCURACY)).first()
+    size = values.count()
     if size == 0:
         return None
-    brackets = zip(_REACHES, ends[0::2], ends[1::2], strict=True)
-    reach, low, high = next(bracket for bracket in brackets if bracket[0] >= min(1 / _SKETCH_ACCURACY + 2 / size, 1))
-    clamped = values.select(F.least(F.greatest("value", F.lit(low)), F.lit(high)).alias("value"))
-    if 2 * (reach + 1 / _SKETCH_ACCURACY) * size <= sort_limit:
-        return _interpolate_counts(sorted(clamped.groupBy("value").count().collect()), share)
-    return _interpolate(_rank_by_ranges(clamped, []), [], share, "quantile").first()[0]
+    reach = 2 * _SKETCH_ERROR + 2 / size
+    low, high = values.approxQuantile("value", [max(share - reach, 0.0), min(share + reach, 1.0)], _SKETCH_ERROR)
+    kept = F.col("value")
+    lumped = values.select(F.when(kept < low, -math.inf).when(kept > high, math.inf).otherwise(kept)).toDF("value")
+    if 2 * (reach + _SKETCH_ERROR) * size <= sort_limit:
+        quantile = _interpolate_counts(sorted(lumped.groupBy("value").count().collect()), share)
+    else:
+        quantile = _quantile_by_ranges(lumped, share)
+    return quantile if math.isfinite(quantile) else _quantile_by_ranges(values, share)
 
 
 def exact_quantile_by(
@@ -62,6 +61,10 @@ def exact_quantile_by(
     return _interpolate(ranked, by, share, output)
 
 
+def _quantile_by_ranges(values: DataFrame, share: float) -> float:
+    return _interpolate(_rank_by_ranges(values, []), [], share, "quantile").first().quantile
+
+
 def _rank_by_window(values: DataFrame, by: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*by).orderBy("value")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.evaluation import audits, checks
-from txrisk.operators.publishing import publish_latest, read_published
+from txrisk.operators.publishing import publish, publish_from_table, read_candidate_files, read_published
 from txrisk.plans.inputs import read_scoring
 from txrisk.settings import DEFAULTS, Settings
 from txrisk.sources.store import Store
@@ -23,10 +23,15 @@ def id_set_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_checked_scores(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Publish the last file by name that passes every check, and store what each of the others failed.
 
-    Returns the published output as read back: the earlier one if no file passes.
+    The candidates are the CSV files in the folder `candidates`, or else those of the table `score_files`. Returns the
+    published output as read back: the earlier one if no file passes.
     """
+    template = read_table(spark, data_dir, "score_template")
     with Store(spark, out_dir).commit() as commit:
-        publish_latest(commit, _candidates(spark, data_dir), read_table(spark, data_dir, "score_template"))
+        if csv_files := read_candidate_files(spark, f"{data_dir}/candidates"):
+            publish(commit, csv_files, template)
+        else:
+            publish_from_table(commit, _candidates(spark, data_dir), template)
     return read_published(commit)
 
 
