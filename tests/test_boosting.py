@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 
 from tests.support import assert_same_rows, average_precision
 from txrisk.models import boosting as boosting_module
+from txrisk.models import trees as trees_module
 from txrisk.models.boosting import MAX_RESPONSE, Booster, TrainingSet, depth_limited, leaf_limited
 from txrisk.models.early_stopping import fit_with_early_stopping
 from txrisk.models.trees import LEAVES, BoostedTrees, with_vectors
@@ -74,6 +75,12 @@ def test_a_resumed_fit_equals_an_unbroken_one(training, model, matrix, monkeypat
         assert_same_rows(scores(booster.grow(10).first(10), matrix), scores(model, matrix), tolerance=0)
 
 
+def test_scoring_in_stretches_changes_nothing(model, matrix, monkeypatch):
+    at_once = scores(model, matrix)
+    monkeypatch.setattr(trees_module, "MAX_STEPS_PER_PLAN", 1)
+    assert_same_rows(scores(model, matrix), at_once, tolerance=0)
+
+
 def test_a_loaded_model_scores_as_the_fitted_one(spark, model, matrix, tmp_path):
     model.save(spark, str(tmp_path))
     loaded = BoostedTrees.load(spark, str(tmp_path))

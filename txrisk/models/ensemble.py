@@ -25,19 +25,23 @@ def ensemble_scores(
     have no members and a target of 0.
     """
     boosting = settings.boosting
-    members = [(leaf_limited(boosting), boosting, trees_a, seed) for seed in boosting.seeds_a]
-    members += [(depth_limited(boosting), boosting, trees_b, seed) for seed in boosting.seeds_b]
+    members = [(leaf_limited(boosting), trees_a, seed) for seed in boosting.seeds_a]
+    members += [(depth_limited(boosting), trees_b, seed) for seed in boosting.seeds_b]
     matrix = ModelMatrix(training_and_scoring_features(history, scoring, settings))
+
     with matrix.training_set("the risk segment of history") as training:
-        models = side_by_side(history.sparkSession, lambda member: training.fit(*member), members)
 
-    scored, scores = matrix.rows(SCORE), []
-    for number, model in enumerate(models):
-        scored = model.score(scored, f"member_{number}")
-        scores.append(F.col(f"member_{number}"))
+        def scores_of(member: int) -> DataFrame:
+            learner, trees, seed = members[member]
+            scored = training.fit(learner, boosting, trees, seed).score(matrix.rows(SCORE), "p")
+            return scored.select("id", F.lit(member).alias("member"), "p")
+
+        stacked = reduce(DataFrame.unionByName, side_by_side(history.sparkSession, scores_of, range(len(members))))
+
+    scores = [F.expr(f"max(p) FILTER (WHERE member = {member})") for member in range(len(members))]
     split = len(boosting.seeds_a)
     target = as_probability(blend(_mean(scores[:split]), _mean(scores[split:]), weight))
-    modelled = scored.select("id", F.array(*scores).alias("members"), target.alias("target"))
+    modelled = stacked.groupBy("id").agg(F.array(*scores).alias("members"), target.alias("target"))
     clean = scoring.where("NOT is_risk").select("id", F.lit(0.0).alias("target"))
     return materialize(modelled.unionByName(clean, allowMissingColumns=True), "scores")
 

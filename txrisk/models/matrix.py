@@ -23,7 +23,7 @@ class ModelMatrix:
         keep = ["id", "role", LABEL]
         # The square of an absurd amount overflows single precision, and MLlib refuses to train on infinities.
         finite = f"transform(features, value -> least(greatest(value, -{_FLOAT_LIMIT}), {_FLOAT_LIMIT})) AS features"
-        self._rows = materialize(to_matrix(features, inputs, keep).selectExpr(*keep, finite), "matrix")
+        self._rows = materialize(to_matrix(features, inputs, keep).selectExpr(*keep, finite), "matrix", ["role"])
 
     def rows(self, *roles: str) -> DataFrame:
         """The rows with one of the roles, with their inputs as the vector `features`."""

@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 from txrisk.functions.formulas import double
 from txrisk.parallel import side_by_side
 from txrisk.sources import files
+from txrisk.sources.scratch import materialize
 
 # The column in which a step reports the leaf that a row reaches in each of its trees.
 LEAVES = "leaves"
 
+# A longer model is applied in stretches, because its plan would outgrow what Spark can compile.
+MAX_STEPS_PER_PLAN = 50
+
 # Python sees the nodes of an MLlib tree only in its printed form, which lists the leaves in the order of their index.
 _TREE_HEADING = re.compile(r"^  Tree \d+ .*$", re.MULTILINE)
 _LEAF_VALUE = re.compile(r"Predict: (\S+)")
@@ -58,7 +62,9 @@ class BoostedTrees:
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the fraud probability of rows that have a `features` vector, in a batch or a stream."""
         rows, done = rows.withColumn("margin", F.lit(0.0)), 0
-        for step, positions in self._spans(0):
+        for number, (step, positions) in enumerate(self._spans(0)):
+            if number and number % MAX_STEPS_PER_PLAN == 0 and not rows.isStreaming:
+                rows = materialize(rows, "margins")
             if len(positions) == step.getNumTrees:
                 rows, done = add_step(rows, step, self.learning_rate), done + len(positions)
         if done < self.trees:

@@ -7,7 +7,7 @@ optimizer its true size, so it is broadcast only while it is small.
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +41,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once, and return them as a scan of the written table."""
-    return _write_and_scan(rows, new_folder(rows.sparkSession, label), rows.sparkSession)
+    return _write_and_scan(rows, new_folder(rows.sparkSession, label), rows.sparkSession, partition_by)
 
 
 @contextmanager
@@ -72,6 +72,6 @@ def _run_folder(spark: SparkSession) -> str:
         return _run_folders[key]
 
 
-def _write_and_scan(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_scan(rows: DataFrame, path: str, spark: SparkSession, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
