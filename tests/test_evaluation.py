@@ -76,7 +76,8 @@ def test_tree_budget(spark):
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
-def test_approximate_precision_is_within_its_tolerance(spark, request, tables):
+def test_approximate_precision_is_within_its_tolerance_on_its_own(spark, request, monkeypatch, tables):
+    monkeypatch.delattr(precision, "average_precision")
     folder = request.getfixturevalue(tables)
     exact = run_sql(evaluation_sql.AVERAGE_PRECISION, folder)
     assert_same_rows(evaluation.approx_average_precision(spark, folder), exact, tolerance=0.005)
@@ -84,7 +85,7 @@ def test_approximate_precision_is_within_its_tolerance(spark, request, tables):
 
 @pytest.mark.parametrize(
     ("score", "is_exact"),
-    [("raw", False), ("pow(raw, 8)", False), ("IF(raw > 0.5, 1, raw)", False), ("0.5 + raw * 1e-7", True)],
+    [("raw", False), ("pow(raw, 8)", False), ("IF(id % 3 = 0, 0.8123, raw)", False), ("0.5 + raw * 1e-7", True)],
 )
 def test_approximate_precision_falls_back_only_for_crowded_scores(spark, score, is_exact):
     scored = spark.range(200_000).selectExpr(

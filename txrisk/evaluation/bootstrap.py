@@ -38,7 +38,7 @@ def average_precision_interval(
 
     # The steps are spread out before they are multiplied; by their present size they would all go to one task.
     counts = (
-        pooled.repartition(shuffle_partitions(scored.sparkSession), *by, "score")
+        pooled.repartition(shuffle_partitions(scored.sparkSession), "score")
         .withColumns({"frauds": resampled("frauds"), "honest": resampled("honest")})
         .selectExpr(*by, "score", "posexplode(arrays_zip(frauds, honest)) AS (resample, drawn)")
         .selectExpr(*by, "resample", "score", "drawn.frauds", "drawn.frauds + drawn.honest AS n")

@@ -15,8 +15,8 @@ from txrisk.operators.ordered import running_totals
 from txrisk.sources.schemas import LABEL
 from txrisk.sources.tables import small_table
 
-# The grid of the approximation: 256 bins per unit of log-odds, between two scores close to 0 and 1.
-_BIN = "floor(256 * (ln(greatest(score, 1e-12)) - ln(greatest(1 - score, 1e-12))))"
+# The grid of the approximation: 1024 bins per unit of log-odds, some 42,000 in all.
+_BIN = "floor(1024 * (ln(greatest(score, 1e-9)) - ln(greatest(1 - score, 1e-9))))"
 
 
 def threshold_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -57,23 +57,22 @@ def average_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def approximate_average_precision(scored: DataFrame, by: Sequence[str], tolerance: float = 0.005) -> DataFrame:
-    """`average_precision` of probabilities to within `tolerance`, for a handful of groups, in one pass without a sort.
+    """`average_precision` of probabilities to within `tolerance`, for a handful of groups, in one pass.
 
     Scores are counted on a fixed grid, and each bin is treated as a tie. The best and the worst order inside the bins
     bound the error. Should the scores be so crowded that the bound exceeds the tolerance, they are measured exactly.
     """
-    bins = scored.groupBy(*by, F.expr(_BIN).alias("bin")).agg(
-        F.count("*").alias("n"), F.sum(LABEL).alias("frauds"), (F.min("score") < F.max("score")).alias("is_mixed")
+    bins = (
+        _count_by_score(scored, by)
+        .groupBy(*by, F.expr(_BIN).alias("score"))
+        .agg(F.sum("n").alias("n"), F.sum("frauds").alias("frauds"), F.max(F.struct("n", "frauds")).alias("tie"))
     )
-    best = "frauds_running / (n_running - n + frauds)"
-    worst = "(frauds_running - frauds + 1) / (n_running - frauds + 1)"
-    error = F.expr(f"try_divide(sum(IF(is_mixed AND frauds > 0, frauds * ({best} - {worst}), 0)), sum(frauds))")
-    steps = _running_from_the_top(bins.withColumnRenamed("bin", "score"), by)
-    estimates = area_of_steps(steps, by, (error > tolerance).alias("too_coarse"))
+    is_too_coarse = F.sum(_order_uncertainty()) > tolerance * F.sum("frauds")
+    estimates = area_of_steps(_running_from_the_top(bins, by), by, is_too_coarse.alias("is_too_coarse"))
     rows = estimates.collect()
-    if any(row.too_coarse for row in rows):
+    if any(row.is_too_coarse for row in rows):
         return average_precision(scored, by)
-    return small_table(scored.sparkSession, rows, estimates.schema).drop("too_coarse")
+    return small_table(scored.sparkSession, rows, estimates.schema).drop("is_too_coarse")
 
 
 def area_of_few_steps(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -96,6 +95,23 @@ def area_of_steps(thresholds: DataFrame, by: Sequence[str], *more: Column) -> Da
     )
 
 
+def _order_uncertainty() -> Column:
+    """How much the precisions of a bin's frauds could differ in total, over all orders of its rows.
+
+    The rows of its largest `tie` rank together in any order, so for them only the place of the other rows is open.
+    """
+    frauds, honest = F.col("frauds"), F.col("n") - F.col("frauds")
+    tied_frauds, tied_honest = F.col("tie.frauds"), F.col("tie.n") - F.col("tie.frauds")
+
+    def precision_after(own_frauds: Column | int, own_honest: Column | int) -> Column:
+        caught = F.col("frauds_running") - frauds + own_frauds
+        return caught / F.greatest(F.col("n_running") - F.col("n") + own_frauds + own_honest, F.lit(1))
+
+    for_tied = precision_after(frauds, tied_honest) - precision_after(tied_frauds, honest)
+    for_others = precision_after(frauds, 0) - precision_after(1, honest)
+    return tied_frauds * for_tied + (frauds - tied_frauds) * for_others
+
+
 def _running_from_the_top(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     so_far = Window.partitionBy(*by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
     return counts.withColumns({f"{name}_running": F.sum(name).over(so_far) for name in ("n", "frauds")})

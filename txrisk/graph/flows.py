@@ -90,17 +90,17 @@ def _onward_bounds(frontier: DataFrame) -> DataFrame:
     high, low = F.col("amount"), MIN_SHARE * F.col("amount")
     is_top_band = F.col("band") == _band(high)
     return (
-        frontier.withColumn("delay", _delays())
+        frontier.groupBy(DESTINATION, "period", "amount")
+        .agg(F.min("source_id").alias("source_id"))
+        .withColumn("delay", _delays())
         .withColumn("band", F.explode(F.sequence(_band(low), _band(high))))
-        .groupBy(
+        .select(
             F.col(DESTINATION).alias(ORIGIN),
             (F.col("period") + F.col("delay")).alias("period"),
             "band",
             F.when(is_top_band, high).otherwise(low).alias("amount"),
-        )
-        .agg(
-            F.min(F.when(~is_top_band, F.col("source_id"))).alias("from_below"),
-            F.min(F.when(is_top_band, F.col("source_id"))).alias("from_above"),
+            F.when(~is_top_band, F.col("source_id")).alias("from_below"),
+            F.when(is_top_band, F.col("source_id")).alias("from_above"),
         )
     )
 

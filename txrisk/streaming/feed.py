@@ -16,11 +16,15 @@ from txrisk.sources.schemas import DELIVERY
 from txrisk.sources.scratch import Stage, staging
 from txrisk.sources.store import Commit, Store
 
-_STATE_DEFAULTS = {
+_QUERY_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream's busy accounts cannot be salted in advance, and a micro-batch should not wait for one of them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 _starting = threading.Lock()
 
@@ -64,11 +68,11 @@ def into_files(rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query, with its state in RocksDB unless the session says otherwise. The session is left as it was."""
+    """Start a query, with defaults that suit it where the session sets none. The session is left as it was."""
     with _starting:
-        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in _QUERY_DEFAULTS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, _STATE_DEFAULTS[name])
+            spark.conf.set(name, _QUERY_DEFAULTS[name])
         try:
             return writer.start()
         finally:
