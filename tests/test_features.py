@@ -117,6 +117,16 @@ def test_a_repeated_amount_has_a_z_score_of_exactly_zero(spark, tmp_path):
     assert [tuple(row) for row in moments.collect()] == [(123456789.1, 0.0)]
 
 
+def test_rounding_leaves_no_deviation_among_equal_other_amounts(spark, tmp_path):
+    history = []
+    for sender in range(200):
+        usual = round(1234.57 * (sender + 1), 2)
+        amounts = {"odd one out": 2.1 * usual, "first": usual, "second": usual, "third": usual}
+        history += [transaction(f"{name} {sender}", 1, f"A{sender}", "B", amount=amounts[name]) for name in amounts]
+    moments = leakage.leave_one_out_moments(spark, write_tables(tmp_path, tx_history=history))
+    assert {row.pair_amt_std for row in moments.where("id LIKE 'odd one out%'").collect()} == {0.0}
+
+
 def test_later_rows_reach_no_other_rows_fold_features(spark, odd_dir, tmp_path):
     def altered(row):
         if row["period"] >= 100:

@@ -18,6 +18,10 @@ from txrisk.operators.joins import find_hot_keys, lookup
 from txrisk.operators.segments import in_last_periods
 from txrisk.sources.schemas import LABEL, PAIR
 
+# A spread below this share of the sum of squares is what rounding left of a zero. Kept, it would depend on the order
+# of the input rows, and so would the trees that split on it.
+_ROUNDING_FLOOR = 4e-15
+
 
 class _Moments(NamedTuple):
     """The columns `<prefix>_mean`, `_std`, `_sum` and `_sumsq`, the count that goes with them, and the row's value."""
@@ -73,15 +77,16 @@ def corrections() -> dict[str, str]:
 def _without_own_value(moments: _Moments) -> dict[str, str]:
     prefix, size, own = moments
     mean = f"(({prefix}_sum - {own}) / ({size} - 1))"
-    variance = f"({prefix}_sumsq - {own} * {own} - ({size} - 1) * ({mean} * {mean})) / ({size} - 2)"
+    spread = f"({prefix}_sumsq - {own} * {own} - ({size} - 1) * ({mean} * {mean}))"
+    has_no_spread = f"{spread} <= {_ROUNDING_FLOOR} * {prefix}_sumsq"
     if own == "amount":
-        # Equal amounts stay equal without the row. Subtracting from their sums would only add rounding residue.
+        # Equal amounts stay equal without the row, however much rounding their sums have gathered.
         all_equal = f"{prefix}_std = 0 AND {prefix}_mean = amount"
-        mean, variance = f"IF({all_equal}, amount, {mean})", f"IF({all_equal}, 0, {variance})"
+        mean, has_no_spread = f"IF({all_equal}, amount, {mean})", f"{all_equal} OR {has_no_spread}"
     return {
         size: f"greatest({size} - 1, 0)",
         f"{prefix}_mean": f"IF({size} > 1, {mean}, {default_of(f'{prefix}_mean')})",
-        f"{prefix}_std": f"IF({size} > 2, nvl2({own}, sqrt(greatest({variance}, 0)), NULL), 0)",
+        f"{prefix}_std": f"IF({size} > 2, IF({has_no_spread}, 0, sqrt({spread} / ({size} - 2))), 0)",
     }
 
 
