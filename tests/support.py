@@ -53,13 +53,16 @@ def write_tables(folder: Path, **tables: Iterable[Record]) -> str:
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL with the folder's tables as views."""
+    """Run DuckDB SQL on the folder's tables.
+
+    They are loaded first: on a Parquet file DuckDB may trust the statistics, which leave NaN out, and skip `isnan`.
+    """
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                connection.from_arrow(pq.read_table(path)).create(name)
         return pa.table(connection.sql(sql))
 
 

@@ -10,6 +10,7 @@ from pyspark.errors import NumberFormatException
 
 from tests.support import assert_same_rows, configured, keyed, records, write_tables
 from txrisk.plans.ingestion import csv_rejected_lines, ingest_transaction_csv
+from txrisk.plans.overview import dataset_summary
 from txrisk.sources.exports import read_export_lines
 from txrisk.sources.schemas import LABELLED_TRANSACTION, MONEY_COLUMNS
 from txrisk.sources.store import Store
@@ -58,7 +59,7 @@ def brute_force(lines):
         text = entry["line_text"].removesuffix("\r")
         if entry["line_no"] == 1 or not text:
             continue
-        outcome = _judge(text, entry["labelled"])
+        outcome = _parse(text, entry["labelled"])
         if isinstance(outcome, dict):
             row_id = outcome["id"]
             outcome = "repeat" if row_id in seen else outcome | {key: entry[key] for key in entry if key != "line_text"}
@@ -67,7 +68,7 @@ def brute_force(lines):
     return outcomes
 
 
-def _judge(text, labelled):
+def _parse(text, labelled):
     try:
         (fields,) = csv.reader([text], strict=True)
     except csv.Error:
@@ -121,6 +122,9 @@ def test_sample_exports_match_brute_force_also_on_a_rerun(spark, sample_dir, tmp
     assert kept | reasons == expected
     assert store.read("tx_history").count() == sum(row["labelled"] for row in kept.values())
     assert "fraud_flag" not in store.read("tx_scoring").columns
+    downstream = dataset_summary(spark, store.folder).first()
+    risk_rows = sum(row["operation"] == "op_03" for row in kept.values())
+    assert downstream.history_risk_rows + downstream.scoring_risk_rows == risk_rows
 
 
 def test_raw_files_are_numbered_right_when_read_in_blocks(spark, sample_dir, tmp_path):

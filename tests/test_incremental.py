@@ -12,6 +12,9 @@ from txrisk.jobs import JOBS
 from txrisk.plans import ingestion_sql, live, live_sql, profiles_sql
 from txrisk.settings import DEFAULTS
 from txrisk.sources import files
+from txrisk.sources.store import Store
+from txrisk.streaming.feed import read_feed, start
+from txrisk.streaming.ingest import CURRENT, track_versions
 
 ONE_FILE_PER_BATCH = replace(DEFAULTS, stream_batch_bytes=1)
 
@@ -38,9 +41,9 @@ class GrowingFeed:
 
     def deliver(self, rows):
         self._files += 1
-        path = self._folder / f"part-{self._files}.parquet"
-        write_table(path, "tx_feed", rows)
-        return path
+        hidden = self._folder / "_arriving"
+        write_table(hidden, "tx_feed", rows)
+        return hidden.rename(self._folder / f"part-{self._files}.parquet")
 
 
 @pytest.fixture
@@ -106,6 +109,19 @@ def test_a_late_transfer_unites_two_bursts(spark, feed):
     assert run() == [("A", 1, 7, 6)]
 
 
+def test_a_running_query_picks_up_a_correction_amid_a_retry_storm(spark, feed):
+    store, first = Store(spark, feed.out_dir), transaction("t", 1, "A", "B")
+    feed.deliver([delivery(1, first)])
+    query = start(spark, track_versions(read_feed(spark, f"{feed.data_dir}/tx_feed.parquet", DEFAULTS), store))
+    try:
+        query.processAllAvailable()
+        feed.deliver([delivery(2, first, amount=99.0), *[delivery(1, first)] * 30_000])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [(row.amount, row.versions) for row in store.read(CURRENT).collect()] == [(99.0, 2)]
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, tiny_dir):
     before = spark.conf.getAll
     live.stream_ingest_feed(spark, tiny_dir)

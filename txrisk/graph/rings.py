@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.joins import lookup
+from txrisk.operators.joins import find_hot_keys, lookup
 from txrisk.sources.schemas import DESTINATION, LABEL, ORIGIN
 from txrisk.sources.scratch import materialize
 
@@ -23,7 +23,8 @@ def find_rings(history: DataFrame) -> DataFrame:
     rings = members.groupBy("component").agg(
         F.min("node").alias("ring"), F.count("*").alias("ring_accounts"), F.sum("frauds_received").alias("ring_frauds")
     )
-    return lookup(members, rings, ["component"]).selectExpr(
+    giant_rings = find_hot_keys(members, [["component"]], spread_by="node")
+    return lookup(members, rings, ["component"], hot=giant_rings).selectExpr(
         "node AS account", "ring", "ring_accounts", "ring_frauds", "frauds_received"
     )
 

@@ -1,4 +1,4 @@
-"""Judging two models by their logged scores, wherever the models were trained.
+"""Measuring two models by their logged scores, wherever the models were trained.
 
 `learner_scores` holds both models' scores per backtest fold, and `staged_scores` their scores on each fold's stop
 slice as trees were added. Labels come from history.

@@ -5,18 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.models.scorer import MODEL, Scorer, train_and_store
 from txrisk.operators.segments import prepare
 from txrisk.settings import Settings
+from txrisk.sources.schemas import INPUT_TABLES
 from txrisk.sources.store import Store
 from txrisk.sources.tables import read_table
 
 
+def read_transactions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A transaction table as it is. The output folder of an ingestion serves as an input folder too."""
+    ingested = Store(spark, data_dir).snapshot()
+    if name in ingested:
+        return ingested.read(name).select(INPUT_TABLES[name].names)
+    return read_table(spark, data_dir, name)
+
+
 def read_history(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The labelled past transactions."""
-    return prepare(read_table(spark, data_dir, "tx_history"), settings)
+    return prepare(read_transactions(spark, data_dir, "tx_history"), settings)
 
 
 def read_scoring(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The later transactions that are to be scored."""
-    return prepare(read_table(spark, data_dir, "tx_scoring"), settings)
+    return prepare(read_transactions(spark, data_dir, "tx_scoring"), settings)
 
 
 def stored_scorer(spark: SparkSession, data_dir: str, store: Store, settings: Settings) -> Scorer:

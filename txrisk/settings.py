@@ -47,7 +47,7 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Settings:
-    """What is modelled, how history is summarised and how a model is judged."""
+    """What is modelled, how history is summarised and how a model is measured."""
 
     # Only this operation is modelled; every other row is "clean" and scores 0.
     risk_operation: str = "op_03"

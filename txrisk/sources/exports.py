@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.csv_fields import has_open_quote, split_record, to_finite_double, to_integer
-from txrisk.operators.joins import lookup
+from txrisk.operators.joins import find_hot_keys, lookup
 from txrisk.sources.schemas import LABEL, LABELLED_TRANSACTION, MONEY_COLUMNS, TRANSACTION
 from txrisk.sources.scratch import materialize
 
@@ -68,12 +68,13 @@ def load_exports(lines: DataFrame) -> LoadedExports:
         .where("copies > 1")
     )
     # Repeated ids are usually few. Written down, they are then broadcast, and the lines themselves never shuffle.
-    judged = lookup(parsed, materialize(repeated, "repeated-ids"), ["id"]).withColumn(
+    repeated, hot = materialize(repeated, "repeated-ids"), find_hot_keys(parsed, [["id"]], spread_by="line_no")
+    sorted_out = lookup(parsed, repeated, ["id"], hot=hot).withColumn(
         "reason", F.coalesce("fault", F.when(position > F.col("first"), "repeat"))
     )
     return LoadedExports(
-        kept=judged.where("reason IS NULL").select(*LABELLED_TRANSACTION.names, "labelled", *_POSITION),
-        rejected=judged.where("reason IS NOT NULL").select(*_POSITION, "reason", "line_text"),
+        kept=sorted_out.where("reason IS NULL").select(*LABELLED_TRANSACTION.names, "labelled", *_POSITION),
+        rejected=sorted_out.where("reason IS NOT NULL").select(*_POSITION, "reason", "line_text"),
     )
 
 

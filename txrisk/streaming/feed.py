@@ -5,8 +5,10 @@ therefore grows with the feed, and is kept in RocksDB rather than on the executo
 """
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -42,6 +44,21 @@ def read_feed(spark: SparkSession, path: str, settings: Settings) -> DataFrame:
     return spark.readStream.schema(DELIVERY).options(**options).parquet(path)
 
 
+def distinct_deliveries(feed: DataFrame) -> DataFrame:
+    """Each delivery once, however often and however far apart it arrives.
+
+    A stream's `dropDuplicates` does not combine before its shuffle, so a retry storm of one delivery would land in one
+    task. Copies are therefore first thinned out where they are read.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, positions = np.unique(batch["delivery_id"].to_numpy(), return_index=True)
+            yield batch.take(positions)
+
+    return feed.mapInArrow(first_copies, feed.schema).dropDuplicates(["delivery_id"])
+
+
 def into_store(
     rows: DataFrame, store: Store, name: str, update: Callable[[Commit, DataFrame, Stage], None]
 ) -> DataStreamWriter:

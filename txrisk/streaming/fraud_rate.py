@@ -16,12 +16,12 @@ COUNTS = "dest_fraud_counts"
 TOTALS = "fraud_totals"
 VERSIONS = "dest_fraud_versions"
 
-_JUDGED, _FRAUDS = "dest_fraud_n_op03", "dest_fraud_count_op03"
+_LABELLED, _FRAUDS = "dest_fraud_n_op03", "dest_fraud_count_op03"
 _TRACKED = ["id", "is_risk", DESTINATION, LABEL]
 
 
 def track_fraud_counts(feed: DataFrame, history: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep the judged risk rows and the frauds counted, per receiver and overall. `history` seeds an empty store.
+    """Keep the labelled risk rows and the frauds counted, per receiver and overall. `history` seeds an empty store.
 
     A batch adds the versions that it brings and subtracts those that they replace.
     """
@@ -37,8 +37,8 @@ def track_fraud_counts(feed: DataFrame, history: DataFrame, store: Store) -> Dat
 def read_fraud_rates(store: Store, settings: Settings) -> DataFrame:
     """The stored counts with their rates. Every verdict moves the prior, so rates are derived here, not stored."""
     snapshot = store.snapshot()
-    prior = snapshot.read(TOTALS).select(F.try_divide(_FRAUDS, _JUDGED)).scalar()
-    rate = F.expr(smoothed_rate(_FRAUDS, _JUDGED, "prior", settings.smoothing))
+    prior = snapshot.read(TOTALS).select(F.try_divide(_FRAUDS, _LABELLED)).scalar()
+    rate = F.expr(smoothed_rate(_FRAUDS, _LABELLED, "prior", settings.smoothing))
     return snapshot.read(COUNTS).withColumn("prior", prior).withColumn("dest_fraud_rate_op03", rate).drop("prior")
 
 
@@ -47,13 +47,13 @@ def _update(commit: Commit, batch: DataFrame, stage: Stage) -> None:
     commit.replace(TOTALS, _add_up(commit.read(TOTALS).unionByName(changes.drop(DESTINATION)), []))
     before = commit.read(COUNTS).join(changes, DESTINATION, "left_semi")
     after = stage(_add_up(before.unionByName(changes.dropna()), [DESTINATION]))
-    commit.upsert(COUNTS, after.where(F.col(_JUDGED) > 0), [DESTINATION], removed=after.where(F.col(_JUDGED) == 0))
+    commit.upsert(COUNTS, after.where(F.col(_LABELLED) > 0), [DESTINATION], removed=after.where(F.col(_LABELLED) == 0))
 
 
 def _verdicts(signed_versions: DataFrame) -> DataFrame:
-    judged = signed_versions.where(f"is_risk AND {LABEL} IS NOT NULL")
-    return judged.selectExpr(DESTINATION, f"sign AS {_JUDGED}", f"sign * {LABEL} AS {_FRAUDS}")
+    labelled = signed_versions.where(f"is_risk AND {LABEL} IS NOT NULL")
+    return labelled.selectExpr(DESTINATION, f"sign AS {_LABELLED}", f"sign * {LABEL} AS {_FRAUDS}")
 
 
 def _add_up(counts: DataFrame, by: list[str]) -> DataFrame:
-    return counts.groupBy(*by).agg(F.sum(_JUDGED).alias(_JUDGED), F.sum(_FRAUDS).alias(_FRAUDS))
+    return counts.groupBy(*by).agg(F.sum(_LABELLED).alias(_LABELLED), F.sum(_FRAUDS).alias(_FRAUDS))

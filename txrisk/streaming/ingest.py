@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txrisk.sources.schemas import LABELLED_TRANSACTION
 from txrisk.sources.store import Store
-from txrisk.streaming.feed import into_store
+from txrisk.streaming.feed import distinct_deliveries, into_store
 
 CURRENT = "current_versions"
 
@@ -18,7 +18,7 @@ def track_versions(feed: DataFrame, store: Store) -> DataStreamWriter:
     """
     content = F.struct(*[name for name in LABELLED_TRANSACTION.names if name != "id"], "delivery_id")
     current = (
-        feed.dropDuplicates(["delivery_id"])
+        distinct_deliveries(feed)
         .groupBy("id")
         .agg(
             F.max_by(content, "delivery_id").alias("latest"),
