@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.metering import metered
 from tests.support import assert_same_rows, average_precision, configured, keyed, records, run_sql
 from txrisk.evaluation import blending, precision, stopping
 from txrisk.evaluation.bootstrap import average_precision_interval
 from txrisk.evaluation.calibration import calibrate
-from txrisk.functions.draws import poisson_draws
+from txrisk.functions.draws import poisson_draw
 from txrisk.plans import evaluation, evaluation_sql
 from txrisk.settings import DEFAULTS
 from txrisk.sources.store import Store
@@ -83,41 +84,45 @@ def test_approximate_precision_is_within_its_tolerance_on_its_own(spark, request
     assert_same_rows(evaluation.approx_average_precision(spark, folder), exact, tolerance=0.005)
 
 
-@pytest.mark.parametrize(
-    ("score", "is_exact"),
-    [("raw", False), ("pow(raw, 8)", False), ("IF(id % 3 = 0, 0.8123, raw)", False), ("0.5 + raw * 1e-7", True)],
-)
-def test_approximate_precision_falls_back_only_for_crowded_scores(spark, score, is_exact):
-    scored = spark.range(200_000).selectExpr(
+@pytest.mark.parametrize("score", ["raw", "pow(raw, 8)", "IF(id % 3 = 0, 0.8123, raw)", "0.5 + raw * 1e-7"])
+def test_approximate_precision_holds_for_crowded_scores_and_shuffles_only_bins(spark, score):
+    scored = spark.range(200_000, numPartitions=2).selectExpr(
         "1 AS cut",
         "CAST(id % 5 = 0 AS INT) AS fraud_flag",
         "0.8 * rand(1) + fraud_flag / 5 AS raw",
         f"{score} AS score",
     )
     exact = precision.average_precision(scored, ["cut"]).first()
-    estimate = precision.approximate_average_precision(scored, ["cut"]).first()
+    with metered(spark) as work:
+        estimate = precision.approximate_average_precision(scored, ["cut"]).first()
     assert estimate == pytest.approx(exact, abs=0.001)
-    assert (estimate == exact) is is_exact
+    assert work.rows_shuffled < 50_000
 
 
-def test_poisson_draws_depend_on_the_key_alone(spark):
+@pytest.mark.parametrize("mean", [0, 1, 7, 10**9])
+def test_poisson_draws_depend_on_the_key_alone(spark, mean):
     def drawn(tasks):
-        rows = spark.range(-100, 100, numPartitions=tasks)
-        return dict(rows.select("id", poisson_draws(F.lit(7), 100, F.col("id"))).collect())
+        rows = spark.range(-10_000, 10_000, numPartitions=tasks)
+        return dict(rows.select("id", poisson_draw(F.lit(mean), F.col("id"))).collect())
 
     draws = drawn(1)
     assert draws == drawn(3)
-    assert len(set(map(tuple, draws.values()))) == 200
-    assert (np.mean([*draws.values()]), np.var([*draws.values()])) == pytest.approx((7, 7), rel=0.05)
+    assert (np.mean([*draws.values()]), np.var([*draws.values()])) == pytest.approx((mean, mean), rel=0.05)
 
 
-def test_pooling_ranks_hardly_moves_the_noise_interval(spark):
-    scored = spark.range(10_000, numPartitions=2).selectExpr(
-        "1 AS cut", "CAST(id % 10 = 0 AS INT) AS fraud_flag", "randn(1) + 1.5 * fraud_flag AS score"
+def test_noise_interval_matches_a_plain_bootstrap_on_thousands_of_frauds(spark):
+    scored = spark.range(30_000, numPartitions=2).selectExpr(
+        "1 AS cut", "CAST(id % 5 = 0 AS INT) AS fraud_flag", "randn(1) + 1.5 * fraud_flag AS score"
     )
-    plain, pooled = (average_precision_interval(scored, ["cut"], 1_000, steps=steps).first() for steps in (1_000, 50))
-    assert pooled.ap == plain.ap
-    assert pooled == pytest.approx(plain, abs=(plain.ap_high - plain.ap_low) / 10)
+    found = average_precision_interval(scored, ["cut"]).first()
+    labels, rng = scored.orderBy(F.desc("score")).toArrow()["fraud_flag"].to_numpy(), np.random.default_rng(0)
+
+    def resampled_precision():
+        copies = np.bincount(rng.integers(len(labels), size=len(labels)), minlength=len(labels))
+        return np.average(np.cumsum(copies * labels) / np.maximum(np.cumsum(copies), 1), weights=copies * labels)
+
+    low, high = np.quantile([resampled_precision() for _ in range(1_000)], [0.05, 0.95])
+    assert (found.ap_low, found.ap_high) == pytest.approx((low, high), abs=(high - low) / 6)
 
 
 def test_noise_interval_matches_a_plain_bootstrap(spark, sample_dir):

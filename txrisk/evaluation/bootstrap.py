@@ -5,56 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.evaluation.precision import area_of_few_steps, area_of_steps, threshold_counts
-from txrisk.functions.draws import poisson_draws
+from txrisk.evaluation.precision import area_of_steps, threshold_counts
+from txrisk.functions.draws import poisson_draw
+from txrisk.operators.ordered import running_totals
 from txrisk.session import shuffle_partitions
 
 
 def average_precision_interval(
-    scored: DataFrame,
-    by: Sequence[str],
-    resamples: int = 200,
-    coverage: float = 0.9,
-    seed: int = 42,
-    steps: int = 2_000,
+    scored: DataFrame, by: Sequence[str], resamples: int = 200, coverage: float = 0.9, seed: int = 42
 ) -> DataFrame:
     """Each group's exact `ap`, and the bounds `ap_low` and `ap_high` of its bootstrap percentile interval.
 
-    This is the Poisson bootstrap: a resample takes each row a Poisson(1) number of times, so k rows that rank alike,
-    such as the honest rows between two frauds, need one Poisson(k) draw. With more frauds than `steps`, neighbouring
-    ranks are pooled into that many steps of equal recall, and the spread of their resamples is laid around the exact
-    value. Every row still takes part, but the cost of resampling does not grow with the data.
+    This is the Poisson bootstrap: a resample takes each row a Poisson(1) number of times, and gets its own exact
+    average precision. The honest rows between two frauds only ever count together, so k of them need one Poisson(k)
+    draw, and the work grows with the frauds and not with all rows.
     """
     thresholds = threshold_counts(scored, by)
-    step = F.expr(f"(frauds_running - frauds) * {steps} DIV greatest(frauds_total, 1)")
-    pooled = thresholds.groupBy(*by, (-step).alias("score")).agg(
+    frauds_above = (F.col("frauds_running") - F.col("frauds")).alias("frauds_above")
+    steps = thresholds.groupBy(*by, frauds_above).agg(
         F.sum("frauds").alias("frauds"), F.sum(F.col("n") - F.col("frauds")).alias("honest")
     )
 
-    def resampled(count: str) -> Column:
-        """The count as it is, which serves as resample 0, and then its draws."""
-        draws = poisson_draws(F.col(count), resamples, F.lit(seed), F.lit(count), *map(F.col, [*by, "score"]))
-        return F.concat(F.array(count), draws)
+    def drawn(count: str) -> Column:
+        key = [F.lit(seed), F.lit(count), *map(F.col, [*by, "frauds_above", "resample"])]
+        return poisson_draw(F.col(count), *key)
 
     # The steps are spread out before they are multiplied; by their present size they would all go to one task.
     counts = (
-        pooled.repartition(shuffle_partitions(scored.sparkSession), "score")
-        .withColumns({"frauds": resampled("frauds"), "honest": resampled("honest")})
-        .selectExpr(*by, "score", "posexplode(arrays_zip(frauds, honest)) AS (resample, drawn)")
-        .selectExpr(*by, "resample", "score", "drawn.frauds", "drawn.frauds + drawn.honest AS n")
+        steps.repartition(shuffle_partitions(scored.sparkSession), "frauds_above")
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumns({"frauds": drawn("frauds"), "honest": drawn("honest")})
+        .selectExpr(*by, "resample", "frauds_above", "frauds", "frauds + honest AS n")
     )
-    tail = (1 - coverage) / 2
-    original, redrawn = F.max(F.expr("IF(resample = 0, ap, NULL)")), F.expr("IF(resample > 0, ap, NULL)")
-    spread = (
-        area_of_few_steps(counts, [*by, "resample"])
+    per_resample, tail = [*by, "resample"], (1 - coverage) / 2
+    bounds = (
+        area_of_steps(running_totals(counts, per_resample, "frauds_above", ["n", "frauds"]), per_resample)
         .groupBy(*by)
-        .agg(
-            (F.percentile(redrawn, tail) - original).alias("down"),
-            (F.percentile(redrawn, 1 - tail) - original).alias("up"),
-        )
-    )
-    return (
-        area_of_steps(thresholds, by)
-        .join(spread, list(by))
-        .selectExpr(*by, "ap", "greatest(ap + down, 0) AS ap_low", "least(ap + up, 1) AS ap_high")
+        .agg(F.percentile("ap", tail).alias("ap_low"), F.percentile("ap", 1 - tail).alias("ap_high"))
     )
+    return area_of_steps(thresholds, by).join(bounds, list(by)).select(*by, "ap", "ap_low", "ap_high")

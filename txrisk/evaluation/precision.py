@@ -6,17 +6,15 @@ Tied rows form one step and nothing is interpolated, unlike in MLlib's `areaUnde
 Scored rows carry a `score`, the label and the grouping columns `by`, none of them null.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.operators.ordered import running_totals
 from txrisk.sources.schemas import LABEL
-from txrisk.sources.tables import small_table
-
-# The grid of the approximation: 1024 bins per unit of log-odds, some 42,000 in all.
-_BIN = "floor(1024 * (ln(greatest(score, 1e-9)) - ln(greatest(1 - score, 1e-9))))"
 
 
 def threshold_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -56,32 +54,33 @@ def average_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return area_of_steps(threshold_counts(scored, by), by)
 
 
-def approximate_average_precision(scored: DataFrame, by: Sequence[str], tolerance: float = 0.005) -> DataFrame:
-    """`average_precision` of probabilities to within `tolerance`, for a handful of groups, in one pass.
+def approximate_average_precision(scored: DataFrame, by: Sequence[str], bins: int = 8_000) -> DataFrame:
+    """`average_precision` for a handful of groups, from a bounded number of bins, each of which counts as a tie.
 
-    Scores are counted on a fixed grid, and each bin is treated as a tie. The best and the worst order inside the bins
-    bound the error. Should the scores be so crowded that the bound exceeds the tolerance, they are measured exactly.
+    The edges are quantiles of a sketch of the group's fraud scores, so they follow the scores however crowded those
+    are, and rows that tie on an edge have a bin to themselves. Any other bin holds about 1 / `bins` of the frauds.
+    Precision can move only so far within one, which keeps the error near 2 ln(bins) / bins at worst: under 0.005.
+    Rows are binned before the shuffle, so a task sends at most one row for each bin.
     """
-    bins = (
-        _count_by_score(scored, by)
-        .groupBy(*by, F.expr(_BIN).alias("score"))
-        .agg(F.sum("n").alias("n"), F.sum("frauds").alias("frauds"), F.max(F.struct("n", "frauds")).alias("tie"))
-    )
-    is_too_coarse = F.sum(_order_uncertainty()) > tolerance * F.sum("frauds")
-    estimates = area_of_steps(_running_from_the_top(bins, by), by, is_too_coarse.alias("is_too_coarse"))
-    rows = estimates.collect()
-    if any(row.is_too_coarse for row in rows):
-        return average_precision(scored, by)
-    return small_table(scored.sparkSession, rows, estimates.schema).drop("is_too_coarse")
+    shares = ", ".join(f"{step / bins!r}D" for step in range(bins + 1))
+    quantiles = F.expr(f"array_distinct(percentile_approx(score + 0D, array({shares}), {4 * bins}))")
+    sketches = scored.where(F.col(LABEL) == 1).groupBy(*by).agg(quantiles).collect()
+
+    # Adding 0 turns a negative zero into the zero that it ties with. A group without frauds has a single bin.
+    binned = scored.select(*by, LABEL, (F.col("score") + 0.0).alias("value"), F.lit(0.0).alias("score"))
+    for *group, edges in sketches:
+        splits = sorted({-math.inf, 0.0, math.inf, *edges, *(math.nextafter(edge, math.inf) for edge in edges)})
+        in_group = F.struct(*by) == F.struct(*[F.lit(value).alias(name) for name, value in zip(by, group, strict=True)])
+        bucketed = Bucketizer(splits=splits, inputCol="value", outputCol="bin").transform(binned)
+        binned = bucketed.withColumn("score", F.when(in_group, F.col("bin")).otherwise(F.col("score"))).drop("bin")
 
-
-def area_of_few_steps(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`area_of_steps` from the `n` and `frauds` per score, where a group has a bounded number of scores."""
-    return area_of_steps(_running_from_the_top(counts, by), by)
+    so_far = Window.partitionBy(*by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+    running = {f"{name}_running": F.sum(name).over(so_far) for name in ("n", "frauds")}
+    return area_of_steps(_count_by_score(binned, by).withColumns(running), by)
 
 
-def area_of_steps(thresholds: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
-    """Reduce `threshold_counts` to each group's `n`, `frauds` and `ap`, and any `more` aggregates.
+def area_of_steps(thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Reduce `threshold_counts` to each group's `n`, `frauds` and `ap`.
 
     The steps are added as decimals, whose sum does not depend on the order in which tasks finish. Equal rankings
     therefore get exactly equal results, which the rules for choosing a tree count or a weight rely on.
@@ -91,31 +90,8 @@ def area_of_steps(thresholds: DataFrame, by: Sequence[str], *more: Column) -> Da
         F.sum("n").alias("n"),
         F.sum("frauds").alias("frauds"),
         F.expr(f"coalesce(try_divide(CAST({area} AS DOUBLE), sum(frauds)), 0) AS ap"),
-        *more,
     )
 
 
-def _order_uncertainty() -> Column:
-    """How much the precisions of a bin's frauds could differ in total, over all orders of its rows.
-
-    The rows of its largest `tie` rank together in any order, so for them only the place of the other rows is open.
-    """
-    frauds, honest = F.col("frauds"), F.col("n") - F.col("frauds")
-    tied_frauds, tied_honest = F.col("tie.frauds"), F.col("tie.n") - F.col("tie.frauds")
-
-    def precision_after(own_frauds: Column | int, own_honest: Column | int) -> Column:
-        caught = F.col("frauds_running") - frauds + own_frauds
-        return caught / F.greatest(F.col("n_running") - F.col("n") + own_frauds + own_honest, F.lit(1))
-
-    for_tied = precision_after(frauds, tied_honest) - precision_after(tied_frauds, honest)
-    for_others = precision_after(frauds, 0) - precision_after(1, honest)
-    return tied_frauds * for_tied + (frauds - tied_frauds) * for_others
-
-
-def _running_from_the_top(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    so_far = Window.partitionBy(*by).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumns({f"{name}_running": F.sum(name).over(so_far) for name in ("n", "frauds")})
-
-
 def _count_by_score(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return scored.groupBy(*by, "score").agg(F.count("*").alias("n"), F.sum(LABEL).alias("frauds"))

@@ -66,7 +66,9 @@ def mark_cold_starts(rows: DataFrame, history: DataFrame, settings: Settings) ->
 
 def staged_precision(history: DataFrame, staged_log: DataFrame) -> DataFrame:
     """The `ap` of each fold and learner at each logged count of `trees`, over the rows that have a score there."""
-    labelled = staged_log.distinct().join(history.select("id", LABEL), "id")
+    # One partitioning by id serves both the removal of repeats and the join, so the arrays are shuffled once.
+    once = staged_log.repartition("id").dropDuplicates(["id", "cut", "learner"])
+    labelled = once.join(history.select("id", LABEL), "id")
     stages = labelled.selectExpr("cut", "learner", LABEL, "posexplode(scores) AS (stage, score)").dropna()
     scored = stages.withColumn("trees", (F.col("stage") + 1) * STAGE_TREES)
     return average_precision(scored, ["cut", "learner", "trees"])

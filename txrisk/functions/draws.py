@@ -6,12 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def poisson_draws(mean: Column, draws: int, *key: Column) -> Column:
-    """An array of independent draws from the Poisson distribution with the row's mean."""
+def poisson_draw(mean: Column, *key: Column) -> Column:
+    """One draw from the Poisson distribution with the row's mean, which is a whole number.
 
-    @F.pandas_udf("array<long>")
-    def poisson(means: pd.Series, seeds: pd.Series) -> pd.Series:
-        generators = map(np.random.default_rng, seeds.to_numpy().astype(np.uint64))
-        return pd.Series([generator.poisson(mean, draws) for generator, mean in zip(generators, means, strict=True)])
+    The key is hashed to a uniform number, and all rows of one mean are looked up in its distribution function at once.
+    """
 
-    return poisson(mean, F.xxhash64(*key))
+    @F.pandas_udf("long")
+    def poisson(means: pd.Series, uniforms: pd.Series) -> pd.Series:
+        draws, uniform = np.zeros(len(means), np.int64), uniforms.to_numpy()
+        for rate, rows in means.groupby(means).indices.items():
+            if rate:
+                # Beyond this reach lies less probability than a double can tell from 0 or 1.
+                reach = int(9 * np.sqrt(rate)) + 12
+                values = np.arange(max(0, rate - reach), rate + reach)
+                log_mass = np.concatenate([[0], np.cumsum(np.log(rate / values[1:]))])
+                cumulative = np.cumsum(np.exp(log_mass - log_mass.max()))
+                draws[rows] = values[np.searchsorted(cumulative, uniform[rows] * cumulative[-1])]
+        return pd.Series(draws)
+
+    return poisson(mean.cast("long"), F.shiftrightunsigned(F.xxhash64(*key), 11) / 2**53)

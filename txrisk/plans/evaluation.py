@@ -31,7 +31,7 @@ def average_precision(spark: SparkSession, data_dir: str, *, settings: Settings
 
 
 def approx_average_precision(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate average precision to within 0.005, in one pass and without ranking every score."""
+    """Estimate average precision to within 0.005, without shuffling or ranking every score."""
     scored = score_log.by_learner(_validation(spark, data_dir, settings))
     return _for_every_learner(precision.approximate_average_precision(scored, _PER_LEARNER), settings)
 
