@@ -1,14 +1,14 @@
 """Following money from the account that receives it to the transfers that take it further."""
 
-from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txrisk.operators.joins import find_hot_keys, lookup
+from txrisk.session import shuffle_partitions
 from txrisk.sources.schemas import DESTINATION, LABEL, ORIGIN
-from txrisk.sources.scratch import materialize
+from txrisk.sources.scratch import new_folder, staging
 
 # Money counts as passed on if it leaves in the period it arrived or within this many more.
 MAX_DELAY = 2
@@ -19,7 +19,10 @@ MIN_SHARE = 0.8
 # Amounts are cut into bands on a log scale. A band spans a factor of 1.13, less than the 1 / MIN_SHARE of a range.
 _BANDS_PER_LOG_UNIT = 8
 _CELL = (ORIGIN, "period", "band")
-_MAX_UNITED_TABLES = 8
+
+# The transfers of a busy cell are kept in shards of about this size, and its amounts are sorted in this many slices.
+TRANSFERS_PER_SHARD = 10_000
+_SLICES_PER_BAND = 4_096
 
 
 def real_transfers(history: DataFrame) -> DataFrame:
@@ -49,28 +52,51 @@ def pass_through(history: DataFrame) -> DataFrame:
     )
 
 
-def trace_funds(history: DataFrame) -> DataFrame:
+def trace_funds(history: DataFrame, transfers_per_shard: int = TRANSFERS_PER_SHARD) -> DataFrame:
     """Every fraud, and every transfer that continues one through any number of relays.
 
     `hops` is the shortest such chain, and `source_id` the lowest id among the frauds at that distance. The search is
-    breadth-first, with one scan of the transfers per hop, and ends when a hop reaches nothing new.
+    breadth-first, and ends when a hop reaches nothing new. History is read once. Its transfers are then partitioned
+    and cached by cell (sender, period and band of amounts), so a hop shuffles only what lies near its frontier.
     """
-    transfers = real_transfers(history).select("id", ORIGIN, DESTINATION, "period", "amount", LABEL)
-    honest = transfers.where(F.col(LABEL) != 1).drop(LABEL).withColumn("band", _band(F.col("amount")))
-    reached = transfers.where(F.col(LABEL) == 1).withColumn("source_id", F.col("id"))
-    traced: list[DataFrame] = []
-    for hops in count():
-        frontier = materialize(reached.select("id", DESTINATION, "period", "amount", "source_id"), "frontier")
-        traced.append(frontier.select("id", F.lit(hops).alias("hops"), "source_id"))
-        so_far = reduce(DataFrame.unionByName, traced)
-        if frontier.isEmpty():
-            return so_far
-        if len(traced) == _MAX_UNITED_TABLES:
-            traced = [so_far := materialize(so_far, "traced")]
-        bounds = _onward_bounds(frontier)
-        nearby = lookup(honest, bounds.select(*_CELL).distinct(), _CELL, "left_semi")
-        candidates = materialize(nearby.join(so_far, "id", "left_anti"), "candidates")
-        reached = lookup(candidates, _lowest_sources(candidates, bounds), [*_CELL, "amount"], "inner")
+    spark, folder = history.sparkSession, new_folder(history.sparkSession, "traced")
+    columns, shard_key = ["id", DESTINATION, "period", "amount", "source_id"], [*_CELL, "shard"]
+
+    def record(reached: DataFrame, hops: int) -> tuple[DataFrame, DataFrame]:
+        """Add a hop to the result, and return that hop and the whole result so far."""
+        rows = reached.select(columns)
+        rows.write.parquet(f"{folder}/hops={hops}")
+        traced = spark.read.schema(rows.withColumn("hops", F.lit(hops)).schema).parquet(folder)
+        return traced.where(F.col("hops") == hops), traced.select("id", "hops", "source_id")
+
+    with staging(spark) as stage:
+        is_fraud, band = F.col(LABEL).eqNullSafe(1).alias("is_fraud"), _band(F.col("amount")).alias("band")
+        transfers = stage(real_transfers(history).select("id", ORIGIN, DESTINATION, "period", "amount", band, is_fraud))
+        honest = transfers.where("NOT is_fraud").drop("is_fraud")
+        shards = F.ceil(F.count("*") / transfers_per_shard).alias("shards")
+        busy_cells = stage(honest.groupBy(*_CELL).agg(shards).where("shards > 1"))
+        by_cell = (
+            lookup(honest, busy_cells, _CELL)
+            .withColumn("shard", F.expr("pmod(xxhash64(id), coalesce(shards, 1))"))
+            .repartition(shuffle_partitions(spark), *shard_key)
+            .sortWithinPartitions(*shard_key)
+            .persist()
+        )
+        try:
+            frontier, traced = record(transfers.where("is_fraud").withColumn("source_id", F.col("id")), 0)
+            for hops in count(1):
+                if frontier.isEmpty():
+                    return traced
+                with staging(spark) as for_this_hop:
+                    bounds = _onward_bounds(frontier)
+                    cells = bounds.select(*_CELL).distinct().join(busy_cells, list(_CELL), "left")
+                    wanted = cells.selectExpr(*_CELL, "explode(sequence(0L, coalesce(shards, 1) - 1)) AS shard")
+                    nearby = by_cell.join(wanted, shard_key, "left_semi")
+                    candidates = for_this_hop(nearby.join(traced, "id", "left_anti"))
+                    reached = lookup(candidates, _lowest_sources(candidates, bounds), [*_CELL, "amount"], "inner")
+                    frontier, traced = record(reached, hops)
+        finally:
+            by_cell.unpersist()
 
 
 def _delays() -> Column:
@@ -108,16 +134,23 @@ def _onward_bounds(frontier: DataFrame) -> DataFrame:
 def _lowest_sources(candidates: DataFrame, bounds: DataFrame) -> DataFrame:
     """The lowest `source_id` that covers each distinct candidate amount, as two running minima instead of a join.
 
-    A busy relay would otherwise pair each of its incoming transfers with each of its outgoing ones.
+    A busy relay would otherwise pair each of its incoming transfers with each of its outgoing ones. The minima run
+    within narrow slices of a cell's amounts, and take in the minima of the slices before; only those span the cell.
     """
     amounts = candidates.select(*_CELL, "amount").distinct().withColumn("is_candidate", F.lit(True))
-    cell = Window.partitionBy(*_CELL).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    lowest = F.least(
-        F.min("from_below").over(cell.orderBy("amount")), F.min("from_above").over(cell.orderBy(F.desc("amount")))
-    )
+    amount_slice = F.floor(F.log("amount") * (_BANDS_PER_LOG_UNIT * _SLICES_PER_BAND))
+    points = amounts.unionByName(bounds, allowMissingColumns=True).withColumn("slice", amount_slice)
+
+    def lowest(group: WindowSpec, order: str, up_to: int) -> Column:
+        so_far = group.rangeBetween(Window.unboundedPreceding, up_to)
+        upward, downward = so_far.orderBy(order), so_far.orderBy(F.desc(order))
+        return F.least(F.min("from_below").over(upward), F.min("from_above").over(downward))
+
+    slices = points.groupBy(*_CELL, "slice").agg(*[F.min(side).alias(side) for side in ("from_below", "from_above")])
+    carried = slices.select(*_CELL, "slice", lowest(Window.partitionBy(*_CELL), "slice", -1).alias("carried"))
     return (
-        amounts.unionByName(bounds, allowMissingColumns=True)
-        .withColumn("source_id", lowest)
+        points.join(carried, [*_CELL, "slice"])
+        .withColumn("source_id", F.least("carried", lowest(Window.partitionBy(*_CELL, "slice"), "amount", 0)))
         .where("is_candidate AND source_id IS NOT NULL")
         .select(*_CELL, "amount", "source_id")
     )

@@ -1,5 +1,7 @@
 """Spreading risk from the receivers of fraud to the accounts that they pay."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from txrisk.functions.formulas import double
 from txrisk.operators.joins import find_hot_keys, lookup
 from txrisk.session import shuffle_partitions
 from txrisk.sources.schemas import DESTINATION, LABEL, ORIGIN
-from txrisk.sources.scratch import materialize
+from txrisk.sources.scratch import materialize, staging
 
 # A sender's edges are spread over as many shards as it takes to keep each near this size.
 EDGES_PER_SHARD = 10_000
@@ -44,23 +46,29 @@ def propagate_risk(
         .sortWithinPartitions("account", "shard")
         .persist()
     )
+
+    def step(state: DataFrame) -> DataFrame:
+        shares = state.where("payees > 0 AND risk > 0").selectExpr(
+            "account", f"explode(sequence(0, {shards} - 1)) AS shard", "risk / payees AS handed"
+        )
+        handed = edges.join(shares, ["account", "shard"]).selectExpr("payee AS account", "handed")
+        stranded = state.where("payees = 0").selectExpr("coalesce(sum(risk), 0)").scalar()
+        risk = f"{double(1 - damping)} * seed_risk + {double(damping)} * (handed + stranded * seed_risk)"
+        return (
+            accounts.unionByName(handed, allowMissingColumns=True)
+            .groupBy("account")
+            .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("payees", "seed_risk", "handed")])
+            .withColumn("stranded", stranded)
+            .selectExpr("account", "payees", "seed_risk", f"{risk} AS risk")
+        )
+
     try:
-        state = accounts.withColumn("risk", F.col("seed_risk"))
-        for _ in range(steps):
-            shares = state.where("payees > 0 AND risk > 0").selectExpr(
-                "account", f"explode(sequence(0, {shards} - 1)) AS shard", "risk / payees AS handed"
-            )
-            handed = edges.join(shares, ["account", "shard"]).selectExpr("payee AS account", "handed")
-            stranded = state.where("payees = 0").selectExpr("coalesce(sum(risk), 0)").scalar()
-            risk = f"{double(1 - damping)} * seed_risk + {double(damping)} * (handed + stranded * seed_risk)"
-            state = materialize(
-                accounts.unionByName(handed, allowMissingColumns=True)
-                .groupBy("account")
-                .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("payees", "seed_risk", "handed")])
-                .withColumn("stranded", stranded)
-                .selectExpr("account", "payees", "seed_risk", f"{risk} AS risk"),
-                "risk",
-            )
+        with ExitStack() as latest:
+            state = accounts.withColumn("risk", F.col("seed_risk"))
+            for _ in range(steps):
+                # Each state is removed as soon as the next one is written.
+                with latest.pop_all():
+                    state = latest.enter_context(staging(history.sparkSession))(step(state))
+            return materialize(state.select("account", "seed_risk", "risk"), "risk")
     finally:
         edges.unpersist()
-    return state.select("account", "seed_risk", "risk")

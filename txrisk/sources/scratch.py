@@ -36,6 +36,14 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let iterative MLlib algorithms cut their lineage in the shared folder."""
+    folder = shared_folder(spark)
+    with _lock:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(folder)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
     return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -47,17 +55,24 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Stage]:
-    """A `materialize` whose tables are removed when the block ends, for work that repeats without end."""
-    folder = new_folder(spark, "staging")
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in the shared one, which is removed when the block ends."""
+    folder = new_folder(spark, label)
     file_system, own_folder = files.resolve(spark, folder)
     file_system.mkdirs(own_folder)
     try:
-        yield lambda rows: _write_and_scan(rows, f"{folder}/{uuid.uuid4().hex}", spark)
+        yield folder
     finally:
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A `materialize` whose tables are removed when the block ends, for work that repeats without end."""
+    with scratch_folder(spark, "staging") as folder:
+        yield lambda rows: _write_and_scan(rows, f"{folder}/{uuid.uuid4().hex}", spark)
+
+
 def _run_folder(spark: SparkSession) -> str:
     """This application's own folder: made here under a random name, and removed when the application exits."""
     shared = shared_folder(spark).rstrip("/")
