@@ -52,6 +52,21 @@ def write_tables(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+class GrowingFeed:
+    """An input folder whose feed is delivered file by file, and an output folder beside it."""
+
+    def __init__(self, root: Path, history: Iterable[Record]) -> None:
+        self.data_dir, self.out_dir = write_tables(root / "in", tx_history=history), str(root / "out")
+        self._folder = root / "in" / "tx_feed.parquet"
+        self._files = 0
+
+    def deliver(self, rows: Iterable[Record]) -> Path:
+        self._files += 1
+        hidden = self._folder / "_arriving"
+        write_table(hidden, "tx_feed", rows)
+        return hidden.rename(self._folder / f"part-{self._files}.parquet")
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL on the folder's tables.
 

@@ -7,16 +7,14 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 
 from tests.support import assert_same_rows, average_precision
-from txrisk.models import boosting as boosting_module
-from txrisk.models import trees as trees_module
-from txrisk.models.boosting import MAX_RESPONSE, Booster, TrainingSet, depth_limited, leaf_limited
+from txrisk.models.boosting import TrainingSet, depth_limited, leaf_limited
 from txrisk.models.early_stopping import fit_with_early_stopping
 from txrisk.models.trees import LEAVES, BoostedTrees, with_vectors
 from txrisk.settings import Boosting
 from txrisk.sources.tables import small_table
 
 INPUTS = ("noise", "strong", "weak", "constant", "gappy")
-BOOSTING = Boosting(trees_per_step=4)
+BOOSTING = Boosting()
 
 
 @pytest.fixture(scope="module")
@@ -57,64 +55,56 @@ def test_the_planted_signal_is_learnt(model, matrix):
     assert holdout_ap(model, matrix) > 0.5
     splits = model.split_counts()
     assert splits["constant"] == 0 < splits["strong"]
-    assert sum(model.first(8).split_counts().values()) == sum((step.totalNumNodes - 4) // 2 for step in model.steps[:2])
+    assert sum(model.first(8).split_counts().values()) == sum(tree.numNodes // 2 for tree in model.fitted.trees[:8])
 
 
-def test_staged_margins_agree_with_the_shorter_models(model, matrix):
-    started = model.first(3).stage(matrix.selectExpr("*", "0D AS margin"), 0)
-    margins = np.array([row.margins for row in model.stage(started, 3).orderBy("id").collect()])
-    for trees in (4, 8, 10):
-        expected = [row.p for row in scores(model.first(trees), matrix).collect()]
-        assert 1 / (1 + np.exp(-margins[:, trees - 4])) == pytest.approx(expected, abs=1e-12)
+def staged(model, rows):
+    """The margins as a matrix with one row per id, in order, and one column per tree count."""
+    margins = model.staged_margins(rows.selectExpr("*", "id AS name"), ["name"]).orderBy("name", "trees")
+    return margins.toArrow()["margin"].to_numpy().reshape(-1, model.trees)
 
 
-def test_a_resumed_fit_equals_an_unbroken_one(training, model, matrix, monkeypatch):
-    monkeypatch.setattr(boosting_module, "STEPS_PER_SAVE", 1)
-    with Booster(training, leaf_limited(BOOSTING), BOOSTING, seed=42) as booster:
-        booster.grow(1)
-        assert_same_rows(scores(booster.grow(10).first(10), matrix), scores(model, matrix), tolerance=0)
+def test_staged_margins_agree_with_the_shorter_models_and_with_mllib(model, matrix):
+    margins = staged(model, matrix)
+    for trees in (1, 4, 10):
+        expected = [row.p for row in scores(model.first(trees), matrix).collect()]
+        assert 1 / (1 + np.exp(-margins[:, trees - 1])) == pytest.approx(expected, abs=1e-12)
 
 
-def test_scoring_in_stretches_changes_nothing(model, matrix, monkeypatch):
-    at_once = scores(model, matrix)
-    monkeypatch.setattr(trees_module, "MAX_STEPS_PER_PLAN", 1)
-    assert_same_rows(scores(model, matrix), at_once, tolerance=0)
+def test_the_first_trees_of_a_model_are_a_shorter_fit(training, model, matrix):
+    shorter = training.fit(leaf_limited(BOOSTING), BOOSTING, trees=4, seed=42)
+    assert_same_rows(scores(model.first(4), matrix), scores(shorter, matrix), tolerance=1e-12)
 
 
 def test_a_loaded_model_scores_as_the_fitted_one(spark, model, matrix, tmp_path):
-    model.save(spark, str(tmp_path))
+    model.save(str(tmp_path))
     loaded = BoostedTrees.load(spark, str(tmp_path))
     assert loaded.inputs == INPUTS
     assert_same_rows(scores(loaded, matrix), scores(model, matrix), tolerance=0)
 
 
 @pytest.mark.parametrize("learner", [leaf_limited, depth_limited])
-def test_a_tree_takes_the_weighted_newton_step_within_its_leaf_limits(training, matrix, learner):
-    classic = replace(BOOSTING, trees_per_step=1, row_fraction=1.0, learning_rate=0.5)
-    fitted = training.fit(learner(classic), classic, trees=2, seed=1)
-    staged = fitted.stage(matrix.where("role = 'fit'").selectExpr("*", "0D AS margin"), 0)
-    rows = fitted.steps[1].transform(staged).select("fraud_flag", "margins", vector_to_array(LEAVES)[0]).collect()
-    labels, margins, leaves = map(np.array, zip(*rows, strict=True))
-
-    p = 1 / (1 + np.exp(-margins[:, 0]))
+def test_each_tree_follows_a_gradient_of_its_own_within_its_leaf_limits(training, matrix, learner):
+    unsampled, rows = replace(BOOSTING, row_fraction=1.0, feature_fraction=1.0), matrix.where("role = 'fit'")
+    model = training.fit(learner(unsampled), unsampled, trees=12, seed=1)
+    margins = staged(model, rows)
+    reached = model.fitted.transform(rows).orderBy("id").select("fraud_flag", vector_to_array(LEAVES)).collect()
+    labels, leaves = map(np.array, zip(*reached, strict=True))
     weights = np.where(labels == 1, (1 - labels.mean()) / labels.mean(), 1)
-    gradients, curvatures = weights * (labels - p), weights * np.maximum(p * (1 - p), abs(labels - p) / MAX_RESPONSE)
-    assert 2 < len(set(leaves)) <= 64
-    for inside in (leaves == leaf for leaf in set(leaves)):
-        step = 0.5 * gradients[inside].sum() / curvatures[inside].sum()
-        assert margins[inside, 1] - margins[inside, 0] == pytest.approx(step)
-        assert (inside.sum() if learner is leaf_limited else curvatures[inside].sum()) >= 30
-
 
-def test_sharing_gradients_within_a_step_ranks_as_well_as_classic_boosting(training, matrix):
-    classic, shared = (
-        holdout_ap(training.fit(depth_limited(BOOSTING), replace(BOOSTING, trees_per_step=size), 20, seed=42), matrix)
-        for size in (1, 10)
-    )
-    assert shared == pytest.approx(classic, abs=0.03)
+    moves = np.diff(margins, axis=1)
+    assert len({tuple(move.round(9)) for move in moves.T}) == 11
+    for tree in range(1, 12):
+        residuals = labels - 1 / (1 + np.exp(-margins[:, tree - 1]))
+        assert 2 < len(set(leaves[:, tree])) <= 64
+        for inside in (leaves[:, tree] == leaf for leaf in set(leaves[:, tree])):
+            # MLlib's margin is half the log-odds, and its gradient four times the residual.
+            step = 8 * unsampled.learning_rate * np.average(residuals[inside], weights=weights[inside])
+            assert moves[inside, tree - 1] == pytest.approx(step)
+            assert inside.sum() >= 30 if learner is leaf_limited else weights[inside].sum() >= 120
 
 
-@pytest.mark.parametrize(("patience", "max_trees"), [(5, 3_000), (100, 6)], ids=["patience ends it", "the cap ends it"])
+@pytest.mark.parametrize(("patience", "max_trees"), [(2, 3_000), (5, 3_000), (100, 6)])
 def test_early_stopping_keeps_the_first_best_count(training, matrix, patience, max_trees):
     boosting = replace(BOOSTING, patience=patience, max_trees=max_trees)
     model, last_round, precision = fit_with_early_stopping(training, matrix, leaf_limited(boosting), boosting)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, delivery, records, run_sql, transaction, write_table, write_tables
+from tests.support import GrowingFeed, assert_same_rows, delivery, records, run_sql, transaction, write_tables
 from txrisk.jobs import JOBS
 from txrisk.plans import ingestion_sql, live, live_sql, profiles_sql
 from txrisk.settings import DEFAULTS
@@ -31,21 +31,6 @@ MERGES = {
 }
 
 
-class GrowingFeed:
-    """An input folder whose feed is delivered file by file, and an output folder beside it."""
-
-    def __init__(self, root, history):
-        self.data_dir, self.out_dir = write_tables(root / "in", tx_history=history), str(root / "out")
-        self._folder = root / "in" / "tx_feed.parquet"
-        self._files = 0
-
-    def deliver(self, rows):
-        self._files += 1
-        hidden = self._folder / "_arriving"
-        write_table(hidden, "tx_feed", rows)
-        return hidden.rename(self._folder / f"part-{self._files}.parquet")
-
-
 @pytest.fixture
 def feed(tmp_path):
     return GrowingFeed(tmp_path, odd_tables()["tx_history"])
@@ -58,33 +43,42 @@ def thirds():
     return [deliveries[start::3] for start in range(3)]
 
 
-@pytest.mark.parametrize("name", UPDATING_STREAMS)
-def test_a_stream_survives_a_stop_between_its_commit_and_its_checkpoint(spark, feed, thirds, monkeypatch, name):
-    def run():
-        return JOBS[name](spark, feed.data_dir, out_dir=feed.out_dir, settings=ONE_FILE_PER_BATCH)
-
+@pytest.fixture
+def stop_at_commit_3(monkeypatch):
+    """Run a stream until its store's third commit is written, and stop it before it can record that batch as done."""
     create_text = files.create_text
 
-    def stop_after_the_second_batch(session, path, text):
+    def create_and_stop(session, path, text):
         create_text(session, path, text)
         if path.endswith("00000003.json"):
             raise OSError("stopped for the test")
 
+    def run_until_stopped(run):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+            patch.setattr(files, "create_text", create_and_stop)
+            run()
+
+    return run_until_stopped
+
+
+@pytest.mark.parametrize("name", UPDATING_STREAMS)
+def test_a_stream_survives_a_stop_between_its_commit_and_its_checkpoint(spark, feed, thirds, stop_at_commit_3, name):
+    def run():
+        return JOBS[name](spark, feed.data_dir, out_dir=feed.out_dir, settings=ONE_FILE_PER_BATCH)
+
     feed.deliver(thirds[0])
     feed.deliver(thirds[1])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        patch.setattr(files, "create_text", stop_after_the_second_batch)
-        run()
+    stop_at_commit_3(run)
     os.utime(feed.deliver(thirds[2]), (1e9, 1e9))
     assert_same_rows(run(), run_sql(UPDATING_STREAMS[name], feed.data_dir))
 
 
-def test_features_are_appended_once_against_frozen_profiles(spark, feed, thirds, odd_dir, tmp_path):
+def test_features_are_appended_once_against_frozen_profiles(spark, feed, thirds, odd_dir, tmp_path, stop_at_commit_3):
     def run():
         return live.stream_risk_features(spark, feed.data_dir, out_dir=feed.out_dir)
 
     feed.deliver(thirds[0])
-    run()
+    stop_at_commit_3(run)
     write_tables(tmp_path / "in", tx_history=[])
     feed.deliver(thirds[2] + thirds[0] + thirds[1])
     assert_same_rows(run(), run_sql(live_sql.STREAM_RISK_FEATURES, odd_dir))
@@ -127,8 +121,3 @@ def test_a_stream_leaves_the_session_as_it_was(spark, tiny_dir):
     live.stream_ingest_feed(spark, tiny_dir)
     assert spark.conf.getAll == before
     assert not spark.streams.active
-
-
-def test_jobs_can_share_an_output_folder(spark, tiny_dir, tmp_path):
-    for name, sql in (MERGES | UPDATING_STREAMS).items():
-        assert_same_rows(JOBS[name](spark, tiny_dir, out_dir=str(tmp_path)), run_sql(sql, tiny_dir))

@@ -39,10 +39,9 @@ def test_quantile_of_a_small_column_interpolates(spark, values, share):
     assert exact_quantile(_column(spark, values), "amount", share) == np.quantile(values, share)
 
 
-def test_a_wrong_sketch_cannot_change_the_quantile(spark, monkeypatch):
+def test_a_wrong_sketch_cannot_change_the_quantile(spark):
     column = _column(spark, map(float, range(101)))
-    monkeypatch.setattr(type(column), "approxQuantile", lambda *_: [70.0, 80.0])
-    assert exact_quantile(column, "amount", 0.5) == 50
+    assert exact_quantile(column, "amount", 0.5, sketch=(101, [70.0, 80.0] * 13)) == 50
 
 
 def test_quantile_of_no_values_is_none(spark):

@@ -1,6 +1,7 @@
 """What a profile records about a sender, a receiver and a sender-to-receiver pair.
 
 A statistic is an aggregate of one column over one scope of the key's history rows. Counts count non-null amounts.
+A "degree" counts distinct counterparties, and "distinct" the values of a column that has few, such as the period.
 """
 
 from typing import NamedTuple
@@ -30,7 +31,7 @@ ORIGIN_PROFILE = {
     **_family("orig_clean_bal", "mean std", CLEAN, "origin_balance_before"),
     **_family("orig_all", "n mean std sum sumsq", ALL),
     "orig_tenure": Statistic("span", ALL, "period"),
-    "orig_n_unique_dests": Statistic("distinct", ALL, DESTINATION),
+    "orig_n_unique_dests": Statistic("degree", ALL, DESTINATION),
     **_family("orig_op03", "n mean std sum sumsq max q75", RISK),
     "orig_op03_active_periods": Statistic("distinct", RISK, "period"),
     "orig_vel_n": Statistic("n", LONG),
@@ -45,10 +46,10 @@ DESTINATION_PROFILE = {
     "dest_clean_bal_mean": Statistic("mean", CLEAN, "destination_balance_before"),
     **_family("dest_all", "n mean std sum sumsq", ALL),
     **_family("dest_all_bal", "mean std sum sumsq", ALL, "destination_balance_before"),
-    "dest_n_unique_origs": Statistic("distinct", ALL, ORIGIN),
+    "dest_n_unique_origs": Statistic("degree", ALL, ORIGIN),
     **_family("dest_op03", "n mean std sum sumsq", RISK),
     "dest_op03_bal_mean": Statistic("mean", RISK, "destination_balance_before"),
-    "dest_n_unique_origs_op03": Statistic("distinct", RISK, ORIGIN),
+    "dest_n_unique_origs_op03": Statistic("degree", RISK, ORIGIN),
     "dest_vel_n": Statistic("n", LONG),
     "dest_vel_amt_sum": Statistic("sum", LONG),
     "dest_vel_op03_n": Statistic("n", LONG_RISK),

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 
 from txrisk.features import catalog
 from txrisk.features.profiles import DESTINATIONS, ORIGINS, PAIRS, Profiles, ProfileTable
-from txrisk.operators.joins import find_hot_keys, lookup
+from txrisk.operators.joins import HotKeys, find_hot_keys, lookup
 from txrisk.sources.schemas import DESTINATION
 
 
-def join_profiles(rows: DataFrame, profiles: Profiles, names: Collection[str]) -> DataFrame:
+def join_profiles(rows: DataFrame, profiles: Profiles, names: Collection[str], hot: HotKeys | None = None) -> DataFrame:
     """Add the profile columns among `names` to each row, as null where history has none. No row is lost or repeated.
 
     The rows are joined once per key, narrowest profile first, so that the fewest columns ride through later shuffles.
+    Unless their `hot` keys are given, a scan finds them.
     """
     tables = {
         PAIRS.keys: _own_values(profiles, PAIRS, names),
@@ -23,7 +24,7 @@ def join_profiles(rows: DataFrame, profiles: Profiles, names: Collection[str]) -
     needed = {keys: table for keys, table in tables.items() if table is not None}
     if not needed:
         return rows
-    hot = find_hot_keys(rows, needed)
+    hot = hot or find_hot_keys(rows, needed)
     for keys, table in needed.items():
         rows = lookup(rows, table, keys, hot=hot)
     return rows

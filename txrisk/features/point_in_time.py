@@ -46,7 +46,7 @@ def past_velocity(history: DataFrame, settings: Settings) -> DataFrame:
 def past_fraud_rate(history: DataFrame, settings: Settings) -> DataFrame:
     """For each risk row, its receiver's smoothed fraud rate over strictly earlier periods, with that past's prior."""
     risk = history.where("is_risk")
-    counts = [F.count("*").alias("n"), F.sum(LABEL).alias("frauds")]
+    counts = [F.count(LABEL).alias("n"), F.sum(LABEL).alias("frauds")]
 
     own_past = period_window(DESTINATION, Window.unboundedPreceding, -1)
     receivers = (
@@ -58,7 +58,7 @@ def past_fraud_rate(history: DataFrame, settings: Settings) -> DataFrame:
     )
     # This window has no partition key, and needs none: it sees one row per period.
     whole_past = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.sum("frauds").over(whole_past) / F.sum("n").over(whole_past)
+    prior = F.try_divide(F.sum("frauds").over(whole_past), F.sum("n").over(whole_past))
     priors = risk.groupBy("period").agg(*counts).select("period", prior.alias("past_prior"))
 
     rows = lookup(risk, receivers, [DESTINATION, "period"], hot=find_hot_keys(risk, [[DESTINATION, "period"]]))

@@ -5,18 +5,21 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property, partial, reduce
+from operator import call
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from txrisk.features import catalog
 from txrisk.features.catalog import Statistic
-from txrisk.operators.quantiles import exact_quantile, exact_quantile_by
+from txrisk.operators.joins import HotKeys, hot_keys_from_counts
+from txrisk.operators.quantiles import exact_quantile, exact_quantile_by, quantile_sketch
 from txrisk.operators.segments import in_last_periods
 from txrisk.parallel import side_by_side
 from txrisk.settings import Settings
 from txrisk.sources.schemas import DESTINATION, LABEL, ORIGIN, PAIR
+from txrisk.sources.scratch import materialize
 from txrisk.sources.store import Commit, Snapshot, Store
 from txrisk.sources.tables import small_table
 
@@ -48,6 +51,9 @@ class Profiles(Protocol):
     def table(self, profile: ProfileTable, names: Collection[str]) -> DataFrame:
         """The keys and the named statistics of a profile. A key outside all their scopes may have no row."""
 
+    def busiest_keys(self) -> HotKeys | None:
+        """The hot keys among the history's own risk rows, if they are known without another scan."""
+
 
 class HistoryProfiles:
     """Profiles computed on demand from prepared history. Only what is asked for is ever aggregated."""
@@ -58,7 +64,7 @@ class HistoryProfiles:
 
     @cached_property
     def median_amount(self) -> float | None:
-        return exact_quantile(self.history, "amount", 0.5)
+        return exact_quantile(self.history, "amount", 0.5, sketch=self._amount_sketch)
 
     @property
     def last_period(self) -> int | None:
@@ -72,7 +78,7 @@ class HistoryProfiles:
         values = (self.median_amount, self.last_period, self.prior)
         return small_table(self.history.sparkSession, [values], "median_amount double, last_period int, prior double")
 
-    def table(self, profile: ProfileTable, names: Collection[str]) -> DataFrame:
+    def table(self, profile: ProfileTable, names: Collection[str], links: DataFrame | None = None) -> DataFrame:
         statistics = {name: profile.statistics[name] for name in names}
         widths = {
             catalog.LONG: self.settings.long_window,
@@ -84,64 +90,114 @@ class HistoryProfiles:
             for window, width in widths.items()
             if any(window in statistic.scope for statistic in statistics.values())
         }
-        return summarise(self.history.withColumns(windows), profile.keys, statistics)
-
-    def save(self, commit: Commit) -> StoredProfiles:
-        """Write all profiles and the history-wide values into a commit."""
-        # Asked for first, so that the concurrent writes find the history-wide summary cached.
-        prior = self.prior
-        definition = F.lit(json.dumps(self.settings.feature_definition()))
-        tables = {profile.name: partial(self.table, profile, profile.statistics) for profile in PROFILES}
-        tables[GLOBALS] = lambda: self.globals().withColumn("settings", definition)
-        side_by_side(commit.spark, lambda name: commit.replace(name, tables[name]()), tables)
-        return StoredProfiles(commit, self.median_amount, prior)
+        return summarise(self.history.withColumns(windows), profile.keys, statistics, links)
+
+    def busiest_keys(self) -> None:
+        return None
+
+    def save(self, commit: Commit, owner: str, bucketed: bool = True) -> StoredProfiles:
+        """Write all profiles and the history-wide values into a commit, under names that start with their `owner`.
+
+        One aggregate by sender and receiver gives the pair profile and the degrees of both other profiles.
+        """
+
+        def write_profile(profile: ProfileTable) -> None:
+            pairs = links.where("is_risk").dropna(subset=PAIR).drop("is_risk")
+            rows = pairs if profile is PAIRS else self.table(profile, profile.statistics, links)
+            commit.replace(f"{owner}_{profile.name}", rows, profile.keys if bucketed else ())
+
+        def write_globals() -> None:
+            definition = json.dumps(self.settings.feature_definition())
+            more = {"settings": F.lit(definition), "risk_rows": F.lit(self._summary.risk_rows)}
+            commit.replace(f"{owner}_{GLOBALS}", self.globals().withColumns(more))
+
+        write_links = partial(materialize, _links(self.history, PAIRS.statistics), "links")
+        links, _ = side_by_side(commit.spark, call, [write_links, lambda: self._amount_sketch])
+        side_by_side(commit.spark, call, [write_globals, *(partial(write_profile, profile) for profile in PROFILES)])
+        return StoredProfiles(commit, owner, self.median_amount, self.prior, self._summary.risk_rows)
 
     def materialize(self) -> StoredProfiles:
         """All profiles, computed once into the shared folder. This pays when most of their values are needed."""
         with Store(self.history.sparkSession).commit() as commit:
-            return self.save(commit)
+            return self.save(commit, "all", bucketed=False)
 
     @cached_property
     def _summary(self) -> Row:
-        prior = F.avg(F.when(F.col("is_risk"), F.col(LABEL)))
-        return self.history.agg(F.max("period").alias("last_period"), prior.alias("prior")).first()
+        return self._summarise()
+
+    @cached_property
+    def _amount_sketch(self) -> Row:
+        """Its scan serves the summary too."""
+        self._summary = self._summarise(quantile_sketch("amount", 0.5).alias("sketch"))
+        return self._summary.sketch
+
+    def _summarise(self, *more: Column) -> Row:
+        prior, risk_rows = F.avg(F.when(F.col("is_risk"), F.col(LABEL))), F.count_if("is_risk")
+        values = [F.max("period").alias("last_period"), prior.alias("prior"), risk_rows.alias("risk_rows")]
+        return self.history.agg(*values, *more).first()
 
 
 class StoredProfiles(NamedTuple):
     """Profiles as `HistoryProfiles.save` wrote them. Using them needs no access to history."""
 
     snapshot: Snapshot
+    owner: str
     median_amount: float | None
     prior: float | None
+    risk_rows: int
+    only_for: DataFrame | None = None
 
     @classmethod
-    def load(cls, snapshot: Snapshot, settings: Settings) -> StoredProfiles:
-        """The profiles of a commit. Under other settings their values would silently mean something else."""
-        stored = snapshot.read(GLOBALS).first()
+    def load(cls, snapshot: Snapshot, owner: str, settings: Settings) -> StoredProfiles:
+        """An owner's profiles in a commit. Under other settings their values would silently mean something else."""
+        stored = snapshot.read(f"{owner}_{GLOBALS}").first()
         if json.loads(stored.settings) != settings.feature_definition():
             raise ValueError(f"the profiles in {snapshot.folder} were built with other settings: {stored.settings}")
-        return cls(snapshot, stored.median_amount, stored.prior)
+        return cls(snapshot, owner, stored.median_amount, stored.prior, stored.risk_rows)
+
+    @staticmethod
+    def entries(owner: str) -> list[str]:
+        return [f"{owner}_{name}" for name in (GLOBALS, *(profile.name for profile in PROFILES))]
+
+    def narrowed_to(self, transactions: DataFrame) -> StoredProfiles:
+        """The profiles of just these transactions' accounts, read from just the buckets that hold them."""
+        return self._replace(only_for=transactions)
 
     def table(self, profile: ProfileTable, names: Collection[str]) -> DataFrame:
-        return self.snapshot.read(profile.name).select(*profile.keys, *names)
+        entry = f"{self.owner}_{profile.name}"
+        if self.only_for is None:
+            return self.snapshot.read(entry).select(*profile.keys, *names)
+        # A sender profile is also read for what a receiver sends.
+        keys = [F.explode(F.array(*PAIR)).alias(ORIGIN)] if profile is ORIGINS else profile.keys
+        return self.snapshot.read_matching(entry, self.only_for.select(*keys)).select(*profile.keys, *names)
+
+    def busiest_keys(self) -> HotKeys:
+        sizes = zip(PROFILES, ("orig_op03_n", "dest_op03_n", "pair_n"), strict=True)
+        return hot_keys_from_counts([(self.table(of, [size]), of.keys, size) for of, size in sizes], self.risk_rows)
 
 
-def summarise(rows: DataFrame, keys: Sequence[str], statistics: Mapping[str, Statistic]) -> DataFrame:
+def summarise(
+    rows: DataFrame, keys: Sequence[str], statistics: Mapping[str, Statistic], links: DataFrame | None = None
+) -> DataFrame:
     """One row of statistics per non-null key that has a row in any of their scopes.
 
     Counts and moments of all scopes share one aggregate that combines before the shuffle, so a very busy key costs
-    one row per task. Distinct counts and quantiles need the values themselves; they shuffle narrow rows of their own
-    instead of dragging the moments along.
+    one row per task. Degrees are counted on the `links`, one row per sender and receiver. Quartiles shuffle narrow
+    rows of their own, and learn from the moments which groups are large.
     """
-    keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    in_scope = keyed.where(_any_scope(statistics))
-    distinct = {name: statistic for name, statistic in statistics.items() if statistic.kind == "distinct"}
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    in_scope = rows.where(has_key).where(_any_scope(statistics))
+    degrees = {name: statistic for name, statistic in statistics.items() if statistic.kind == "degree"}
     quartiles = {name: statistic for name, statistic in statistics.items() if statistic.kind == "q75"}
-    moments = {name: statistic for name, statistic in statistics.items() if name not in distinct | quartiles}
+    moments = {name: statistic for name, statistic in statistics.items() if name not in degrees | quartiles}
+    moments |= {f"{name}_size": statistic._replace(kind="n") for name, statistic in quartiles.items()}
 
-    parts = [_aggregate(in_scope, keys, group) for group in (moments, distinct) if group]
+    parts = [_aggregate(in_scope, keys, moments)] if moments else []
     if quartiles:
-        parts.append(_upper_quartiles(keyed, keys, quartiles))
+        counted = materialize(parts[0], "moments")
+        parts = [counted, _upper_quartiles(rows.where(has_key), keys, quartiles, counted)]
+    if degrees:
+        parts.append(_aggregate(_links(in_scope, {}) if links is None else links.where(has_key), keys, degrees))
     return reduce(lambda left, right: left.join(right, list(keys), "left"), parts).select(*keys, *statistics)
 
 
@@ -165,6 +221,11 @@ def account_roles(history: DataFrame) -> DataFrame:
     )
 
 
+def _links(rows: DataFrame, statistics: Mapping[str, Statistic]) -> DataFrame:
+    """One row per sender and receiver, either of which may be null, that `is_risk` if any of their rows is."""
+    return _aggregate(rows, PAIR, {**statistics, "is_risk": Statistic("any", catalog.ALL, catalog.RISK)})
+
+
 def _any_scope(statistics: Mapping[str, Statistic]) -> str:
     return " OR ".join(f"({scope})" for scope in dict.fromkeys(statistic.scope for statistic in statistics.values()))
 
@@ -191,15 +252,20 @@ def _formula(statistic: Statistic) -> str:
         "max": scoped("max"),
         "span": f"{scoped('max')} - {scoped('min')}",
         "any": scoped("bool_or"),
-        "distinct": f"count(DISTINCT IF({scope}, {column}, NULL))",
+        "degree": scoped("count"),
+        "distinct": f"bigint(size({scoped('collect_set')}))",
     }[kind]
 
 
-def _upper_quartiles(rows: DataFrame, keys: Sequence[str], statistics: Mapping[str, Statistic]) -> DataFrame:
+def _upper_quartiles(
+    rows: DataFrame, keys: Sequence[str], statistics: Mapping[str, Statistic], counted: DataFrame
+) -> DataFrame:
     """All scopes in one pass: a value is tagged with the position of the statistic that it belongs to."""
     values = ", ".join(f"IF({scope}, {column}, NULL)" for _, scope, column in statistics.values())
     tagged = rows.selectExpr(*keys, f"posexplode(array({values})) AS (statistic, value)")
-    quartiles = exact_quantile_by(tagged, [*keys, "statistic"], "value", 0.75, "quartile")
+    counts = ", ".join(f"{name}_size" for name in statistics)
+    sizes = counted.selectExpr(*keys, f"posexplode(array({counts})) AS (statistic, count)")
+    quartiles = exact_quantile_by(tagged, [*keys, "statistic"], "value", 0.75, "quartile", sizes=sizes)
     return quartiles.groupBy(*keys).agg(
         *[F.expr(f"max(quartile) FILTER (WHERE statistic = {tag}) AS {name}") for tag, name in enumerate(statistics)]
     )

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from txrisk.features.profiles import PAIRS, summarise
-from txrisk.operators.joins import lookup
-from txrisk.operators.versions import apply_deliveries, as_first_versions
+from txrisk.operators.versions import apply_deliveries, as_first_versions, regroup
 from txrisk.sources.schemas import PAIR
 from txrisk.sources.scratch import staging
 from txrisk.sources.store import Store
@@ -12,6 +11,10 @@ from txrisk.sources.store import Store
 # The current version of every transaction that the pair profiles rest on, or once did.
 VERSIONS = "pair_profile_versions"
 
+# The current risk amounts by pair, and the profiles themselves. No other job writes any of the three.
+AMOUNTS = "pair_profile_amounts"
+REFRESHED = "refreshed_pair_profile"
+
 
 def refresh_pairs(store: Store, history: DataFrame, feed: DataFrame) -> DataFrame:
     """Apply a prepared feed to the stored pair profiles, and return them. Prepared `history` seeds an empty store.
@@ -22,13 +25,13 @@ def refresh_pairs(store: Store, history: DataFrame, feed: DataFrame) -> DataFram
     if VERSIONS not in store:
         risk = history.where("is_risk").select("id", "is_risk", "amount", *PAIR)
         with store.commit() as commit:
-            commit.replace(VERSIONS, as_first_versions(risk))
-            commit.replace(PAIRS.name, summarise(commit.read(VERSIONS), PAIR, PAIRS.statistics))
+            commit.replace(VERSIONS, as_first_versions(risk), ["id"])
+            commit.replace(AMOUNTS, commit.read(VERSIONS).drop("delivery_id").dropna(subset=PAIR), PAIR)
+            commit.replace(REFRESHED, summarise(commit.read(AMOUNTS), PAIR, PAIRS.statistics))
 
     with staging(store.spark) as stage, store.commit() as commit:
         changes = apply_deliveries(commit, VERSIONS, feed, stage)
-        touched = stage(changes.where("is_risk").select(*PAIR).dropna().distinct())
-        affected = lookup(commit.read(VERSIONS), touched, PAIR, "left_semi")
-        fresh = stage(summarise(affected, PAIR, PAIRS.statistics))
-        commit.upsert(PAIRS.name, fresh, PAIR, removed=touched.join(fresh, list(PAIR), "left_anti"))
-    return store.read(PAIRS.name)
+        touched = regroup(commit, AMOUNTS, changes.where("is_risk"), PAIR, stage)
+        fresh = stage(summarise(commit.read_matching(AMOUNTS, touched), PAIR, PAIRS.statistics))
+        commit.upsert(REFRESHED, fresh, PAIR, removed=touched.join(fresh, list(PAIR), "left_anti"))
+    return store.read(REFRESHED)

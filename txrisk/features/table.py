@@ -13,7 +13,7 @@ from txrisk.features.leave_one_out import SelfExclusion, corrections
 from txrisk.features.profiles import HistoryProfiles, Profiles
 from txrisk.features.signals import all_formulas
 from txrisk.functions.formulas import double
-from txrisk.operators.segments import FIT, SCORE, STOP, VALIDATION, fold_role, in_slices
+from txrisk.operators.segments import FIT, SCORE, STOP, VALIDATION, fold_role, in_slices, labelled_risk
 from txrisk.settings import Settings
 
 FIT_ROWS = SelfExclusion(f"role = '{FIT}'")
@@ -28,7 +28,7 @@ def add_features(
     names: Iterable[str] = MODEL_INPUTS,
     exclusion: SelfExclusion | None = None,
 ) -> DataFrame:
-    """Add the named model inputs to prepared transactions, in a batch or a stream.
+    """Add the named model inputs to prepared transactions.
 
     Only the profile values that those inputs rest on are computed and joined. A row's inputs depend on no other row
     of `rows`. Pass an `exclusion` if some of the rows are part of the history behind the profiles.
@@ -38,7 +38,8 @@ def add_features(
     used = set(_NAME.findall(" ".join(formulas.values())))
     constants = {name: double(getattr(profiles, name)) for name in ("median_amount", "prior") if name in used}
     columns = [f"{_expand(formula, constants)} AS {name}" for name, formula in formulas.items()]
-    return join_profiles(rows, profiles, used).selectExpr(*present, *columns)
+    hot = profiles.busiest_keys() if exclusion else None
+    return join_profiles(rows, profiles, used, hot).selectExpr(*present, *columns)
 
 
 def fold_features(
@@ -57,7 +58,7 @@ def training_and_scoring_features(history: DataFrame, scoring: DataFrame, settin
 
     Both go through the same joins, so the profiles are shuffled once.
     """
-    rows = history.withColumn("role", F.lit(FIT)).unionByName(
+    rows = labelled_risk(history).withColumn("role", F.lit(FIT)).unionByName(
         scoring.withColumn("role", F.lit(SCORE)), allowMissingColumns=True
     )
     profiles = HistoryProfiles(history, settings).materialize()
@@ -71,7 +72,7 @@ def fold_profiles(history: DataFrame, cut: int, settings: Settings) -> Profiles:
 
 def fold_rows(history: DataFrame, cut: int, settings: Settings, roles: Sequence[str]) -> DataFrame:
     """The risk rows that have one of the roles in the fold at `cut`."""
-    rows = history.where(F.col("is_risk") & in_slices(roles, cut, settings))
+    rows = labelled_risk(history).where(in_slices(roles, cut, settings))
     return rows.withColumns({"cut": F.lit(cut), "role": fold_role(cut, settings)})
 
 

@@ -1,42 +1,32 @@
-"""Class-weighted boosting for the logistic loss, with MLlib growing the trees.
-
-Each step fits regression trees to the loss's Newton direction by weighted least squares (Friedman, Hastie and
-Tibshirani, "Additive logistic regression", 2000). MLlib's ready-made `GBTClassifier` is not used because it cannot
-continue a fit, which early stopping with patience needs, and cannot limit a leaf by its curvature. It also scans the
-data once for every level of every tree, where the trees of one step share their scans.
-"""
+"""The two learners: class-weighted gradient boosting for the logistic loss, one tree for each gradient update."""
 
 from __future__ import annotations
 
 import math
-import random
 from collections.abc import Sequence
 from typing import NamedTuple, Self
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.models.trees import LEAVES, BoostedTrees, add_step
+from txrisk.models.trees import LEAVES, BoostedTrees
 from txrisk.settings import Boosting
 from txrisk.sources.schemas import LABEL
-from txrisk.sources.scratch import materialize
-
-# No row asks to move its log-odds further than this, so a leaf of confidently wrong rows cannot explode.
-MAX_RESPONSE = 4
+from txrisk.sources.scratch import enable_checkpoints
 
-# On an input too small to fill leaves of the minimum weight, a leaf may hold this share of it instead.
-SMALL_INPUT_LEAF_SHARE = 0.1
+# A row's child weight is its class weight times p(1 - p), which is at most this.
+MAX_CURVATURE = 0.25
 
-# Margins are recomputed from the steps so far; after this many steps they are written down instead.
-STEPS_PER_SAVE = 10
+# A leaf is never asked to hold more than this share of all weight, or a small input could not be split at all.
+MAX_LEAF_SHARE = 0.1
 
 # About 600 MB of cached vectors.
 MAX_ROWS_PER_TASK = 500_000
 
 
 class Learner(NamedTuple):
-    """What limits a tree. `min_child_weight` is the least total of class weight times p(1 - p) in a leaf."""
+    """What limits a tree: its depth, and the least rows and the least child weight in a leaf."""
 
     max_depth: int
     min_leaf_rows: int = 1
@@ -76,95 +66,42 @@ class ClassBalance(NamedTuple):
 
 
 class TrainingSet:
-    """A labelled model matrix, weighted by class and cached for any number of fits. Use it in a `with` block."""
+    """A labelled model matrix, weighted by class and cached for any number of fits. Use it in a `with` block.
+
+    The rows are spread over all of the session's cores, in an order that depends on their ids alone. On the same number
+    of cores, a seed therefore always draws the same samples.
+    """
 
     def __init__(self, matrix: DataFrame, inputs: Sequence[str], description: str) -> None:
         balance = ClassBalance.of(matrix)
         balance.require_both_classes(description)
-        self.inputs = tuple(inputs)
-        self.size = balance.rows
+        self.spark, self.inputs = matrix.sparkSession, tuple(inputs)
+        self.total_weight = 2 * (balance.rows - balance.frauds)
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(balance.rows / MAX_ROWS_PER_TASK))
         weighted = matrix.select("id", LABEL, "features", balance.weight().alias("weight"))
-        self.rows = self.cache(weighted.withColumn("margin", F.lit(0.0)))
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Cache rows in an order that depends on their ids alone, so that a seed always draws the same samples.
-
-        Every task ships its histograms for every tree level. That cost is weighed against the rows per task by
-        letting the number of tasks grow with the square root of the input, until tasks are full.
-        """
-        tasks = max(2, math.isqrt(self.size // 1_500), math.ceil(self.size / MAX_ROWS_PER_TASK))
-        cached = rows.repartition(tasks, "id").sortWithinPartitions("id").persist()
-        cached.count()
-        return cached
+        self.rows = weighted.repartition(tasks, "id").sortWithinPartitions("id").persist()
+        self.rows.count()
 
     def fit(self, learner: Learner, boosting: Boosting, trees: int, seed: int) -> BoostedTrees:
-        """A model with a fixed number of trees."""
-        with Booster(self, learner, boosting, seed) as booster:
-            return booster.grow(trees).first(trees)
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self.rows.unpersist()
-
-
-class Booster:
-    """One fit in progress, which can be grown further at any time. Use it in a `with` block."""
-
-    def __init__(self, training: TrainingSet, learner: Learner, boosting: Boosting, seed: int) -> None:
-        self._training = training
-        self._learner = learner
-        self._boosting = boosting
-        self._seeds = random.Random(seed)
-        self._steps: list[RandomForestRegressionModel] = []
-        self._rows = training.rows
-        self._own_cache: DataFrame | None = None
-
-    def grow(self, trees: int) -> BoostedTrees:
-        """The model after as many whole steps as it takes to have at least that many trees."""
-        per_step, rate = self._boosting.trees_per_step, self._boosting.learning_rate
-        while len(self._steps) * per_step < trees:
-            if self._steps and len(self._steps) % STEPS_PER_SAVE == 0:
-                saved = materialize(self._rows, "margins")
-                self._release()
-                self._rows = self._own_cache = self._training.cache(saved)
-            self._steps.append(self._fit_step())
-            self._rows = add_step(self._rows, self._steps[-1], rate)
-        return BoostedTrees(self._training.inputs, tuple(self._steps), rate, len(self._steps) * per_step)
-
-    def _fit_step(self) -> RandomForestRegressionModel:
-        targets = self._rows.selectExpr(
-            "features",
-            "1 / (1 + exp(-margin)) AS p",
-            f"greatest(p * (1 - p), abs({LABEL} - p) / {MAX_RESPONSE}, 1e-12) AS curvature",
-            f"({LABEL} - p) / curvature AS response",
-            "weight * curvature AS response_weight",
-        )
-        leaf_share = 0.0
-        if self._learner.min_child_weight:
-            (total_weight,) = targets.agg(F.sum("response_weight")).first()
-            leaf_share = min(self._learner.min_child_weight / total_weight, SMALL_INPUT_LEAF_SHARE)
-        return RandomForestRegressor(
-            labelCol="response",
-            weightCol="response_weight",
+        """A model with a fixed number of trees. MLlib checkpoints its margins, so a lost executor costs few rounds."""
+        enable_checkpoints(self.spark)
+        classifier = GBTClassifier(
+            labelCol=LABEL,
+            weightCol="weight",
             leafCol=LEAVES,
-            numTrees=self._boosting.trees_per_step,
-            maxDepth=self._learner.max_depth,
-            minInstancesPerNode=self._learner.min_leaf_rows,
-            minWeightFractionPerNode=leaf_share,
-            bootstrap=False,
-            subsamplingRate=self._boosting.row_fraction,
-            featureSubsetStrategy=str(float(self._boosting.feature_fraction)),
-            seed=self._seeds.getrandbits(31),
-        ).fit(targets)
-
-    def _release(self) -> None:
-        if self._own_cache is not None:
-            self._own_cache.unpersist()
+            maxIter=trees,
+            stepSize=boosting.learning_rate,
+            maxDepth=learner.max_depth,
+            minInstancesPerNode=learner.min_leaf_rows,
+            minWeightFractionPerNode=min(learner.min_child_weight / MAX_CURVATURE / self.total_weight, MAX_LEAF_SHARE),
+            subsamplingRate=boosting.row_fraction,
+            featureSubsetStrategy=str(float(boosting.feature_fraction)),
+            seed=seed,
+        )
+        return BoostedTrees(self.spark, self.inputs, classifier.fit(self.rows), trees)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._release()
+        self.rows.unpersist()

@@ -12,8 +12,6 @@ from txrisk.operators.segments import FIT
 from txrisk.sources.schemas import LABEL
 from txrisk.sources.scratch import materialize
 
-_FLOAT_LIMIT = "3.4e38F"
-
 
 class ModelMatrix:
     """Feature rows with an `id`, a `role` and a label, written to the shared folder in single precision."""
@@ -21,9 +19,7 @@ class ModelMatrix:
     def __init__(self, features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> None:
         self.inputs = tuple(inputs)
         keep = ["id", "role", LABEL]
-        # The square of an absurd amount overflows single precision, and MLlib refuses to train on infinities.
-        finite = f"transform(features, value -> least(greatest(value, -{_FLOAT_LIMIT}), {_FLOAT_LIMIT})) AS features"
-        self._rows = materialize(to_matrix(features, inputs, keep).selectExpr(*keep, finite), "matrix", ["role"])
+        self._rows = materialize(to_matrix(features, inputs, keep).drop("missing"), "matrix", ["role"])
 
     def rows(self, *roles: str) -> DataFrame:
         """The rows with one of the roles, with their inputs as the vector `features`."""

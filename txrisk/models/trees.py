@@ -3,130 +3,101 @@
 from __future__ import annotations
 
 import json
-import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import groupby
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.formulas import double
-from txrisk.parallel import side_by_side
+from txrisk.session import shuffle_partitions
 from txrisk.sources import files
-from txrisk.sources.scratch import materialize
+from txrisk.sources.scratch import scratch_folder
 
-# The column in which a step reports the leaf that a row reaches in each of its trees.
+# The column in which MLlib reports the leaf that a row reaches in each tree, numbered from the left.
 LEAVES = "leaves"
 
-# A longer model is applied in stretches, because its plan would outgrow what Spark can compile.
-MAX_STEPS_PER_PLAN = 50
-
-# Python sees the nodes of an MLlib tree only in its printed form, which lists the leaves in the order of their index.
-_TREE_HEADING = re.compile(r"^  Tree \d+ .*$", re.MULTILINE)
-_LEAF_VALUE = re.compile(r"Predict: (\S+)")
-_SPLIT_FEATURE = re.compile(r"If \(feature (\d+) ")
+_FLOAT_LIMIT = "3.4e38F"
 
 
 def with_vectors(matrix: DataFrame, size: int) -> DataFrame:
-    """Turn the `features` array of a model matrix into the vector that MLlib takes."""
-    return matrix.withColumn("features", array_to_vector("features")).withMetadata(
+    """Turn the `features` array of a model matrix into the vector that MLlib takes, for training and scoring alike.
+
+    The square of an absurd amount overflows single precision. MLlib refuses infinities, so they become the largest
+    finite values, which keeps their order.
+    """
+    finite = F.expr(f"transform(features, value -> least(greatest(value, -{_FLOAT_LIMIT}), {_FLOAT_LIMIT}))")
+    return matrix.withColumn("features", array_to_vector(finite)).withMetadata(
         "features", {"ml_attr": {"num_attrs": size}}
     )
 
 
-def add_step(rows: DataFrame, step: RandomForestRegressionModel, learning_rate: float) -> DataFrame:
-    """Move each row's `margin`, its log-odds of fraud, by all trees of one boosting step."""
-    moved = f"margin + {double(learning_rate * step.getNumTrees)} * prediction AS margin"
-    return step.transform(rows).selectExpr(*[moved if name == "margin" else name for name in rows.columns])
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
-    """The first `trees` trees of a sequence of boosting steps, and the order of the inputs that they expect."""
+    """The first `trees` trees of a fitted MLlib model, and the order of the inputs that they expect."""
 
+    spark: SparkSession
     inputs: tuple[str, ...]
-    steps: tuple[RandomForestRegressionModel, ...]
-    learning_rate: float
+    fitted: GBTClassificationModel
     trees: int
 
     def first(self, trees: int) -> BoostedTrees:
         """The model as it was when it had that many trees."""
-        shorter = replace(self, trees=min(trees, self.trees))
-        return replace(shorter, steps=tuple(step for step, _ in shorter._spans(0)))
+        return replace(self, trees=min(trees, self.trees))
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the fraud probability of rows that have a `features` vector, in a batch or a stream."""
-        rows, done = rows.withColumn("margin", F.lit(0.0)), 0
-        for number, (step, positions) in enumerate(self._spans(0)):
-            if number and number % MAX_STEPS_PER_PLAN == 0 and not rows.isStreaming:
-                rows = materialize(rows, "margins")
-            if len(positions) == step.getNumTrees:
-                rows, done = add_step(rows, step, self.learning_rate), done + len(positions)
-        if done < self.trees:
-            rows = self.stage(rows, done).drop("margins")
-        return rows.withColumn(output, F.expr("1 / (1 + exp(-margin))")).drop("margin")
-
-    def stage(self, rows: DataFrame, done: int) -> DataFrame:
-        """Bring the rows' `margin` from `done` trees up to date, and list its value after each tree as `margins`."""
-        others = [name for name in rows.columns if name not in ("margin", "margins")]
-        reached, leaf_values = [], []
-        for step, positions in self._spans(done):
-            leaves = f"{LEAVES}_{len(reached)}"
-            rows = step.transform(rows).drop("prediction").withColumnRenamed(LEAVES, leaves)
-            reached.append(F.slice(vector_to_array(leaves, "float32"), positions.start + 1, len(positions)))
-            for tree in _printed_trees(step)[positions.start : positions.stop]:
-                leaf_values.append(self.learning_rate * np.array(_LEAF_VALUE.findall(tree), dtype=float))
-        margins = _running_margins(leaf_values, F.col("margin"), F.concat(*reached))
-        return rows.select(*others, margins.alias("margins")).withColumn("margin", F.element_at("margins", -1))
+        """Add the fraud probability of rows that have a `features` vector."""
+        if self.trees == self.fitted.getNumTrees:
+            return self.fitted.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(output))
+        margin = "aggregate(moves, 0D, (margin, move) -> margin + move)"
+        return self._with_moves(rows).selectExpr(*rows.columns, f"1 / (1 + exp(-{margin})) AS {output}")
+
+    def staged_margins(self, rows: DataFrame, keep: list[str]) -> DataFrame:
+        """For each row, which has a unique `id`, and each count of `trees`: its log-odds of fraud, as `margin`.
+
+        The rows are partitioned by id before they are multiplied, so the running sum needs no further shuffle.
+        """
+        moves = self._with_moves(rows.repartition(shuffle_partitions(self.spark), "id"))
+        so_far = Window.partitionBy("id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+        return moves.select("id", *keep, F.posexplode("moves")).select(
+            *keep, (F.col("pos") + 1).alias("trees"), F.sum("col").over(so_far).alias("margin")
+        )
 
     def split_counts(self) -> dict[str, int]:
         """How many times the trees split on each input."""
-        counts: Counter[int] = Counter()
-        for step, positions in self._spans(0):
-            for tree in _printed_trees(step)[: positions.stop]:
-                counts.update(map(int, _SPLIT_FEATURE.findall(tree)))
+        counts = Counter(node.feature for node in self._nodes)
         return {name: counts[position] for position, name in enumerate(self.inputs)}
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the steps in MLlib's own format, beside a description of how they add up."""
-        side_by_side(spark, lambda number: self.steps[number].save(f"{folder}/step-{number}"), range(len(self.steps)))
-        description = {"inputs": self.inputs, "learning_rate": self.learning_rate, "trees": self.trees}
-        files.create_text(spark, f"{folder}/model.json", json.dumps({**description, "steps": len(self.steps)}))
+    def save(self, folder: str) -> None:
+        """Write the model in MLlib's own format, beside the inputs and the number of trees in use."""
+        self.fitted.save(f"{folder}/trees")
+        files.create_text(self.spark, f"{folder}/model.json", json.dumps({"inputs": self.inputs, "trees": self.trees}))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
-        description = json.loads(files.read_text(spark, f"{folder}/model.json"))
-        paths = [f"{folder}/step-{number}" for number in range(description["steps"])]
-        steps = side_by_side(spark, RandomForestRegressionModel.load, paths)
-        return cls(tuple(description["inputs"]), tuple(steps), description["learning_rate"], description["trees"])
-
-    def _spans(self, skipped: int) -> Iterator[tuple[RandomForestRegressionModel, range]]:
-        """Each step that has trees in use beyond the model's first `skipped`, with their positions in the step."""
-        start = 0
-        for step in self.steps:
-            size = step.getNumTrees
-            if positions := range(max(skipped - start, 0), min(self.trees - start, size)):
-                yield step, positions
-            start += size
-
-
-def _running_margins(leaf_values: list[np.ndarray], start: Column, reached: Column) -> Column:
-    """Add up the values of the leaves that a row reaches, tree by tree. Spark has no running sum over an array."""
-    values = np.concatenate(leaf_values)
-    first_leaves = np.cumsum([0, *map(len, leaf_values[:-1])])
-
-    @F.pandas_udf("array<double>")
-    def running_margins(margins: pd.Series, leaves: pd.Series) -> pd.Series:
-        moves = values[first_leaves + np.stack(leaves).astype(int)]
-        return pd.Series(list(margins.to_numpy()[:, None] + moves.cumsum(axis=1)))
-
-    return running_margins(start, reached)
-
-
-def _printed_trees(step: RandomForestRegressionModel) -> list[str]:
-    return _TREE_HEADING.split(step.toDebugString)[1:]
+        saved = json.loads(files.read_text(spark, f"{folder}/model.json"))
+        return cls(spark, tuple(saved["inputs"]), GBTClassificationModel.load(f"{folder}/trees"), saved["trees"])
+
+    def _with_moves(self, rows: DataFrame) -> DataFrame:
+        """Add `moves`: how far each tree in use moves the row's log-odds, which are twice MLlib's own margin."""
+        weights = self.fitted.treeWeights
+        leaf_moves = [
+            [2 * weights[tree] * node.prediction for node in nodes if node.feature < 0]
+            for tree, nodes in groupby(self._nodes, key=lambda node: node.tree)
+        ]
+        by_tree = F.from_json(F.lit(json.dumps(leaf_moves)), "array<array<double>>")
+        reached = F.slice(vector_to_array(LEAVES), 1, self.trees)
+        moves = F.zip_with(by_tree, reached, lambda of_tree, leaf: F.get(of_tree, leaf.cast("int")))
+        return self.fitted.transform(rows).select(*rows.columns, moves.alias("moves"))
+
+    @cached_property
+    def _nodes(self) -> list[Row]:
+        """The nodes of the trees in use, left before right; a leaf's `feature` is -1. Only a saved model lists them."""
+        with scratch_folder(self.spark, "nodes") as folder:
+            self.fitted.save(f"{folder}/model")
+            nodes = self.spark.read.parquet(f"{folder}/model/data").where(F.col("treeID") < self.trees)
+            fields = ("treeID AS tree", "nodeData.id", "nodeData.prediction", "nodeData.split.featureIndex AS feature")
+            return sorted(nodes.selectExpr(*fields).collect())

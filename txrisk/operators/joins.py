@@ -2,9 +2,10 @@
 
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.session import shuffle_partitions
@@ -36,11 +37,8 @@ NO_HOT_KEYS = HotKeys()
 def find_hot_keys(rows: DataFrame, key_sets: Iterable[Sequence[str]], spread_by: str = "id") -> HotKeys:
     """The keys, of any of the key sets, that would fill half a shuffle partition on their own.
 
-    This takes one scan with a fixed-size sketch, and no shuffle of the rows. A stream cannot be looked at in advance,
-    so it is left to adaptive execution.
+    This takes one scan with a fixed-size sketch, and no shuffle of the rows.
     """
-    if rows.isStreaming:
-        return NO_HOT_KEYS
     sketches = ", ".join(f"approx_top_k({_digest(keys)}, {MAX_HOT_KEYS}, {_SKETCH_SIZE})" for keys in key_sets)
     lanes = rows.groupBy((F.spark_partition_id() % _SKETCH_LANES).alias("lane"))
     summaries = lanes.agg(F.count("*").alias("size"), F.expr(f"concat({sketches}) AS frequent")).collect()
@@ -48,9 +46,14 @@ def find_hot_keys(rows: DataFrame, key_sets: Iterable[Sequence[str]], spread_by:
     for summary in summaries:
         for digest, count in summary.frequent:
             counts[digest] += count
-    half_a_partition = sum(summary.size for summary in summaries) / shuffle_partitions(rows.sparkSession) / 2
-    hot = [digest for digest, count in counts.most_common(MAX_HOT_KEYS) if count > max(MIN_HOT_ROWS, half_a_partition)]
-    return HotKeys(tuple(sorted(hot)), spread_by)
+    return _hottest(counts, sum(summary.size for summary in summaries), rows.sparkSession, spread_by)
+
+
+def hot_keys_from_counts(counted: Iterable[tuple[DataFrame, Sequence[str], str]], total: int) -> HotKeys:
+    """`find_hot_keys` without a scan of the `total` rows, from (table, keys, column) that count them per key."""
+    counts = [table.selectExpr(_digest(keys), f"{column} AS n") for table, keys, column in counted]
+    large = reduce(DataFrame.union, counts).where(F.col("n") > MIN_HOT_ROWS)
+    return _hottest(Counter(dict(large.orderBy(F.desc("n")).take(MAX_HOT_KEYS))), total, large.sparkSession, "id")
 
 
 def lookup(
@@ -74,5 +77,11 @@ def lookup(
     return left.join(right, [_DIGEST, *keys], how).drop(_DIGEST)
 
 
+def _hottest(counts: Counter[int], total: int, spark: SparkSession, spread_by: str) -> HotKeys:
+    half_a_partition = total / shuffle_partitions(spark) / 2
+    hot = [digest for digest, count in counts.most_common(MAX_HOT_KEYS) if count > max(MIN_HOT_ROWS, half_a_partition)]
+    return HotKeys(tuple(sorted(hot)), spread_by)
+
+
 def _digest(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

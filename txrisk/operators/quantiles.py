@@ -8,7 +8,7 @@ from bisect import bisect_right
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from txrisk.operators.joins import lookup
@@ -20,21 +20,34 @@ SORT_LIMIT = 50_000
 
 # The sketch misplaces a rank by at most this share of the rows.
 _SKETCH_ERROR = 0.0001
+_REACHES = [3 * _SKETCH_ERROR * 2**step for step in range(13)]
 
 
-def exact_quantile(rows: DataFrame, value: str, share: float, sort_limit: int = SORT_LIMIT) -> float | None:
+def quantile_sketch(value: str, share: float) -> Column:
+    """The aggregate that `exact_quantile` starts from, for a caller who scans the rows anyway.
+
+    It holds the column's `size`, and ever wider brackets around the quantile; a smaller column needs a wider one.
+    """
+    shares = [min(max(share + side * reach, 0.0), 1.0) for reach in _REACHES for side in (-1, 1)]
+    bounds = F.percentile_approx(value, shares, round(1 / _SKETCH_ERROR))
+    return F.struct(F.count(value).alias("size"), bounds.alias("bounds"))
+
+
+def exact_quantile(
+    rows: DataFrame, value: str, share: float, sort_limit: int = SORT_LIMIT, sketch: Row | None = None
+) -> float | None:
     """A quantile of a whole column's non-null values, or None without any.
 
     A sketch gives a narrow bracket around the quantile. The values outside it are lumped together at the infinities,
-    which keeps every rank and leaves under a thousandth of a large column to be shuffled. A finite answer proves that
-    the bracket was right.
+    which keeps every rank and leaves a thousandth of a large column to be shuffled. A finite answer proves that the
+    bracket was right.
     """
-    values = rows.select(F.col(value).alias("value")).dropna()
-    size = values.count()
+    size, bounds = sketch or rows.agg(quantile_sketch(value, share)).first()[0]
     if size == 0:
         return None
-    reach = 2 * _SKETCH_ERROR + 2 / size
-    low, high = values.approxQuantile("value", [max(share - reach, 0.0), min(share + reach, 1.0)], _SKETCH_ERROR)
+    narrowest = bisect_right(_REACHES, min(2 * _SKETCH_ERROR + 2 / size, 1))
+    reach, (low, high) = _REACHES[narrowest], bounds[2 * narrowest : 2 * narrowest + 2]
+    values = rows.select(F.col(value).alias("value")).dropna()
     kept = F.col("value")
     lumped = values.select(F.when(kept < low, -math.inf).when(kept > high, math.inf).otherwise(kept)).toDF("value")
     if 2 * (reach + _SKETCH_ERROR) * size <= sort_limit:
@@ -45,14 +58,22 @@ def exact_quantile(rows: DataFrame, value: str, share: float, sort_limit: int =
 
 
 def exact_quantile_by(
-    rows: DataFrame, by: Sequence[str], value: str, share: float, output: str, sort_limit: int = SORT_LIMIT
+    rows: DataFrame,
+    by: Sequence[str],
+    value: str,
+    share: float,
+    output: str,
+    sort_limit: int = SORT_LIMIT,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """A quantile of each group's non-null values. Groups with a null key or without values get no row.
 
     Groups within `sort_limit` are ranked by a window. Larger ones are counted by value and ranked range by range.
+    A caller who has each group's `count` of values already passes them as `sizes`, which saves a scan.
     """
     values = rows.select(*by, F.col(value).alias("value")).dropna()
-    large = materialize(values.groupBy(*by).count().where(F.col("count") > sort_limit).select(*by), "large-groups")
+    sizes = values.groupBy(*by).count() if sizes is None else sizes
+    large = materialize(sizes.where(F.col("count") > sort_limit).select(*by), "large-groups")
     if large.isEmpty():
         ranked = _rank_by_window(values, by)
     else:

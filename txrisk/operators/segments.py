@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.settings import Settings
-from txrisk.sources.schemas import MONEY_COLUMNS
+from txrisk.sources.schemas import LABEL, MONEY_COLUMNS
 
 # What a row is used for: the three slices of a backtest fold, and the new rows of a final run.
 FIT, STOP, VALIDATION, SCORE = "fit", "stop", "validation", "score"
@@ -21,6 +21,11 @@ def prepare(transactions: DataFrame, settings: Settings) -> DataFrame:
     return transactions.withColumns({**money, "is_risk": F.col("operation").eqNullSafe(settings.risk_operation)})
 
 
+def labelled_risk(history: DataFrame) -> DataFrame:
+    """The rows that a model may learn from or be measured on. Those still without a verdict count in profiles only."""
+    return history.where(F.col("is_risk") & F.col(LABEL).isNotNull())
+
+
 def in_last_periods(width: int, last_period: int | None) -> Column:
     """Whether a row lies in the `width` period numbers that end at `last_period`."""
     return F.lit(False) if last_period is None else F.col("period") > last_period - width
@@ -49,9 +54,10 @@ def fold_role(cut: Column | int, settings: Settings) -> Column:
 
 
 def assign_folds(history: DataFrame, settings: Settings, roles: Sequence[str] = (FIT, STOP, VALIDATION)) -> DataFrame:
-    """One row per fold in which a history row has one of the roles, with that `cut` and `role`."""
+    """One row per fold in which a labelled history row has one of the roles, with that `cut` and `role`."""
     in_any_fold = F.lit(False)
     for cut in settings.cuts:
         in_any_fold |= in_slices(roles, cut, settings)
-    folded = history.where(in_any_fold).withColumn("cut", F.explode(F.lit(list(settings.cuts))))
+    labelled = history.where(in_any_fold & F.col(LABEL).isNotNull())
+    folded = labelled.withColumn("cut", F.explode(F.lit(list(settings.cuts))))
     return folded.withColumn("role", fold_role(F.col("cut"), settings)).where(F.col("role").isin(*roles))

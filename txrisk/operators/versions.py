@@ -1,11 +1,13 @@
 """Keeping a table at the current version of each transaction as deliveries come in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.sources.schemas import LABELLED_TRANSACTION
 from txrisk.sources.scratch import Stage, staging
-from txrisk.sources.store import Commit, Store
+from txrisk.sources.store import Commit, Snapshot, Store
 
 MERGED_HISTORY = "merged_history"
 
@@ -15,15 +17,15 @@ def as_first_versions(history: DataFrame) -> DataFrame:
     return history.withColumn("delivery_id", F.lit(None).cast("long"))
 
 
-def revisions(stored: DataFrame, deliveries: DataFrame, stage: Stage) -> DataFrame:
+def revisions(snapshot: Snapshot, table: str, deliveries: DataFrame, stage: Stage) -> DataFrame:
     """Each id's highest delivery, if it is newer than the stored version, with that version as the struct `previous`.
 
     Repeated and outdated deliveries yield nothing, which makes applying revisions idempotent. The stored table is
-    only scanned for the delivered ids; it is not shuffled while those are few enough to broadcast.
+    bucketed by id, and only the buckets of the delivered ids are read.
     """
     content = F.struct(*[name for name in deliveries.columns if name != "id"])
     latest = stage(deliveries.groupBy("id").agg(F.max_by(content, "delivery_id").alias("new")).select("id", "new.*"))
-    previous = stored.join(latest, "id", "left_semi").select("id", F.struct(*stored.columns).alias("previous"))
+    previous = snapshot.read_matching(table, latest.select("id")).select("id", F.struct("*").alias("previous"))
     return latest.join(previous, "id", "left").where("(previous.delivery_id >= delivery_id) IS NOT TRUE")
 
 
@@ -32,23 +34,35 @@ def apply_deliveries(commit: Commit, table: str, deliveries: DataFrame, stage: S
 
     A version that came in has `sign` 1, and one that it replaced has `sign` -1.
     """
-    stored = commit.read(table)
-    revised = stage(revisions(stored, deliveries.select(stored.columns), stage))
+    revised = stage(revisions(commit, table, deliveries.select(commit.schema(table).names), stage))
     commit.upsert(table, revised.drop("previous"), ["id"])
     replaced = revised.where("previous IS NOT NULL").selectExpr("previous.*", "-1 AS sign")
     return revised.drop("previous").withColumn("sign", F.lit(1)).unionByName(replaced)
 
 
+def regroup(commit: Commit, table: str, changes: DataFrame, group: Sequence[str], stage: Stage) -> DataFrame:
+    """Apply the changes of `apply_deliveries` to a second table of the versions, and return the groups they touch.
+
+    That table is bucketed by columns of the `group`, so that a touched group can be recounted without a full scan.
+    Versions with a null in the group belong to none.
+    """
+    changes, keys = changes.dropna(subset=list(group)), [*group, "id"]
+    arrived = changes.where("sign = 1").select(commit.schema(table).names)
+    commit.upsert(table, arrived, keys, removed=changes.where("sign = -1").join(arrived, keys, "left_anti"))
+    return stage(changes.select(*group).distinct())
+
+
 def merge_feed(store: Store, history: DataFrame, feed: DataFrame) -> DataFrame:
     """Upsert a feed into the stored history, and return the merged table. `history` seeds an empty store.
 
     `action` tells how a row relates to the seed: 'kept', 'updated' or 'inserted'. Only changed rows are written.
     """
     if MERGED_HISTORY not in store:
-        store.replace(MERGED_HISTORY, as_first_versions(history).withColumn("action", F.lit("kept")))
+        with store.commit() as commit:
+            commit.replace(MERGED_HISTORY, as_first_versions(history).withColumn("action", F.lit("kept")), ["id"])
     deliveries = feed.select(*LABELLED_TRANSACTION.names, "delivery_id")
     with staging(store.spark) as stage, store.commit() as commit:
-        revised = revisions(commit.read(MERGED_HISTORY), deliveries, stage)
+        revised = revisions(commit, MERGED_HISTORY, deliveries, stage)
         action = F.when(F.col("previous.action").isin("kept", "updated"), "updated").otherwise("inserted")
         commit.upsert(MERGED_HISTORY, revised.withColumn("action", action).drop("previous"), ["id"])
     return store.read(MERGED_HISTORY)

@@ -14,6 +14,7 @@ from txrisk.features.drift import drift_report
 from txrisk.features.leave_one_out import SelfExclusion
 from txrisk.features.profiles import HistoryProfiles
 from txrisk.features.table import add_features, fold_features, training_and_scoring_features
+from txrisk.operators.segments import labelled_risk
 from txrisk.parallel import side_by_side
 from txrisk.plans.inputs import read_history, read_scoring
 from txrisk.settings import DEFAULTS, Settings
@@ -42,7 +43,7 @@ def training_feature_table(
     """Store the labelled training set: all model inputs of history's risk rows, each out of its own statistics."""
     history = read_history(spark, data_dir, settings)
     profiles = HistoryProfiles(history, settings).materialize()
-    features = add_features(history.where("is_risk"), profiles, settings, exclusion=SelfExclusion())
+    features = add_features(labelled_risk(history), profiles, settings, exclusion=SelfExclusion())
     stored = Store(spark, out_dir).replace("training_features", features.selectExpr(*_TRAINING_COLUMNS))
     return layout.packed(stored, ["id", LABEL])
 

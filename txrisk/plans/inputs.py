@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.models.scorer import MODEL, Scorer, train_and_store
+from txrisk.models.scorer import ENSEMBLE, MODEL, Scorer, single_learner
 from txrisk.operators.segments import prepare
+from txrisk.operators.versions import MERGED_HISTORY
 from txrisk.settings import Settings
 from txrisk.sources.schemas import INPUT_TABLES
 from txrisk.sources.store import Store
@@ -11,15 +12,16 @@ from txrisk.sources.tables import read_table
 
 
 def read_transactions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A transaction table as it is. The output folder of an ingestion serves as an input folder too."""
-    ingested = Store(spark, data_dir).snapshot()
-    if name in ingested:
-        return ingested.read(name).select(INPUT_TABLES[name].names)
+    """A transaction table as it is. The output folder of an ingestion or a merge serves as an input folder too."""
+    stored = Store(spark, data_dir).snapshot()
+    entry = MERGED_HISTORY if name == "tx_history" and MERGED_HISTORY in stored else name
+    if entry in stored:
+        return stored.read(entry).select(INPUT_TABLES[name].names)
     return read_table(spark, data_dir, name)
 
 
 def read_history(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The labelled past transactions."""
+    """The past transactions. In a merged history, some may still await their verdict."""
     return prepare(read_transactions(spark, data_dir, "tx_history"), settings)
 
 
@@ -28,8 +30,12 @@ def read_scoring(spark: SparkSession, data_dir: str, settings: Settings) -> Data
     return prepare(read_transactions(spark, data_dir, "tx_scoring"), settings)
 
 
-def stored_scorer(spark: SparkSession, data_dir: str, store: Store, settings: Settings) -> Scorer:
-    """The store's model and profiles, fitted on the input folder's history first if there are none."""
+def served_model(spark: SparkSession, data_dir: str, store: Store, settings: Settings) -> str:
+    """The name of the stored scorer to serve. A missing single model is first fitted on the input folder's history."""
+    if settings.serve_ensemble:
+        return ENSEMBLE
     if MODEL not in store:
-        train_and_store(read_history(spark, data_dir, settings), store, settings)
-    return Scorer(store.snapshot(), settings)
+        history = read_history(spark, data_dir, settings)
+        with store.commit() as commit:
+            Scorer.fit(history, single_learner(settings.boosting), commit, MODEL, settings)
+    return MODEL

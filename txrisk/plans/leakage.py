@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.features import leave_one_out, point_in_time, signals
 from txrisk.features.profiles import HistoryProfiles
 from txrisk.features.table import add_features
+from txrisk.operators.segments import labelled_risk
 from txrisk.plans.inputs import read_history
 from txrisk.settings import DEFAULTS, Settings
 
@@ -41,5 +42,5 @@ def point_in_time_target_rate(spark: SparkSession, data_dir: str, *, settings: S
 def _without_own_row(spark: SparkSession, data_dir: str, settings: Settings, names: Collection[str]) -> DataFrame:
     history = read_history(spark, data_dir, settings)
     profiles = HistoryProfiles(history, settings)
-    features = add_features(history.where("is_risk"), profiles, settings, names, leave_one_out.SelfExclusion())
+    features = add_features(labelled_risk(history), profiles, settings, names, leave_one_out.SelfExclusion())
     return features.select("id", *names)

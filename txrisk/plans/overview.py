@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txrisk.features.profiles import HistoryProfiles
 from txrisk.models.boosting import ClassBalance
 from txrisk.operators.quality import count_defects
-from txrisk.operators.segments import assign_folds, recent_window
+from txrisk.operators.segments import assign_folds, labelled_risk, recent_window
 from txrisk.plans.inputs import read_history, read_scoring
 from txrisk.settings import DEFAULTS, Settings
 from txrisk.sources.schemas import LABEL
@@ -67,5 +67,5 @@ def temporal_folds(spark: SparkSession, data_dir: str, *, settings: Settings = D
 
 def class_weights(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Weigh the risk rows so that the rare frauds together count as much as all honest rows."""
-    risk = read_history(spark, data_dir, settings).where("is_risk")
+    risk = labelled_risk(read_history(spark, data_dir, settings))
     return risk.select("id", LABEL, ClassBalance.of(risk).weight().alias("weight"))

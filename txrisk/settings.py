@@ -15,9 +15,6 @@ class Boosting:
     row_fraction: float = 0.8
     feature_fraction: float = 0.8
 
-    # This many trees are grown in the same passes over the data, from the same gradients. 1 is classic boosting.
-    trees_per_step: int = 10
-
     # Learner A is limited by its leaves, learner B by its depth and the weight of a leaf.
     max_leaves: int = 63
     min_leaf_rows: int = 30
@@ -39,8 +36,8 @@ class Boosting:
     seeds_b: tuple[int, ...] = (42, 99)
 
     def __post_init__(self) -> None:
-        if min(self.trees, self.trees_per_step, self.patience, self.max_trees, self.min_budget) < 1:
-            raise ValueError("trees, trees_per_step, patience, max_trees and min_budget must be at least 1")
+        if min(self.trees, self.patience, self.max_trees, self.min_budget) < 1:
+            raise ValueError("trees, patience, max_trees and min_budget must be at least 1")
         if not (self.seeds_a and self.seeds_b):
             raise ValueError("each learner needs at least one ensemble seed")
 
@@ -70,6 +67,9 @@ class Settings:
     # New scores are published only if the folds' mean average precision reaches this.
     gate_threshold: float = 0.361
 
+    # Whether stored scoring uses the ensemble that was last published, in place of a single learner A.
+    serve_ensemble: bool = False
+
     # The most feed data that one micro-batch takes in.
     stream_batch_bytes: int = 8 * 1024**3
 

@@ -3,21 +3,25 @@
 Data is only ever written to fresh subfolders. A small numbered manifest, created last, names the subfolders that are
 current, so a job that stops half-way leaves the earlier output complete and readable. Nothing is overwritten or
 removed; `Store.superseded` lists what a retention job may drop.
+
+A table that is looked up by key is written with Spark's `partitionBy` on a bucket of that key, so that a small batch
+of keys reads a small share of it.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
+from txrisk.session import shuffle_partitions
 from txrisk.sources import files, scratch
 from txrisk.sources.tables import small_table
 
@@ -26,7 +30,14 @@ from txrisk.sources.tables import small_table
 MAX_PARTS = 16
 REWRITE_SHARE = 0.25
 
+# A table gets one bucket for each shuffle partition, and at least this many. The number is set anew at each rewrite.
+MIN_BUCKETS = 16
+
+# Keys that are measured to be this small are broadcast, so that not even the buckets that they touch are shuffled.
+MAX_BROADCAST_KEY_BYTES = 32 * 1024**2
+
 _MANIFESTS = "manifests"
+_BUCKET = "key_bucket"
 _REMOVED = "_removed"
 
 
@@ -44,9 +55,7 @@ class Snapshot:
 
     def paths(self, name: str) -> list[str]:
         """The folders that make up an entry, oldest first."""
-        if name not in self:
-            raise FileNotFoundError(f"{self.folder} holds no committed '{name}'")
-        return [f"{self.folder}/{part}" for part in self.entries[name]["parts"]]
+        return [f"{self.folder}/{part}" for part in self._entry(name)["parts"]]
 
     def location(self, name: str) -> str:
         """The current folder of an entry that is always written whole, such as a model or a CSV export."""
@@ -55,49 +64,93 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Upserts are laid over its first part as it is read."""
-        paths, schema = self.paths(name), self._schema(name)
+        return self._overlay(name, lambda part: part)
+
+    def read_matching(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted` in all of its columns.
+
+        These must include the columns that the table is bucketed by, and no upsert may change them. Only the buckets
+        that `wanted` touches are read, and each part is cut down before it is overlaid, so the cost follows `wanted`.
+        """
+        keys, bucket = wanted.distinct(), _bucket(**self._entry(name)["layout"])
+        key_bytes = dict(wanted.groupBy(bucket).agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect())
+        if sum(key_bytes.values()) <= MAX_BROADCAST_KEY_BYTES:
+            keys = F.broadcast(keys)
+        in_touched = f"{_BUCKET} IN ({', '.join(map(str, key_bytes or [-1]))})"
+        return self._overlay(name, lambda part: part.where(in_touched).join(keys, keys.columns, "left_semi"))
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name)["schema"])
+
+    def _entry(self, name: str) -> dict[str, Any]:
+        if name not in self:
+            raise FileNotFoundError(f"{self.folder} holds no committed '{name}'")
+        return self.entries[name]
+
+    def _overlay(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        paths, schema, keys = self.paths(name), self.schema(name), self.entries[name].get("keys")
         if not paths:
             return small_table(self.spark, [], schema)
-        keys = self.entries[name].get("keys")
         if not keys:
-            return self.spark.read.schema(schema).parquet(*paths)
-        changes = self._later_parts(name)
-        untouched = self.spark.read.schema(schema).parquet(paths[0]).join(changes, keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED)).select(schema.names)
-
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self.entries[name]["schema"])
+            return narrow(self._scan(name, paths, schema)).select(schema.names)
+        changes = self._later_parts(name, narrow)
+        untouched = narrow(self._scan(name, paths[:1], schema)).join(changes, keys, "left_anti").select(schema.names)
+        return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED))
 
-    def _later_parts(self, name: str) -> DataFrame:
+    def _later_parts(self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda part: part) -> DataFrame:
         """What came after a table's first part: all appended rows, or each key's latest upsert or removal."""
-        paths, keys = self.paths(name)[1:], self.entries[name]["keys"]
-        if not keys:
-            return self.spark.read.schema(self._schema(name)).parquet(*paths)
-        reader = self.spark.read.schema(self._schema(name).add(_REMOVED, BooleanType()))
-        if len(paths) == 1:
-            return reader.parquet(*paths)
-        numbered = [reader.parquet(path).withColumn("_order", F.lit(order)) for order, path in enumerate(paths)]
-        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_order"))
-        ranked = reduce(DataFrame.unionByName, numbered).withColumn("_order", F.row_number().over(newest_first))
-        return ranked.where("_order = 1").drop("_order")
+        paths, schema, keys = self.paths(name)[1:], self.schema(name), self.entries[name]["keys"]
+        schema = schema.add(_REMOVED, BooleanType()) if keys else schema
+        rows = narrow(self._scan(name, paths, schema))
+        if keys and len(paths) > 1:
+            newest_first = Window.partitionBy(*keys).orderBy(F.desc("_order"))
+            rows = rows.withColumn("_order", F.row_number().over(newest_first)).where("_order = 1")
+        return rows.select(schema.names)
+
+    def _scan(self, name: str, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of some parts, each with the `_order` of its part."""
+        stored = StructType(list(schema)).add(_BUCKET, LongType()) if self.entries[name].get("layout") else schema
+        parts = [self.spark.read.schema(stored).parquet(path) for path in paths]
+        return reduce(DataFrame.union, [part.withColumn("_order", F.lit(order)) for order, part in enumerate(parts)])
 
 
 class Commit(Snapshot):
     """Writes that become visible together. Reading through a commit sees its own writes."""
 
+    def __init__(self, previous: Snapshot) -> None:
+        super().__init__(previous.spark, previous.folder, previous.version + 1, dict(previous.entries))
+        self._previous = previous
+
     def new_location(self, name: str) -> str:
         """A fresh folder for the caller to fill; it replaces the entry's earlier folder."""
         self.entries[name] = {"parts": [self._new_part(name)]}
         return self.location(name)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, bucket_by: Sequence[str] = ()) -> None:
         """Make `rows` the whole table."""
-        part = self._write(name, rows)
-        self.entries[name] = {"parts": [part], "schema": rows.schema.jsonValue()}
+        entry = self._empty_table(rows.schema, bucket_by)
+        self.entries[name] = {**entry, "parts": [self._write(name, rows, entry["layout"])]}
 
-    def declare(self, name: str, schema: StructType) -> None:
+    def declare(self, name: str, schema: StructType, bucket_by: Sequence[str] = ()) -> None:
         """Start a table as empty, unless it exists."""
-        self.entries.setdefault(name, {"parts": [], "schema": schema.jsonValue()})
+        self.entries.setdefault(name, self._empty_table(schema, bucket_by))
+
+    def pin(self, name: str, source: str) -> None:
+        """Give the present content of `source` a second name, which keeps it when `source` is replaced."""
+        self.entries[name] = self._entry(source)
+
+    def revert(self, names: Iterable[str]) -> None:
+        """Leave these entries as they were before this commit."""
+        for name in names:
+            self.entries.pop(name, None)
+            if name in self._previous:
+                self.entries[name] = self._previous.entries[name]
+
+    def claim_batch(self, name: str, batch_id: int) -> bool:
+        """Record that a stream's batch goes into a table with this commit; false if the last commit already had it."""
+        is_new = self.entries[name].get("batch") != batch_id
+        self.entries[name] = {**self.entries[name], "batch": batch_id}
+        return is_new
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows` to an existing table that is never upserted."""
@@ -116,23 +169,33 @@ class Commit(Snapshot):
             changes = changes.unionByName(removed.select(*keys, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
         self._add_part(name, changes, list(keys))
 
+    def _empty_table(self, schema: StructType, bucket_by: Sequence[str]) -> dict[str, Any]:
+        layout = {"columns": list(bucket_by), "buckets": max(MIN_BUCKETS, shuffle_partitions(self.spark))}
+        return {"parts": [], "schema": schema.jsonValue(), "layout": layout if bucket_by else {}}
+
     def _add_part(self, name: str, rows: DataFrame, keys: list[str]) -> None:
-        parts = [*self.entries[name]["parts"], self._write(name, rows)]
-        self.entries[name] = {**self.entries[name], "parts": parts, "keys": keys}
+        entry = self.entries[name]
+        parts = [*entry["parts"], self._write(name, rows, entry["layout"])]
+        self.entries[name] = {**entry, "parts": parts, "keys": keys}
         if len(parts) > MAX_PARTS:
             self._compact(name)
 
     def _compact(self, name: str) -> None:
+        entry = self.entries[name]
         first, *later = (files.total_bytes(self.spark, path) for path in self.paths(name))
         if sum(later) >= REWRITE_SHARE * first:
-            self.replace(name, self.read(name))
+            self.replace(name, self.read(name), entry["layout"].get("columns", ()))
+            self.entries[name] = {**entry, **self.entries[name], "keys": []}
         else:
-            entry = self.entries[name]
-            self.entries[name] = {**entry, "parts": [entry["parts"][0], self._write(name, self._later_parts(name))]}
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        part = self._new_part(name)
-        rows.write.parquet(f"{self.folder}/{part}")
+            merged = self._write(name, self._later_parts(name), entry["layout"])
+            self.entries[name] = {**entry, "parts": [entry["parts"][0], merged]}
+
+    def _write(self, name: str, rows: DataFrame, layout: dict[str, Any]) -> str:
+        """Rebalancing gives a bucket few files, yet spreads a very large one over several tasks."""
+        part, writer = self._new_part(name), rows.write
+        if layout:
+            writer = rows.withColumn(_BUCKET, _bucket(**layout)).hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+        writer.parquet(f"{self.folder}/{part}")
         return part
 
     def _new_part(self, name: str) -> str:
@@ -173,7 +236,7 @@ class Store:
     def commit(self) -> Iterator[Commit]:
         """Publish the block's writes if it ends without an error. Of two racing writers, the later one fails."""
         latest = self.snapshot()
-        commit = Commit(self.spark, self.folder, latest.version + 1, dict(latest.entries))
+        commit = Commit(latest)
         yield commit
         if commit.entries != latest.entries:
             files.create_text(self.spark, self._manifest(commit.version), json.dumps(commit.entries))
@@ -181,12 +244,17 @@ class Store:
     def superseded(self) -> list[str]:
         """Data folders that the latest commit no longer needs. Those of a commit in progress are not among them."""
         latest = self.snapshot()
+        needed = {part for entry in latest.entries.values() for part in entry["parts"]}
         return sorted(
             f"{self.folder}/{name}/{part}"
-            for name, entry in latest.entries.items()
+            for name in latest.entries
             for part in files.list_names(self.spark, f"{self.folder}/{name}")
-            if f"{name}/{part}" not in entry["parts"] and part < f"{latest.version + 1:08d}"
+            if f"{name}/{part}" not in needed and part < f"{latest.version + 1:08d}"
         )
 
     def _manifest(self, version: int) -> str:
         return f"{self.folder}/{_MANIFESTS}/{version:08d}.json"
+
+
+def _bucket(columns: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets))

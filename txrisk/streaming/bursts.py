@@ -4,57 +4,64 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from txrisk.operators.joins import lookup
+from txrisk.operators.joins import NO_HOT_KEYS, HotKeys, find_hot_keys, lookup
 from txrisk.sources.schemas import ORIGIN
 from txrisk.sources.scratch import Stage
 from txrisk.sources.store import Commit, Store
 from txrisk.streaming.feed import into_store
 
 TRANSFERS = "risk_transfers"
-BURSTS = "origin_bursts"
+RUNS = "origin_runs"
 
 # A run of consecutive periods is a burst if it holds at least this many different transactions.
 MIN_TRANSFERS = 3
 
-_BURST_KEY = [ORIGIN, "first_period"]
+_CELL = [ORIGIN, "period"]
+_RUN_KEY = [ORIGIN, "first_period"]
 
 
-def track_bursts(feed: DataFrame, store: Store) -> DataStreamWriter:
-    """From a prepared feed, keep every sender's bursts. A batch redoes those of the senders that it mentions.
+def track_runs(feed: DataFrame, store: Store) -> DataStreamWriter:
+    """From a prepared feed, keep every sender's runs. A batch redoes only those that hold or adjoin its periods.
 
-    A late transfer can unite two runs, so earlier bursts are withdrawn as well as added.
+    A late transfer can unite two runs, so earlier runs are withdrawn as well as added.
     """
-    transfers = feed.where(F.col("is_risk") & F.col(ORIGIN).isNotNull()).select("id", ORIGIN, "period")
+    transfers = feed.where(F.col("is_risk") & F.col(ORIGIN).isNotNull()).select("id", *_CELL)
     with store.commit() as commit:
-        commit.declare(TRANSFERS, transfers.schema)
-        commit.declare(BURSTS, find_bursts(commit.read(TRANSFERS)).schema)
-    return into_store(transfers, store, BURSTS, _update)
+        commit.declare(TRANSFERS, transfers.schema, ["period"])
+        commit.declare(RUNS, find_runs(commit.read(TRANSFERS)).schema, [ORIGIN])
+    return into_store(transfers, store, RUNS, _update)
 
 
-def find_bursts(transfers: DataFrame) -> DataFrame:
-    """The bursts in rows of (`id`, sender, `period`). Repeated rows change nothing.
+def read_bursts(store: Store) -> DataFrame:
+    return store.read(RUNS).where(F.col("transfers") >= MIN_TRANSFERS)
+
+
+def find_runs(transfers: DataFrame, hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+    """The runs of consecutive periods in rows of (`id`, sender, `period`). Repeated rows change nothing.
 
     Within a run, the period and its rank among the sender's active periods rise together, so their difference names
     the run. That window sees one row per period, however busy the sender is.
     """
     rank = F.row_number().over(Window.partitionBy(ORIGIN).orderBy("period"))
-    runs = transfers.select(ORIGIN, "period").distinct().withColumn("run", F.col("period").cast("long") - rank)
+    runs = transfers.select(_CELL).distinct().withColumn("run", F.col("period").cast("long") - rank)
     return (
-        lookup(transfers, runs, [ORIGIN, "period"])
+        lookup(transfers, runs, _CELL, hot=hot)
         .groupBy(ORIGIN, "run")
         .agg(
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
             F.count_distinct("id").alias("transfers"),
         )
-        .where(F.col("transfers") >= MIN_TRANSFERS)
         .drop("run")
     )
 
 
 def _update(commit: Commit, batch: DataFrame, stage: Stage) -> None:
     commit.append(TRANSFERS, batch.distinct())
-    senders = batch.select(ORIGIN).distinct()
-    bursts = stage(find_bursts(lookup(commit.read(TRANSFERS), senders, [ORIGIN], "left_semi")))
-    earlier = commit.read(BURSTS).join(senders, ORIGIN, "left_semi")
-    commit.upsert(BURSTS, bursts, _BURST_KEY, removed=earlier.join(bursts, _BURST_KEY, "left_anti"))
+    touched = stage(batch.groupBy(ORIGIN).agg(F.collect_set("period").alias("periods")))
+    runs = commit.read_matching(RUNS, touched.select(ORIGIN)).join(touched, ORIGIN)
+    earlier = stage(runs.where("exists(periods, period -> period BETWEEN first_period - 1L AND last_period + 1L)"))
+    cells = earlier.select(ORIGIN, F.explode(F.sequence("first_period", "last_period")).alias("period"))
+    transfers = commit.read_matching(TRANSFERS, cells.union(touched.select(ORIGIN, F.explode("periods"))))
+    redone = stage(find_runs(transfers, find_hot_keys(batch, [_CELL])))
+    commit.upsert(RUNS, redone, _RUN_KEY, removed=earlier.join(redone, _RUN_KEY, "left_anti"))

@@ -23,10 +23,6 @@ _QUERY_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A stream's busy accounts cannot be salted in advance, and a micro-batch should not wait for one of them.
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
 }
 _starting = threading.Lock()
 
@@ -64,26 +60,21 @@ def into_store(
 ) -> DataStreamWriter:
     """A query that keeps the table `name`: it hands each micro-batch to `update`, and commits what that writes.
 
-    A batch is handed over again after a stop, so `update` must be idempotent. The batch is written down first: it is
-    then computed once however often it is used, and joins to it are planned adaptively, which a stateful query's own
-    session does not allow.
+    The commit records the batch, so one that is handed over again after a stop is skipped. The batch is written down
+    first: it is then computed once however often it is used, and joins to it are planned adaptively, which a stateful
+    query's own session does not allow.
     """
 
-    def handle(batch: DataFrame, _batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         with staging(store.spark) as stage, store.commit() as commit:
-            update(commit, stage(batch), stage)
+            staged = stage(batch)
+            if commit.claim_batch(name, batch_id):
+                update(commit, staged, stage)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle)
     return writer.option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
 
 
-def into_files(rows: DataFrame, store: Store, name: str) -> DataStreamWriter:
-    """A query that appends each row exactly once to the Parquet folder `name`, beside the store's tables."""
-    return rows.writeStream.format("parquet").options(
-        path=f"{store.folder}/{name}", checkpointLocation=f"{store.folder}/checkpoints/{name}"
-    )
-
-
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a query, with defaults that suit it where the session sets none. The session is left as it was."""
     with _starting:

@@ -27,9 +27,9 @@ def track_fraud_counts(feed: DataFrame, history: DataFrame, store: Store) -> Dat
     """
     if COUNTS not in store:
         with store.commit() as commit:
-            commit.replace(VERSIONS, as_first_versions(history.where("is_risk").select(_TRACKED)))
+            commit.replace(VERSIONS, as_first_versions(history.where("is_risk").select(_TRACKED)), ["id"])
             verdicts = _verdicts(commit.read(VERSIONS).withColumn("sign", F.lit(1)))
-            commit.replace(COUNTS, _add_up(verdicts.dropna(), [DESTINATION]))
+            commit.replace(COUNTS, _add_up(verdicts.dropna(), [DESTINATION]), [DESTINATION])
             commit.replace(TOTALS, _add_up(verdicts, []))
     return into_store(feed.select(*_TRACKED, "delivery_id"), store, COUNTS, _update)
 
@@ -45,7 +45,7 @@ def read_fraud_rates(store: Store, settings: Settings) -> DataFrame:
 def _update(commit: Commit, batch: DataFrame, stage: Stage) -> None:
     changes = stage(_add_up(_verdicts(apply_deliveries(commit, VERSIONS, batch, stage)), [DESTINATION]))
     commit.replace(TOTALS, _add_up(commit.read(TOTALS).unionByName(changes.drop(DESTINATION)), []))
-    before = commit.read(COUNTS).join(changes, DESTINATION, "left_semi")
+    before = commit.read_matching(COUNTS, changes.select(DESTINATION))
     after = stage(_add_up(before.unionByName(changes.dropna()), [DESTINATION]))
     commit.upsert(COUNTS, after.where(F.col(_LABELLED) > 0), [DESTINATION], removed=after.where(F.col(_LABELLED) == 0))
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from txrisk.operators.joins import lookup
-from txrisk.sources.schemas import DESTINATION, PAIR
+from txrisk.operators.joins import find_hot_keys, lookup
+from txrisk.sources.schemas import DESTINATION, ORIGIN, PAIR
 from txrisk.sources.scratch import Stage
 from txrisk.sources.store import Commit, Store
 from txrisk.streaming.feed import into_store
@@ -27,8 +27,8 @@ def track_new_pairs(feed: DataFrame, history: DataFrame, store: Store) -> DataSt
     )
     if NEW_PAIRS not in store:
         with store.commit() as commit:
-            commit.replace(KNOWN_PAIRS, _risk_pairs(history).select(*PAIR).distinct())
-            commit.replace(KNOWN_RECEIVERS, history.select(DESTINATION).distinct())
+            commit.replace(KNOWN_PAIRS, _risk_pairs(history).select(*PAIR).distinct(), PAIR)
+            commit.replace(KNOWN_RECEIVERS, history.select(DESTINATION).distinct(), [DESTINATION])
             commit.declare(NEW_PAIRS, sightings.withColumn("dest_is_new", F.lit(0)).schema)
     return into_store(sightings, store, NEW_PAIRS, _update)
 
@@ -38,9 +38,9 @@ def _risk_pairs(transactions: DataFrame) -> DataFrame:
 
 
 def _update(commit: Commit, sightings: DataFrame, _: Stage) -> None:
-    """The known tables are first cut down to the batch's keys, so that they are scanned but not shuffled."""
-    known_pairs = commit.read(KNOWN_PAIRS).join(sightings, list(PAIR), "left_semi")
-    known_receivers = commit.read(KNOWN_RECEIVERS).join(sightings.select(DESTINATION).distinct(), DESTINATION)
+    known_pairs = commit.read_matching(KNOWN_PAIRS, sightings.select(*PAIR))
+    known_receivers = commit.read_matching(KNOWN_RECEIVERS, sightings.select(DESTINATION))
     unseen = sightings.join(known_pairs, list(PAIR), "left_anti")
-    flagged = lookup(unseen, known_receivers.withColumn("dest_is_new", F.lit(0)), [DESTINATION])
+    busy = find_hot_keys(sightings, [[DESTINATION]], spread_by=ORIGIN)
+    flagged = lookup(unseen, known_receivers.withColumn("dest_is_new", F.lit(0)), [DESTINATION], hot=busy)
     commit.upsert(NEW_PAIRS, flagged.fillna(1, ["dest_is_new"]), PAIR)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from txrisk.operators.joins import lookup
 from txrisk.operators.periods import activity_by_period, period_window
-from txrisk.operators.versions import apply_deliveries
+from txrisk.operators.versions import apply_deliveries, regroup
 from txrisk.settings import Settings
 from txrisk.sources.schemas import DESTINATION
 from txrisk.sources.scratch import Stage
@@ -15,6 +14,7 @@ from txrisk.streaming.feed import into_store
 
 VELOCITY = "dest_velocity"
 VERSIONS = "dest_velocity_versions"
+AMOUNTS = "dest_velocity_amounts"
 
 _CELL = [DESTINATION, "period"]
 _OWN_TOTALS = ["amt_sum", "op03_n"]
@@ -28,21 +28,26 @@ def track_velocity(feed: DataFrame, store: Store, settings: Settings) -> DataStr
     """
     deliveries = feed.select("id", "delivery_id", *_CELL, "is_risk", "amount")
     with store.commit() as commit:
-        commit.declare(VERSIONS, deliveries.schema)
-        commit.declare(VELOCITY, _with_windows(_own_totals(commit.read(VERSIONS)), settings).schema)
+        commit.declare(VERSIONS, deliveries.schema, ["id"])
+        commit.declare(AMOUNTS, deliveries.drop("delivery_id").schema, ["period"])
+        commit.declare(VELOCITY, _with_windows(_own_totals(commit.read(AMOUNTS)), settings).schema, [DESTINATION])
 
     def update(commit: Commit, batch: DataFrame, stage: Stage) -> None:
-        touched = stage(apply_deliveries(commit, VERSIONS, batch, stage).select(_CELL).dropna().distinct())
-        recounted = stage(_own_totals(lookup(commit.read(VERSIONS), touched, _CELL, "left_semi")))
-        earliest = touched.groupBy(DESTINATION).agg(F.min("period").cast("long").alias("earliest"))
-        stored = commit.read(VELOCITY).select(recounted.columns).join(earliest, DESTINATION, "left_semi")
+        touched = regroup(commit, AMOUNTS, apply_deliveries(commit, VERSIONS, batch, stage), _CELL, stage)
+        recounted = stage(_own_totals(commit.read_matching(AMOUNTS, touched)))
+        period, reach = F.col("period").cast("long"), settings.long_window - 1
+        spans = touched.groupBy(DESTINATION).agg(F.min(period).alias("first"), (F.max(period) + reach).alias("last"))
+        # As literals, the batch's outermost periods reach the scan and skip the older parts of the table.
+        first, last = spans.agg(F.min("first") - reach, F.max("last")).first()
+        stored = commit.read_matching(VELOCITY, touched.select(DESTINATION)).where(period.between(first, last))
         in_reach = (
-            stored.join(touched, _CELL, "left_anti")
+            stored.select(recounted.columns)
+            .join(touched, _CELL, "left_anti")
             .unionByName(recounted)
-            .join(earliest, DESTINATION)
-            .where(F.col("period") > F.col("earliest") - settings.long_window)
+            .join(spans, DESTINATION)
+            .where(period.between(F.col("first") - reach, F.col("last")))
         )
-        changed = _with_windows(in_reach, settings).where("period >= earliest").drop("earliest")
+        changed = _with_windows(in_reach, settings).where(period >= F.col("first")).drop("first", "last")
         commit.upsert(VELOCITY, changed, _CELL, removed=touched.join(recounted, _CELL, "left_anti"))
 
     return into_store(deliveries, store, VELOCITY, update)
