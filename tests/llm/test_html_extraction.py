@@ -22,6 +22,7 @@ PARTS = {
     "note": prose(4, 25),
     "talk": "".join(f"<div><span>{prose(i, 2)}</span><p>{prose(i, 50)}</p></div>" for i in range(10, 14)),
 }
+SCRAPS = [*'<>/"=& a', *"<p> </p> <nav> <main> <h1> <li> <form> </div> <article> <!-- <br>".split()]
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1></header><nav>{menu}</nav><article>{title}{body}</article><aside>{talk}</aside>",
     "furniture inside": '<article><header>{title}</header>{first_half}<div class="adSlot">{note}</div>'
@@ -33,10 +34,15 @@ LAYOUTS = {
     "meaningless classes": '<div class="c1">{menu}</div><div class="c2">{note}</div><div class="c3">{title}{body}</div>'
     '<div class="c4">{talk}</div><div class="c5"><p>{note}</p></div>',
     "title apart": "<div>{menu}</div><div><div>{title}</div><div>{body}</div></div><div>{note}</div>",
+    "lesser title apart": "<div>{menu}</div><div><h2>Title</h2><div>{body}</div><h3>Replies</h3></div>",
+    "names run together": "<div id=topnav>{note}</div><div>{title}{first_half}<p class=adbox>{note}{second_half}"
+    "<div class=usercomments>{talk}{talk}</div></div><p class=cookiebar>{note}",
+    "wrapper without a headline": "<div class='sidebar-right'><article><h2>Title</h2>{body}</article>{talk}</div>",
     "paragraphs as divs": "<div>{menu}</div><div>{title}{div_body}</div><div>{note}</div>",
     "sections": "<div>{menu}</div><div>{title}<section>{first_half}</section><section>{second_half}</section></div>",
     "table": "<table><tr><td>{menu}<td>{title}{body}<td><p>{note}</table><p>{note}",
-    "all in a form": "<form><div>{menu}</div><div class='with-rail sidebar-layout'><div>{title}{body}</div></div></form>",
+    "all in a form": "<form><div>{menu}</div><div class='with-rail sidebar-layout'>"
+    "<div>{title}{body}</div></div></form>",
     "links at the end": "<ARTICLE>{title}{body}{menu}</ARTICLE>",
     "no containers": "{menu}{title}{body}{menu}",
     "hidden parts": "<article>{title}<p hidden>{note}</p><div style='display: none'>{note}</div>{body}<!-- <p>{note}",
@@ -74,7 +80,7 @@ def test_text_is_decoded_and_tidied(html, text):
 
 
 @settings(max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/\"=& a", *"<p> </p> <nav> <main> <h1> <li> <form> </div> <article> <!-- <br>".split()])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(pieces):
     assert all(block == " ".join(block.split()) for block in main_text("".join(pieces), WEIGHTS).split("\n\n"))
 

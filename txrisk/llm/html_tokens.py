@@ -25,9 +25,9 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PARAGRAPHS = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr li ol p pre section "
-    "summary ul".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset(
+    "address blockquote caption dd dl dt figcaption figure header hgroup hr li ol p pre section summary ul".split()
 )
 BLOCKS = PARAGRAPHS | frozenset(
     "article aside body center details dialog div fieldset footer form html legend main menu nav table tbody td tfoot "
@@ -41,12 +41,14 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav noscript object select svg template video".split()
 )
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle adslot advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
-    "commentlist comments consent cookie cookies copyright crumbs discussion disqus foot footer gdpr login menu modal "
-    "nav navbar navigation newsletter notice overlay pager pagination paywall popup promo promotion rail recommended "
-    "related replies reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe "
-    "teaser toolbar trending widget".split()
+FURNITURE_WORD = re.compile(
+    r"""ads?(?:box|block|bygoogle|sense|slot|space|unit)? | (?:main|top|site|side|sub)?(?:nav|menu)(?:bar|links)?
+      | [a-z]{0,12}(?:advert|breadcrumb|comment(?!ary)|consent|cookie|footer|navigat|newsletter|sidebar|sponsor)[a-z]*
+      | alert | announcement | aside | banner | copyright | crumbs | disclaimer | discussion | disqus | foot | gdpr
+      | login | modal | notices? | notification | overlay | pager | pagination | paywall | popup | promo(?:tion)? | rail
+      | recommended | related | repl(?:y|ies) | respond | responses | shar(?:e|ing) | side | signup | social
+      | subscri(?:be|ption) | teaser | toolbar | trending | widgets?""",
+    re.VERBOSE,
 )
 HEADER_WORDS = frozenset("header masthead topbar".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -76,10 +78,10 @@ class _Element:
     link: bool = False
     words: int = 0
     link_words: int = 0
-    headline_words: int = 0
     prose: float = 0.0
     headline: bool = False
     holds_main: bool = False
+    holds_marked: bool = False
     hidden: bool = False
     zone: str = ""
     block: "_Element | None" = None
@@ -109,8 +111,9 @@ def page_tokens(html: str) -> list[Token]:
             kind = "<links>" if only_links else f"<{tag}>" if tag in BLOCKS else "<inline>"
             tokens.append(Token(element.zone, kind, 0, " " * (tag == "br"), tag in BLOCKS))
         else:
-            kind = "links" if only_links else "headline" if block.name == "h1" else "prose"
+            kind = "links" if only_links else "heading" if block.name in HEADINGS else "prose"
             tokens.append(Token(element.zone, kind, len(text.split()), text, False))
+    _draw_in_heading(tokens)
     return tokens
 
 
@@ -165,9 +168,10 @@ def _open(name: str, attribute_text: str, parent: _Element) -> _Element:
     element = _Element(name, parent, attributes.get("class", ""), _role(name, attributes), link)
     element.headline, element.holds_main = name == "h1", name == "main"
     element.block = element if name in BLOCKS else parent.block
-    is_container = name in BLOCKS and name not in PARAGRAPHS or element.role in ("article", "content")
+    element.holds_marked = element.role in ("article", "content")
+    is_container = name in BLOCKS and name not in PARAGRAPHS or element.holds_marked
     element.container = element if is_container else parent.container
-    element.marked = element if element.role in ("article", "content") else parent.marked
+    element.marked = element if element.holds_marked else parent.marked
     return element
 
 
@@ -179,10 +183,10 @@ def _role(name: str, attributes: dict[str, str]) -> str:
     if name in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES or invisible:
         return "furniture"
     # A heading's id repeats its words, whatever they are.
-    names = attributes.get("class", "").split() + [attributes.get("id", "")] * (name[-1] not in "123456")
+    names = attributes.get("class", "").split() + [attributes.get("id", "")] * (name not in HEADINGS)
     naming = " ".join(entry for entry in names if not entry.startswith(_DESCRIPTIVE_CLASSES))
     words = {word.lower() for word in _NAME_WORD.findall(naming)}
-    if name == "form" or words & FURNITURE_WORDS:
+    if name == "form" or any(map(FURNITURE_WORD.fullmatch, words)):
         return "suspect"
     if name == "header" or words & HEADER_WORDS:
         return "" if words & CONTENT_WORDS - {"main"} else "header"
@@ -203,8 +207,10 @@ def _hide_furniture(elements: list[_Element]) -> None:
             _count_into(element.parent, element)
 
     # Some sites put the whole page in a form, or name the article's wrapper after the sidebar next to it.
-    suspects = [element for element in inner if element.hidden and element.role == "suspect" and element.headline]
-    wrapper = max(suspects, key=lambda element: element.words, default=None)
+    has_article = root.holds_marked or root.headline
+    suspects = [element for element in inner if element.hidden and element.role == "suspect"]
+    likely = [element for element in suspects if element.headline or element.holds_marked and not has_article]
+    wrapper = max(likely, key=lambda element: element.words, default=None)
     if wrapper and wrapper.words > 2 * root.words:
         element = wrapper
         while element.parent:
@@ -217,8 +223,8 @@ def _hide_furniture(elements: list[_Element]) -> None:
 def _count_into(outer: _Element, inner: _Element) -> None:
     outer.words += inner.words
     outer.link_words += inner.link_words
-    outer.headline_words += inner.words if inner.name == "h1" else inner.headline_words
     outer.headline |= inner.headline
+    outer.holds_marked |= inner.holds_marked
 
 
 def _assign_zones(elements: list[_Element], pieces: list[_Piece]) -> None:
@@ -240,7 +246,6 @@ def _assign_zones(elements: list[_Element], pieces: list[_Piece]) -> None:
         around.append(element)
         element = element.parent.marked
     scope = max(around, key=lambda element: (element.role == "article", element.headline), default=core)
-    scope = _with_headline(scope)
     inside, outside = ("marked", "beyond") if around else ("guessed", "near")
     if scope.name in ("html", "body"):
         inside = "open"
@@ -249,10 +254,15 @@ def _assign_zones(elements: list[_Element], pieces: list[_Piece]) -> None:
         element.zone = inside if element is scope or twin else element.parent.zone if element.parent else outside
 
 
-def _with_headline(scope: _Element) -> _Element:
-    """The element around `scope` that adds a headline and hardly a word more, if there is one."""
-    outer = scope
-    while outer.parent and not outer.headline:
-        outer = outer.parent
-    added = outer.words - scope.words - outer.headline_words
-    return outer if added <= _BYLINE_WORDS and outer.name not in ("html", "body") else scope
+def _draw_in_heading(tokens: list[Token]) -> None:
+    """If the likely article starts without a heading, extend its zone back to one that stands just before it."""
+    worded = [index for index, token in enumerate(tokens) if token.words]
+    first = next((place for place, index in enumerate(worded) if tokens[index].zone in ("marked", "guessed")), 0)
+    between = 0
+    for index in reversed(worded[:first] if first and tokens[worded[first]].kind != "heading" else []):
+        if tokens[index].kind == "heading":
+            zone = tokens[worded[first]].zone
+            tokens[index : worded[first]] = [token._replace(zone=zone) for token in tokens[index : worded[first]]]
+        between += tokens[index].words
+        if tokens[index].kind != "prose" or between > _BYLINE_WORDS:
+            return
