@@ -20,7 +20,8 @@ Compute = Callable[[pa.Array], Mapping[str, Any]]
 
 
 def text_or_empty(column: str) -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column with null as the empty text, and bytes that are no UTF-8 as the replacement character."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def annotate(rows: DataFrame, column: str, compute: Compute, schema: str) -> DataFrame:

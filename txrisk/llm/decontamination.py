@@ -51,7 +51,7 @@ def find_overlaps(
     """One row for each document and item that overlap.
 
     `first_word` and `last_word` are the document's outermost matching words, counted from 0, and `matched_words` is the
-    most equal words in one window. Repeated documents and items count once.
+    most equal words in one window. Repeated documents count once, and items with one text as their smallest id.
     """
     return _overlaps(docs, benchmark, id_column, item_column, text).select(
         F.col("doc.id").alias(id_column), F.col("item.id").alias("item_id"), "first_word", "last_word", "matched_words"
@@ -89,8 +89,9 @@ def drop_contaminated(
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str, item_column: str, text: str) -> DataFrame:
-    items = _blocks(benchmark, item_column, text, None).where(F.col("text_words") >= MIN_ITEM_WORDS)
-    items = materialize(items.dropDuplicates(["owner", "first_word"]), "benchmark-blocks")
+    distinct_items = benchmark.groupBy(text).agg(F.min(item_column).alias(item_column))
+    items = _blocks(distinct_items, item_column, text, None)
+    items = materialize(items.where(F.col("text_words") >= MIN_ITEM_WORDS), "benchmark-blocks")
     suspects = _blocks(docs, id_column, text, _bloom_filter(items.select(F.inline("seeds"))))
     suspects = materialize(suspects.dropDuplicates(["owner", "first_word"]), "suspect-blocks")
 
