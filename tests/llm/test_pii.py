@@ -14,11 +14,13 @@ from txrisk.llm.pii_examples import labelled_sentences
 from txrisk.llm.semi_crf import Candidate, SemiCrf
 from txrisk.sources.tables import small_table
 
+SCRAPS = [*"a@._- +(", "1.", "0255.", "256", "b@c.d", "+49", "4111111111111111", "0000", "1.2.3.4"]
 REDACTED = {
     "Write to a.b@example.org or +1 (202) 555-0143 today": "Write to [EMAIL] or [PHONE] today",
     "\N{GRINNING FACE} 10.0.0.255 paid by 4111 1111 1111 1111.": "\N{GRINNING FACE} [IP] paid by [CARD].",
     "Ask Dr. Quillfeather or Maria Zandrowitz about it": "Ask Dr. [NAME] or [NAME] about it",
-    "She lives at 42 Tumbledown Lane and was born on 3 May 1984.": "She lives at [ADDRESS] and was born on [BIRTH_DATE].",
+    "She lives at 42 Tumbledown Lane and": "She lives at [ADDRESS] and",
+    "was born on 3 May 1984.": "was born on [BIRTH_DATE].",
     "Call (202) 555-0143, SSN: 000-12-3456": "Call [LOCAL_PHONE], SSN: [NATIONAL_ID]",
     "pay into DE89 3704 0044 0532 0130 00 soon": "pay into [IBAN] soon",
     'api_key = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"': 'api_key = "[SECRET]"',
@@ -44,11 +46,12 @@ def plain_base_spans(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    matches = [(kind, match, valid) for kind, (pattern, valid) in kinds.items() for match in re.finditer(pattern, text)]
+    return [(kind, *match.span()) for kind, match, valid in matches if valid(match[0])]
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"a@._- +(", "1.", "0255.", "256", "b@c.d", "+49", "4111111111111111", "0000", "1.2.3.4"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_base_spans_match_the_plain_patterns(pieces):
     assert list(base_spans("".join(pieces))) == plain_base_spans("".join(pieces))
 
@@ -86,9 +89,9 @@ def test_dynamic_programs_match_enumeration(seed):
 
 
 def test_held_out_sentences_get_exact_boundaries_and_types():
-    sentences = labelled_sentences(900, seed=7)
-    expected = {(text, *span) for text, spans in sentences for span in spans if not list(base_spans(text))}
-    found = {(text, *s) for text, _ in sentences if not list(base_spans(text)) for s in text_spans(text, default_model())}
+    sentences = [(text, spans) for text, spans in labelled_sentences(900, seed=7) if not list(base_spans(text))]
+    expected = {(text, *span) for text, spans in sentences for span in spans}
+    found = {(text, *span) for text, _ in sentences for span in text_spans(text, default_model())}
     assert len(found & expected) > 0.93 * max(len(expected), len(found))
 
 
@@ -109,5 +112,6 @@ def test_odd_rows_and_very_long_texts(spark):
     rows = ODD_ROWS + [(100, f"{text} me@example.org") for text in long_texts]
     found = find_personal_data(with_clashing_columns(documents(spark, rows), "spans")).collect()
     assert [row.spans for row in found[: len(ODD_ROWS)]] == [[]] * len(ODD_ROWS)
-    assert [tuple(row.spans[0]) for row in found[len(ODD_ROWS) :]] == [("email", len(t) + 1, len(t) + 15) for t in long_texts]
+    at_the_ends = [("email", len(text) + 1, len(text) + 15) for text in long_texts]
+    assert [tuple(row.spans[0]) for row in found[len(ODD_ROWS) :]] == at_the_ends
     assert find_personal_data(documents(spark, [])).collect() == []

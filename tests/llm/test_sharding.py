@@ -52,7 +52,8 @@ def test_a_group_larger_than_a_shard_gets_one_to_itself(spark):
 
 def test_odd_rows_each_get_a_slot(spark):
     rows = [*ODD_ROWS, (99, prose(1, 300_000))]
-    placed = shard_documents(with_clashing_columns(documents(spark, rows), "shard", "Size", "digest"), shards=3).collect()
+    docs = with_clashing_columns(documents(spark, rows), "shard", "Size", "digest")
+    placed = shard_documents(docs, shards=3).collect()
     by_shard(placed)
     expected = [(i, text, len((text or "").encode()) + 1, len(words_of(text)), "extra") for i, text in rows]
     assert in_order([(r.doc_id, r.text, r.size, r.tokens, r["a.b"]) for r in placed]) == in_order(expected)

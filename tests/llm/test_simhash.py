@@ -37,7 +37,8 @@ def all_links(values, radius):
 @pytest.fixture(scope="module")
 def corpus():
     near_copies = [(100 + i, f"{prose(i % 3, 1500)} {prose(50 + i, i)}") for i in range(24)]
-    return ODD_ROWS + near_copies + [(200 + i, prose(200 + i, 40)) for i in range(20)] + [(300, "SAME  row\ntwice OVER")]
+    unrelated = [(200 + i, prose(200 + i, 40)) for i in range(20)]
+    return ODD_ROWS + near_copies + unrelated + [(300, "SAME  row\ntwice OVER")]
 
 
 def expected_classes(rows):

@@ -40,7 +40,7 @@ def unpacked(sequences, vocabulary, length):
         for *doc, offset, (start, end) in zip(row.doc_ids, row.doc_numbers, row.doc_offsets, pairwise(row.cu_seqlens)):
             assert row_positions[start:end].tolist() == list(range(end - start))
             segments[tuple(doc)][offset] = row_ids[start:end].tolist()
-    whole = [(doc_id, [t for offset in sorted(parts) for t in parts[offset]]) for (doc_id, _), parts in segments.items()]
+    whole = [(doc_id, [t for at in sorted(parts) for t in parts[at]]) for (doc_id, _), parts in segments.items()]
     assert [len(parts) for parts in segments.values()] == [-(-len(tokens) // length) for _, tokens in whole]
     assert all(tokens.pop() == vocabulary.end_of_text for _, tokens in whole)
     return whole

@@ -84,7 +84,10 @@ def test_cosines_are_those_of_plain_tf_idf_over_all_documents(spark, corpus, mod
 
 
 def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
-    toxic = [(50, f"{prose(1, 200_000)} {' '.join(map(insulting, range(20)))}"), (51, "!! ".join(insulting(3).split()).upper())]
+    toxic = [
+        (50, " ".join([prose(1, 200_000), *map(insulting, range(20))])),
+        (51, "!! ".join(insulting(3).split()).upper()),
+    ]
     docs = with_clashing_columns(documents(spark, ODD_ROWS + toxic), "score", "markers")
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns

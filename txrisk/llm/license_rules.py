@@ -9,10 +9,12 @@ from typing import NamedTuple
 
 LICENSE = "licen[sc]e"
 VERSION = "(?:version |ver |v ?)?"
-UNDER = "(?:licen[sc]ed|released|distributed|published|available|provided|covered) (?:under|by) (?:the terms of )?(?:the |an? )?"
+OFFERED = "(?:licen[sc]ed|released|distributed|published|available|provided|covered)"
+UNDER = f"{OFFERED} (?:under|by) (?:the terms of )?(?:the |an? )?"
 GPL = f"general public {LICENSE}"
 AS_PUBLISHED = "(?:as published by the free software foundation )?(?:either )?"
 OR_LATER = f"(?:of the {LICENSE} )?or (?:at your option )?(?:any )?later(?: version)?"
+SPDX = "spdx license identifier"
 CC = "creative commons"
 NC = "non ?commercial"
 ND = "no ?deriv(?:s|atives|ative works)"
@@ -34,13 +36,13 @@ DISCLAIMERS = (
 
 # Machine-readable tags, and the addresses of license texts.
 IDENTIFIERS = (
-    (r"\1-\2.\3-or-later", "spdx", "spdx license identifier ([al]?gpl|gfdl) ([123]) ([0-3]) or later"),
-    (r"\1-\2.\3", "spdx", "spdx license identifier ([al]?gpl|gfdl) ([123]) ([0-3])(?: only)?"),
-    (r"\1-\2.\3", "spdx", "spdx license identifier (apache|mpl|epl|eupl|cddl|afl|osl|ofl|bsl|artistic) ([0-9]) ([0-9])"),
-    (r"bsd-\1-clause", "spdx", "spdx license identifier bsd ([1-4]) clause"),
-    ("mit-0", "spdx", "spdx license identifier mit 0"),
-    (r"\1", "spdx", "spdx license identifier (mit|isc|zlib|unlicense|wtfpl|0bsd|x11|ncsa|postgresql|curl)"),
-    ("cc0-1.0", "spdx", "spdx license identifier cc0 1 0"),
+    (r"\1-\2.\3-or-later", "spdx", f"{SPDX} ([al]?gpl|gfdl) ([123]) ([0-3]) or later"),
+    (r"\1-\2.\3", "spdx", f"{SPDX} ([al]?gpl|gfdl) ([123]) ([0-3])(?: only)?"),
+    (r"\1-\2.\3", "spdx", f"{SPDX} (apache|mpl|epl|eupl|cddl|afl|osl|ofl|bsl|artistic) ([0-9]) ([0-9])"),
+    (r"bsd-\1-clause", "spdx", f"{SPDX} bsd ([1-4]) clause"),
+    ("mit-0", "spdx", f"{SPDX} mit 0"),
+    (r"\1", "spdx", f"{SPDX} (mit|isc|zlib|unlicense|wtfpl|0bsd|x11|ncsa|postgresql|curl)"),
+    ("cc0-1.0", "spdx", f"{SPDX} cc0 1 0"),
     (r"apache-\1.\2", "apache", "apache org licenses license ([12]) ([01])"),
     (r"gpl-\1.0", "gnu", "gnu org licenses (?:old licenses )?gpl ([123]) 0"),
     (r"lgpl-\1.\2", "gnu", "gnu org licenses (?:old licenses )?lgpl ([23]) ([01])"),
@@ -73,7 +75,7 @@ WORDINGS = (
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit", "substantial", "this permission notice shall be included in all copies or substantial portions"),
     ("json", "evil", "the software shall be used for good not evil"),
-    ("isc", "fee", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
+    ("isc", "fee", "to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
     ("hpnd", "fee", "distribute this software and its documentation for any purpose and without fee is hereby granted"),
     ("postgresql", "fee", "for any purpose without fee and without a written agreement is hereby granted"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
@@ -308,7 +310,7 @@ MENTIONS = (
     ("cc", "reserved", "some rights reserved"),
     ("copyright", "copyright", f"copyright (?:c |© ?)?{YEARS}"),
     ("copyright", "©", f"© {YEARS}"),
-    ("see-license-file", "file", f"see the (?:accompanying )?(?:(?:{LICENSE}|copying) file|file (?:{LICENSE}|copying))"),
+    ("see-license-file", "file", "see the (?:accompanying )?(?:(?:license|copying) file|file (?:license|copying))"),
 )
 
 

@@ -54,14 +54,14 @@ def scan_licenses(docs: DataFrame, text: str = "text", tiers: Sequence[Tier] = T
     for rank, tier in enumerate(tiers):
         for number, (label, keyword, pattern) in enumerate(tier.rules):
             gated[keyword].append(_Rule(rank, number, label, f" (?:{pattern})(?= )"))
-    keywords, rule_sets = list(gated), list(gated.values())
+    keywords, rule_sets = pa.array(list(gated), pa.large_string()), list(gated.values())
 
     def compute(texts: pa.Array) -> dict[str, object]:
         words = ascii_folded_words(texts)
-        keyword = pc.index_in(words.vocabulary, pa.array(keywords, pa.large_string())).fill_null(-1).to_numpy()[words.ids]
+        keyword = pc.index_in(words.vocabulary, keywords).fill_null(-1).to_numpy()[words.ids]
         places = np.flatnonzero(keyword >= 0)
         candidates = defaultdict(list)
-        for row, key in set(zip((np.searchsorted(words.bounds, places, "right") - 1).tolist(), keyword[places].tolist())):
+        for row, key in set(zip(words.text_numbers[places].tolist(), keyword[places].tolist())):
             candidates[row] += rule_sets[key]
 
         labels, scores, detections = [[]] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
@@ -84,7 +84,7 @@ def _matches(rule: _Rule, line: str) -> Iterator[_Hit]:
 
 
 def _standing(hits: Sequence[_Hit]) -> set[_Hit]:
-    """The hits that none suppresses. They are tried by tier and then longest first, so a hit's rivals come before it."""
+    """The hits that none suppresses. They are tried by tier, longest first, so a hit's rivals come before it."""
     standing, covering = set(), defaultdict(list)
     for hit in sorted(hits, key=lambda hit: (hit.rule.rank, hit.start - hit.end, hit.rule.number)):
         rivals = {rival for word in range(hit.start, hit.end) for rival in covering[word]}

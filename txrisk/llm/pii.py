@@ -46,7 +46,7 @@ def find_personal_data(docs: DataFrame, model: SemiCrf | None = None, text: str
 
 
 def redact(docs: DataFrame, model: SemiCrf | None = None, text: str = "text") -> DataFrame:
-    """The rows with `redacted`: the text with each span as [KIND]. Overlapping spans merge under the first one's kind."""
+    """The rows with `redacted`: the text with each span as [KIND]. Overlapping spans merge into the first."""
     model = model or default_model()
 
     def compute(texts: pa.Array) -> dict[str, list[str]]:

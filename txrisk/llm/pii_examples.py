@@ -7,7 +7,15 @@ import re
 import string
 from random import Random
 
-from txrisk.llm.pii_features import GIVEN_NAMES, LEADING_STREETS, MONTHS, STREET_ENDINGS, STREETS, TITLES, iban_remainder
+from txrisk.llm.pii_features import (
+    GIVEN_NAMES,
+    LEADING_STREETS,
+    MONTHS,
+    STREET_ENDINGS,
+    STREETS,
+    TITLES,
+    iban_remainder,
+)
 
 # In a format, # is a digit, ? a capital letter, and {name} one of the parts in `_part`.
 _FORMATS = {
@@ -47,8 +55,9 @@ _ANNOUNCED = (
 _HARMLESS = (
     *_DATES,
     *_PLAIN_NUMBERS[:2],
-    *"{number}|19##|20##|#.#|#.##.#|##:##|##:##:##|###,###|#,###.##|##%|$###|19##-20##|({number})|[{number}]".split("|"),
-    *"################|#### #### #### ####|9##.###.#.##|+# ###|{hex}|{hex4}|??##################|?##|{word}#".split("|"),
+    *"{number}|19##|20##|#.#|#.##.#|##:##|##:##:##|###,###|#,###.##|##%|$###|19##-20##".split("|"),
+    *"({number})|[{number}]|################|#### #### #### ####|9##.###.#.##|+# ###".split("|"),
+    *"{hex}|{hex4}|??##################|?##|{word}#".split("|"),
     *"{number} {number} {number} {number} {number}|{number}, {number}, {number}|{number}. {Word}".split("|"),
     *"{Word} {number}|{number} {Word}|{Word} {Word} 20##|{Word} {Word}, Version #.#|?? ??-?? #.#".split("|"),
     *"{Word}, version #|order ##########|invoice ###-####|ISBN 978-#-###-#####-#|page {number}|room ###".split("|"),

@@ -132,7 +132,9 @@ def _traits(token: str) -> _Traits:
     """A token's `kind` is its word class or else its rough form; its `shape` also tells the length of each number."""
 
     def shape_of(run: re.Match) -> str:
-        return f"9{{{len(run[0])}}}" if run["digits"] else "A" if run[0].isupper() else "Aa" if run[0].istitle() else "a"
+        if run["digits"]:
+            return f"9{{{len(run[0])}}}"
+        return "A" if run[0].isupper() else "Aa" if run[0].istitle() else "a"
 
     word, digits = token.lower(), sum(map(str.isdigit, token))
     shape = "long" if len(token) > 200 else _SHAPE_RUN.sub(shape_of, token)

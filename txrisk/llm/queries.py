@@ -154,3 +154,20 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_EVERY == 0
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        repetition_verdicts,
+        toxicity_scores,
+        personal_data,
+        license_labels,
+        near_duplicates,
+        benchmark_overlaps,
+        source_mix,
+        shard_assignments,
+        packed_sequences,
+    )
+}

@@ -131,7 +131,7 @@ def fit_semi_crf(examples: Sequence[Example], epochs: int = 3, rate: float = 0.3
 
 
 def _observed(example: Example, kinds: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The candidates' bounds, and the true counterparts of `expectations`. An entity that is no candidate is outside."""
+    """The candidates' bounds, and the true counterparts of `expectations`. Only candidates can be entities."""
     numbers = {(span.start, span.end): number for number, span in enumerate(example.candidates)}
     entities = {entity.start: entity for entity in example.entities if (entity.start, entity.end) in numbers}
     labels, transitions = np.zeros((len(numbers), len(kinds) + 1)), np.zeros((len(kinds) + 1,) * 2)

@@ -153,9 +153,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, te
 def _examples(docs: DataFrame, labels: DataFrame, label: str, id_column: str, text: str, limit: int) -> DataFrame:
     """The distinct texts of at most `limit` labelled ids, as (id, toxic, text)."""
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty(text).alias("text"))
-    known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("toxic")).where("toxic IN (0, 1)")
-    present = known.groupBy("id").agg(F.avg("toxic").alias("toxic")).join(texts, "id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("id"), "id").limit(limit)
+    known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("toxic"))
+    per_id = known.where("toxic IN (0, 1)").groupBy("id").agg(F.avg("toxic").alias("toxic"))
+    chosen = per_id.join(texts, "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(limit)
     distinct = texts.join(F.broadcast(chosen), "id").groupBy("text")
     verdicts = distinct.agg(F.min("id").alias("id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
     return verdicts.select("id", "toxic", "text")
