@@ -84,7 +84,7 @@ def test_point_in_time_velocity(assert_job_gives):
             return [other for other in same(row, account) if 1 <= row["period"] - other["period"] <= width]
 
         sent = [risk_amounts(before(ORIGIN, 5)), risk_amounts(before(ORIGIN, 20)), total(before(ORIGIN, 20))]
-        return sent + [measure(before(DESTINATION, width)) for measure in (risk_amounts, total) for width in (5, 10, 20)]
+        return sent + [of(before(DESTINATION, width)) for of in (risk_amounts, total) for width in (5, 10, 20)]
 
     assert_job_gives("point_in_time_velocity", {(row["id"],): values(row) for row in RISK})
 
@@ -132,10 +132,10 @@ def test_mule_pass_through(assert_job_gives):
 
 
 def test_cold_start_precision(assert_job_gives):
-    def is_new(row, account, cut):
-        return int(not any(other["period"] < cut - 15 for other in same(row, account)))
+    def novelty(row, cut):
+        return [int(all(other["period"] >= cut - 15 for other in same(row, side))) for side in (ORIGIN, DESTINATION)]
 
-    cases = [((c, is_new(row, ORIGIN, c), is_new(row, DESTINATION, c)), row) for c in DEFAULTS.cuts for row in logged(c)]
+    cases = [((cut, *novelty(row, cut)), row) for cut in DEFAULTS.cuts for row in logged(cut)]
     expected = {
         key: (len(rows), frauds(rows), precision(rows, key[0], "a"), precision(rows, key[0], "b"))
         for key, rows in grouped(cases)
@@ -163,7 +163,7 @@ def test_calibration_table(assert_job_gives):
 
 
 def test_precision_decay(assert_job_gives):
-    cases = [((cut, learner, (row["period"] - cut) // 5 * 5), row) for cut, learner in LEARNERS for row in validation(cut)]
+    cases = [((*key, (row["period"] - key[0]) // 5 * 5), row) for key in LEARNERS for row in validation(key[0])]
     expected = {key: (len(rows), frauds(rows), precision(rows, *key[:2])) for key, rows in grouped(cases)}
     assert_job_gives("precision_decay", expected)
 
@@ -171,11 +171,13 @@ def test_precision_decay(assert_job_gives):
 def test_alert_thresholds(assert_job_gives):
     expected = {}
     for (cut, learner), target in product(LEARNERS, (25, 50, 75, 90)):
-        rows = validation(cut)
-        alerts = {at: [row for row in rows if score(row, cut, learner) >= at] for at in {score(r, cut, learner) for r in rows}}
-        if good := [(frauds(flagged), at) for at, flagged in alerts.items() if 100 * frauds(flagged) >= target * len(flagged)]:
-            caught, at = max(good)
-            expected[cut, learner, target] = at, len(alerts[at]), caught, caught / len(alerts[at]), caught / frauds(rows)
+        scored = [(score(row, cut, learner), row[LABEL]) for row in validation(cut)]
+        alerts = {threshold: [label for p, label in scored if p >= threshold] for threshold, _ in scored}
+        points = [(sum(labels), threshold, len(labels)) for threshold, labels in alerts.items()]
+        if good := [point for point in points if 100 * point[0] >= target * point[2]]:
+            caught, threshold, flagged = max(good)
+            recall = caught / frauds(validation(cut))
+            expected[cut, learner, target] = threshold, flagged, caught, caught / flagged, recall
     assert_job_gives("alert_thresholds", expected)
 
 

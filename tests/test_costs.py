@@ -84,8 +84,9 @@ def test_tracing_reads_history_once_and_shuffles_it_no_more_for_more_hops(spark,
     def work_for(hops):
         trail = [transaction(f"hop{hop}", 1, f"m{hop}", f"m{hop + 1}", fraud_flag=int(hop == 0)) for hop in range(hops)]
         bystanders = [{**row, "fraud_flag": 0} for row in transfers("h")]
+        folder = write_tables(tmp_path / str(hops), tx_history=trail + bystanders)
         with metered(spark) as work:
-            traced = JOBS["trace_stolen_funds"](spark, write_tables(tmp_path / str(hops), tx_history=trail + bystanders))
+            traced = JOBS["trace_stolen_funds"](spark, folder)
         assert traced.count() == hops
         return work
 

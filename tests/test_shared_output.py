@@ -14,7 +14,8 @@ from txrisk.plans import live_sql, profiles_sql
 from txrisk.settings import Boosting, Settings
 from txrisk.sources.store import Store
 
-TINY = Settings(cuts=(95,), boosting=Boosting(trees=3, patience=1, max_trees=3, min_budget=3, seeds_a=(1,), seeds_b=(1,)))
+FEW_TREES = Boosting(trees=3, patience=1, max_trees=3, min_budget=3, seeds_a=(1,), seeds_b=(1,))
+TINY = Settings(cuts=(95,), boosting=FEW_TREES)
 
 # Jobs that are meant to replace each other's output: they publish the one score file, or fit the one served model.
 PUBLISHERS = {"fraud_scoring_run", "score_transactions", "publish_checked_scores"}
@@ -41,7 +42,8 @@ def test_no_two_jobs_write_the_same_entry_or_checkpoint(spark, tiny_dir, tmp_pat
 
     storing = [name for name, job in JOBS.items() if "out_dir" in inspect.signature(job).parameters]
     # The command line stores the result of any other job under the job's name.
-    written = {name: {name} for name in JOBS} | dict(zip(storing, side_by_side(spark, written_by, storing), strict=True))
+    written = {name: {name} for name in JOBS}
+    written |= dict(zip(storing, side_by_side(spark, written_by, storing), strict=True))
     assert all(written.values())
     for one, other in combinations(written, 2):
         assert written[one].isdisjoint(written[other]) or {one, other} <= PUBLISHERS or {one, other} <= TRAINERS
