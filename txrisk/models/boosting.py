@@ -21,6 +21,10 @@ MAX_CURVATURE = 0.25
 # A leaf is never asked to hold more than this share of all weight, or a small input could not be split at all.
 MAX_LEAF_SHARE = 0.1
 
+# Every task ships its histograms at every tree level, and folds, learners and seeds are fitted side by side. So one
+# fit takes this share of the session's cores, unless its rows need more tasks.
+CORE_SHARE = 0.25
+
 # About 600 MB of cached vectors.
 MAX_ROWS_PER_TASK = 500_000
 
@@ -68,8 +72,8 @@ class ClassBalance(NamedTuple):
 class TrainingSet:
     """A labelled model matrix, weighted by class and cached for any number of fits. Use it in a `with` block.
 
-    The rows are spread over all of the session's cores, in an order that depends on their ids alone. On the same number
-    of cores, a seed therefore always draws the same samples.
+    The rows are spread over the tasks in an order that depends on their ids alone. On the same number of cores, a seed
+    therefore always draws the same samples.
     """
 
     def __init__(self, matrix: DataFrame, inputs: Sequence[str], description: str) -> None:
@@ -77,7 +81,8 @@ class TrainingSet:
         balance.require_both_classes(description)
         self.spark, self.inputs = matrix.sparkSession, tuple(inputs)
         self.total_weight = 2 * (balance.rows - balance.frauds)
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(balance.rows / MAX_ROWS_PER_TASK))
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = math.ceil(max(2, CORE_SHARE * cores, balance.rows / MAX_ROWS_PER_TASK))
         weighted = matrix.select("id", LABEL, "features", balance.weight().alias("weight"))
         self.rows = weighted.repartition(tasks, "id").sortWithinPartitions("id").persist()
         self.rows.count()
