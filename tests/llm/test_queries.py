@@ -132,6 +132,7 @@ def test_every_job_and_the_pipeline_take(spark, tmp_path, rows):
 
 
 def test_bytes_that_are_no_utf8_are_replaced(spark, tmp_path):
+    # This text is made up, and corrupted on purpose.
     spark.sql("SELECT 1L AS doc_id, CAST(X'61FF2062' AS STRING) AS text").write.parquet(f"{tmp_path}/documents.parquet")
     main(["license_labels", "--input", str(tmp_path), "--output", f"{tmp_path}/out"])
     assert pq.read_table(f"{tmp_path}/out")["n_words"].to_pylist() == [2]

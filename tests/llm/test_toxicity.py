@@ -54,7 +54,7 @@ def test_blocks_that_cannot_win_are_not_opened(monkeypatch):
     vectors = [(np.array([0, 1 + number // 10]), np.array([0.6, 0.8])) for number in range(200)]
     index, opened = BlockMaxIndex(vectors, 21, block_size=10), []
     score = index.block_scores
-    monkeypatch.setattr(index, "block_scores", lambda query, block: opened.append(block) or score(query, block))
+    monkeypatch.setattr(index, "block_scores", lambda query, blocks: opened.extend(blocks) or score(query, blocks))
     assert index.search(vectors[57], 3)[0].tolist() == [50, 51, 52]
     assert opened == [5]
 
@@ -95,6 +95,13 @@ def test_odd_rows_stay_and_the_end_of_a_long_text_counts(spark, model):
     assert all(0 <= row.score <= 1 for row in score_toxicity(docs, model).select("score").collect())
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_markers(spark, corpus):
+    copies = [(1000 + 5 * i, f"{insulting(1000)} {prose(2000, 200)} edit{i}") for i in range(150)]
+    known = labels(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in corpus + copies])
+    markers = fit_toxicity(documents(spark, corpus + copies), known).markers
+    assert markers and all(set(marker) & set("qwx") for marker in markers)
+
+
 def test_the_number_of_examples_is_bounded(spark, corpus):
     known = labels(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id, _ in corpus])
     assert fit_toxicity(documents(spark, corpus), known, max_examples=50).pool_sizes.sum() == 50

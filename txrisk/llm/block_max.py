@@ -16,8 +16,8 @@ _DECIMALS = 12
 class BlockMaxIndex:
     """Posting lists, all cut at the same multiples of `block_size`, with the largest weight of each block.
 
-    The maxima bound the score of every vector in a block. A search opens blocks from the highest bound down, and stops
-    when no block that is left can reach its k-th score. It prunes best if similar vectors have neighbouring numbers.
+    The maxima bound the score of every vector in a block. A search opens blocks from the highest bound down, ever more
+    at a time, and skips those that cannot reach its k-th score. It prunes best if similar vectors have close numbers.
     """
 
     def __init__(self, vectors: Sequence[Sparse], terms: int, block_size: int = 64):
@@ -38,21 +38,25 @@ class BlockMaxIndex:
         terms, weights = query
         bounds = weights @ self.maxima[terms]
         numbers, scores = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds)[: np.count_nonzero(bounds)]:
-            if len(scores) == k and bounds[block] < scores[-1] - 10.0**-_DECIMALS:
-                break
-            found = self.block_scores(query, block)
-            places = np.flatnonzero(found)
-            numbers = np.concatenate([numbers, block * self.block_size + places])
-            scores = np.concatenate([scores, found[places]])
+        waiting, step = np.argsort(-bounds)[: np.count_nonzero(bounds)], 1
+        while len(waiting):
+            opened, waiting, step = waiting[:step], waiting[step:], 4 * step
+            found = self.block_scores(query, opened)
+            rows, places = np.nonzero(found >= scores[-1] if len(scores) == k else found)
+            numbers = np.concatenate([numbers, opened[rows] * self.block_size + places])
+            scores = np.concatenate([scores, found[rows, places]])
             best = np.lexsort((numbers, -scores))[:k]
             numbers, scores = numbers[best], scores[best]
+            if len(scores) == k:
+                waiting = waiting[bounds[waiting] >= scores[-1] - 10.0**-_DECIMALS]
         return numbers, scores
 
-    def block_scores(self, query: Sparse, block: int) -> np.ndarray:
+    def block_scores(self, query: Sparse, blocks: np.ndarray) -> np.ndarray:
+        """The exact scores of all vectors in some blocks, one row for each block."""
         terms, weights = query
-        cells = terms * self.blocks + block
-        starts, ends = self.cell_starts[cells], self.cell_starts[cells + 1]
+        cells = terms[:, None] * self.blocks + blocks
+        starts, ends = self.cell_starts[cells].ravel(), self.cell_starts[cells + 1].ravel()
         postings = concatenated_ranges(starts, ends)
-        products = self.weights[postings] * np.repeat(weights, ends - starts)
-        return np.bincount(self.places[postings], products).round(_DECIMALS)
+        term, row = np.divmod(np.repeat(np.arange(cells.size), ends - starts), len(blocks))
+        slots, products = row * self.block_size + self.places[postings], weights[term] * self.weights[postings]
+        return np.bincount(slots, products, len(blocks) * self.block_size).round(_DECIMALS).reshape(len(blocks), -1)

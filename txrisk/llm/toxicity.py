@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from txrisk.llm.batches import annotate, lists_by_row, slices, text_or_empty
 from txrisk.llm.block_max import BlockMaxIndex, Sparse
 from txrisk.llm.rows import packed_row, unpack
+from txrisk.llm.simhash import add_fingerprints
 from txrisk.llm.words import folded_words
 from txrisk.sources.scratch import materialize
 
@@ -33,6 +34,9 @@ MAX_SIGHTINGS = 3
 MIN_G_STATISTIC = 19.5
 MIN_RATE_RATIO = 8.0
 
+# Examples whose SimHash fingerprints differ in no more bits than this are near copies. Unrelated ones differ in 32.
+NEAR_COPY_BITS = 13
+
 # Added to each distance, so that an identical example gets a large vote and not an infinite one.
 DISTANCE_FLOOR = 0.1
 
@@ -94,9 +98,9 @@ def fit_toxicity(
     all that reaches the submitting process. Document frequencies are counted over all of `docs`.
 
     Null ids and null labels are no examples. Repeated texts are one example, which is toxic if at least half of their
-    labels are. Without any example, every text scores 0.
+    labels are, and so are near copies with one label. Without any example, every text scores 0.
     """
-    examples = materialize(_examples(docs, labels, label, id_column, text, max_examples), "toxicity-examples")
+    examples = _without_near_copies(_examples(docs, labels, label, id_column, text, max_examples))
     markers = _select_markers(examples, max_markers)
     idf = _inverse_frequencies(docs.select(F.col(text).alias("text")), markers)
 
@@ -161,6 +165,19 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, id_column: str, te
     return verdicts.select("id", "toxic", "text")
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Drop each example that nearly repeats an earlier one, or every word of a much copied text would be a marker."""
+    examples = materialize(add_fingerprints(examples), "toxicity-examples")
+    listed = examples.drop("text").toArrow().sort_by([("id", "ascending"), ("fingerprint", "ascending")])
+    bits, toxic = listed["fingerprint"].to_numpy().view(np.uint64), listed["toxic"].to_numpy()
+    is_copy = [
+        ((np.bitwise_count(bits[:at] ^ bits[at]) <= NEAR_COPY_BITS) & (toxic[:at] == toxic[at])).any()
+        for at in range(len(listed))
+    ]
+    copies = examples.sparkSession.createDataFrame(listed.filter(pa.array(is_copy, pa.bool_())))
+    return examples.join(F.broadcast(copies), ["id", "fingerprint"], "left_anti").select("id", "toxic", "text")
+
+
 def _select_markers(examples: DataFrame, limit: int) -> tuple[str, ...]:
     """The words and stems whose sightings go with the toxic label, the most telling first."""
     total, toxic_total = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
