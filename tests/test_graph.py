@@ -4,13 +4,16 @@ import random
 import pytest
 
 from tests.support import assert_same_rows, keyed, run_sql, transaction, write_tables
+from txrisk.graph.flows import trace_funds
 from txrisk.graph.propagation import propagate_risk
+from txrisk.operators import joins
 from txrisk.plans import investigations, investigations_sql
 from txrisk.plans.inputs import read_history
 from txrisk.settings import DEFAULTS
 
 
-def test_a_long_chain_a_hub_and_a_pair_are_three_rings(spark, tmp_path):
+def test_a_long_chain_a_hub_and_a_pair_are_three_rings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 100)
     chain = random.Random(5).sample([f"c{number:04d}" for number in range(2_000)], 2_000)
     links = [*zip(chain, chain[1:], strict=False), *((f"victim{number}", "hub") for number in range(500))]
     links += [("\U0001f600", "～"), ("～", "\U0001f600"), ("self", "self"), (None, "hub")]
@@ -56,6 +59,7 @@ def test_tracing_through_a_busy_relay_equals_pairing_every_transfer(spark, tmp_p
     expected = run_sql(investigations_sql.TRACE_STOLEN_FUNDS, folder)
     assert 1_000 < expected.num_rows < 5_500
     assert_same_rows(investigations.trace_stolen_funds(spark, folder), expected)
+    assert_same_rows(trace_funds(read_history(spark, folder, DEFAULTS), transfers_per_shard=3), expected)
 
 
 def test_sharding_busy_senders_changes_no_risk(spark, odd_dir):

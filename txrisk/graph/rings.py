@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.operators.joins import find_hot_keys, lookup
+from txrisk.operators.joins import HotKeys, find_hot_keys, lookup
 from txrisk.sources.schemas import DESTINATION, LABEL, ORIGIN
 from txrisk.sources.scratch import materialize
 
@@ -34,33 +34,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges the nodes that see the same leader within two steps, under a fresh pseudo-random order (Lacki,
     Mirrokni and Wlodarczyk, "Connected components at scale via local contractions", 2018). The graph shrinks
-    geometrically, so even a very long chain takes a logarithmic number of passes, and a hub takes one.
+    geometrically, so even a very long chain takes a logarithmic number of passes, and a hub takes one. The
+    edges of hubs and the members of giant groups are salted in every join.
     """
     contractions = []
     while not contractions or not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(contractions)), "leaders")
+        hubs = find_hot_keys(edges, [["node"]], spread_by="neighbour")
+        leaders = materialize(_leaders(edges, hubs, seed=len(contractions)), "leaders")
         contractions.append(leaders)
-        edges = materialize(_merge_into_leaders(edges, leaders), "merged-edges")
+        edges = materialize(_merge_into_leaders(edges, leaders, hubs), "merged-edges")
 
     labels = contractions.pop()
     for leaders in reversed(contractions):
         onward = labels.selectExpr("node AS leader", "leader AS final")
-        labels = lookup(leaders, onward, ["leader"]).selectExpr("node", "coalesce(final, leader) AS leader")
+        giant = find_hot_keys(leaders, [["leader"]], spread_by="node")
+        labels = lookup(leaders, onward, ["leader"], hot=giant).selectExpr("node", "coalesce(final, leader) AS leader")
     return labels.withColumnRenamed("leader", "component")
 
 
-def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_into_leaders(edges: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     """Put each end's leader in its place, and drop the loops and repeats that this makes."""
-    one_end = lookup(edges, leaders, ["node"]).selectExpr("neighbour AS node", "leader AS neighbour")
-    both_ends = lookup(one_end, leaders, ["node"]).selectExpr("leader AS node", "neighbour")
+    one_end = lookup(edges, leaders, ["node"], hot=hubs)
+    turned = one_end.selectExpr("neighbour AS node", "node AS neighbour", "leader AS other")
+    both_ends = lookup(turned, leaders, ["node"], hot=hubs).selectExpr("leader AS node", "other AS neighbour")
     return both_ends.where("node <> neighbour").distinct()
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """For each node, the node within two steps that comes first in the order that `seed` picks."""
 
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("leader"))
 
-    within_one = edges.groupBy("neighbour").agg(F.min(F.least(ranked("node"), ranked("neighbour"))).alias("first"))
-    return lookup(edges, within_one, ["neighbour"]).groupBy("node").agg(F.min("first")["leader"].alias("leader"))
+    within_one = edges.groupBy("node").agg(F.min(F.least(ranked("node"), ranked("neighbour"))).alias("first"))
+    within_two = lookup(edges, within_one, ["node"], hot=hubs).groupBy(F.col("neighbour").alias("node"))
+    return within_two.agg(F.min("first")["leader"].alias("leader"))
