@@ -72,7 +72,9 @@ def drop_near_duplicates(
     Rows that tie in their id are told apart by a hash of the text. Of rows equal in both, one stays.
     """
     keepers = _keepers(_members(docs, id_column, text, shingle_words), radius).where("first = keeper")
-    keyed = docs.select(packed_row(), identity(id_column, text).alias("keeper")).dropDuplicates(["keeper"])
+    # With the very type of the stored key, the removal of repeats and the join share one shuffle of the texts.
+    key = identity(id_column, text).cast(keepers.schema["keeper"].dataType)
+    keyed = docs.select(packed_row(), key.alias("keeper")).dropDuplicates(["keeper"])
     return unpack(keyed.join(keepers, "keeper", "left_semi"))
 
 
