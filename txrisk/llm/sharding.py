@@ -71,7 +71,9 @@ def shard_documents(docs: DataFrame, shards: int = 8, text: str = "text") -> Dat
 
     Only digests take part in the packing; the texts are shuffled once, to meet their places.
     """
-    keyed = docs.select(packed_row(), F.unhex(F.md5(F.to_json(F.struct("*")))).alias("key"), F.col(text).alias("text"))
+    # A key that cannot be null spares the join a null check, which would hash every row a second time.
+    key = F.coalesce(F.unhex(F.md5(F.to_json(F.struct("*")))), F.lit(b""))
+    keyed = docs.select(packed_row(), key.alias("key"), F.col(text).alias("text"))
     places = assign_shards(keyed, shards, keep=["key"])
     return unpack(places.join(keyed.drop("text").dropDuplicates(["key"]), "key"), "size", "tokens", "shard", "slot")
 
