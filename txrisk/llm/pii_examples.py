@@ -39,6 +39,7 @@ _FORMATS = {
 
 _DATES = ("{day}/{day}/19##", "{day}.1{bit}.19##", "19##-1{bit}-1#", "{day} {month} 19##", "{month} {day}, 19##")
 _PLAIN_NUMBERS = ("##########", "### ### ####", "0### ######", "###-####", "0## #### ####")
+_ID_NUMBERS = ("#########", "?########", "###-##-####")
 _HASHES = ("{hex}", "{hex}", "{key}")
 
 # Values that are personal only after an announcement: their kind, the announcements, and their formats.
@@ -46,7 +47,7 @@ _ANNOUNCED = (
     ("name", ("{title} ", "{title}. ", "my name is ", "Name: "), ("{Word}", "{Word} {Word}", "{given} {Word}")),
     ("local_phone", ("call ", "call me at ", "Phone: ", "Tel. ", "fax "), _PLAIN_NUMBERS + _FORMATS["local_phone"]),
     ("birth_date", ("born ", "born on ", "Date of birth: ", "DOB ", "geboren am "), _DATES),
-    ("national_id", ("SSN: ", "passport number ", "social security number is "), ("#########", "?########", "###-##-####")),
+    ("national_id", ("SSN: ", "passport number ", "social security number is "), _ID_NUMBERS),
     ("iban", ("IBAN: ", "account "), _FORMATS["iban"]),
     ("secret", ('token = "', "api_key=", "secret: '", "Bearer ", 'ACCESS_KEY = "', '"password": "'), _HASHES),
     ("secret", ("password: ", "the password is ", "pwd="), ("{word}##", "{Word}####", "{word}#{word}#")),
