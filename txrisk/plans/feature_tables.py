@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.features import catalog, layout
+from txrisk.features.correlations import pairwise_correlations
 from txrisk.features.drift import drift_report
 from txrisk.features.leave_one_out import SelfExclusion
 from txrisk.features.profiles import HistoryProfiles
@@ -41,9 +42,7 @@ def training_feature_table(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the labelled training set: all model inputs of history's risk rows, each out of its own statistics."""
-    history = read_history(spark, data_dir, settings)
-    profiles = HistoryProfiles(history, settings).materialize()
-    features = add_features(labelled_risk(history), profiles, settings, exclusion=SelfExclusion())
+    features = _training_features(spark, data_dir, settings)
     stored = Store(spark, out_dir).replace("training_features", features.selectExpr(*_TRAINING_COLUMNS))
     return layout.packed(stored, ["id", LABEL])
 
@@ -70,6 +69,17 @@ def feature_drift_report(spark: SparkSession, data_dir: str, *, settings: Settin
     return drift_report(training_and_scoring_features(history, scoring, settings), layout.MODEL_INPUTS)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Correlate all inputs and the label over the training set, to find inputs that repeat others or never vary."""
+    return pairwise_correlations(_training_features(spark, data_dir, settings), [*layout.MODEL_INPUTS, LABEL])
+
+
+def _training_features(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    history = read_history(spark, data_dir, settings)
+    profiles = HistoryProfiles(history, settings).materialize()
+    return add_features(labelled_risk(history), profiles, settings, exclusion=SelfExclusion())
+
+
 def _scoring_features(
     spark: SparkSession, data_dir: str, settings: Settings, names: Sequence[str] = layout.MODEL_INPUTS
 ) -> DataFrame:
