@@ -5,29 +5,35 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.models.scorer import ENSEMBLE, MODEL, Scorer, single_learner
 from txrisk.operators.segments import prepare
 from txrisk.operators.versions import MERGED_HISTORY
-from txrisk.settings import Settings
+from txrisk.settings import Settings, Source
 from txrisk.sources.schemas import INPUT_TABLES
 from txrisk.sources.store import Store
-from txrisk.sources.tables import read_table
+from txrisk.sources.tables import read_csv, read_parquet, read_table
 
 
-def read_transactions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A transaction table as it is. The output folder of an ingestion or a merge serves as an input folder too."""
-    stored = Store(spark, data_dir).snapshot()
+def read_transactions(spark: SparkSession, data_dir: str, name: str, source: Source) -> DataFrame:
+    """A transaction table under the standard column names, from the source's location or else the input folder.
+
+    Either may be the output folder of an ingestion or a merge, whose tables have the standard names already.
+    """
+    stored, schema = Store(spark, source.location or data_dir).snapshot(), INPUT_TABLES[name]
     entry = MERGED_HISTORY if name == "tx_history" and MERGED_HISTORY in stored else name
     if entry in stored:
-        return stored.read(entry).select(INPUT_TABLES[name].names)
-    return read_table(spark, data_dir, name)
+        return stored.read(entry).select(schema.names)
+    if source.location:
+        read = read_csv if source.location.rstrip("/").endswith(".csv") else read_parquet
+        return read(spark, source.location, schema, source.columns)
+    return read_table(spark, data_dir, name, source.columns)
 
 
 def read_history(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The past transactions. In a merged history, some may still await their verdict."""
-    return prepare(read_transactions(spark, data_dir, "tx_history"), settings)
+    return prepare(read_transactions(spark, data_dir, "tx_history", settings.history), settings)
 
 
 def read_scoring(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The later transactions that are to be scored."""
-    return prepare(read_transactions(spark, data_dir, "tx_scoring"), settings)
+    return prepare(read_transactions(spark, data_dir, "tx_scoring", settings.scoring), settings)
 
 
 def served_model(spark: SparkSession, data_dir: str, store: Store, settings: Settings) -> str:

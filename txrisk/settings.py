@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
+from txrisk.sources.schemas import LABELLED_TRANSACTION
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -42,6 +44,21 @@ class Boosting:
             raise ValueError("each learner needs at least one ensemble seed")
 
 
+@dataclass(frozen=True)
+class Source:
+    """Where a transaction table lies and what its columns are called, if not as in a standard input folder."""
+
+    # Parquet, a headed CSV whose name ends in .csv, or the output folder of an ingestion or a merge.
+    location: str | None = None
+
+    # From a column's role, which is its standard name, to its name in the table.
+    columns: Mapping[str, str] = field(default_factory=dict, hash=False)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.columns) - set(LABELLED_TRANSACTION.names)):
+            raise ValueError(f"{unknown} are no column roles; the roles are {LABELLED_TRANSACTION.names}")
+
+
 @dataclass(frozen=True)
 class Settings:
     """What is modelled, how history is summarised and how a model is measured."""
@@ -73,6 +90,8 @@ class Settings:
     # The most feed data that one micro-batch takes in.
     stream_batch_bytes: int = 8 * 1024**3
 
+    history: Source = Source()
+    scoring: Source = Source()
     boosting: Boosting = Boosting()
 
     def __post_init__(self) -> None:
@@ -94,7 +113,8 @@ class Settings:
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
         """Settings from parsed JSON. Omitted names keep their defaults; unknown names are an error."""
         boosting = Boosting(**_with_tuples(values.get("boosting", {})))
-        return cls(**_with_tuples({**values, "boosting": boosting}))
+        sources = {name: Source(**values.get(name, {})) for name in ("history", "scoring")}
+        return cls(**_with_tuples({**values, **sources, "boosting": boosting}))
 
 
 def _with_tuples(values: Mapping[str, Any]) -> dict[str, Any]:

@@ -1,10 +1,10 @@
 """Reading the input tables of a folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,30 +14,35 @@ from txrisk.sources import files
 from txrisk.sources.schemas import INPUT_TABLES
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, columns: Mapping[str, str] | None = None) -> DataFrame:
     """An input table with its declared schema, from `<name>.parquet` or else the headed CSV `<name>.csv`.
 
-    Either may be a single file or a folder of files.
+    Either may be a single file or a folder of files. `columns` gives the table's own names for declared ones.
     """
     schema = INPUT_TABLES[name]
-    parquet_path, csv_path = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
-    if files.exists(spark, parquet_path):
-        return spark.read.schema(schema).parquet(parquet_path)
-    if files.exists(spark, csv_path):
-        return read_csv(spark, csv_path, schema)
+    parquet, csv = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
+    if files.exists(spark, parquet):
+        return read_parquet(spark, parquet, schema, columns) if columns else spark.read.schema(schema).parquet(parquet)
+    if files.exists(spark, csv):
+        return read_csv(spark, csv, schema, columns)
     raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType, columns: Mapping[str, str]) -> DataFrame:
+    """A Parquet table with names and types of its own, as `schema`. Columns that have no role are left out."""
+    table = spark.read.parquet(path)
+    found = _find_columns(table, path, schema, columns)
+    return table.select([found[field.name].cast(field.dataType).alias(field.name) for field in schema])
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, columns: Mapping[str, str] | None = None) -> DataFrame:
     """A trusted headed CSV, with columns matched by name. A value that does not fit its type fails the job.
 
     Exports that may hold bad lines go through `txrisk.sources.exports` instead, which sets those lines aside.
     """
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    absent = [name for name in schema.names if name not in text.columns]
-    if absent:
-        raise ValueError(f"{path} lacks the columns {absent}")
-    return text.select([null_if_missing(F.col(field.name)).cast(field.dataType).alias(field.name) for field in schema])
+    found = _find_columns(text, path, schema, columns or {})
+    return text.select([null_if_missing(found[field.name]).cast(field.dataType).alias(field.name) for field in schema])
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
@@ -46,3 +51,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _find_columns(table: DataFrame, path: str, schema: StructType, columns: Mapping[str, str]) -> dict[str, Column]:
+    names = {role: columns.get(role, role) for role in schema.names}
+    absent = [name for name in names.values() if name not in table.columns]
+    if absent:
+        raise ValueError(f"{path} lacks the columns {absent}")
+    return {role: F.col(f"`{name.replace('`', '``')}`") for role, name in names.items()}
