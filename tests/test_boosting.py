@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from tests.support import assert_same_rows, average_precision
 from txrisk.models.boosting import TrainingSet, depth_limited, leaf_limited
 from txrisk.models.early_stopping import fit_with_early_stopping
+from txrisk.models.explanations import explain
 from txrisk.models.trees import LEAVES, BoostedTrees, with_vectors
 from txrisk.settings import Boosting
 from txrisk.sources.tables import small_table
@@ -76,6 +77,38 @@ def test_the_first_trees_of_a_model_are_a_shorter_fit(training, model, matrix):
     assert_same_rows(scores(model.first(4), matrix), scores(shorter, matrix), tolerance=1e-12)
 
 
+def test_a_split_is_credited_with_the_change_in_the_mean_output_of_the_training_rows(training, matrix):
+    unsampled, rows = replace(BOOSTING, row_fraction=1.0, feature_fraction=1.0), matrix.where("role = 'fit'")
+    model = training.fit(leaf_limited(unsampled), unsampled, trees=3, seed=1)
+    found = explain(model, rows, ["id", "fraud_flag", "features"]).orderBy("id").collect()
+    labels, values = np.array([row.fraud_flag for row in found]), np.array([row.features.toArray() for row in found])
+    weights = np.where(labels == 1, (1 - labels.mean()) / labels.mean(), 1)
+    moves, expected = np.diff(staged(model, rows), axis=1, prepend=0), np.zeros_like(values)
+
+    def credit(node, inside, outputs):
+        if node.numDescendants():
+            feature = node.split().featureIndex()
+            left = values[:, feature] <= node.split().threshold()
+            for child, taken in ((node.leftChild(), inside & left), (node.rightChild(), inside & ~left)):
+                before, after = (np.average(outputs[part], weights=weights[part]) for part in (inside, taken))
+                expected[taken, feature] += after - before
+                credit(child, taken, outputs)
+
+    for tree, outputs in zip(model.fitted.trees, moves.T, strict=True):
+        credit(tree._java_obj.rootNode(), np.ones(len(found), bool), outputs)
+    assert np.array([row.contributions for row in found]) == pytest.approx(expected, abs=1e-9)
+    assert found[0].base == pytest.approx(np.average(moves.sum(axis=1), weights=weights), abs=1e-9)
+    assert not any(row.contributions[INPUTS.index("constant")] for row in found)
+
+
+def test_trees_without_a_split_give_no_reasons(training, matrix):
+    unsplittable = replace(BOOSTING, min_leaf_rows=5_000)
+    model = training.fit(leaf_limited(unsplittable), unsplittable, trees=2, seed=1)
+    (row,) = explain(model, matrix, []).distinct().collect()
+    assert (row.contributions, row.reasons) == ([0] * len(INPUTS), [])
+    assert row.p == pytest.approx(1 / (1 + np.exp(-row.base)))
+
+
 def test_a_loaded_model_scores_as_the_fitted_one(spark, model, matrix, tmp_path):
     model.save(str(tmp_path))
     loaded = BoostedTrees.load(spark, str(tmp_path))

@@ -20,6 +20,9 @@ from txrisk.sources.scratch import scratch_folder
 # The column in which MLlib reports the leaf that a row reaches in each tree, numbered from the left.
 LEAVES = "leaves"
 
+# The splits from a root to a leaf: the position of each one's input, and how it changes the expected log-odds.
+Path = tuple[tuple[int, float], ...]
+
 _FLOAT_LIMIT = "3.4e38F"
 
 
@@ -48,12 +51,13 @@ class BoostedTrees:
         """The model as it was when it had that many trees."""
         return replace(self, trees=min(trees, self.trees))
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the fraud probability of rows that have a `features` vector."""
+    def score(self, rows: DataFrame, output: str, with_leaves: bool = False) -> DataFrame:
+        """Add the fraud probability of rows that have a `features` vector, and on request the column `LEAVES`."""
+        keep = [*rows.columns, LEAVES] if with_leaves else rows.columns
         if self.trees == self.fitted.getNumTrees:
-            return self.fitted.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(output))
+            return self.fitted.transform(rows).select(*keep, vector_to_array("probability")[1].alias(output))
         margin = "aggregate(moves, 0D, (margin, move) -> margin + move)"
-        return self._with_moves(rows).selectExpr(*rows.columns, f"1 / (1 + exp(-{margin})) AS {output}")
+        return self._with_moves(rows).selectExpr(*keep, f"1 / (1 + exp(-{margin})) AS {output}")
 
     def staged_margins(self, rows: DataFrame, keep: list[str]) -> DataFrame:
         """For each row, which has a unique `id`, and each count of `trees`: its log-odds of fraud, as `margin`.
@@ -71,6 +75,24 @@ class BoostedTrees:
         counts = Counter(node.feature for node in self._nodes)
         return {name: counts[position] for position, name in enumerate(self.inputs)}
 
+    @property
+    def base_margin(self) -> float:
+        """The expected log-odds before any split. Expectations are over the weighted rows that a tree was grown on."""
+        weights = self.fitted.treeWeights
+        return sum(2 * weights[node.tree] * node.prediction for node in self._nodes if node.id == 0)
+
+    def paths(self) -> list[list[Path]]:
+        """For each tree in use, the path to each of its leaves, from the left."""
+        weights, trees = self.fitted.treeWeights, []
+        for tree, members in groupby(self._nodes, key=lambda node: node.tree):
+            nodes, path_to = list(members), {0: ()}
+            for node in (node for node in nodes if node.feature >= 0):
+                for child in node.children:
+                    change = 2 * weights[tree] * (nodes[child].prediction - node.prediction)
+                    path_to[child] = (*path_to[node.id], (node.feature, change))
+            trees.append([path_to[node.id] for node in nodes if node.feature < 0])
+        return trees
+
     def save(self, folder: str) -> None:
         """Write the model in MLlib's own format, beside the inputs and the number of trees in use."""
         self.fitted.save(f"{folder}/trees")
@@ -91,7 +113,7 @@ class BoostedTrees:
         by_tree = F.from_json(F.lit(json.dumps(leaf_moves)), "array<array<double>>")
         reached = F.slice(vector_to_array(LEAVES), 1, self.trees)
         moves = F.zip_with(by_tree, reached, lambda of_tree, leaf: F.get(of_tree, leaf.cast("int")))
-        return self.fitted.transform(rows).select(*rows.columns, moves.alias("moves"))
+        return self.fitted.transform(rows).select(*rows.columns, LEAVES, moves.alias("moves"))
 
     @cached_property
     def _nodes(self) -> list[Row]:
@@ -100,4 +122,5 @@ class BoostedTrees:
             self.fitted.save(f"{folder}/model")
             nodes = self.spark.read.parquet(f"{folder}/model/data").where(F.col("treeID") < self.trees)
             fields = ("treeID AS tree", "nodeData.id", "nodeData.prediction", "nodeData.split.featureIndex AS feature")
-            return sorted(nodes.selectExpr(*fields).collect())
+            children = "array(nodeData.leftChild, nodeData.rightChild) AS children"
+            return sorted(nodes.selectExpr(*fields, children).collect())
