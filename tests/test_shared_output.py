@@ -17,9 +17,17 @@ from txrisk.sources.store import Store
 FEW_TREES = Boosting(trees=3, patience=1, max_trees=3, min_budget=3, seeds_a=(1,), seeds_b=(1,))
 TINY = Settings(cuts=(95,), boosting=FEW_TREES)
 
-# Jobs that are meant to replace each other's output: they publish the one score file, or fit the one served model.
-PUBLISHERS = {"fraud_scoring_run", "score_transactions", "publish_checked_scores"}
-TRAINERS = {"train_scoring_model", "predict_scores", "stream_model_scores"}
+# Jobs that are meant to share output: the one score file, the one served model, or the one merged history.
+PUBLISHERS = {"fraud_scoring_run", "serve_gated_ensemble", "score_transactions", "publish_checked_scores"}
+TRAINERS = {
+    "train_scoring_model",
+    "retrain_on_merged_history",
+    "predict_scores",
+    "explain_scores",
+    "stream_model_scores",
+    "stream_model_monitor",
+}
+MERGERS = {"merge_feed_into_history", "retrain_on_merged_history"}
 
 
 @pytest.fixture
@@ -46,7 +54,8 @@ def test_no_two_jobs_write_the_same_entry_or_checkpoint(spark, tiny_dir, tmp_pat
     written |= dict(zip(storing, side_by_side(spark, written_by, storing), strict=True))
     assert all(written.values())
     for one, other in combinations(written, 2):
-        assert written[one].isdisjoint(written[other]) or {one, other} <= PUBLISHERS or {one, other} <= TRAINERS
+        may_share = any({one, other} <= jobs for jobs in (PUBLISHERS, TRAINERS, MERGERS))
+        assert may_share or written[one].isdisjoint(written[other])
 
 
 def test_a_refresh_keeps_its_feed_when_pair_profiles_are_built_again(run, odd_dir):

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from txrisk.operators.ordered import running_totals
 from txrisk.sources.schemas import LABEL
+from txrisk.sources.scratch import Stage
 
 
-def threshold_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def threshold_counts(scored: DataFrame, by: Sequence[str], stage: Stage | None = None) -> DataFrame:
     """Per group and distinct score: its rows `n` and `frauds`, their `_running` sums from the top, and `_total`s."""
-    return running_totals(_count_by_score(scored, by), by, "score", ["n", "frauds"], descending=True)
+    return running_totals(_count_by_score(scored, by), by, "score", ["n", "frauds"], descending=True, stage=stage)
 
 
 def precision_recall_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -49,9 +50,9 @@ def operating_points(scored: DataFrame, by: Sequence[str], targets: Sequence[int
     )
 
 
-def average_precision(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def average_precision(scored: DataFrame, by: Sequence[str], stage: Stage | None = None) -> DataFrame:
     """Each group's rows `n`, `frauds` and exact average precision `ap`."""
-    return area_of_steps(threshold_counts(scored, by), by)
+    return area_of_steps(threshold_counts(scored, by, stage), by)
 
 
 def approximate_average_precision(scored: DataFrame, by: Sequence[str], bins: int = 8_000) -> DataFrame:

@@ -64,10 +64,13 @@ class SelfExclusion(NamedTuple):
 
 
 def corrections() -> dict[str, str]:
-    """Formulas for the moments and label counts without the row, in terms of the values that include it."""
+    """Formulas for the moments and label counts without the row, in terms of the values that include it.
+
+    A row that still awaits its verdict is in neither label count to begin with.
+    """
     formulas = {
-        "dest_fraud_count_op03": f"greatest(dest_fraud_count_op03 - {LABEL}, 0)",
-        "dest_fraud_n_op03": "greatest(dest_fraud_n_op03 - 1, 0)",
+        "dest_fraud_count_op03": f"greatest(dest_fraud_count_op03 - coalesce({LABEL}, 0), 0)",
+        "dest_fraud_n_op03": f"greatest(dest_fraud_n_op03 - int({LABEL} IS NOT NULL), 0)",
     }
     for moments in _MOMENTS:
         formulas |= _without_own_value(moments)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.session import shuffle_partitions
-from txrisk.sources.scratch import materialize
+from txrisk.sources.scratch import Stage, materialize
 
 RANGES_PER_PARTITION = 4
 
@@ -15,15 +15,20 @@ _RANGE = "_range"
 
 
 def running_totals(
-    histogram: DataFrame, by: Sequence[str], value: str, measures: Sequence[str], descending: bool = False
+    histogram: DataFrame,
+    by: Sequence[str],
+    value: str,
+    measures: Sequence[str],
+    descending: bool = False,
+    stage: Stage | None = None,
 ) -> DataFrame:
     """Add `<measure>_running`, up to and including each row in value order, and the group's `<measure>_total`.
 
     `histogram` holds one row per group and value; neither may be null or NaN. The values are cut into ranges of about
     equal size. Each range is summed by a task of its own and then shifted by the totals of the ranges before it, so
-    the only window that spans a group sees one row per range.
+    the only window that spans a group sees one row per range. Work that repeats without end passes its own `stage`.
     """
-    histogram = materialize(histogram, "histogram")
+    histogram = stage(histogram) if stage else materialize(histogram, "histogram")
     ranged = _assign_ranges(histogram, value)
     direction = F.desc if descending else F.asc
 

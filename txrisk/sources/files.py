@@ -1,7 +1,8 @@
 """Small file operations on whatever file system a path names: local, HDFS or an object store."""
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -44,9 +45,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a new file that appears whole or not at all. An existing file is never replaced."""
-    file_system, final = resolve(spark, path)
-    _, draft = resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    with closing(file_system.create(draft, False)) as stream:
-        stream.write(bytearray(text.encode()))
-    if file_system.exists(final) or not file_system.rename(draft, final):
+    with drafted(spark, path) as draft:
+        file_system, hadoop_path = resolve(spark, draft)
+        with closing(file_system.create(hadoop_path, False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+
+@contextmanager
+def drafted(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new path to write to, which becomes `path` if the block ends without an error. Nothing is ever replaced."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    yield draft
+    (file_system, final), (_, written) = resolve(spark, path), resolve(spark, draft)
+    if file_system.exists(final) or not file_system.rename(written, final):
         raise FileExistsError(path)
