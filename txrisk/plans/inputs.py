@@ -6,6 +6,7 @@ from txrisk.models.scorer import ENSEMBLE, MODEL, Scorer, single_learner
 from txrisk.operators.segments import prepare
 from txrisk.operators.versions import MERGED_HISTORY
 from txrisk.settings import Settings, Source
+from txrisk.sources import files
 from txrisk.sources.schemas import INPUT_TABLES
 from txrisk.sources.store import Store
 from txrisk.sources.tables import read_csv, read_parquet, read_table
@@ -16,7 +17,8 @@ def read_transactions(spark: SparkSession, data_dir: str, name: str, source: Sou
 
     Either may be the output folder of an ingestion or a merge, whose tables have the standard names already.
     """
-    stored, schema = Store(spark, source.location or data_dir).snapshot(), INPUT_TABLES[name]
+    place, schema = source.location or data_dir, INPUT_TABLES[name]
+    stored = Store(spark, place).snapshot() if files.is_folder(spark, str(place)) else ()
     entry = MERGED_HISTORY if name == "tx_history" and MERGED_HISTORY in stored else name
     if entry in stored:
         return stored.read(entry).select(schema.names)
