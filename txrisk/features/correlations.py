@@ -7,6 +7,7 @@ deviations and a correlation, never raw squares, so that huge values neither ove
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import combinations
@@ -14,11 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.sources.tables import small_table
 
+# The summaries' code travels with the tasks, so executors need not have txrisk installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _PARTS = "pair long, n long, mean_a double, mean_b double, deviation_a double, deviation_b double, correlation double"
 
 
