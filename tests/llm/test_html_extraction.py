@@ -23,6 +23,7 @@ PARTS = {
     "talk": "".join(f"<div><span>{prose(i, 2)}</span><p>{prose(i, 50)}</p></div>" for i in range(10, 14)),
 }
 SCRAPS = [*'<>/"=& a', *"<p> </p> <nav> <main> <h1> <li> <form> </div> <article> <!-- <br>".split()]
+SCRAPS += "<div> <h2> </h2> Comments <script> <pre>".split() + ["<a href=x>"]
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1></header><nav>{menu}</nav><article>{title}{body}</article><aside>{talk}</aside>",
     "furniture inside": '<article><header>{title}</header>{first_half}<div class="adSlot">{note}</div>'
@@ -45,6 +46,19 @@ LAYOUTS = {
     "<div>{title}{body}</div></div></form>",
     "links at the end": "<ARTICLE>{title}{body}{menu}</ARTICLE>",
     "no containers": "{menu}{title}{body}{menu}",
+    "thread known by its heading": "<div>{title}{body}</div><div><h3>Comments (8)</h3>{talk}{talk}{talk}</div>",
+    "thread of articles": "<main><article>{title}{body}</article><section><h2>Kommentare</h2><article>{talk}</article>"
+    "<article>{talk}</article></section></main>",
+    "thread without a box": "<article>{title}{body}<h2>4 Responses</h2><h3>First</h3>{talk}<p>{note}</article>",
+    "captioned advert": "<article>{title}{first_half}<div><span>Advertisement</span><p>{note}</div>{second_half}",
+    "annotated boxes": "<article>{title}{first_half}<div aria-label=Advertisement>{note}</div><div data-ad-slot=1>"
+    "{note}</div><div itemprop=comment>{talk}</div><p aria-hidden=true>{note}{second_half}</article>",
+    "menus inside": "<article>{title}<div>{menu}</div>{first_half}<div><h3>Related posts</h3>{menu}</div>{second_half}",
+    "loose controls": "<article>{title}{first_half}<p><label>{note}<input></label><noframes>{note}</noframes>"
+    "{second_half}</article>",
+    "odd scripts": "<article>{title}<script data-if='a<b'>{note}</script>{first_half}<script src=/a/>{note}</script x>"
+    "<script src='b'/>{second_half}</article>",
+    "article named after its thread": "<article class='post comments-open'>{title}{body}</article><div>{talk}</div>",
     "hidden parts": "<article>{title}<p hidden>{note}</p><div style='display: none'>{note}</div>{body}<!-- <p>{note}",
 }
 
@@ -67,6 +81,10 @@ def test_the_article_is_found_whole_and_alone(layout):
 @pytest.mark.parametrize(
     ("html", "text"),
     [
+        ("<pre><code>x = 1 <span class='hljs-comment'># one</span></code></pre>", "x = 1 # one"),
+        ("<div><p><b>Comments</b> are welcome.<p>Write soon.</div>", "Comments are welcome.\n\nWrite soon."),
+        ("<div><h1>Comments</h1><p>How to write them.</div>", "Comments\n\nHow to write them."),
+        ("<article><p>Before it.<h2>Sponsored</h2><p>Buy.<h2>Next</h2><p>After it.", "Before it.\n\nNext\n\nAfter it."),
         ("<p> caf&eacute;\n &amp;lt; &#x1F600;&#65; &lt;b&gt; </p>", "café &lt; \N{GRINNING FACE}A <b>"),
         ("<p>un<b>bro</b>ken<br>line <a title='a > b' href=x>link</a>, 1 < 2", "unbroken line link, 1 < 2"),
         ("<p>a <span class=ad>buy</span>b<svg><path/><text>c</text></svg> d</p>", "a b d"),

@@ -1,20 +1,24 @@
 """A web page as a sequence of tags and runs of words, each described by the few traits that its weight depends on.
 
 Broken markup is taken as browsers take it, in time linear in the page. Scripts and styles are skipped. Each element
-that is page furniture by its tag, role or class (a menu, an advert, a form, reader comments) shrinks to a single tag.
+that is page furniture (a menu, an advert, a form, reader comments) by its tag, its attributes or its caption shrinks to
+a single tag.
 """
 
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:-->|\Z))
-      | <(?P<raw>script|style|title|textarea|iframe)(?=[\s>])[^<>]*+(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<raw>script|style|title|textarea|iframe|noembed|noframes)(?=[\s>]){_ATTRIBUTES}(?<!["'\s]/)>
+        .*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)
       | <[!?][^>]*+>?
-      | <(?P<closing>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+      | <(?P<closing>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
@@ -33,12 +37,13 @@ BLOCKS = PARAGRAPHS | frozenset(
     "article aside body center details dialog div fieldset footer form html legend main menu nav table tbody td tfoot "
     "th thead tr".split()
 )
+_CAPTION_BLOCKS = HEADINGS - {"h1"} | {"p", "div", "header"}
 
 # For a start tag, the kinds of open block that it ends.
 _IMPLIED_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer menu nav noscript object select svg template video".split()
+    "aside audio button canvas datalist dialog footer label menu nav noscript object select svg template video".split()
 )
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORD = re.compile(
@@ -50,6 +55,16 @@ FURNITURE_WORD = re.compile(
       | subscri(?:be|ption) | teaser | toolbar | trending | widgets?""",
     re.VERBOSE,
 )
+
+# What adverts, comment threads and lists of other pages are captioned, in English, German, French and Spanish.
+FURNITURE_CAPTION = re.compile(
+    r"""(?: advertisements? | sponsored(?:\ content|\ links?)? | anzeige | werbung | publicité | publicidad
+          | (?:[0-9]+\ )?(?:readers?'?\ |user\ )?(?:comments|kommentare|commentaires|comentarios|replies)
+          | [0-9]+\ (?:comment|reply|responses?) | (?:add|leave|post)\ a\ (?:comment|reply)
+          | (?:more|popular|recent|related)\ (?:articles|posts|stories) | you\ (?:may|might)\ also\ like | share\ this
+        )(?:\ ?\([0-9]+\))?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 HEADER_WORDS = frozenset("header masthead topbar".split())
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
@@ -58,6 +73,9 @@ _DESCRIPTIVE_CLASSES = ("has-", "with-", "no-", "tag-", "category-")
 
 _BYLINE_WORDS = 4
 
+# A box with this many links and no other words is a menu.
+_MENU_LINKS = 3
+
 
 class Token(NamedTuple):
     """`zone` says where the token lies relative to the likely article, and `kind` is a tag or a sort of words."""
@@ -76,6 +94,8 @@ class _Element:
     classes: str = ""
     role: str = ""
     link: bool = False
+    code: bool = False
+    links: int = 0
     words: int = 0
     link_words: int = 0
     prose: float = 0.0
@@ -95,6 +115,7 @@ _Piece = tuple[str | None, _Element, str]
 
 def page_tokens(html: str) -> list[Token]:
     elements, pieces = _read(html)
+    _suspect_captioned(elements, pieces)
     _hide_furniture(elements)
     _assign_zones(elements, pieces)
     tokens = []
@@ -164,8 +185,11 @@ def _read(html: str) -> tuple[list[_Element], list[_Piece]]:
 
 def _open(name: str, attribute_text: str, parent: _Element) -> _Element:
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
-    link = parent.link or name == "a" and "href" in attributes
-    element = _Element(name, parent, attributes.get("class", ""), _role(name, attributes), link)
+    # Within a listing, the class of a span names a colour of the syntax, such as that of comments.
+    role = "" if parent.code and name == "span" else _role(name, attributes)
+    element = _Element(name, parent, attributes.get("class", ""), role)
+    element.links = int(name == "a" and "href" in attributes)
+    element.link, element.code = parent.link or element.links > 0, parent.code or name in ("pre", "code")
     element.headline, element.holds_main = name == "h1", name == "main"
     element.block = element if name in BLOCKS else parent.block
     element.holds_marked = element.role in ("article", "content")
@@ -186,7 +210,7 @@ def _role(name: str, attributes: dict[str, str]) -> str:
     names = attributes.get("class", "").split() + [attributes.get("id", "")] * (name not in HEADINGS)
     naming = " ".join(entry for entry in names if not entry.startswith(_DESCRIPTIVE_CLASSES))
     words = {word.lower() for word in _NAME_WORD.findall(naming)}
-    if name == "form" or any(map(FURNITURE_WORD.fullmatch, words)):
+    if name == "form" or any(map(FURNITURE_WORD.fullmatch, words)) or name in BLOCKS and _annotated(attributes):
         return "suspect"
     if name == "header" or words & HEADER_WORDS:
         return "" if words & CONTENT_WORDS - {"main"} else "header"
@@ -196,11 +220,48 @@ def _role(name: str, attributes: dict[str, str]) -> str:
     return "content" if declared or name in ("div", "section", "td") and words & CONTENT_WORDS else ""
 
 
+def _annotated(attributes: dict[str, str]) -> bool:
+    """Whether a block tells screen readers, search engines or advert scripts that it is no part of the article."""
+    return bool(attributes) and bool(
+        attributes.get("aria-hidden") == "true"
+        or FURNITURE_CAPTION.fullmatch(attributes.get("aria-label", ""))
+        or attributes.get("itemprop") == "comment"
+        or any(f"{key}-".startswith("data-ad-") for key in attributes)
+    )
+
+
+def _suspect_captioned(elements: list[_Element], pieces: list[_Piece]) -> None:
+    """A caption such as "3 comments" speaks for the box that it opens. As a heading, it speaks for its section too."""
+    worded = [(element, words) for tag, element, text in pieces if not tag and (words := text.strip())]
+    begun, captions, previous = {None}, set(), None
+    for (element, words), (following, _) in pairwise([*worded, (_Element(""), "")]):
+        block, box = element.block, element.container
+        stands_alone = previous is not block is not following.block and not element.link
+        if stands_alone and block.name in _CAPTION_BLOCKS and FURNITURE_CAPTION.fullmatch(words):
+            captions.add(block)
+            if box not in begun and box.name in ("div", "section") and not box.role:
+                box.role = "suspect"
+        previous = block
+        while box not in begun:
+            begun.add(box)
+            box = box.parent
+
+    section_headings: dict[_Element, _Element] = {}
+    for element in elements if captions else ():
+        heading = section_headings.get(element.parent)
+        if element.name in HEADINGS and (heading not in captions or element.name <= heading.name):
+            heading = section_headings[element.parent] = element
+        if (element in captions or heading in captions) and element.role != "furniture":
+            element.role = "suspect"
+
+
 def _hide_furniture(elements: list[_Element]) -> None:
     """Mark furniture and all within it as hidden, and sum the words that are not up the tree."""
     root, *inner = elements
     for element in reversed(inner):
         element.hidden = element.role in ("furniture", "suspect") or element.role == "header" and not element.marked
+        if element.name == "div" and element.links >= _MENU_LINKS and not (element.words or element.headline):
+            element.hidden = True
         element.hidden &= not element.holds_main
         element.parent.holds_main |= element.holds_main
         if not element.hidden:
@@ -211,7 +272,7 @@ def _hide_furniture(elements: list[_Element]) -> None:
     suspects = [element for element in inner if element.hidden and element.role == "suspect"]
     likely = [element for element in suspects if element.headline or element.holds_marked and not has_article]
     wrapper = max(likely, key=lambda element: element.words, default=None)
-    if wrapper and wrapper.words > 2 * root.words:
+    if wrapper and (wrapper.words > 2 * root.words or wrapper.name == "article" and not has_article):
         element = wrapper
         while element.parent:
             element.hidden, element = False, element.parent
@@ -221,6 +282,7 @@ def _hide_furniture(elements: list[_Element]) -> None:
 
 
 def _count_into(outer: _Element, inner: _Element) -> None:
+    outer.links += inner.links
     outer.words += inner.words
     outer.link_words += inner.link_words
     outer.headline |= inner.headline
@@ -237,7 +299,7 @@ def _assign_zones(elements: list[_Element], pieces: list[_Piece]) -> None:
 
     def promise(element: _Element) -> float:
         titled = element.headline or element.parent is not None and element.parent.headline
-        marking = {"article": 6, "content": 3}[element.marked.role] if element.marked else 1
+        marking = 1 if not element.marked else 6 if element.marked.name == "article" else 3
         return element.prose * marking * (1 if element.name in ("html", "body") else 1 + element.headline + titled)
 
     core = max(elements, key=promise)
