@@ -25,11 +25,22 @@ REDACTED = {
     "pay into DE89 3704 0044 0532 0130 00 soon": "pay into [IBAN] soon",
     'api_key = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"': 'api_key = "[SECRET]"',
     "from 2001:db8::7334 by jo [at] example [dot] org": "from [IPV6] by [SPELLED_EMAIL]",
+    "John Quillfeather's car took Mary O'Zand to Dr. McTumble.": "[NAME]'s car took [NAME] to Dr. [NAME].",
+    "Kind regards,\nTobrin Quillfeather": "Kind regards,\n[NAME]",
+    "Signed by Ngalo Zandrowitz, director": "Signed by [NAME], director",
+    "Patient: Rahvin Tumbler, DOB 04/12/1979": "Patient: [NAME], DOB [BIRTH_DATE]",
+    "From: Meiko Zand <mz@example.com>": "From: [NAME] <[EMAIL]>",
+    "send it to 17B Tumbledown Street, Quillby ZZ1 6XE please": "send it to [ADDRESS] please",
+    "write to P.O. Box 1234 or ring 1-800-555-0199 now": "write to [ADDRESS] or ring [LOCAL_PHONE] now",
+    "device 00:00:5E:00:53:AF joined": "device [MAC_ADDRESS] joined",
+    "password: tumbleDown\nDB_PASSWORD=quill-feather-pen": "password: [SECRET]\nDB_PASSWORD=[SECRET]",
 }
 HARMLESS = [
     "On 3 May 1984 the price rose by 12.5% to $1,200.",
     "Apache License, Version 2.0; see commit 0a1b2c3d4e5f60718293a4b5c6d7e8f9",
     "300.1.1.1 is no address and 4111 1111 1111 1112 is no card",
+    "Password: Choose one that is long, then set password = settings.password at 12:30:45.",
+    "It was written by hand and signed by all, with kind regards,\nand so on.",
 ]
 
 

@@ -2,7 +2,7 @@
 
 E-mail addresses, IPv4 addresses, card numbers and international phone numbers are the *base* kinds, which a pattern
 and a check decide. The model segments the rest of the text, and adds names, street addresses, dates of birth, local
-phone numbers, identity and bank account numbers, IPv6 addresses, spelled-out e-mail addresses and secrets.
+phone numbers, identity and bank account numbers, IPv6 and MAC addresses, spelled-out e-mail addresses and secrets.
 """
 
 import re

@@ -17,22 +17,28 @@ from txrisk.llm.pii_features import (
     iban_remainder,
 )
 
-# In a format, # is a digit, ? a capital letter, and {name} one of the parts in `_part`.
+# In a format, # is a digit, ? a capital letter, and {name} one of the parts in `_part`. A bar ends the value.
 _FORMATS = {
     "name": ("{given} {Word}", "{given} {Word}", "{given} ?. {Word}", "{given} {given} {Word}", "{given} van {Word}"),
     "address": (
         "{number} {Word} {street}",
         "{number} {Word} {Word} {street}",
         "{number} {Word} {street}, {Word}, ?? #####",
+        "{number} {Word} {street} ??, {Word}, ?? #####",
+        "{number}? {Word} {street}",
+        "{number} {Word} {street}, {Word} ??# #??",
+        "{number}? {Word} {street}, {Word} ??# #??",
+        "{box} {number}",
         "{Word}{ending} {number}",
         "{Word}{ending} {number}, ##### {Word}",
         "{number} {leading} {Word}",
         "{leading} de {Word} {number}",
     ),
-    "local_phone": ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##"),
+    "local_phone": ("(###) ###-####", "###-###-####", "1-###-###-####", "###.###.####", "0# ## ## ## ##"),
     "national_id": ("###-##-####",),
     "iban": ("{iban}", "{spaced_iban}"),
     "ipv6": ("2001:db8:{hex4}:{hex4}:{hex4}:{hex4}:{hex4}:{hex4}", "fe80::{hex4}:{hex4}", "2001:db8::{hex4}"),
+    "mac_address": ("{mac}",),
     "secret": ("AKIA??#???##????#???", "ghp_{key}", "sk-{key}"),
     "spelled_email": ("{word} [at] {word} [dot] com", "{word}.{word} (at) {word} (dot) org", "{word} [at] {word}.net"),
 }
@@ -40,17 +46,21 @@ _FORMATS = {
 _DATES = ("{day}/{day}/19##", "{day}.1{bit}.19##", "19##-1{bit}-1#", "{day} {month} 19##", "{month} {day}, 19##")
 _PLAIN_NUMBERS = ("##########", "### ### ####", "0### ######", "###-####", "0## #### ####")
 _ID_NUMBERS = ("#########", "?########", "###-##-####")
+_SIGNATURES = ("Patient: ", "Author: ", "Signed by ", "written by ", "Kind regards,\n", "Sincerely,\n", "Regards, ")
 _HASHES = ("{hex}", "{hex}", "{key}")
 
 # Values that are personal only after an announcement: their kind, the announcements, and their formats.
 _ANNOUNCED = (
     ("name", ("{title} ", "{title}. ", "my name is ", "Name: "), ("{Word}", "{Word} {Word}", "{given} {Word}")),
+    ("name", _SIGNATURES, ("{Word} {Word}", "{Word} {Word}", "{given} {Word}")),
+    ("name", ("From: ", "To: ", "ask "), ("{Word} {Word}| <{word}@example.org>",)),
     ("local_phone", ("call ", "call me at ", "Phone: ", "Tel. ", "fax "), _PLAIN_NUMBERS + _FORMATS["local_phone"]),
     ("birth_date", ("born ", "born on ", "Date of birth: ", "DOB ", "geboren am "), _DATES),
     ("national_id", ("SSN: ", "passport number ", "social security number is "), _ID_NUMBERS),
     ("iban", ("IBAN: ", "account "), _FORMATS["iban"]),
     ("secret", ('token = "', "api_key=", "secret: '", "Bearer ", 'ACCESS_KEY = "', '"password": "'), _HASHES),
     ("secret", ("password: ", "the password is ", "pwd="), ("{word}##", "{Word}####", "{word}#{word}#")),
+    ("secret", ("password: ", "password=", 'PASSWORD = "'), ("{word}{Word}", "{word}-{word}-{word}")),
 )
 
 _HARMLESS = (
@@ -64,13 +74,15 @@ _HARMLESS = (
     *"{Word}, version #|order ##########|invoice ###-####|ISBN 978-#-###-#####-#|page {number}|room ###".split("|"),
     *"commit {hex}|sha256: {hex}|published {day} {month} 20##|updated 20##-1{bit}-1#|{month} 20##".split("|"),
     *"key {number}|token {number}|call {number} {word}|born in 19##|account {number}|security {number}".split("|"),
+    *"password: {word} {word}|Password: {Word} {word}|password = {word}.{word}|{word} <{word}@example.org>".split("|"),
+    *"password {word} at ##:##:##|token {word} at ##:##|key {word} in 20##".split("|"),
 )
 
 _BEFORE = ("", "{word} {word} ", "{Word} {word}, ", "{word}. ", "{word}: ", "{Word} ", "{word} at ", "{word} de ")
 _AFTER = ("", ".", " {word} {word}", ", {word}", ". {Word} {word}", "!", " de {word}", " at {word}")
 
 
-def labelled_sentences(count: int = 2400, seed: int = 42) -> list[tuple[str, list[tuple[str, int, int]]]]:
+def labelled_sentences(count: int = 4200, seed: int = 42) -> list[tuple[str, list[tuple[str, int, int]]]]:
     """Sentences with their (kind, start, end) spans: in turn a bare value, an announced one, and a look-alike."""
     random, sentences = Random(seed), []
 
@@ -80,13 +92,15 @@ def labelled_sentences(count: int = 2400, seed: int = 42) -> list[tuple[str, lis
     for number in range(count):
         before, kind, formats = fill(_BEFORE), None, _HARMLESS
         if number % 3 == 0:
-            kind, formats = random.choice(list(_FORMATS.items()))
+            (kind,) = random.choices(list(_FORMATS), [2 + len(formats) for formats in _FORMATS.values()])
+            formats = _FORMATS[kind]
         elif number % 3 == 1:
             kind, announcements, formats = random.choice(_ANNOUNCED)
             before += fill(announcements)
-        value, quote = fill(formats), before[-1:] if before.endswith(("'", '"')) else ""
+        value, _, sequel = fill(formats).partition("|")
+        quote = before[-1:] if before.endswith(("'", '"')) else ""
         spans = [(kind, len(before), len(before) + len(value))] if kind else []
-        sentences.append((before + value + quote + fill(_AFTER), spans))
+        sentences.append((before + value + sequel + quote + fill(_AFTER), spans))
     return sentences
 
 
@@ -98,6 +112,7 @@ def _part(name: str, random: Random) -> str:
         "#": string.digits,
         "?": string.ascii_uppercase,
         "bit": "01",
+        "box": ("P.O. Box", "PO Box", "Postfach"),
         "given": GIVEN_NAMES,
         "title": TITLES,
         "month": MONTHS,
@@ -116,6 +131,9 @@ def _part(name: str, random: Random) -> str:
             return draw("0123456789abcdef", 2, 4)
         case "hex":
             return draw("0123456789abcdef", 32, 40, 64)
+        case "mac":
+            alphabet = string.digits + random.choice(("abcdef", "ABCDEF"))
+            return random.choice(":-").join(draw(alphabet, 2) for _ in range(6))
         case "key":
             return draw(string.ascii_letters + string.digits * 2, 24, 36, 48)
         case "iban" | "spaced_iban":

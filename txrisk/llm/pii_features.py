@@ -40,7 +40,7 @@ CUES = {
     "id": "ssn security passport taxpayer insurance dni",
     "secret": "token key secret password passwd pwd apikey bearer passwort contraseña",
     "bank": "iban account konto compte cuenta",
-    "name": "name",
+    "name": "name patient author signed written regards sincerely",
     "harmless": "version order invoice isbn page commit checksum sha256 md5 published updated price total room",
 }
 
@@ -51,17 +51,32 @@ _CLASSES = {
     **dict.fromkeys(("at", "dot"), "spelled"),
     **dict.fromkeys(("de", "van", "von"), "particle"),
 }
-_CASED_CLASSES = {**dict.fromkeys(GIVEN_NAMES, "given"), **dict.fromkeys(TITLES, "cue:title")}
+_CASED_CLASSES = {
+    **dict.fromkeys(GIVEN_NAMES, "given"),
+    **dict.fromkeys(TITLES, "cue:title"),
+    **dict.fromkeys(("Box", "Postfach"), "box"),
+}
 
 # An anchor is the token in which a match ends. The pattern also suits RE2, which picks the texts that have one.
 ANCHOR = (
     rf"[0-9]+|[\[(]at[\])]|(?:{'|'.join(GIVEN_NAMES)}) (?:de |van |von )?[A-ZÀ-Þ]"
-    rf"|(?:{'|'.join(TITLES)})\.? [A-ZÀ-Þ]|[Nn]ame(?: is|:) [A-ZÀ-Þ]"
+    rf"|(?:{'|'.join(TITLES)})\.? [A-ZÀ-Þ]"
+    r"|(?:[Nn]ame is|[Nn]ame:|Patient:|Author:|[Ss]igned by|[Ww]ritten by|[Rr]egards,|[Ss]incerely,)[ \n][A-ZÀ-Þ]"
+    r"""|(?:[Pp]assword|PASSWORD|passwd|pwd)"?(?:: ?| ?= ?)["']?[A-Za-z]"""
 )
 _ANCHOR = re.compile(ANCHOR)
-_TOKEN = re.compile(r"(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4}\b|\w++(?:[./+'-]\w++)*+|\n|\S")
+_TOKEN = re.compile(r"(?:[0-9a-fA-F]{0,4}:){2,7}[0-9a-fA-F]{1,4}\b|\w++(?:(?:[./+-]|['’](?!s\b))\w++)*+|\n|\S")
+_COMPOUND_NAME = re.compile(r"(?:Mc|Mac|[DO]['’]|[A-ZÀ-Þ][a-zß-ÿ]++-)[A-ZÀ-Þ][a-zß-ÿ]++")
+
+# The name before an address in angle brackets ends with an anchor too. Such a text is picked for its @.
+_DISPLAY_NAME_END = re.compile(r" <[\w.%+-]++@")
+
+# A line that ends with a comma goes on, as a letter's closing does with the name below it.
+_LINE_END = re.compile(r"\n(?<!,\n)")
+
 _SHAPE_RUN = re.compile(r"(?P<digits>[0-9]+)|(?P<letters>[^\W0-9_]+)")
 _DATE = re.compile(r"(?:[0-3]?[0-9][./][0-3]?[0-9][./](?:19|20)[0-9]{2}|(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9])")
+_MAC_ADDRESS = re.compile(r"[0-9A-Fa-f]{2}([:-])[0-9A-Fa-f]{2}(?:\1[0-9A-Fa-f]{2}){4}")
 _KEY_PREFIX = re.compile(r"AKIA|gh[pos]_|sk[-_]|xox[bp]-|AIza")
 
 _CUE_REACH = 5
@@ -86,8 +101,10 @@ def runs(text: str, taken: Sequence[tuple[int, int]] = ()) -> Iterator[Run]:
     blocked = bytearray(len(text))
     for start, end in taken:
         blocked[start:end] = b"\1" * (end - start)
-    anchors = [match.end() - 1 for match in _ANCHOR.finditer(text) if not blocked[match.end() - 1]]
-    line_starts = [0, *(match.end() for match in re.finditer("\n", text)), len(text) + 1] if anchors else []
+    ends = [match.end() for match in _ANCHOR.finditer(text)]
+    ends += [match.start() for match in _DISPLAY_NAME_END.finditer(text, 1) if text[match.start() - 1].isalpha()]
+    anchors = sorted(end - 1 for end in ends if not blocked[end - 1])
+    line_starts = [0, *(match.end() for match in _LINE_END.finditer(text)), len(text) + 1] if anchors else []
 
     def may_be_inside(start: int, end: int) -> bool:
         token = text[start:end]
@@ -100,7 +117,7 @@ def runs(text: str, taken: Sequence[tuple[int, int]] = ()) -> Iterator[Run]:
         bounds = [match.span() for match in _TOKEN.finditer(text, line_starts[line - 1], line_starts[line] - 1)]
         anchored, end = {bisect_right(bounds, (place, len(text))) - 1 for place in places}, 0
         for anchor in sorted(anchored):
-            if anchor >= end and may_be_inside(*bounds[anchor]):
+            if anchor >= end and not any(blocked[slice(*bounds[anchor])]):
                 start, end = anchor, anchor + 1
                 while start and may_be_inside(*bounds[start - 1]):
                     start -= 1
@@ -140,6 +157,8 @@ def _traits(token: str) -> _Traits:
     shape = "long" if len(token) > 200 else _SHAPE_RUN.sub(shape_of, token)
     if digits and len(token) >= 8 and shape.lower().count("a") > 1:
         shape = f"mixed{min(len(token) // 8, 3)}"
+    elif _COMPOUND_NAME.fullmatch(token):
+        shape = "Aa"
     # Of a name such as api_key, the last part tells what follows.
     kind = _CASED_CLASSES.get(token) or _CLASSES.get(word.rpartition("_")[2])
     kind = kind or ("street name" if word.endswith(STREET_ENDINGS) else re.sub(r"\{[0-9]+\}", "", shape))
@@ -178,6 +197,8 @@ def _check(span: str) -> str:
         return "iban"
     if span.count(":") > 2 and _is_ipv6(span):
         return "ipv6"
+    if _MAC_ADDRESS.fullmatch(span):
+        return "mac"
     if len(span) >= 20 and span == compact and _KEY_PREFIX.match(span):
         return "key"
     return "date" if _DATE.fullmatch(span) else "none"
