@@ -5,7 +5,8 @@ punctuation. A seed hashes the words under the ones of a mask and ignores those
 "PatternHunter", 2002). Seeds of both sides are joined, and the words around each hit are then compared.
 
 Texts travel as blocks of fixed size, so no row grows with a text. Before the join, a Bloom filter of bounded size
-discards the training seeds that cannot match, which are nearly all of them.
+discards the training seeds that cannot match, which are nearly all of them. Equal blocks are compared once for all the
+documents that hold them, and the seeds and blocks of a very common passage are salted.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from txrisk.llm.batches import lists_by_row, slices, text_or_empty
 from txrisk.llm.rows import identity, packed_row, unpack
 from txrisk.llm.words import folded_words
+from txrisk.operators.joins import find_hot_keys, lookup
 from txrisk.sources.scratch import materialize
 
 WINDOW = 16
@@ -53,7 +55,7 @@ def find_overlaps(
     `first_word` and `last_word` are the document's outermost matching words, counted from 0, and `matched_words` is the
     most equal words in one window. Repeated documents count once, and items with one text as their smallest id.
     """
-    return _overlaps(docs, benchmark, id_column, item_column, text).select(
+    return _overlaps(*_prepare(docs, benchmark, id_column, item_column, text)).select(
         F.col("doc.id").alias(id_column), F.col("item.id").alias("item_id"), "first_word", "last_word", "matched_words"
     )
 
@@ -66,7 +68,7 @@ def flag_contaminated(
     Null and empty texts on either side overlap nothing. Rows with null or repeated ids are each judged by their own
     text. An empty benchmark flags nothing, an empty corpus gives an empty result, and other columns are ignored.
     """
-    overlaps = _overlaps(docs, benchmark, id_column, item_column, text)
+    overlaps = _overlaps(*_prepare(docs, benchmark, id_column, item_column, text))
     found = overlaps.groupBy("doc").agg(F.count("*").alias("n_items"), *_extent())
     judged = docs.select(identity(id_column, text).alias("doc")).join(found, "doc", "left")
     return judged.select(
@@ -82,39 +84,60 @@ def flag_contaminated(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", item_column: str = "item_id", text: str = "text"
 ) -> DataFrame:
-    """The whole, unchanged rows that `flag_contaminated` does not flag."""
-    overlaps = _overlaps(docs, benchmark, id_column, item_column, text)
-    flagged = materialize(overlaps.select("doc").distinct(), "contaminated")
+    """The whole, unchanged rows that `flag_contaminated` does not flag.
+
+    One overlap settles a document. So each seed is tried with one of its items first, and with all of them only in the
+    documents that are left. An instruction that opens thousands of items thus costs no more than a single item.
+    """
+    suspects, items, seeds = _prepare(docs, benchmark, id_column, item_column, text)
+
+    def flagged_among(blocks: DataFrame, tried: DataFrame) -> DataFrame:
+        return materialize(_overlaps(blocks, items, tried).select("doc").distinct(), "contaminated")
+
+    settled = flagged_among(suspects, seeds.dropDuplicates(["seed"]))
+    flagged = settled.union(flagged_among(suspects.join(settled, "doc", "left_anti"), seeds))
     return unpack(docs.select(packed_row(), identity(id_column, text).alias("doc")).join(flagged, "doc", "left_anti"))
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str, item_column: str, text: str) -> DataFrame:
+def _prepare(
+    docs: DataFrame, benchmark: DataFrame, id_column: str, item_column: str, text: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents' blocks that pass the filter, each named by its content; the benchmark's blocks; and its seeds."""
     distinct_items = benchmark.groupBy(text).agg(F.min(item_column).alias(item_column))
-    items = _blocks(distinct_items, item_column, text, None)
-    items = materialize(items.where(F.col("text_words") >= MIN_ITEM_WORDS), "benchmark-blocks")
-    suspects = _blocks(docs, id_column, text, _bloom_filter(items.select(F.inline("seeds"))))
-    suspects = materialize(suspects.dropDuplicates(["owner", "first_word"]), "suspect-blocks")
-
-    doc_block, item_block = (F.struct("owner", "first_word").alias(name) for name in ("doc_block", "item_block"))
-    doc_seeds = suspects.select(doc_block, F.inline("seeds"))
-    item_seeds = items.select(item_block, F.inline("seeds")).withColumnRenamed("place", "item_place")
-    alignments = (
-        doc_seeds.join(item_seeds, "seed")
-        .select("doc_block", "item_block", (F.col("item_place") - F.col("place")).alias("shift"))
-        .distinct()
-        .join(suspects.select(doc_block, "words"), "doc_block")
-        .join(items.select(item_block, F.col("words").alias("item_words"), "text_words"), "item_block")
+    items = _blocks(distinct_items, item_column, text, None).where(F.col("text_words") >= MIN_ITEM_WORDS)
+    items = materialize(items, "benchmark-blocks").withColumn("item_block", F.struct("owner", "first_word"))
+    seeds = items.select("item_block", F.inline("seeds")).withColumnRenamed("place", "item_place")
+    suspects = _blocks(docs, id_column, text, _bloom_filter(seeds)).selectExpr(
+        "owner AS doc", "first_word AS offset", "unhex(md5(words)) AS doc_block", "words", "seeds"
     )
+    item_words = items.select("item_block", F.col("words").alias("item_words"), "text_words")
+    return materialize(suspects, "suspect-blocks"), item_words, seeds
+
+
+def _overlaps(suspects: DataFrame, items: DataFrame, item_seeds: DataFrame) -> DataFrame:
+    """The extent of each verified overlap between a `doc` and an `item` that one of the seeds leads to."""
+    blocks = materialize(suspects.select("doc_block", "words", "seeds").dropDuplicates(["doc_block"]), "blocks")
+    hits = _salted_join(blocks.select("doc_block", F.inline("seeds")), item_seeds, "seed", spread_by="doc_block")
+    shifts = hits.select("doc_block", "item_block", (F.col("item_place") - F.col("place")).alias("shift")).distinct()
+    alignments = _salted_join(materialize(shifts, "alignments"), items, "item_block", spread_by="doc_block")
+
     verify = F.arrow_udf(_verify, "matched int, first int, last int")
     found = verify("words", "item_words", "shift", F.least("text_words", F.lit(MIN_MATCHES)))
-    verified = alignments.select(
-        F.col("doc_block.owner").alias("doc"),
+    verified = alignments.join(blocks, "doc_block").select(
+        "doc_block",
         F.col("item_block.owner").alias("item"),
-        (F.col("doc_block.first_word") + found["first"]).alias("first_word"),
-        (F.col("doc_block.first_word") + found["last"]).alias("last_word"),
+        found["first"].alias("first_word"),
+        found["last"].alias("last_word"),
         found["matched"].alias("matched_words"),
     )
-    return verified.groupBy("doc", "item").agg(*_extent()).where(F.col("matched_words").isNotNull())
+    in_blocks = verified.groupBy("doc_block", "item").agg(*_extent()).where(F.col("matched_words").isNotNull())
+    in_docs = _salted_join(suspects.select("doc", "offset", "doc_block"), in_blocks, "doc_block", spread_by="doc")
+    shifted = in_docs.withColumns({name: F.col("offset") + F.col(name) for name in ("first_word", "last_word")})
+    return shifted.groupBy("doc", "item").agg(*_extent())
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    return lookup(rows, table, [key], "inner", find_hot_keys(rows, [[key]], spread_by))
 
 
 def _extent() -> list[Column]:
