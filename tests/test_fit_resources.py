@@ -1,10 +1,14 @@
 """How fits share the cores and the memory of a cluster."""
 
+import time
+
 import pytest
 
 from txrisk.models import boosting
-from txrisk.models.boosting import TrainingSet, fit_tasks
+from txrisk.models.boosting import Learner, TrainingSet, fit_tasks
 from txrisk.models.trees import with_vectors
+from txrisk.parallel import side_by_side
+from txrisk.settings import Boosting
 
 
 def matrix(spark, size):
@@ -23,3 +27,20 @@ def test_a_large_training_set_takes_every_core_and_no_memory(spark, monkeypatch)
 @pytest.mark.parametrize("rows", [500_000, 3_300_000, 20_000_000])
 def test_no_core_idles_in_the_last_wave_of_a_large_fit(rows):
     assert fit_tasks(rows, cores=12) % 12 == 0
+
+
+@pytest.mark.parametrize(("room_per_core", "at_once"), [(10, 1), (50, 2), (1_000, 4)])
+def test_only_as_many_fits_run_at_once_as_memory_holds(spark, monkeypatch, room_per_core, at_once):
+    running, crowds = [], []
+
+    def slow_fit(classifier, _):
+        running.append(classifier)
+        crowds.append(len(running))
+        time.sleep(2)
+        running.remove(classifier)
+
+    monkeypatch.setattr(boosting, "MAX_FITTING_ROWS_PER_CORE", room_per_core)
+    monkeypatch.setattr(boosting.GBTClassifier, "fit", slow_fit)
+    with TrainingSet(matrix(spark, 20 * spark.sparkContext.defaultParallelism), ["x"], "the test matrix") as training:
+        side_by_side(spark, lambda seed: training.fit(Learner(1), Boosting(), 1, seed), range(4))
+    assert (len(crowds), max(crowds)) == (4, at_once)
