@@ -44,3 +44,9 @@ def test_only_as_many_fits_run_at_once_as_memory_holds(spark, monkeypatch, room_
     with TrainingSet(matrix(spark, 20 * spark.sparkContext.defaultParallelism), ["x"], "the test matrix") as training:
         side_by_side(spark, lambda seed: training.fit(Learner(1), Boosting(), 1, seed), range(4))
     assert (len(crowds), max(crowds)) == (4, at_once)
+
+
+@pytest.mark.parametrize("cores", [1, 12, 400])
+@pytest.mark.parametrize("rows", [900_000, 5_000_000, 2_000_000_000])
+def test_the_rows_of_a_fit_task_are_bounded(rows, cores):
+    assert rows / fit_tasks(rows, cores) <= 200_000
