@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from tests.support import assert_same_rows, average_precision
+from tests.metering import metered
+from tests.support import assert_same_rows, average_precision, configured
+from txrisk.evaluation.precision import average_precision as precision_by_group
+from txrisk.models import staged_precision
 from txrisk.models.boosting import TrainingSet, depth_limited, leaf_limited
 from txrisk.models.early_stopping import fit_with_early_stopping
 from txrisk.models.explanations import explain
@@ -147,6 +150,28 @@ def test_early_stopping_keeps_the_first_best_count(training, matrix, patience, m
     assert max(curve) == pytest.approx(holdout_ap(model, matrix))
 
 
+@pytest.mark.parametrize(("rows_per_range", "leaves_per_block"), [(10_000, 1_000_000), (170, 4_000)])
+def test_precision_at_every_tree_count_is_exact(spark, model, matrix, monkeypatch, rows_per_range, leaves_per_block):
+    monkeypatch.setattr(staged_precision, "ROWS_PER_RANGE", rows_per_range)
+    monkeypatch.setattr(staged_precision, "LEAVES_PER_BLOCK", leaves_per_block)
+    one_class = "IF(id LIKE '%7', concat('only ', fraud_flag), role) AS role"
+    rows, shorter = matrix.selectExpr("id", one_class, "fraud_flag", "features"), model.first(8)
+    scored = shorter.staged_margins(rows, ["role", "fraud_flag"]).withColumnRenamed("margin", "score")
+    expected = {(row.role, row.trees): row.ap for row in precision_by_group(scored, ["role", "trees"]).collect()}
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 250}):
+        assert staged_precision.staged_average_precision(shorter, rows) == pytest.approx(expected, abs=1e-14)
+    assert staged_precision.staged_average_precision(shorter, rows.where("false")) == {}
+
+
+def test_early_stopping_does_not_shuffle_each_row_once_per_tree(spark, training, matrix):
+    boosting = replace(BOOSTING, max_trees=8)
+    with metered(spark) as work:
+        fit_with_early_stopping(training, matrix, leaf_limited(boosting), boosting)
+    with metered(spark) as fit_alone:
+        training.fit(leaf_limited(boosting), boosting, 8, boosting.seed)
+    assert work.rows_shuffled - fit_alone.rows_shuffled < matrix.count() / 3
+
+
 @pytest.mark.parametrize("kept", ["fraud_flag = 0", "fraud_flag = 1", "false"])
 def test_one_class_alone_is_refused(matrix, kept):
     with pytest.raises(ValueError, match="cannot train on the test matrix: it needs both frauds and honest rows"):
