@@ -17,6 +17,7 @@ class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
     most_rows_into_a_task: int = 0
+    broadcast_stages: int = 0
     scanned_locations: list[str] = field(default_factory=list)
 
     def scans_of(self, table: str) -> int:
@@ -48,6 +49,8 @@ def _add_up(events: Iterator[dict], work: Work) -> None:
     for event in events:
         if "sparkPlanInfo" in event:
             scans |= _row_counters_of_scans(event["sparkPlanInfo"])
+        if event["Event"] == "SparkListenerStageCompleted":
+            work.broadcast_stages += "BroadcastExchange" in event["Stage Info"]["RDD Info"][0].get("Scope", "")
         if metrics := event.get("Task Metrics"):
             work.rows_read += metrics["Input Metrics"]["Records Read"]
             work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]

@@ -93,3 +93,15 @@ def test_tracing_reads_history_once_and_shuffles_it_no_more_for_more_hops(spark,
     short, long = work_for(1), work_for(4)
     assert short.scans_of("tx_history") == long.scans_of("tx_history") == 1
     assert long.rows_shuffled - short.rows_shuffled < SIZE / 4
+
+
+def test_tracing_sends_no_hop_through_the_driver(spark, tmp_path):
+    def broadcasts_for(hops):
+        trail = [transaction(f"hop{hop}", 1, f"m{hop}", f"m{hop + 1}", fraud_flag=int(hop == 0)) for hop in range(hops)]
+        folder = write_tables(tmp_path / str(hops), tx_history=trail)
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}), metered(spark) as work:
+            traced = JOBS["trace_stolen_funds"](spark, folder)
+        assert traced.count() == hops
+        return work.broadcast_stages
+
+    assert broadcasts_for(3) == broadcasts_for(1) <= 1

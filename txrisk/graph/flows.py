@@ -58,6 +58,7 @@ def trace_funds(history: DataFrame, transfers_per_shard: int = TRANSFERS_PER_SHA
     `hops` is the shortest such chain, and `source_id` the lowest id among the frauds at that distance. The search is
     breadth-first, and ends when a hop reaches nothing new. History is read once. Its transfers are then partitioned
     and cached by cell (sender, period and band of amounts), so a hop shuffles only what lies near its frontier.
+    A hop's joins are all shuffled: broadcasting its small tables would send the trail to the driver hop after hop.
     """
     spark, folder = history.sparkSession, new_folder(history.sparkSession, "traced")
     columns, shard_key = ["id", DESTINATION, "period", "amount", "source_id"], [*_CELL, "shard"]
@@ -89,11 +90,12 @@ def trace_funds(history: DataFrame, transfers_per_shard: int = TRANSFERS_PER_SHA
                     return traced
                 with staging(spark) as for_this_hop:
                     bounds = _onward_bounds(frontier)
-                    cells = bounds.select(*_CELL).distinct().join(busy_cells, list(_CELL), "left")
+                    cells = bounds.select(*_CELL).distinct().join(busy_cells.hint("merge"), list(_CELL), "left")
                     wanted = cells.selectExpr(*_CELL, "explode(sequence(0L, coalesce(shards, 1) - 1)) AS shard")
-                    nearby = by_cell.join(wanted, shard_key, "left_semi")
-                    candidates = for_this_hop(nearby.join(traced, "id", "left_anti"))
-                    reached = lookup(candidates, _lowest_sources(candidates, bounds), [*_CELL, "amount"], "inner")
+                    nearby = by_cell.join(wanted.hint("merge"), shard_key, "left_semi")
+                    candidates = for_this_hop(nearby.join(traced.hint("merge"), "id", "left_anti"))
+                    sources = _lowest_sources(candidates, bounds).hint("merge")
+                    reached = lookup(candidates, sources, [*_CELL, "amount"], "inner")
                     frontier, traced = record(reached, hops)
         finally:
             by_cell.unpersist()
@@ -149,7 +151,7 @@ def _lowest_sources(candidates: DataFrame, bounds: DataFrame) -> DataFrame:
     slices = points.groupBy(*_CELL, "slice").agg(*[F.min(side).alias(side) for side in ("from_below", "from_above")])
     carried = slices.select(*_CELL, "slice", lowest(Window.partitionBy(*_CELL), "slice", -1).alias("carried"))
     return (
-        points.join(carried, [*_CELL, "slice"])
+        points.join(carried.hint("merge"), [*_CELL, "slice"])
         .withColumn("source_id", F.least("carried", lowest(Window.partitionBy(*_CELL, "slice"), "amount", 0)))
         .where("is_candidate AND source_id IS NOT NULL")
         .select(*_CELL, "amount", "source_id")
