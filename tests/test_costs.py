@@ -105,3 +105,16 @@ def test_tracing_sends_no_hop_through_the_driver(spark, tmp_path):
         return work.broadcast_stages
 
     assert broadcasts_for(3) == broadcasts_for(1) <= 1
+
+
+def test_more_folds_do_not_shuffle_the_transactions_more_often(spark, tmp_path):
+    late = [{**row, "period": 99} for row in transfers("late")]
+    folder = write_tables(tmp_path, tx_history=transfers("h", 50) + late)
+
+    def shuffled_for(*cuts):
+        with metered(spark) as work:
+            features = JOBS["backtest_fold_features"](spark, folder, settings=Settings(cuts=cuts)).toArrow()
+        assert features.num_rows == len(cuts) * (SIZE + 50)
+        return work.rows_shuffled
+
+    assert shuffled_for(75, 85, 95) - shuffled_for(95) < SIZE

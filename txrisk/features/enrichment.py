@@ -1,14 +1,18 @@
 """Joining transactions to the profiles of their accounts."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
 from txrisk.features import catalog
 from txrisk.features.profiles import DESTINATIONS, ORIGINS, PAIRS, Profiles, ProfileTable
-from txrisk.operators.joins import HotKeys, find_hot_keys, lookup
+from txrisk.functions.formulas import double
+from txrisk.operators.joins import HotKeys, find_hot_keys, lookup, lookup_each
 from txrisk.sources.schemas import DESTINATION
 
+# The values of a history that are the same for every account.
+HISTORY_WIDE = ("median_amount", "prior")
+
 
 def join_profiles(rows: DataFrame, profiles: Profiles, names: Collection[str], hot: HotKeys | None = None) -> DataFrame:
     """Add the profile columns among `names` to each row, as null where history has none. No row is lost or repeated.
@@ -16,12 +20,7 @@ def join_profiles(rows: DataFrame, profiles: Profiles, names: Collection[str], h
     The rows are joined once per key, narrowest profile first, so that the fewest columns ride through later shuffles.
     Unless their `hot` keys are given, a scan finds them.
     """
-    tables = {
-        PAIRS.keys: _own_values(profiles, PAIRS, names),
-        ORIGINS.keys: _own_values(profiles, ORIGINS, names),
-        DESTINATIONS.keys: _receiver_values(profiles, names),
-    }
-    needed = {keys: table for keys, table in tables.items() if table is not None}
+    needed = _tables_by_key(profiles, names)
     if not needed:
         return rows
     hot = hot or find_hot_keys(rows, needed)
@@ -30,6 +29,35 @@ def join_profiles(rows: DataFrame, profiles: Profiles, names: Collection[str], h
     return rows
 
 
+def join_fold_profiles(rows: DataFrame, folds: Mapping[int, Profiles], names: Collection[str]) -> DataFrame:
+    """`join_profiles` for several folds: each row once per fold, with that fold's `cut` and history-wide values.
+
+    A row takes on the values of all folds while it is at a key, and is multiplied only after the last shuffle.
+    """
+    needed = [_tables_by_key(profiles, names) for profiles in folds.values()]
+    present, hot, values = rows.columns, find_hot_keys(rows, needed[0]), []
+    for keys, first in needed[0].items():
+        own = [name for name in first.columns if name not in keys]
+        tables = [of[keys].selectExpr(*keys, *[f"{x} AS fold{at}_{x}" for x in own]) for at, of in enumerate(needed)]
+        rows, values = lookup_each(rows, tables, keys, hot=hot), values + own
+
+    def of_fold(at: int, cut: int) -> str:
+        shared = [f"{double(getattr(folds[cut], name))} AS {name}" for name in HISTORY_WIDE]
+        return ", ".join([f"{cut} AS cut", *shared, *[f"fold{at}_{name} AS {name}" for name in values]])
+
+    structs = ", ".join(f"struct({of_fold(at, cut)})" for at, cut in enumerate(folds))
+    return rows.selectExpr(*present, f"inline(array({structs}))")
+
+
+def _tables_by_key(profiles: Profiles, names: Collection[str]) -> dict[tuple[str, ...], DataFrame]:
+    tables = {
+        PAIRS.keys: _own_values(profiles, PAIRS, names),
+        ORIGINS.keys: _own_values(profiles, ORIGINS, names),
+        DESTINATIONS.keys: _receiver_values(profiles, names),
+    }
+    return {keys: table for keys, table in tables.items() if table is not None}
+
+
 def _own_values(profiles: Profiles, profile: ProfileTable, names: Collection[str]) -> DataFrame | None:
     wanted = [name for name in profile.statistics if name in names]
     return profiles.table(profile, wanted) if wanted else None

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.features import catalog
-from txrisk.features.enrichment import join_profiles
+from txrisk.features.enrichment import HISTORY_WIDE, join_fold_profiles, join_profiles
 from txrisk.features.layout import MODEL_INPUTS
 from txrisk.features.leave_one_out import SelfExclusion, corrections
 from txrisk.features.profiles import HistoryProfiles, Profiles
 from txrisk.features.signals import all_formulas
 from txrisk.functions.formulas import double
 from txrisk.operators.segments import FIT, SCORE, STOP, VALIDATION, fold_role, in_slices, labelled_risk
+from txrisk.parallel import side_by_side
 from txrisk.settings import Settings
 
 FIT_ROWS = SelfExclusion(f"role = '{FIT}'")
@@ -36,19 +37,22 @@ def add_features(
     definitions, present = _definitions(settings, exclusion), rows.columns
     formulas = {name: definitions[name] for name in names if name not in present}
     used = set(_NAME.findall(" ".join(formulas.values())))
-    constants = {name: double(getattr(profiles, name)) for name in ("median_amount", "prior") if name in used}
+    constants = {name: double(getattr(profiles, name)) for name in HISTORY_WIDE if name in used}
     columns = [f"{_expand(formula, constants)} AS {name}" for name, formula in formulas.items()]
     hot = profiles.busiest_keys() if exclusion else None
     return join_profiles(rows, profiles, used, hot).selectExpr(*present, *columns)
 
 
 def fold_features(
-    history: DataFrame, cut: int, settings: Settings, roles: Sequence[str] = (FIT, STOP, VALIDATION)
+    history: DataFrame, cut: int | Sequence[int], settings: Settings, roles: Sequence[str] = (FIT, STOP, VALIDATION)
 ) -> DataFrame:
     """All model inputs for the risk rows that have one of the roles in the fold at `cut`, with `cut` and `role`.
 
-    The profiles come from the fit slice alone, so nothing about a later row reaches any other row's inputs.
+    The profiles come from the fit slice alone, so nothing about a later row reaches any other row's inputs. Given
+    several cuts, it returns the rows of all their folds, which share their shuffles.
     """
+    if isinstance(cut, Sequence):
+        return _features_of_folds(history, cut, settings, roles)
     rows = fold_rows(history, cut, settings, roles)
     return add_features(rows, fold_profiles(history, cut, settings), settings, exclusion=FIT_ROWS)
 
@@ -76,6 +80,17 @@ def fold_rows(history: DataFrame, cut: int, settings: Settings, roles: Sequence[
     return rows.withColumns({"cut": F.lit(cut), "role": fold_role(cut, settings)})
 
 
+def _features_of_folds(history: DataFrame, cuts: Sequence[int], settings: Settings, roles: Sequence[str]) -> DataFrame:
+    folds = dict(side_by_side(history.sparkSession, lambda cut: (cut, fold_profiles(history, cut, settings)), cuts))
+    definitions = _definitions(settings, FIT_ROWS)
+    formulas = {name: definitions[name] for name in MODEL_INPUTS if name not in history.columns}
+    columns = [f"{formula} AS {name}" for name, formula in formulas.items()]
+    joined = join_fold_profiles(labelled_risk(history), folds, set(_NAME.findall(" ".join(formulas.values()))))
+    rows = joined.withColumn("role", fold_role(F.col("cut"), settings))
+    in_roles = F.col("period").isNotNull() & F.col("role").isin(*roles)
+    return rows.where(in_roles).selectExpr(*history.columns, "cut", "role", *columns)
+
+
 def _definitions(settings: Settings, exclusion: SelfExclusion | None) -> dict[str, str]:
     """Every input in terms of the joined columns: defaults first, then self-exclusion, then the derived signals.
 

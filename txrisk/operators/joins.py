@@ -66,15 +66,24 @@ def lookup(
     by the join key does not; joining on a digest of the key as well gives it a shuffle of its own. The table is
     broadcast only when Spark has measured it to be small.
     """
+    return lookup_each(rows, [table], keys, how, hot)
+
+
+def lookup_each(
+    rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], how: str = "left", hot: HotKeys = NO_HOT_KEYS
+) -> DataFrame:
+    """`lookup` in several tables that share their keys and no other column. The rows are shuffled once for all."""
     row_digest = table_digest = digest = _digest(keys)
     if hot.digests:
         salts = min(4 * shuffle_partitions(rows.sparkSession), MAX_SALTS)
         key_salts = f"IF({digest} IN ({', '.join(map(str, hot.digests))}), {salts}, 1)"
         row_digest = f"{digest} ^ pmod(xxhash64({hot.spread_by}), {key_salts})"
-        table = table.withColumn(_DIGEST, F.expr(f"explode(sequence(0, {key_salts} - 1))"))
+        tables = [table.withColumn(_DIGEST, F.expr(f"explode(sequence(0, {key_salts} - 1))")) for table in tables]
         table_digest = f"{digest} ^ {_DIGEST}"
-    left, right = rows.withColumn(_DIGEST, F.expr(row_digest)), table.withColumn(_DIGEST, F.expr(table_digest))
-    return left.join(right, [_DIGEST, *keys], how).drop(_DIGEST)
+    joined = rows.withColumn(_DIGEST, F.expr(row_digest))
+    for table in tables:
+        joined = joined.join(table.withColumn(_DIGEST, F.expr(table_digest)), [_DIGEST, *keys], how)
+    return joined.drop(_DIGEST)
 
 
 def _hottest(counts: Counter[int], total: int, spark: SparkSession, spread_by: str) -> HotKeys:

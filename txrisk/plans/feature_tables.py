@@ -5,7 +5,6 @@ the order of `txrisk.features.layout`.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +15,6 @@ from txrisk.features.leave_one_out import SelfExclusion
 from txrisk.features.profiles import HistoryProfiles
 from txrisk.features.table import add_features, fold_features, training_and_scoring_features
 from txrisk.operators.segments import labelled_risk
-from txrisk.parallel import side_by_side
 from txrisk.plans.inputs import read_history, read_scoring
 from txrisk.settings import DEFAULTS, Settings
 from txrisk.sources.schemas import LABEL
@@ -49,12 +47,8 @@ def training_feature_table(
 
 def backtest_fold_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the model inputs of every backtest fold, each against the profiles of its own fit slice alone."""
-    history = read_history(spark, data_dir, settings)
-
-    def of_fold(cut: int) -> DataFrame:
-        return layout.packed(fold_features(history, cut, settings), ["cut", "id", "role", LABEL])
-
-    return reduce(DataFrame.unionByName, side_by_side(spark, of_fold, settings.cuts))
+    features = fold_features(read_history(spark, data_dir, settings), settings.cuts, settings)
+    return layout.packed(features, ["cut", "id", "role", LABEL])
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
