@@ -10,6 +10,7 @@ import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
+from tests.metering import metered
 from tests.odd_tables import odd_tables
 from tests.support import GrowingFeed, assert_same_rows, average_precision, delivery, keyed, transaction, write_tables
 from txrisk.features.layout import MODEL_INPUTS
@@ -85,6 +86,13 @@ def test_retraining_counts_only_verdicts_and_a_failed_one_keeps_the_model(spark,
     assert_same_rows(scoring.predict_scores(spark, odd_dir, out_dir=out_dir, settings=TINY), before, tolerance=0)
 
 
+def test_retraining_scores_the_inputs_that_it_built_for_the_fit(spark, odd_dir):
+    scored = scoring.retrain_on_merged_history(spark, odd_dir, settings=TINY)
+    with metered(spark) as work:
+        rows = scored.collect()
+    assert (work.rows_read, work.rows_shuffled) == (len(rows), 0)
+
+
 def test_the_monitor_follows_late_and_overturned_verdicts_through_restarts(spark, tmp_path):
     feed, moved = GrowingFeed(tmp_path, TABLES["tx_history"]), transaction("moved", 200, "a1", "a2")
     parts = [
